@@ -265,8 +265,8 @@ def follow_sliding_means(
 ) -> DataFrame:
     """Keep a table of each sensor's mean per sliding window, revised however late readings are."""
 
-    def changes(readings: DataFrame) -> DataFrame:
-        sums = sliding(readings, ["id"], "ts", size, slide, n=count(), total=total("temperature"))
+    def changes(batch: MicroBatch) -> DataFrame:
+        sums = sliding(batch.rows, ["id"], "ts", size, slide, n=count(), total=total("temperature"))
         return sums.select("id", WINDOW_END, "n", (F.col("total") / F.col("n")).alias("mean"))
 
     def merge(stored: DataFrame, changed: DataFrame) -> DataFrame:
@@ -288,8 +288,8 @@ def follow_sessions(
 ) -> DataFrame:
     """Keep a table of each sensor's sessions. A late reading may add, extend or join them."""
 
-    def changes(readings: DataFrame) -> DataFrame:
-        return sessions(readings, ["id"], "ts", gap, n=count())
+    def changes(batch: MicroBatch) -> DataFrame:
+        return batch.keep(sessions(batch.rows, ["id"], "ts", gap, n=count()))
 
     table = _session_table(spark, f"{output}/table", gap)
     return _maintain(_readings(spark, source, timed=True), output, table, changes, every)
@@ -360,12 +360,10 @@ def _maintain(
     stream: DataFrame,
     output: str,
     table: MergedTable,
-    changes: Callable[[DataFrame], DataFrame],
+    changes: Callable[[MicroBatch], DataFrame],
     every: str | None,
 ) -> DataFrame:
-    run_micro_batches(
-        stream, output, lambda batch: table.apply(batch.number, changes(batch.rows)), every
-    )
+    run_micro_batches(stream, output, lambda batch: table.apply(batch.number, changes(batch)), every)
     return table.read()
 
 

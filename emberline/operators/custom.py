@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from emberline.functions.measures import Measure
 from emberline.operators.arrow_groups import Chunk, map_sorted_groups
 from emberline.operators.ordering import Ordering, overall
-from emberline.operators.segments import SEGMENT
+from emberline.operators.segments import SEGMENT, with_segment
 from emberline.operators.time_windows import WINDOW_END, with_window
 
 SeriesRule = Callable[..., pd.Series]
@@ -122,7 +122,7 @@ def ordered_states(rows: DataFrame, by: Ordering, fold: Fold) -> DataFrame:
     segments = by.segments(rows) if fold.merge else None
     group = [*by.keys, SEGMENT]
     in_order = (
-        rows.withColumn(SEGMENT, segments.number if segments else F.lit(0))
+        with_segment(rows, segments)
         .repartition(*group)
         .sortWithinPartitions(*group, *by.order)
         .select(*group, *fold.inputs)

@@ -106,24 +106,24 @@ class Ordering:
 
     def scan(self, rows: DataFrame, **fields: Field) -> DataFrame:
         """`rows` with one more column per field."""
+        return self.scan_segments(rows, self.segments(rows), **fields)
+
+    def scan_segments(
+        self, rows: DataFrame, segments: Segments | None, **fields: Field
+    ) -> DataFrame:
+        """`scan`, for a caller that has already asked for the `segments` of these rows."""
         clashes = fields.keys() & set(rows.columns)
         if clashes:
             raise ValueError(f"scan fields would replace input columns: {sorted(clashes)}")
-        segments = self.segments(rows)
         if segments is None:
             return rows.withColumns(
                 {name: _evaluate(field, self.keys, self.order) for name, field in fields.items()}
             )
-        return self._scan_segments(rows, segments, fields)
-
-    def _scan_segments(
-        self, rows: DataFrame, segments: Segments, fields: dict[str, Field]
-    ) -> DataFrame:
         running = {name: field for name, field in fields.items() if isinstance(field, Running)}
         nearby = [field for field in fields.values() if isinstance(field, Nearby)]
-        hot_rows = rows.where(segments.is_hot).withColumn(SEGMENT, segments.number)
+        hot_rows = segments.assign(rows.where(segments.is_hot))
 
-        placed = rows.withColumn(SEGMENT, segments.number)
+        placed = segments.assign(rows)
         is_original = F.lit(True)
         if nearby:
             placed = self._with_copies(placed, hot_rows, nearby)

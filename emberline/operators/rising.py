@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from emberline.operators.alerts import ALERT_TS
 from emberline.operators.arrow_groups import Chunk, map_sorted_groups
 from emberline.operators.ordering import Ordering
-from emberline.operators.segments import SEGMENT
+from emberline.operators.segments import SEGMENT, with_segment
 
 # (deadline, previous value)
 State = tuple[int, float]
@@ -50,9 +50,8 @@ def trace_rises(
     """
     keys, group = list(by.keys), [*by.keys, SEGMENT]
     segments = by.segments(rows)
-    readings = rows.select(
-        *keys,
-        (segments.number if segments else F.lit(0)).alias(SEGMENT),
+    readings = with_segment(rows, segments).select(
+        *group,
         F.struct(*by.order).alias("_order"),
         F.col(by.order[0]).cast("bigint").alias("_time"),
         F.col(value).cast("double").alias("_value"),

@@ -4,11 +4,12 @@ The operators that take an `Ordering` also run on a stream, when given the order
 `streaming.ordering.continuing` returns.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberline.functions.columns import ColumnOrName
 from emberline.functions.measures import count, highest, lowest
 from emberline.operators.ordering import Ordering, following, previous, so_far, trailing
 
@@ -64,20 +65,27 @@ def with_key_state(
     return scanned.withColumns({name: F.col(name)["value"] for name in entries})
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's last row in `order`. Rows are reduced before the shuffle."""
-    return _pick_per_key(rows, keys, order, F.max)
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """Each key's last row in `order`, which must not be null. Reduces before the shuffle."""
+    return _pick_per_key(rows, keys, order, F.max_by)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's first row in `order`. Rows are reduced before the shuffle."""
-    return _pick_per_key(rows, keys, order, F.min)
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """Each key's first row in `order`, which must not be null. Reduces before the shuffle."""
+    return _pick_per_key(rows, keys, order, F.min_by)
 
 
-def _pick_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick) -> DataFrame:
-    others = [name for name in rows.columns if name not in (*keys, *order)]
-    picked = rows.groupBy(*keys).agg(pick(F.struct(*order, *others)).alias("_row"))
-    return picked.select(*keys, "_row.*").select(rows.columns)
+def _pick_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], pick: Callable
+) -> DataFrame:
+    others = [name for name in rows.columns if name not in keys]
+    if len(order) == 1:
+        # Without a struct, Spark can aggregate numbers in a hash table rather than by sorting.
+        picked = rows.groupBy(*keys).agg(*[pick(name, *order).alias(name) for name in others])
+    else:
+        row = pick(F.struct(*others), F.struct(*order))
+        picked = rows.groupBy(*keys).agg(row.alias("_row")).select(*keys, "_row.*")
+    return picked.select(rows.columns)
 
 
 def change_log(rows: DataFrame, stored: DataFrame, key: str, order: str, value: str) -> DataFrame:

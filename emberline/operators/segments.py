@@ -5,15 +5,13 @@ cuts then become a constant of the plan. They decide only how evenly work is spr
 the same results, and a task that is run again assigns the same segments.
 """
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 SEGMENT = "_segment"
 
@@ -22,80 +20,106 @@ DEFAULT_MIN_ROWS = 20_000
 
 # Segments are much smaller than a task's share, so that hashing spreads them evenly.
 SEGMENTS_PER_TASK = 16
-# Bounds the sample, the cuts and everything that is broadcast per segment.
-MAX_SEGMENTS = 16_384
+# Bounds the sample, and with it the cuts and everything that is broadcast per segment.
+MAX_SEGMENTS = 32_768
 POINTS_PER_SEGMENT = 32
 # A key that would give fewer segments than this is cheaper to leave whole.
 MIN_SEGMENTS_OF_HOT_KEY = 4
 
+_KEY = "_key_hash"
+
 
 @dataclass(frozen=True, eq=False)
 class Segments:
-    """`number` rises with the order inside a hot key, and is 0 for every other key."""
+    """The sorted `cuts` of each hot key. Keys go by their hash: a collision only cuts one more."""
 
+    key_hash: Column
+    order: Sequence[str]
     is_hot: Column
-    number: Column
+    cuts: DataFrame
+    most_cuts: int
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add the segment: how many of its key's cuts a row has reached, so 0 unless it is hot.
+
+        This is a binary search with a projection per step, which unlike a loop over the array
+        stays within generated code.
+        """
+        searching = rows.join(F.broadcast(self.cuts), self.key_hash == F.col(_KEY), "left")
+        searching = searching.withColumns({"_point": F.struct(*self.order), SEGMENT: F.lit(0)})
+        for bit in reversed(range(self.most_cuts.bit_length())):
+            further = f"{SEGMENT} + {1 << bit}"
+            step = f"if(get(_cuts, {further} - 1) <= _point, {further}, {SEGMENT})"
+            searching = searching.withColumn(SEGMENT, F.expr(step))
+        return searching.select(*rows.columns, SEGMENT)
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks share the work after a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Sample `rows` and give a condition that their hot keys meet; None if no key is hot."""
+    key_hash = _hash_keys(rows, keys)
+    hashes, _, _ = _hot_runs(_sample_points(rows, [key_hash.alias(_KEY)], sample_by=[]))
+    return key_hash.isin(hashes.tolist()) if len(hashes) else None
 
 
 def find_segments(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], sample_by: Sequence[str]
 ) -> Segments | None:
     """Sample `rows` and describe the segments of their hot keys; None if no key is hot."""
-    fingerprint = (F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")).alias("_key")
-    sample = _sample_points(rows, [fingerprint, *order], sample_by)
-    cuts = _choose_cuts(sample)
-    if not cuts:
+    key_hash = _hash_keys(rows, keys)
+    points = _sample_points(rows, [key_hash.alias(_KEY), *order], sample_by)
+    hashes, starts, sizes = _hot_runs(points)
+    if not len(hashes):
         return None
-    point_type = rows.select(fingerprint, *order).schema
-    sorted_cuts = F.sort_array(
-        F.from_json(F.lit(json.dumps(cuts, default=str)), ArrayType(point_type))
+    places = [
+        np.arange(start + POINTS_PER_SEGMENT, start + size, POINTS_PER_SEGMENT)
+        for start, size in zip(starts, sizes)
+    ]
+    chosen = points.select(order).take(np.concatenate(places)).to_struct_array().combine_chunks()
+    lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, places)]), chosen)
+    cuts = rows.sparkSession.createDataFrame(pa.table({_KEY: hashes, "_cuts": lists}))
+    return Segments(
+        key_hash,
+        order,
+        is_hot=key_hash.isin(hashes.tolist()),
+        # Arrow and Spark differ on where nulls sort.
+        cuts=cuts.withColumn("_cuts", F.sort_array("_cuts")),
+        most_cuts=max(map(len, places)),
     )
-    is_hot = fingerprint.isin(sorted({cut["_key"] for cut in cuts}))
-    passed = _cuts_passed(F.struct(fingerprint, *order), sorted_cuts, len(cuts))
-    return Segments(is_hot, F.when(is_hot, passed).otherwise(0))
 
 
-def _sample_points(rows: DataFrame, point: list, sample_by: Sequence[str]) -> pa.Table:
-    """About POINTS_PER_SEGMENT points for each segment's worth of rows, from one scan."""
-    spark = rows.sparkSession
-    min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-    wanted = POINTS_PER_SEGMENT * min(SEGMENTS_PER_TASK * task_count(spark), MAX_SEGMENTS)
-    # Unlike `sample`, a filter is pushed below parsing and tokenizing, which then cost nothing.
-    picked = F.pmod(F.xxhash64(*sample_by), F.lit(max(1, min_rows // POINTS_PER_SEGMENT))) == 0
-    thinned = rows.where(picked).select(*point).persist()
-    try:
-        sample = thinned.limit(2 * wanted).toArrow()
-        if len(sample) == 2 * wanted:
-            sample = thinned.sample(wanted / thinned.count(), seed=0).limit(2 * wanted).toArrow()
-        return sample
-    finally:
-        thinned.unpersist()
+def with_segment(rows: DataFrame, segments: Segments | None) -> DataFrame:
+    return segments.assign(rows) if segments else rows.withColumn(SEGMENT, F.lit(0))
 
 
-def _choose_cuts(sample: pa.Table) -> list[dict]:
-    """Every POINTS_PER_SEGMENT-th point, in order, of each key that has enough of them."""
-    points = sample.sort_by([(name, "ascending") for name in sample.column_names])
-    _, starts, sizes = np.unique(points["_key"].to_numpy(), return_index=True, return_counts=True)
-    hot = sizes >= MIN_SEGMENTS_OF_HOT_KEY * POINTS_PER_SEGMENT
-    places = [
-        place
-        for start, size in zip(starts[hot], sizes[hot])
-        for place in range(start + POINTS_PER_SEGMENT, start + size, POINTS_PER_SEGMENT)
-    ]
-    return points.take(pa.array(places, pa.int64())).to_pylist()
+def _hash_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
+    # Without keys it is zero, but still taken from the row, so that a join on it is a hash join.
+    return F.xxhash64(*keys) if keys else F.xxhash64(rows.columns[0]).bitwiseAND(0)
 
 
-def _cuts_passed(point: Column, cuts: Column, size: int) -> Column:
-    """How many of the sorted `cuts` are at or below `point`, by binary search."""
-    strides = [F.lit(1 << bit) for bit in reversed(range(size.bit_length()))]
+def _hot_runs(points: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of each hot key, where its points start, and how many it has."""
+    hashes, starts, sizes = np.unique(points[_KEY], return_index=True, return_counts=True)
+    hot = sizes >= MIN_SEGMENTS_OF_HOT_KEY * POINTS_PER_SEGMENT
+    return hashes[hot], starts[hot], sizes[hot]
 
-    def advance(passed: Column, stride: Column) -> Column:
-        further = passed + stride
-        return F.when(F.get(cuts, further - 1) <= point, further).otherwise(passed)
 
-    return F.aggregate(F.array(*strides), F.lit(0), advance)
+def _sample_points(rows: DataFrame, point: list, sample_by: Sequence[str]) -> pa.Table:
+    """About POINTS_PER_SEGMENT points for each segment's worth of rows, sorted, from one scan."""
+    settings = rows.sparkSession.conf
+    min_rows = int(settings.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
+    one_in = max(1, min_rows // POINTS_PER_SEGMENT)
+    tasks = int(settings.get("spark.sql.shuffle.partitions"))
+    wanted = POINTS_PER_SEGMENT * min(SEGMENTS_PER_TASK * tasks, MAX_SEGMENTS // 2)
+    if sample_by:
+        # Unlike `sample`, a filter is pushed below parsing, which then costs next to nothing.
+        thinned = rows.where(F.pmod(F.xxhash64(*sample_by), F.lit(one_in)) == 0)
+    else:
+        thinned = rows.sample(1 / one_in, seed=0)
+    thinned = thinned.select(*point).persist()
+    try:
+        sample = thinned.limit(2 * wanted).toArrow()
+        if len(sample) == 2 * wanted:
+            sample = thinned.sample(wanted / thinned.count(), seed=1).limit(2 * wanted).toArrow()
+    finally:
+        thinned.unpersist()
+    return sample.sort_by([(name, "ascending") for name in sample.column_names])

@@ -1,7 +1,8 @@
 """Bursts of activity: runs of a key's rows that are at most a gap apart.
 
 A session spans from `session_start`, its first time, to `session_end`, its last time plus the gap.
-Sessions that overlap or touch are one session.
+Sessions that overlap or touch are one session. Spark's own `session_window` would send all rows of
+a key to one task; here that is done only for the keys that a sample shows to be small.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,46 +11,93 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.columns import ColumnOrName, as_column
-from emberline.functions.measures import Measure, count, from_parts, from_rows
+from emberline.functions.measures import Measure, count, from_parts
 from emberline.functions.times import window_start
 from emberline.operators.ordering import Ordering, so_far
+from emberline.operators.segments import find_hot_keys
 from emberline.operators.timeline import SLAB, SLAB_STEPS
 
 START, END = "session_start", "session_end"
 
+Measures = Mapping[str, Measure]
+
 
 def sessions(
     rows: DataFrame, keys: Sequence[str], time: ColumnOrName, gap: int, **measures: Measure
 ) -> DataFrame:
-    """One row per session: the keys, its bounds and the measures.
-
-    Rows within one gap-long step always share a session, so they are reduced before the shuffle.
-    Spark's own `session_window` would send all rows of a key to one task.
-    """
-    time = as_column(time).cast("bigint")
-    steps = rows.groupBy(*keys, window_start(time, gap).alias("_step")).agg(
-        F.min(time).alias(START), (F.max(time) + gap).alias(END), *from_rows(measures)
-    )
-    return merge_sessions(steps, keys, gap, **measures)
+    """One row per session: the keys, its bounds and the measures."""
+    return merge_sessions(_lone_sessions(rows, keys, time, gap, measures), keys, gap, **measures)
 
 
 def merge_sessions(
     parts: DataFrame, keys: Sequence[str], gap: int, **measures: Measure
 ) -> DataFrame:
     """Unite sessions that were found in different parts of the input, such as old and new rows."""
+    return _unite_per_key(parts, keys, gap, measures, find_hot_keys(parts, keys))
+
+
+def episodes(
+    rows: DataFrame, by: Ordering, condition: Column, gap: int, **measures: Measure
+) -> DataFrame:
+    """Sessions of consecutive rows that meet `condition`; any other row ends the episode.
+
+    The first order column of `by` is the time.
+    """
+    meets, segments = F.coalesce(condition, F.lit(False)), by.segments(rows)
+    # Rows that have seen equally many interruptions have none between them.
+    marked = by.scan_segments(rows, segments, _interruptions=so_far(count(~meets)))
+    run = [*by.keys, "_interruptions"]
+    parts = _lone_sessions(marked.where(meets), run, by.order[0], gap, measures)
+    is_hot = segments.is_hot if segments else None
+    return _unite_per_key(parts, run, gap, measures, is_hot).drop("_interruptions")
+
+
+def _lone_sessions(
+    rows: DataFrame, keys: Sequence[str], time: ColumnOrName, gap: int, measures: Measures
+) -> DataFrame:
+    """Each row as a session of its own."""
+    if gap < 1:
+        raise ValueError("the gap must be at least 1")
+    time = as_column(time).cast("bigint")
+    values = [measure.value.alias(name) for name, measure in measures.items()]
+    timed = rows.where(time.isNotNull())
+    return timed.select(*keys, time.alias(START), (time + gap).alias(END), *values)
+
+
+def _unite_per_key(
+    parts: DataFrame, keys: Sequence[str], gap: int, measures: Measures, is_hot: Column | None
+) -> DataFrame:
+    if is_hot is None:
+        return _unite(parts, keys, measures)
+    of_hot_keys = _unite_in_stages(parts.where(is_hot), keys, gap, measures)
+    return _unite(parts.where(~is_hot), keys, measures).unionByName(of_hot_keys)
+
+
+def _unite_in_stages(
+    parts: DataFrame, keys: Sequence[str], gap: int, measures: Measures
+) -> DataFrame:
+    """Unite within gap-long steps, then within slabs of those, and last across slab borders.
+
+    Parts that start in the same step always overlap, so that stage is a plain aggregation.
+    """
+    steps = parts.groupBy(*keys, window_start(START, gap).alias("_step")).agg(
+        F.min(START).alias(START), F.max(END).alias(END), *from_parts(measures)
+    )
     slab = gap * SLAB_STEPS
-    reached = F.sequence(window_start(START, slab), window_start(END, slab), F.lit(slab))
+    first_slab, last_slab = window_start(START, slab), window_start(END, slab)
+    reached = F.posexplode(F.sequence(first_slab, last_slab, F.lit(slab)))
     # A part is seen in every slab that it reaches, but its measures count only in the first.
-    pieces = parts.select("*", F.posexplode(reached).alias("_piece", SLAB)).withColumns(
+    pieces = steps.select("*", reached.alias("_piece", SLAB)).withColumns(
         {name: F.when(F.col("_piece") == 0, F.col(name)) for name in measures}
     )
     within_slabs = _unite(pieces, [*keys, SLAB], measures)
-    crosses_slabs = window_start(START, slab) != window_start(END, slab)
-    across_slabs = _unite(within_slabs.where(crosses_slabs), keys, measures)
-    return within_slabs.where(~crosses_slabs).drop(SLAB).unionByName(across_slabs)
+    # The sessions that cross a border, at most two per slab, meet in a group of their own.
+    regrouped = within_slabs.withColumn(SLAB, F.when(first_slab == last_slab, F.col(SLAB)))
+    return _unite(regrouped, [*keys, SLAB], measures).drop(SLAB)
 
 
-def _unite(parts: DataFrame, group: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
+def _unite(parts: DataFrame, group: Sequence[str], measures: Measures) -> DataFrame:
+    """A part opens a session if no earlier part reaches it; the others join the latest opening."""
     in_time = Window.partitionBy(*group).orderBy(START)
     reach = F.max(END).over(in_time.rangeBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.col(START) > reach, F.lit(True))
@@ -59,17 +107,3 @@ def _unite(parts: DataFrame, group: Sequence[str], measures: Mapping[str, Measur
         .groupBy(*group, START)
         .agg(F.max(END).alias(END), *from_parts(measures))
     )
-
-
-def episodes(
-    rows: DataFrame, by: Ordering, condition: Column, gap: int, **measures: Measure
-) -> DataFrame:
-    """Sessions of consecutive rows that meet `condition`; any other row ends the episode.
-
-    The first order column of `by` is the time.
-    """
-    meets = F.coalesce(condition, F.lit(False))
-    # Rows that have seen equally many interruptions have none between them.
-    marked = by.scan(rows, _interruptions=so_far(count(~meets))).where(meets)
-    found = sessions(marked, [*by.keys, "_interruptions"], by.order[0], gap, **measures)
-    return found.drop("_interruptions")

@@ -59,9 +59,8 @@ def sliding(
 ) -> DataFrame:
     """Measures per key over windows of `size` that start at every multiple of `slide`.
 
-    Rows are never copied into each of their windows. They are reduced to panes, the pieces that
-    windows are made of. A result changes only where a pane enters or leaves the window, so it is
-    computed at those points and repeated up to the next one after the last shuffle.
+    Rows are first reduced to panes, the pieces that windows are made of. Panes are shuffled by
+    key and slab of time, and only then copied into their windows, so the copies never travel.
     """
     if size < 1 or slide < 1:
         raise ValueError("size and slide must be at least 1")
@@ -69,43 +68,19 @@ def sliding(
     slab = max(pane * SLAB_STEPS, size)
     panes = tumbling(rows, keys, time, pane).agg(*from_rows(measures))
 
-    at = F.col("_at")
-    in_slab = Window.partitionBy(*keys, SLAB).orderBy(at)
-    covered = in_slab.rangeBetween(1 - size, 0)
-    first_end = window_end(F.greatest(at, SLAB) - size - 1, slide) + size
-    last_end = F.coalesce(F.lead(at).over(in_slab), F.col(SLAB) + slab) - 1
-    stretches = _pane_changes(panes, keys, size, slab, list(measures)).select(
-        *keys,
-        first_end.alias("_first"),
-        last_end.alias("_last"),
-        F.max("_enters").over(covered).alias("_is_filled"),
-        *[measure.reduce(name).over(covered).alias(name) for name, measure in measures.items()],
-    )
-    ends = F.sequence("_first", "_last", F.lit(slide))
-    return stretches.where(F.col("_is_filled") & (F.col("_first") <= F.col("_last"))).select(
-        *keys, F.explode(ends).alias(WINDOW_END), *measures
-    )
-
-
-def _pane_changes(
-    panes: DataFrame, keys: Sequence[str], size: int, slab: int, values: list[str]
-) -> DataFrame:
-    """The window ends `_at` which a slab of window ends must compute a new result.
-
-    A pane whose windows straddle two slabs appears in both. Only the rows where it `_enters`
-    carry its values.
-    """
-    enters, leaves = F.col(WINDOW_END), F.col(WINDOW_END) + size
-    slabs = F.sequence(window_start(enters, slab), window_start(leaves - 1, slab), F.lit(slab))
-    placed = panes.withColumn(SLAB, F.explode(slabs)).repartition(*keys, SLAB)
-    points = placed.withColumn("_at", F.explode(F.array(enters, leaves)))
-    is_entry = F.col("_at") == enters
-    return points.where(F.col("_at") < F.col(SLAB) + slab).select(
-        *keys,
-        SLAB,
-        "_at",
-        is_entry.alias("_enters"),
-        *[F.when(is_entry, F.col(name)).alias(name) for name in values],
+    # A pane lies in the windows that end from `soonest` to `latest`, which may be in two slabs.
+    soonest, latest = F.col(WINDOW_END), F.col(WINDOW_END) + size - pane
+    slabs = F.sequence(window_start(soonest, slab), window_start(latest, slab), F.lit(slab))
+    first_end = window_end(F.greatest(soonest, SLAB) - size - 1, slide) + size
+    last_end = F.least(latest, F.col(SLAB) + slab - 1)
+    ends = F.when(first_end <= last_end, F.sequence(first_end, last_end, F.lit(slide)))
+    return (
+        panes.withColumn(SLAB, F.explode(slabs))
+        .repartition(*keys, SLAB)
+        .withColumn(WINDOW_END, F.explode(ends))
+        .groupBy(*keys, SLAB, WINDOW_END)
+        .agg(*from_parts(measures))
+        .drop(SLAB)
     )
 
 

@@ -93,4 +93,5 @@ def upsert(keys: Sequence[str], version: Sequence[str]) -> Merge:
 
 def keep_newest(keys: Sequence[str], version: Sequence[str]) -> Merge:
     """The same as `upsert` for a table with one row per key, as one aggregation."""
-    return lambda stored, changes: last_per_key(stored.unionByName(changes), keys, version)
+    order = [F.struct(*version)]
+    return lambda stored, changes: last_per_key(stored.unionByName(changes), keys, order)

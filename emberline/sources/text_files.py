@@ -4,12 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.measures import total
+from emberline.operators.lookup import join_lookup
 from emberline.operators.ordering import Ordering, so_far
 from emberline.schemas import LINES
 from emberline.sources.tables import read_table
 from emberline.storage import materialize
 
 _BLOCK = ["_path", "_block"]
+# `monotonically_increasing_id` counts a task's rows in this many low bits; the rest name the task.
+_ROW_BITS = 33
 
 
 def read_lines(spark: SparkSession, path: str, input_format: str = "parquet") -> DataFrame:
@@ -63,13 +66,20 @@ def _scan_blocks(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
         )
     )
     blocks = lines.groupBy(*_BLOCK).agg(F.count("*").alias("_lines"), F.max("_row").alias("_last"))
-    return lines, blocks.withColumn("file_name", _file_name(F.col("_path")))
+    named = blocks.withColumn("file_name", _file_name(F.col("_path")))
+    return lines.select("_row", "line"), materialize(named)
 
 
 def _number(lines: DataFrame, blocks: DataFrame, name: str) -> DataFrame:
     """Count back from `_through`, the number of each block's last line. No line is sorted."""
-    number = F.col("_through") - (F.col("_last") - F.col("_row"))
-    return lines.join(blocks, _BLOCK).withColumn(name, number)
+    to_last = F.col("_last") - F.col("_row")
+    with_blocks = join_lookup(
+        lines.withColumn("_task", F.shiftright("_row", _ROW_BITS)),
+        blocks.withColumn("_task", F.shiftright("_last", _ROW_BITS)),
+        ["_task"],
+    )
+    in_block = with_blocks.where((to_last >= 0) & (to_last < F.col("_lines")))
+    return in_block.withColumn(name, F.col("_through") - to_last)
 
 
 def _file_name(uri: Column) -> Column:
