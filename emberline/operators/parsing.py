@@ -35,11 +35,6 @@ def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     return readings.select(*others, "id", "ts", "temperature")
 
 
-def rejected_lines(lines: DataFrame, line: str = "line") -> DataFrame:
-    """The rows that `parse_lines` leaves out, unchanged, with their `status`."""
-    return _with_verdict(lines, line).where(F.col("status") != OK).select(*lines.columns, "status")
-
-
 def _with_verdict(lines: DataFrame, line: str) -> DataFrame:
     """Check each line exactly once.
 

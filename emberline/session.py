@@ -16,7 +16,9 @@ PREFERRED_SETTINGS = {
 
 def get_session(name: str = "emberline", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master and resources come from `spark-submit` or `settings`."""
-    spark = SparkSession.builder.appName(name).config(map=settings or {}).getOrCreate()
+    # Recording the call site of every column operation makes each micro-batch slower to plan.
+    settings = {"spark.python.sql.dataFrameDebugging.enabled": "false", **(settings or {})}
+    spark = SparkSession.builder.appName(name).config(map=settings).getOrCreate()
     for key, value in PREFERRED_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

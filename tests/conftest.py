@@ -59,3 +59,11 @@ def data_dir(request):
     if request.param == "awkward":
         request.getfixturevalue("tiny_segments")
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def small_arrow_batches(spark):
+    """Make even small groups span several batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")

@@ -1,12 +1,19 @@
-"""Comparing results, and building small inputs."""
+"""Feeding jobs, and reading and comparing their results."""
 
+import io
 import math
+import uuid
+from collections import defaultdict
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from emberline.schemas import TABLES
 
@@ -59,3 +66,32 @@ def assert_rows(actual: DataFrame, expected: list[tuple]) -> None:
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
     assert_same_table(actual.toArrow(), expected.toArrow())
+
+
+def plan_text(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def text_lines(folder: Path) -> list[str]:
+    """The sorted lines of all data files under a folder."""
+    return sorted(line for part in folder.rglob("part-*") for line in part.read_text().splitlines())
+
+
+def by_key(rows: list[tuple], key_at: int = 0) -> dict[object, list[tuple]]:
+    groups = defaultdict(list)
+    for row in rows:
+        groups[row[key_at]].append(row)
+    return groups
+
+
+def deliver(inbox: Path, rows: list[tuple] | pa.Table, schema: str | None = None) -> None:
+    """Add one Parquet file to the folder that a stream follows."""
+    if schema is not None:
+        fields = to_arrow_schema(StructType.fromDDL(schema))
+        rows = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+    inbox.mkdir(exist_ok=True)
+    draft = inbox / "_draft"
+    pq.write_table(rows, draft)
+    draft.rename(inbox / f"{uuid.uuid4().hex}.parquet")
