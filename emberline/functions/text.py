@@ -48,6 +48,8 @@ def tuple_text(*fields: ColumnOrName) -> Column:
     return F.concat(F.lit("("), F.concat_ws(",", *texts), F.lit(")"))
 
 
-def labelled(label: Column, value: ColumnOrName) -> Column:
-    """`label> value`, which tells outputs apart when they share a log."""
+def labelled(label: Column, value: ColumnOrName, with_task: bool = False) -> Column:
+    """`label> value`, which tells outputs apart in a shared log; or `label:3> value` in task 3."""
+    if with_task:
+        label = F.concat_ws(":", label, (F.spark_partition_id() + 1).cast("string"))
     return F.concat(label, F.lit("> "), as_column(value).cast("string"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from emberline import sensors
 from emberline.functions.numbers import shortest_text
-from emberline.functions.text import reading_text, tuple_text
+from emberline.functions.text import labelled, reading_text, tuple_text
 from emberline.functions.times import MILLIS, is_epoch_seconds
 from emberline.operators import lateness as late
 from emberline.operators.alerts import jumps, silences
@@ -25,7 +25,7 @@ from emberline.operators.routing import route
 from emberline.operators.time_windows import WINDOW_END, tumbling
 from emberline.operators.watermarks import with_watermark
 from emberline.operators.words import count_words, fan_out_lines
-from emberline.sinks.files import store_as_one_file, store_with_lines
+from emberline.sinks.files import store_as_one_file, store_with_lines, write_lines
 from emberline.sources.text_files import read_lines, read_unordered_lines
 from emberline.storage import Folder, store
 
@@ -56,11 +56,24 @@ def validate(
     spark: SparkSession, source: str, output: str, input_format: str = "parquet"
 ) -> DataFrame:
     """Type the well-formed sensor lines, and put the others in `quarantine` with the reason."""
-    checked = validate_lines(read_lines(spark, source, input_format))
-    is_rejected = F.col("status") != OK
-    stored = store(checked.withColumn("line", F.when(is_rejected, F.col("line"))), f"{output}/table")
-    store(stored.where(is_rejected).select("seq", "line", "status"), f"{output}/quarantine")
-    return stored.drop("line")
+    checked = store(validate_lines(read_lines(spark, source, input_format)), f"{output}/table")
+    rejected = checked.where(F.col("status") != OK)
+    store(rejected.select("seq", "line", "status"), f"{output}/quarantine")
+    return checked.drop("line")
+
+
+def print_readings(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    label: str = "data",
+    with_task: bool = False,
+    input_format: str = "parquet",
+) -> DataFrame:
+    """Write each reading as a labelled text line, if wanted with the task that wrote it."""
+    line = labelled(F.lit(label), reading_text(), with_task)
+    write_lines(_unordered_readings(spark, source, input_format), f"{output}/lines", line)
+    return spark.read.text(f"{output}/lines", lineSep="\n").toDF("printed")
 
 
 def hottest_so_far(
@@ -139,7 +152,7 @@ def summarize_to_one_file(
     spark: SparkSession, source: str, output: str, input_format: str = "parquet"
 ) -> DataFrame:
     """Count each sensor's readings in parallel, and write the counts as a single file."""
-    readings = parse_lines(read_unordered_lines(spark, source, input_format))
+    readings = _unordered_readings(spark, source, input_format)
     table = Folder(spark, f"{output}/table")
     stored = store_as_one_file(readings.groupBy("id").agg(F.count("*").alias("n")), table.path)
     return stored.withColumn("n_files", F.lit(len(table.names())))
@@ -149,7 +162,7 @@ def count_per_window(
     spark: SparkSession, source: str, output: str, size: int = 1, input_format: str = "parquet"
 ) -> DataFrame:
     """Count each sensor's readings per window of event time."""
-    readings = parse_lines(read_unordered_lines(spark, source, input_format))
+    readings = _unordered_readings(spark, source, input_format)
     counts = (
         tumbling(readings.where(is_epoch_seconds("ts")), ["id"], "ts", size)
         .agg(F.count("*").alias("n"))
@@ -238,7 +251,7 @@ def alert_on_silence(
     input_format: str = "parquet",
 ) -> DataFrame:
     """Alert when a sensor stays silent for more than `timeout` seconds of event time."""
-    readings = parse_lines(read_unordered_lines(spark, source, input_format))
+    readings = _unordered_readings(spark, source, input_format)
     alerts = silences(readings.where(is_epoch_seconds("ts")), ["id"], "ts", timeout)
     return store(alerts, f"{output}/table")
 
@@ -247,6 +260,10 @@ def _readings(spark: SparkSession, source: str, input_format: str) -> DataFrame:
     return parse_lines(read_lines(spark, source, input_format))
 
 
+def _unordered_readings(spark: SparkSession, source: str, input_format: str) -> DataFrame:
+    return parse_lines(read_unordered_lines(spark, source, input_format))
+
+
 def _timed_readings(spark: SparkSession, source: str, input_format: str) -> DataFrame:
     return _readings(spark, source, input_format).where(is_epoch_seconds("ts"))
 

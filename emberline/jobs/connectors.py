@@ -1,7 +1,7 @@
 """Streaming jobs that move readings between files, topics and stores.
 
-`source`, `output` and `every` mean the same as in `jobs.streams`. Each job that can write to an
-external system keeps a stand-in under `output` when none is named.
+The common parameters mean the same as in `jobs.streams`. Each job that can write to an external
+system keeps a stand-in under `output` when none is named.
 """
 
 from collections.abc import Callable, Mapping
@@ -19,11 +19,17 @@ from emberline.sinks import search, topics
 from emberline.sinks.jdbc import upsert_rows
 from emberline.sinks.key_value import HashClient, redis_connector, set_hash_fields
 from emberline.sinks.merged_table import MergedTable, keep_newest, upsert
-from emberline.sources.literals import no_rows
 from emberline.sources.tables import read_table, stream_table
-from emberline.sources.text_files import stream_text
+from emberline.sources.text_files import is_text, stream_text
 from emberline.sources.topics import broker_servers, stream_topic
-from emberline.streaming.micro_batches import MicroBatch, read_output, run_micro_batches, run_stream
+from emberline.streaming.line_feed import run_on_lines
+from emberline.streaming.micro_batches import (
+    MicroBatch,
+    append_to_table,
+    read_output,
+    run_micro_batches,
+    run_stream,
+)
 from emberline.streaming.repeats import CONSUMED, consume_once
 
 
@@ -31,23 +37,28 @@ def copy_text_files(
     spark: SparkSession, source: str, output: str, every: str | None = None
 ) -> DataFrame:
     """Append every line of a folder of text files to `table`, reading each file once."""
-    lines = stream_text(spark, source)
-    run_stream(lines.writeStream.format("parquet").option("path", f"{output}/table"), output, every)
-    return read_output(spark, output, "table", lines.schema)
+    return append_to_table(stream_text(spark, source), output, every)
 
 
 def ingest_lines(
-    spark: SparkSession, source: str, output: str, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    input_format: str = "parquet",
+    every: str | None = None,
 ) -> DataFrame:
-    """Append each raw line exactly once: typed to `table`, or with its fault to `quarantine`."""
+    """Append each raw line exactly once: typed to `table`, or with its fault to `quarantine`.
 
-    def step(batch: MicroBatch) -> None:
-        checked = batch.keep(validate_lines(batch.rows))
+    That table can be the source of the jobs in `jobs.streams`.
+    """
+
+    def step(batch: MicroBatch, lines: DataFrame) -> None:
+        checked = batch.keep(validate_lines(lines))
         is_ok = F.col("status") == OK
         batch.emit("table", checked.where(is_ok).drop("line", "status"))
         batch.emit("quarantine", checked.where(~is_ok).select("seq", "line", "status"))
 
-    run_micro_batches(stream_table(spark, source, schemas.LINES), output, step, every)
+    run_on_lines(spark, source, input_format, output, step, every)
     return read_output(spark, output, "table", schemas.READINGS)
 
 
@@ -114,10 +125,11 @@ def publish_readings(
     output: str,
     topic: str = "sinktest",
     broker: str | None = None,
+    input_format: str = "parquet",
     every: str | None = None,
 ) -> DataFrame:
     """Publish each well-formed line as a formatted message, to a `kafka://servers` broker."""
-    messages = topics.as_messages(_readings(spark, source), topic, reading_text())
+    messages = topics.as_messages(_readings(spark, source, input_format), topic, reading_text())
     run_stream(topics.topic_writer(messages, broker or f"{output}/messages"), output, every)
     return read_output(spark, output, "messages", topics.PUBLISHED)
 
@@ -129,22 +141,24 @@ def index_readings(
     index: str = "sensor",
     doc_type: str = "readingdata",
     search_url: str | None = None,
+    input_format: str = "parquet",
     every: str | None = None,
     *,
     transport: search.Transport | None = None,
 ) -> DataFrame:
     """Add a JSON document per well-formed line to the search index at `search_url`."""
-    documents = search.as_documents(_readings(spark, source), index, doc_type)
-    if search_url or transport:
-        send = transport or search.http_transport(search_url)
-        run_micro_batches(
-            documents, output, lambda batch: search.index_documents(batch.rows, send), every
-        )
-        return no_rows(spark, search.DOCUMENTS)
-    path = f"{output}/documents"
-    writer = documents.drop("seq").writeStream.format("json").partitionBy(*search.ADDRESS)
-    run_stream(writer.option("path", path), output, every)
-    return spark.read.schema(search.DOCUMENTS).json(path).select(*search.ADDRESS, *search.FIELDS)
+    transport = transport or (search.http_transport(search_url) if search_url else None)
+
+    def send(_: MicroBatch, lines: DataFrame) -> None:
+        search.index_documents(search.as_documents(parse_lines(lines), index, doc_type), transport)
+
+    if transport:
+        run_on_lines(spark, source, input_format, output, send, every)
+    else:
+        documents = search.as_documents(_readings(spark, source, input_format), index, doc_type)
+        writer = documents.writeStream.format("json").partitionBy(*search.ADDRESS)
+        run_stream(writer.option("path", f"{output}/documents"), output, every)
+    return read_output(spark, output, "documents", search.DOCUMENTS, "json")
 
 
 def keep_latest_in_hash(
@@ -154,6 +168,7 @@ def keep_latest_in_hash(
     initial: str | None = None,
     name: str = "sensor_tmp",
     redis_url: str | None = None,
+    input_format: str = "parquet",
     every: str | None = None,
     *,
     connect: Callable[[], HashClient] | None = None,
@@ -168,15 +183,15 @@ def keep_latest_in_hash(
         table.start_from(read_table(spark, initial, schemas.HASH_FIELDS))
     connect = connect or (redis_connector(redis_url) if redis_url else None)
 
-    def step(batch: MicroBatch) -> None:
-        latest = last_per_key(batch.rows, ["id"], ["seq"]).select(
+    def step(batch: MicroBatch, lines: DataFrame) -> None:
+        latest = _latest_temperatures(lines).select(
             F.col("id").alias("hash_field"), shortest_text("temperature").alias("hash_value"), "seq"
         )
         table.apply(batch.number, latest)
         if connect:
             set_hash_fields(table.read().join(latest, "hash_field", "left_semi"), name, connect)
 
-    run_micro_batches(_readings(spark, source).drop("ts"), output, step, every)
+    run_on_lines(spark, source, input_format, output, step, every)
     return table.read().drop("seq")
 
 
@@ -187,6 +202,7 @@ def keep_latest_in_table(
     initial: str | None = None,
     name: str = "sensor_temp",
     jdbc_url: str | None = None,
+    input_format: str = "parquet",
     every: str | None = None,
     *,
     jdbc_properties: Mapping[str, str] | None = None,
@@ -201,17 +217,24 @@ def keep_latest_in_table(
     if initial:
         table.start_from(read_table(spark, initial, schemas.LATEST_TEMPERATURES))
 
-    def step(batch: MicroBatch) -> None:
-        latest = batch.keep(last_per_key(batch.rows, ["id"], ["seq"]))
+    def step(batch: MicroBatch, lines: DataFrame) -> None:
+        latest = batch.keep(_latest_temperatures(lines))
         table.apply(batch.number, latest)
         if jdbc_url:
             changed = table.read().join(latest, "id", "left_semi")
             rows = changed.select("id", F.col("temperature").alias("temp"))
             upsert_rows(rows, jdbc_url, name, ["id"], jdbc_properties)
 
-    run_micro_batches(_readings(spark, source).drop("ts"), output, step, every)
+    run_on_lines(spark, source, input_format, output, step, every)
     return table.read().drop("seq")
 
 
-def _readings(spark: SparkSession, source: str) -> DataFrame:
-    return parse_lines(stream_table(spark, source, schemas.LINES))
+def _readings(spark: SparkSession, source: str, input_format: str) -> DataFrame:
+    """The stream of well-formed lines, for jobs to which their order means nothing."""
+    if is_text(input_format):
+        return parse_lines(stream_text(spark, source).select("line"))
+    return parse_lines(stream_table(spark, source, schemas.LINES).select("line"))
+
+
+def _latest_temperatures(lines: DataFrame) -> DataFrame:
+    return last_per_key(parse_lines(lines).drop("ts"), ["id"], ["seq"])

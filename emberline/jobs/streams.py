@@ -1,9 +1,10 @@
 """Jobs that analyse a live feed.
 
-`source` is a folder in which Parquet files keep arriving, in the order of their `seq`. `output`
-holds the job's checkpoint, state and results; starting a job on the same folder resumes it. A job
-takes what input there is and ends, unless `every` gives an interval at which to keep looking.
-`end_of_input` tells a job with open windows or deadlines that the feed is over.
+`source` is a folder in which Parquet files keep arriving, in the order of their `seq`; jobs over
+lines also take plain files if `input_format` is `text`. `output` holds the job's checkpoint, state
+and results, and starting a job on the same folder resumes it. A job takes what input there is and
+ends, unless `every` gives an interval at which to keep looking. `end_of_input` tells a job with
+open windows or deadlines that the feed is over.
 """
 
 from collections.abc import Callable
@@ -20,9 +21,11 @@ from emberline.operators import lateness as late
 from emberline.operators import rolling
 from emberline.operators.alerts import jumps
 from emberline.operators.count_windows import moving_aggregates
+from emberline.operators.folds import exponential_smoothing
 from emberline.operators.parsing import parse_lines, usable_readings
 from emberline.operators.partitioning import with_cyclic_shard
 from emberline.operators.sessions import END, START, merge_sessions, sessions
+from emberline.operators.statistics import medians
 from emberline.operators.time_windows import WINDOW_END, sliding, tumbling, with_window
 from emberline.operators.words import BY_WORD, running_word_counts
 from emberline.sinks.merged_table import MergedTable, keep_newest
@@ -30,39 +33,56 @@ from emberline.sources.tables import stream_table
 from emberline.storage import Folder
 from emberline.streaming import event_time
 from emberline.streaming.closing_windows import closing_windows, signal_end
-from emberline.streaming.micro_batches import MicroBatch, read_output, run_micro_batches, run_stream
+from emberline.streaming.folds import run_fold
+from emberline.streaming.line_feed import run_on_lines
+from emberline.streaming.micro_batches import (
+    MicroBatch,
+    append_to_table,
+    read_output,
+    run_micro_batches,
+)
 from emberline.streaming.ordering import continuing
 from emberline.streaming.repeats import without_resends
+from emberline.streaming.wall_clock import gone_quiet, has_no_timers_left
 
 _SESSIONS = f"id string, {START} bigint, {END} bigint, n bigint"
 
 
 def follow_word_counts(
-    spark: SparkSession, source: str, output: str, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    input_format: str = "parquet",
+    every: str | None = None,
 ) -> DataFrame:
     """Emit each word's new count at every occurrence, to `table` and as text to `lines`."""
     schema = "seq bigint, pos int, word string, n bigint"
 
-    def step(batch: MicroBatch) -> None:
-        batch.emit("table", running_word_counts(batch.rows, continuing(batch, BY_WORD)))
+    def step(batch: MicroBatch, lines: DataFrame) -> None:
+        batch.emit("table", running_word_counts(lines, continuing(batch, BY_WORD)))
         counts = batch.log("table").read([batch.number], schema)
         batch.emit("lines", counts.select(tuple_text("word", "n")), "text")
 
-    run_micro_batches(stream_table(spark, source, schemas.LINES), output, step, every)
+    run_on_lines(spark, source, input_format, output, step, every)
     return read_output(spark, output, "table", schema)
 
 
 def follow_shard_counts(
-    spark: SparkSession, source: str, output: str, shards: int = 4, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    shards: int = 4,
+    input_format: str = "parquet",
+    every: str | None = None,
 ) -> DataFrame:
     """Keep a running count of well-formed sensor lines per shard of the feed."""
 
-    def counts(batch: MicroBatch) -> DataFrame:
-        placed = with_cyclic_shard(parse_lines(batch.rows).select("seq"), shards)
-        return rolling.running_count(placed, continuing(batch, sensors.BY_SHARD))
+    def step(batch: MicroBatch, lines: DataFrame) -> None:
+        placed = with_cyclic_shard(parse_lines(lines).select("seq"), shards)
+        batch.emit("table", rolling.running_count(placed, continuing(batch, sensors.BY_SHARD)))
 
-    lines = stream_table(spark, source, schemas.LINES)
-    return _append(lines, output, counts, "seq bigint, shard int, n bigint", every)
+    run_on_lines(spark, source, input_format, output, step, every)
+    return read_output(spark, output, "table", "seq bigint, shard int, n bigint")
 
 
 def follow_maxima(
@@ -128,6 +148,15 @@ def follow_moving_average(
     return _append(_readings(spark, source).drop("ts"), output, means, schema, every)
 
 
+def follow_smoothed(
+    spark: SparkSession, source: str, output: str, weight: float = 0.1, every: str | None = None
+) -> DataFrame:
+    """Keep each sensor's exponentially smoothed temperature up to date."""
+    smoothing = exponential_smoothing("temperature", "ts", weight)
+    readings = _readings(spark, source, finite=True)
+    return run_fold(readings, output, sensors.BY_ARRIVAL, smoothing, every)
+
+
 def follow_without_resends(
     spark: SparkSession, source: str, output: str, within: int = 60, every: str | None = None
 ) -> DataFrame:
@@ -177,6 +206,39 @@ def follow_silences(
     return _append(_readings(spark, source, timed=True), output, alerts, schema, every, end_of_input)
 
 
+def follow_offline_sensors(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    timeout: int = sensors.ALERT_INTERVAL,
+    every: str | None = None,
+) -> DataFrame:
+    """Alert when nothing has arrived from a sensor for `timeout` seconds of the cluster's clock."""
+    alerts = gone_quiet(_readings(spark, source), "id", timeout)
+    return append_to_table(alerts, output, every, is_finished=has_no_timers_left)
+
+
+def follow_window_medians(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    size: int = sensors.WINDOW,
+    delay: int = sensors.WATERMARK_DELAY,
+    every: str | None = None,
+    end_of_input: bool = False,
+) -> DataFrame:
+    """Emit the exact median of a sensor's on-time readings when their window closes."""
+
+    def closed_medians(batch: MicroBatch) -> DataFrame:
+        timed = event_time.advance_watermark(batch, "ts", "seq", delay)
+        closed = event_time.due_windows(timed, size)
+        return medians(closed, ["id", WINDOW_END], "temperature", tie_break="seq")
+
+    schema = f"id string, {WINDOW_END} bigint, n bigint, median double"
+    readings = _readings(spark, source, timed=True)
+    return _append(readings, output, closed_medians, schema, every, end_of_input)
+
+
 def follow_window_sums(
     spark: SparkSession,
     source: str,
@@ -230,8 +292,7 @@ def follow_coldest(
     ).select("id", WINDOW_END, "n", "coldest.seq", "coldest.ts", "coldest.temperature")
     if end_of_input:
         signal_end(signals)
-    run_stream(windows.writeStream.option("path", f"{output}/table").format("parquet"), output, every)
-    return read_output(spark, output, "table", windows.schema)
+    return append_to_table(windows, output, every)
 
 
 def follow_totals(

@@ -20,12 +20,12 @@ def validate_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """Add `status`, `id`, `ts` and `temperature` to every row.
 
     The status is `ok`, or the first of `null_line`, `short`, `bad_ts` and `bad_temperature` that
-    applies. The typed fields are null unless it is `ok`.
+    applies. A good line is replaced by its typed fields; a bad one keeps its text instead.
     """
-    checked = _with_verdict(lines, line)
-    return checked.withColumn("id", F.when(F.col("status") == OK, F.col("id"))).select(
-        *lines.columns, "status", "id", "ts", "temperature"
-    )
+    is_ok = F.col("status") == OK
+    either = {"id": F.when(is_ok, F.col("id")), line: F.when(~is_ok, F.col(line))}
+    checked = _with_verdict(lines, line).withColumns(either)
+    return checked.select(*lines.columns, "status", "id", "ts", "temperature")
 
 
 def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:

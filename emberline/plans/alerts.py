@@ -117,9 +117,9 @@ def high_temperature_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HIGH_TEMPERATURE_EPISODES_SQL = f"""
-SELECT id, first(seq ORDER BY ts, seq) AS first_seq, min(ts) AS start_ts, max(ts) AS end_ts,
+SELECT id, min([ts, seq])[2] AS first_seq, min(ts) AS start_ts, max(ts) AS end_ts,
        count(*) AS n, max(temperature) AS peak
-FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY id ORDER BY ts, seq) AS episode
+FROM (SELECT *, sum(if(opens, 1, 0)) OVER (PARTITION BY id ORDER BY ts, seq) AS episode
       FROM (SELECT *, lag(temperature) OVER w <= 30 OR ts - lag(ts) OVER w > 10 AS opens
             FROM {_CLEAN} WINDOW w AS (PARTITION BY id ORDER BY ts, seq)))
 WHERE temperature > 30 GROUP BY id, episode"""

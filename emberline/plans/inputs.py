@@ -34,7 +34,7 @@ def run_job(spark: SparkSession, job: Callable, data_dir: str, *tables: str) ->
 def replay_job(
     spark: SparkSession, job: Callable, table: DataFrame, order: str = "seq", **options
 ) -> DataFrame:
-    """Replay a table through a streaming job, which is stopped and restarted halfway."""
+    """Replay a table through a streaming job, which is restarted for each delivery."""
     folder = work_folder(spark, job.__name__)
     inbox, output = f"{folder}/inbox", f"{folder}/output"
     for is_last in replay(table, order, inbox):

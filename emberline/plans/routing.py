@@ -32,6 +32,15 @@ FORMAT_READINGS_SQL = f"""
 SELECT seq, {READING_TEXT_SQL} AS text FROM {with_temperature_text_sql(parsed_sql())}"""
 
 
+def sink_labelled_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the parsed lines as a labelled log, and read that back."""
+    return run_job(spark, batch.print_readings, data_dir, "sensor_lines")
+
+
+SINK_LABELLED_TEXT_SQL = f"""
+SELECT unnest(string_split('data> ' || text, chr(10))) AS printed FROM ({FORMAT_READINGS_SQL})"""
+
+
 def _tagged(spark: SparkSession, data_dir: str) -> DataFrame:
     is_watched = F.col("id").startswith(sensors.WATCHED_PREFIX)
     tagged = sensors.split_high_low(readings(spark, data_dir), watched=is_watched)

@@ -1,9 +1,10 @@
-"""The live analyses, run on a replay of the stored feeds with a restart halfway."""
+"""The live analyses, run on a replay of the stored feeds with a restart after each delivery."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline.jobs import streams
 from emberline.plans.alerts import jumps_sql, rises_sql, silences_sql
+from emberline.plans.custom import CUSTOM_REDUCE_SQL
 from emberline.plans.inputs import readings_sql, replay_job, stamped_sql
 from emberline.plans.rolling import (
     KEYED_HISTORY_SQL,
@@ -89,6 +90,14 @@ SELECT id, count(*) AS n, sum(temperature) AS total,
 FROM {readings_sql(finite=True)} GROUP BY id"""
 
 
+def stream_custom_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's exponentially smoothed temperature, folded by a caller's own rule."""
+    return replay_job(spark, streams.follow_smoothed, _typed_feed(spark, data_dir))
+
+
+STREAM_CUSTOM_REDUCE_SQL = CUSTOM_REDUCE_SQL
+
+
 def stream_resend_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that do not repeat one from the last minute of arrivals."""
     feed = load_table(spark, data_dir, "sensor_readings")
@@ -117,6 +126,22 @@ def stream_inactivity_alert(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_INACTIVITY_ALERT_SQL = f"SELECT id, alert_ts FROM ({silences_sql(_PUNCTUAL)})"
 
 
+def stream_offline_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alert when nothing has arrived from a sensor for a second of the cluster's own clock."""
+    feed = _typed_feed(spark, data_dir)
+    return replay_job(spark, streams.follow_offline_sensors, feed, timeout=1)
+
+
+def stream_window_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact median of each sensor's on-time readings, emitted when their window closes."""
+    return replay_job(spark, streams.follow_window_medians, _typed_feed(spark, data_dir))
+
+
+STREAM_WINDOW_APPLY_SQL = f"""
+SELECT id, window_end, count(*) AS n, median(temperature) AS median FROM {_STAMPED}
+WHERE watermark IS NULL OR watermark < window_end GROUP BY ALL"""
+
+
 def stream_coldest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's coldest reading per 15 seconds, emitted once when the window closes."""
     return replay_job(spark, streams.follow_coldest, _typed_feed(spark, data_dir))

@@ -19,21 +19,20 @@ Transport = Callable[[bytes], dict]
 
 
 def as_documents(readings: DataFrame, index: str, doc_type: str) -> DataFrame:
-    """One document per reading: its address, its `seq` and three string fields."""
-    return readings.select(
-        F.lit(index).alias("index_name"),
-        F.lit(doc_type).alias("doc_type"),
-        "seq",
-        "id",
-        shortest_text("temperature").alias("temp"),
-        F.col("ts").cast("string"),
-    )
+    """One document per reading: its address and three string fields, beside any other columns."""
+    columns = {
+        "index_name": F.lit(index),
+        "doc_type": F.lit(doc_type),
+        "temp": shortest_text("temperature"),
+        "ts": F.col("ts").cast("string"),
+    }
+    return readings.withColumns(columns).drop("temperature")
 
 
 def bulk_actions(documents: DataFrame) -> DataFrame:
     """The two request lines of each document, as `action`.
 
-    The arrival number is the document's id, so a batch that is sent again adds nothing. An empty
+    Its `seq` is the document's id, so a batch that is sent again adds nothing. An empty
     document type is left out, for servers that no longer have types.
     """
     target = F.struct(

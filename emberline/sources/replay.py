@@ -1,28 +1,30 @@
 """Send stored history through a streaming job, to backfill it or to rehearse a change."""
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Deliveries need only be of roughly equal size.
-_QUANTILE_ACCURACY = 100
+# A delivery becomes one micro-batch, which the cluster should be able to cache.
+ROWS_PER_TASK = 5_000_000
+# Deliveries need only be of equal size to within one part in this many.
+_EVENNESS = 20
 
 
-def replay(table: DataFrame, order: str, inbox: str, deliveries: int = 2) -> Iterator[bool]:
+def replay(table: DataFrame, order: str, inbox: str, min_deliveries: int = 2) -> Iterator[bool]:
     """Copy `table` to the folder `inbox` in consecutive stretches of `order`.
 
     Pauses after each delivery, telling whether it was the last, so that the caller can run a job
-    on the folder. Every row is delivered once, unchanged.
+    on the folder. Every row is delivered once, unchanged. A larger table gives more deliveries.
     """
-    if deliveries < 1:
-        raise ValueError("there must be at least one delivery")
-    position = F.col(order)
-    cuts = []
+    tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    deliveries = max(min_deliveries, math.ceil(table.count() / (tasks * ROWS_PER_TASK)))
+    position, cuts = F.col(order), None
     if deliveries > 1:
         shares = [number / deliveries for number in range(1, deliveries)]
-        cuts = table.agg(F.percentile_approx(position, shares, _QUANTILE_ACCURACY)).first()[0]
+        cuts = table.agg(F.percentile_approx(position, shares, _EVENNESS * deliveries)).first()[0]
     for after, through in pairwise([None, *sorted(set(cuts or [])), None]):
         delivery = table if after is None else table.where(position > after)
         if through is not None:

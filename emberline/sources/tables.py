@@ -19,6 +19,6 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def stream_table(spark: SparkSession, folder: str, schema: str, **options) -> DataFrame:
-    """Follow a folder in which Parquet files keep arriving."""
-    return spark.readStream.schema(schema).options(**options).parquet(folder)
+def stream_table(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """Follow a folder in which Parquet files keep arriving, such as another job's output."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)

@@ -1,4 +1,8 @@
-"""Plain text files, with the order of their lines recovered."""
+"""Plain text files, with the order of their lines recovered.
+
+Many tasks read a large file, a block each, and know the order only within their block. Counting
+the lines of every block tells where each one begins, so that no line has to be sorted or shuffled.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,70 +19,84 @@ _BLOCK = ["_path", "_block"]
 _ROW_BITS = 33
 
 
+def is_text(input_format: str) -> bool:
+    if input_format not in ("parquet", "text"):
+        raise ValueError(f"the input format must be parquet or text, not {input_format}")
+    return input_format == "text"
+
+
 def read_lines(spark: SparkSession, path: str, input_format: str = "parquet") -> DataFrame:
     """`seq` and `line`, from a Parquet table that has them or from plain `text` files.
 
     Text files count as having arrived in the order of their paths.
     """
-    if input_format == "parquet":
+    if not is_text(input_format):
         return read_table(spark, path, LINES)
-    if input_format != "text":
-        raise ValueError(f"the input format must be parquet or text, not {input_format}")
-    lines, blocks = _scan_blocks(spark, path)
-    counted = Ordering([], _BLOCK).scan(blocks, _through=so_far(total("_lines")))
-    return _number(lines, counted, "seq").select("seq", "line")
+    return number_across_files(*_stored_scan(spark, path))
 
 
-def read_unordered_lines(spark: SparkSession, path: str, input_format: str = "parquet") -> DataFrame:
+def read_unordered_lines(spark: SparkSession, path: str, input_format: str) -> DataFrame:
     """Only `line`, which spares text files the work of recovering an order."""
-    if input_format == "text":
+    if is_text(input_format):
         return spark.read.text(path).select(F.col("value").alias("line"))
-    return read_lines(spark, path, input_format).select("line")
+    return read_table(spark, path, LINES).select("line")
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every `line` of the text files, with its `file_name` and its `line_no` there, from 1."""
-    lines, blocks = _scan_blocks(spark, path)
-    through = F.sum("_lines").over(Window.partitionBy("_path").orderBy("_block"))
-    numbered = _number(lines, blocks.withColumn("_through", through), "line_no")
-    return numbered.select("file_name", "line_no", "line")
+    lines, blocks = _stored_scan(spark, path)
+    through = F.sum("lines").over(Window.partitionBy("_path").orderBy("_block"))
+    blocks = blocks.withColumns({"_through": through, "file_name": _file_name(F.col("_path"))})
+    return _number(lines, blocks, "line_no").select("file_name", "line_no", "line")
 
 
 def stream_text(spark: SparkSession, folder: str) -> DataFrame:
     """Follow a folder in which text files keep arriving: `file_name` and `line`."""
     return spark.readStream.text(folder).select(
-        _file_name(F.col("_metadata.file_path")).alias("file_name"), F.col("value").alias("line")
+        _file_name(F.col("_metadata.file_name")).alias("file_name"), F.col("value").alias("line")
     )
 
 
-def _scan_blocks(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """The lines, and one row per block of a file.
-
-    Many tasks read a large file, a block each, and only know the order within their block. That
-    is recorded once, so that a second scan cannot cut the files differently.
-    """
-    lines = materialize(
-        spark.read.text(path).select(
-            F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_row"),
-            F.col("value").alias("line"),
-        )
+def locate_lines(scan: DataFrame) -> DataFrame:
+    """Note the file and block of each line of a text scan or a text stream."""
+    return scan.select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("value").alias("line"),
     )
-    blocks = lines.groupBy(*_BLOCK).agg(F.count("*").alias("_lines"), F.max("_row").alias("_last"))
-    named = blocks.withColumn("file_name", _file_name(F.col("_path")))
-    return lines.select("_row", "line"), materialize(named)
 
 
-def _number(lines: DataFrame, blocks: DataFrame, name: str) -> DataFrame:
-    """Count back from `_through`, the number of each block's last line. No line is sorted."""
+def in_scan_order(located: DataFrame) -> DataFrame:
+    """Note the order in which each task reads its located lines."""
+    return located.withColumn("_row", F.monotonically_increasing_id())
+
+
+def count_blocks(scanned: DataFrame) -> DataFrame:
+    """One row per block of the lines from `in_scan_order`, with its number of `lines`."""
+    return scanned.groupBy(*_BLOCK).agg(F.count("*").alias("lines"), F.max("_row").alias("_last"))
+
+
+def number_across_files(scanned: DataFrame, blocks: DataFrame) -> DataFrame:
+    """`line` with `seq`, which counts from 1 through all files in the order of their paths."""
+    counted = Ordering([], _BLOCK).scan(blocks, _through=so_far(total("lines")))
+    return _number(scanned, counted, "seq").select("seq", "line")
+
+
+def _stored_scan(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The scanned lines and their blocks. A second scan might cut the files differently."""
+    scanned = materialize(in_scan_order(locate_lines(spark.read.text(path))))
+    return scanned, materialize(count_blocks(scanned))
+
+
+def _number(scanned: DataFrame, blocks: DataFrame, name: str) -> DataFrame:
+    """Count back from `_through`, the number of each block's last line."""
     to_last = F.col("_last") - F.col("_row")
     with_blocks = join_lookup(
-        lines.withColumn("_task", F.shiftright("_row", _ROW_BITS)),
+        scanned.select("_row", "line", F.shiftright("_row", _ROW_BITS).alias("_task")),
         blocks.withColumn("_task", F.shiftright("_last", _ROW_BITS)),
         ["_task"],
     )
-    in_block = with_blocks.where((to_last >= 0) & (to_last < F.col("_lines")))
+    in_block = with_blocks.where((to_last >= 0) & (to_last < F.col("lines")))
     return in_block.withColumn(name, F.col("_through") - to_last)
 
 

@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from emberline.functions.measures import Measure, from_parts
 from emberline.operators.alerts import ALERT_TS, silences
-from emberline.operators.lateness import accumulate_firings, firing_parts
+from emberline.operators.lateness import (
+    accepted,
+    accumulate_firings,
+    classify_arrivals,
+    firing_parts,
+)
 from emberline.operators.ordering import Ordering
 from emberline.operators.rising import trace_rises
 from emberline.operators.rolling import last_per_key
@@ -79,6 +84,20 @@ def due_rises(timed: TimedBatch, keys: Sequence[str], value: str, interval: int)
     return traced.where(is_due).select(*keys, ALERT_TS)
 
 
+def due_windows(timed: TimedBatch, size: int) -> DataFrame:
+    """All on-time rows of the windows that close in this micro-batch, with their `window_end`.
+
+    Any batch operator can then be applied to whole windows. Rows wait until theirs closes, so
+    prefer `due_firings` for results that can be merged.
+    """
+    batch = timed.batch
+    on_time = accepted(classify_arrivals(timed.rows, timed.time, size))
+    rows = batch.with_carried("open_windows", on_time.select(*batch.rows.columns, WINDOW_END))
+    is_closed = F.col(WINDOW_END) <= timed.watermark
+    batch.carry("open_windows", rows.where(~is_closed))
+    return rows.where(is_closed)
+
+
 def due_firings(
     timed: TimedBatch,
     classified: DataFrame,

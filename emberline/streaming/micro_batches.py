@@ -16,7 +16,7 @@ from contextlib import ExitStack
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from emberline.sinks.batch_log import BatchLog
@@ -26,6 +26,7 @@ from emberline.storage import Folder
 # The empty batch that ends a feed comes after all that Spark numbers.
 CLOSING_BATCH = 2**31 - 1
 _CLOSED = "_closed"
+_POLL_SECONDS = 0.2
 
 
 class MicroBatch:
@@ -81,20 +82,34 @@ class MicroBatch:
         return state
 
 
-def run_stream(writer: DataStreamWriter, folder: str, every: str | None = None) -> None:
+def run_stream(
+    writer: DataStreamWriter,
+    folder: str,
+    every: str | None = None,
+    is_finished: Callable[[StreamingQuery], bool] | None = None,
+) -> None:
     """Run a stream from where it last stopped.
 
-    By default it takes all input that is there and then ends. With `every`, such as
-    `"10 seconds"`, it keeps looking for input at that interval until it is stopped.
+    By default it takes all input that is there and then ends, or is ended once it `is_finished`.
+    With `every`, such as `"10 seconds"`, it looks for input at that interval until it is stopped.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(_POLL_SECONDS):
+            if is_finished and not every and is_finished(query):
+                break
     finally:
         query.stop()
 
 
+def append_to_table(stream: DataFrame, folder: str, every: str | None = None, **ending) -> DataFrame:
+    """`run_stream` into Spark's own exactly-once file sink, at `table`. Returns all its rows."""
+    writer = stream.writeStream.format("parquet").option("path", f"{folder}/table")
+    run_stream(writer, folder, every, **ending)
+    return read_output(stream.sparkSession, folder, "table", stream.schema)
+
+
 def run_micro_batches(
     stream: DataFrame,
     folder: str,
@@ -129,11 +144,15 @@ def run_micro_batches(
 
 
 def read_output(
-    spark: SparkSession, folder: str, output: str, schema: StructType | str
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    schema: StructType | str,
+    file_format: str = "parquet",
 ) -> DataFrame:
-    """All that a job has appended to one of its Parquet outputs so far."""
+    """All that a job has appended to one of its outputs so far."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    home = Folder(spark, folder)
-    if not home.has(output):
+    written = Folder(spark, f"{folder}/{output}")
+    if not written.names():
         return no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(home.child(output)).select(schema.names)
+    return spark.read.load(written.path, file_format, schema).select(schema.names)

@@ -19,7 +19,8 @@ CONSUMED, PROGRESS = "messages", "offsets"
 def without_resends(batch: MicroBatch, within_seconds: int) -> DataFrame:
     """`drop_resends` across micro-batches, which must follow the order of arrival.
 
-    The result is exact even if the collector's clock is set back.
+    The result is exact even if the collector's clock is set back, as far as the log of sightings
+    reaches. Its older entries may be expired at any time.
     """
     sightings, clocks = batch.log("state/sightings"), batch.log("state/clocks")
     sightings.append(batch.number, batch.rows)
@@ -30,8 +31,8 @@ def without_resends(batch: MicroBatch, within_seconds: int) -> DataFrame:
         return rows
 
     # A batch's clock is the latest arrival time up to and including it, so it never falls.
-    recent = {}
-    for number in reversed([n for n in clocks.numbers() if n < batch.number]):
+    recent, has_clock = {}, set(clocks.numbers())
+    for number in reversed([n for n in sightings.numbers() if n < batch.number and n in has_clock]):
         clock = int(clocks.read_note(number))
         if clock < earliest - within_seconds * MICROS:
             break

@@ -75,6 +75,11 @@ def test_maximum_so_far_has_the_current_timestamp(run, tmp_path):
     assert text_lines(tmp_path / "out/lines") == printed(expected)
 
 
+def test_printed_readings_name_their_label_and_task(run):
+    lines = run(batch.print_readings, "a,1,2", label="input", with_task=True)
+    assert_rows(lines, [("input:1> SensorReading{id='a', timestamp=1, temperature=2.0}",)])
+
+
 def test_fan_out_writes_each_label_apart(run, tmp_path):
     run(batch.fan_out)
     lines = {label: text_lines(tmp_path / f"out/lines/label={label}") for label in ("map", "filter")}

@@ -40,7 +40,7 @@ def lines(spark):
 
 
 def test_validation_types_good_lines_and_names_each_fault(spark):
-    expected = [(line, "ok", *fields) for line, fields in GOOD.items()]
+    expected = [(None, "ok", *fields) for fields in GOOD.values()]
     expected += [(line, status, None, None, None) for line, status in BAD.items()]
     assert_rows(validate_lines(lines(spark)).drop("seq"), expected)
 

@@ -57,7 +57,7 @@ def test_a_restarted_text_stream_reads_only_new_files(spark, tmp_path):
 
 def test_replay_delivers_every_row_once_and_in_order(spark, tmp_path):
     table, inbox, sizes = from_values(spark, range(90), "int"), str(tmp_path), []
-    for is_last in replay(table, "seq", inbox, deliveries=3):
+    for is_last in replay(table, "seq", inbox, min_deliveries=3):
         arrived = sorted(row.seq for row in spark.read.parquet(inbox).collect())
         assert arrived == list(range(len(arrived)))
         assert is_last == (len(arrived) == 90)

@@ -50,6 +50,8 @@ def uneven_slices(table):
     [
         (streams.follow_sensor_state, plans.STREAM_KEYED_STATE_SQL, False),
         (streams.follow_without_resends, plans.STREAM_RESEND_DEDUP_SQL, False),
+        (streams.follow_smoothed, plans.STREAM_CUSTOM_REDUCE_SQL, False),
+        (streams.follow_window_medians, plans.STREAM_WINDOW_APPLY_SQL, True),
         (streams.follow_rises, plans.STREAM_RISING_ALERT_SQL, True),
         (streams.follow_silences, plans.STREAM_INACTIVITY_ALERT_SQL, True),
         (streams.follow_window_sums, plans.STREAM_ALLOWED_LATENESS_SQL, True),
@@ -231,6 +233,25 @@ def test_wall_clock_windows_hold_every_reading_and_lie_in_the_present(spark, awk
     assert by_key(rows).keys() == {"window", "session"}
 
 
+def test_wall_clock_timers_fire_without_any_further_input(spark, awkward_dir):
+    alerts = plans.stream_offline_sensors(spark, awkward_dir)
+    assert alerts.where("alert_ms < last_seen_ms + 1000 OR first_seen_ms > last_seen_ms").isEmpty()
+    counts = duck(awkward_dir).sql(f"SELECT id, count(*) FROM {readings_sql()} GROUP BY id")
+    assert_rows(alerts.groupBy("id").sum("n"), counts.fetchall())
+
+
+def test_text_files_are_numbered_as_they_arrive_and_feed_the_next_job(spark, rig, tmp_path):
+    deliveries = [{"c.txt": "a,3,31\n", "b.txt": "a,1,10\nbad\na,2,30\n"}, {"a.txt": "a,4,5"}]
+    rig.inbox.mkdir()
+    for files in deliveries:
+        for name, text in files.items():
+            (rig.inbox / name).write_text(text)
+        typed = rig.run(connectors.ingest_lines, input_format="text")
+        alerts = streams.follow_jumps(spark, str(rig.output / "table"), str(tmp_path / "jumps"))
+    assert_rows(typed.select("seq", "ts"), [(1, 1), (3, 2), (4, 3), (5, 4)])
+    assert_rows(alerts, [(3, "a", 30.0, 10.0), (5, "a", 5.0, 31.0)])
+
+
 def test_a_running_job_takes_new_files_and_trims_its_state(spark, rig):
     rig.inbox.mkdir()
     job = threading.Thread(target=rig.run, args=[streams.follow_maxima], kwargs={"every": "0 seconds"})
