@@ -111,7 +111,8 @@ def follow_sensor_state(
     schema = (
         "seq bigint, id string, n bigint, history array<double>, last_high double, last_low double"
     )
-    return _append(_readings(spark, source, finite=True).drop("ts"), output, enriched, schema, every)
+    readings = _readings(spark, source, finite=True).drop("ts")
+    return _append(readings, output, enriched, schema, every)
 
 
 def follow_jumps(
@@ -184,7 +185,8 @@ def follow_rises(
         return sensors.with_rising_message(due, interval)
 
     schema = "id string, alert_ts bigint, message string"
-    return _append(_readings(spark, source, timed=True), output, alerts, schema, every, end_of_input)
+    readings = _readings(spark, source, timed=True)
+    return _append(readings, output, alerts, schema, every, end_of_input)
 
 
 def follow_silences(
@@ -203,7 +205,8 @@ def follow_silences(
         return event_time.due_silences(timed, ["id"], timeout)
 
     schema = "id string, alert_ts bigint"
-    return _append(_readings(spark, source, timed=True), output, alerts, schema, every, end_of_input)
+    readings = _readings(spark, source, timed=True)
+    return _append(readings, output, alerts, schema, every, end_of_input)
 
 
 def follow_offline_sensors(
@@ -310,10 +313,7 @@ def follow_totals(
         )
     )
     table = MergedTable(spark, f"{output}/table", totals.schema, keep_newest(["id"], ["n"]))
-    run_micro_batches(
-        totals, output, lambda batch: table.apply(batch.number, batch.rows), every, output_mode="update"
-    )
-    return table.read()
+    return _maintain(totals, output, table, lambda batch: batch.rows, every, output_mode="update")
 
 
 def follow_sliding_means(
@@ -337,7 +337,8 @@ def follow_sliding_means(
 
     schema = f"id string, {WINDOW_END} bigint, n bigint, mean double"
     table = MergedTable(spark, f"{output}/table", schema, merge)
-    return _maintain(_readings(spark, source, finite=True, timed=True), output, table, changes, every)
+    readings = _readings(spark, source, finite=True, timed=True)
+    return _maintain(readings, output, table, changes, every)
 
 
 def follow_sessions(
@@ -384,8 +385,8 @@ def follow_wall_clock(
         windows.apply(batch.number, counts)
         bursts.apply(batch.number, sessions(seen, ["id"], "seen_ms", gap_ms, n=total("n")))
 
-    now = F.unix_millis(F.current_timestamp())
-    run_micro_batches(_readings(spark, source).select("id", now.alias("seen_ms")), output, step, every)
+    now = F.unix_millis(F.current_timestamp()).alias("seen_ms")
+    run_micro_batches(_readings(spark, source).select("id", now), output, step, every)
     end = F.col(WINDOW_END)
     return (
         windows.read()
@@ -423,8 +424,14 @@ def _maintain(
     table: MergedTable,
     changes: Callable[[MicroBatch], DataFrame],
     every: str | None,
+    output_mode: str = "append",
 ) -> DataFrame:
-    run_micro_batches(stream, output, lambda batch: table.apply(batch.number, changes(batch)), every)
+    """Merge each micro-batch's changes into the table, and return it as it then stands."""
+
+    def step(batch: MicroBatch) -> None:
+        table.apply(batch.number, changes(batch))
+
+    run_micro_batches(stream, output, step, every, output_mode=output_mode)
     return table.read()
 
 

@@ -17,8 +17,8 @@ def mean_and_variance(value: str) -> Fold:
         if n_left == 0:
             return right
         n, shift = n_left + n_right, mean_right - mean_left
-        share = n_right / n
-        return n, mean_left + shift * share, squares_left + squares_right + shift * shift * n_left * share
+        mean = mean_left + shift * (n_right / n)
+        return n, mean, squares_left + squares_right + shift * shift * (n_left * n_right / n)
 
     def add(state: tuple, chunk: Chunk) -> tuple:
         origin = float(chunk[value][0])
@@ -51,14 +51,15 @@ def exponential_smoothing(value: str, time: str, weight: float) -> Fold:
         if n_earlier == 0:
             return later
         fade = kept**n_later
-        return n_earlier + n_later, first, last_time, smoothed + (fade * before - fade * later_first)
+        inherited = fade * before - fade * later_first
+        return n_earlier + n_later, first, last_time, smoothed + inherited
 
     def add(state: tuple, chunk: Chunk) -> tuple:
         values = chunk[value]
         weights = kept ** np.arange(len(values) - 1, -1, -1, dtype=float)
         weights[1:] *= weight
-        part = (len(values), float(values[0]), int(chunk[time][-1]), float((weights * values).sum()))
-        return merge(state, part)
+        smoothed = float((weights * values).sum())
+        return merge(state, (len(values), float(values[0]), int(chunk[time][-1]), smoothed))
 
     return Fold(
         inputs=[time, value],

@@ -80,7 +80,9 @@ def fit_blends(examples: DataFrame, value: str) -> DataFrame:
 
 def predict(examples: DataFrame, model: DataFrame) -> DataFrame:
     """Add `predicted` to the examples."""
-    predicted = _blend(F.coalesce("last_weight", F.lit(0.0)), F.coalesce("median_weight", F.lit(1.0)))
+    predicted = _blend(
+        F.coalesce("last_weight", F.lit(0.0)), F.coalesce("median_weight", F.lit(1.0))
+    )
     # The model has at most two rows per level.
     return examples.join(F.broadcast(model), "regime", "left").select(
         *examples.columns, predicted.alias("predicted")

@@ -62,7 +62,8 @@ def accumulate_firings(
     measures = {"firing": count(), **measures}
     own = parts.withColumnsRenamed({name: f"_own_{name}" for name in measures})
     fields = {name: so_far(measure.of(f"_own_{name}")) for name, measure in measures.items()}
-    return Ordering([*keys, WINDOW_END], [f"late_{order}"]).scan(own, **fields).select(parts.columns)
+    by_firing = Ordering([*keys, WINDOW_END], [f"late_{order}"])
+    return by_firing.scan(own, **fields).select(parts.columns)
 
 
 def window_firings(

@@ -59,9 +59,9 @@ def trace_rises(
     # An opening is a row without an order, which sorts first and holds a state to begin in.
     openings = None
     if states is not None:
-        deadline = F.coalesce(ALERT_TS, F.lit(_NEVER))
+        deadline = F.coalesce(ALERT_TS, F.lit(_NEVER)).alias("_time")
         openings = states.select(
-            *keys, F.lit(0).alias(SEGMENT), deadline.alias("_time"), F.col("previous").alias("_value")
+            *keys, F.lit(0).alias(SEGMENT), deadline, F.col("previous").alias("_value")
         )
     if segments:
         hot_openings = _open_segments(

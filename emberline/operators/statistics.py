@@ -82,7 +82,8 @@ def stable_thresholds(
         is_stable.alias("_is_stable"),
         (F.sqrt(n_low) * F.sqrt(n_high) * (high_mean - low_mean)).alias("_separation"),
     )
-    return last_per_key(splits, keys, ["_is_stable", "_separation"]).drop("_is_stable", "_separation")
+    merit = ["_is_stable", "_separation"]
+    return last_per_key(splits, keys, [*merit, "threshold"]).drop(*merit)
 
 
 def split_steps(

@@ -108,5 +108,6 @@ class _Staircase:
         )
         arrival = F.col(order).cast("bigint")
         bucket = F.shiftright(F.least(arrival, F.lit(int(self.arrivals[-1]))), self.bucket_bits)
-        on_step = [bucket == F.col("_bucket"), arrival > F.col("_after"), arrival <= F.col("_until")]
+        in_range = (arrival > F.col("_after")) & (arrival <= F.col("_until"))
+        on_step = (bucket == F.col("_bucket")) & in_range
         return rows.join(F.broadcast(rows.sparkSession.createDataFrame(steps)), on_step, "left")

@@ -35,11 +35,12 @@ def rises_sql(rows: str) -> str:
         FROM {rows} WINDOW w AS (PARTITION BY id ORDER BY ts, seq)
     ), ahead AS MATERIALIZED (
         SELECT id, ts, nth, rises_after_reset,
-               min(nth) FILTER (comparable AND v > p) OVER (w ROWS UNBOUNDED PRECEDING) AS next_rise,
+               min(nth) FILTER (comparable AND v > p) OVER (w ROWS UNBOUNDED PRECEDING)
+                   AS next_rise,
                min(nth) FILTER (comparable AND v < p)
                    OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS next_fall,
-               max(nth) OVER (PARTITION BY id ORDER BY ts RANGE BETWEEN CURRENT ROW AND 10 FOLLOWING)
-                   AS last_in_time
+               max(nth) OVER (PARTITION BY id ORDER BY ts
+                              RANGE BETWEEN CURRENT ROW AND 10 FOLLOWING) AS last_in_time
         FROM moves WINDOW w AS (PARTITION BY id ORDER BY nth DESC)
     ), links AS MATERIALIZED (
         SELECT a.id, a.nth, a.ts, a.fires,

@@ -31,7 +31,8 @@ def approx_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     timed = readings(spark, data_dir, timed=True)
     delay = F.unix_millis("ingest_time") - F.col("ts") * MILLIS
     wanted = {f"{name}_ms": share for name, share in PERCENTILES.items()}
-    return quantiles(with_window(timed, F.unix_seconds("ingest_time"), 60), [WINDOW_END], delay, wanted)
+    minutes = with_window(timed, F.unix_seconds("ingest_time"), 60)
+    return quantiles(minutes, [WINDOW_END], delay, wanted)
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,8 @@ def learned_jump_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LEARNED_JUMP_LIMITS_SQL = f"""
 WITH steps AS (
-    SELECT seq, id, abs(temperature - lag(temperature) OVER w) AS step, row_number() OVER w - 1 AS nth,
+    SELECT seq, id, abs(temperature - lag(temperature) OVER w) AS step,
+           row_number() OVER w - 1 AS nth,
            (count(*) OVER (PARTITION BY id) - 1) * 4 // 5 AS m
     FROM {readings_sql(finite=True)} WINDOW w AS (PARTITION BY id ORDER BY seq)
 ), limits AS (

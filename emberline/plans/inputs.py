@@ -18,7 +18,8 @@ def readings(spark: SparkSession, data_dir: str, **checks: bool) -> DataFrame:
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """`seq` and `line` of the file feed's non-null lines."""
-    return load_table(spark, data_dir, "sensor_lines").select("seq", "line").where("line IS NOT NULL")
+    lines = load_table(spark, data_dir, "sensor_lines")
+    return lines.select("seq", "line").where("line IS NOT NULL")
 
 
 def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,8 @@ def merged_feeds_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MERGED_FEEDS_DEDUP_SQL = f"""
 WITH messages AS (SELECT DISTINCT * FROM sensor_messages WHERE topic = 'sensor')
-SELECT id, ts, temperature, count(*) FILTER (is_file) AS n_file, count(*) FILTER (NOT is_file) AS n_topic
+SELECT id, ts, temperature,
+       count(*) FILTER (is_file) AS n_file, count(*) FILTER (NOT is_file) AS n_topic
 FROM (SELECT id, ts, temperature, true AS is_file FROM {parsed_sql()}
       UNION ALL SELECT id, ts, temperature, false FROM {parsed_sql("messages", "payload")})
 WHERE isfinite(temperature) GROUP BY ALL"""

@@ -25,7 +25,8 @@ def running_maxima_sql(rows: str) -> str:
     """`rows` with `highest`, `highest_ts` and `first_ts`."""
     return f"""(
     SELECT *, first_value(ts) OVER (PARTITION BY id, highest ORDER BY seq) AS highest_ts
-    FROM (SELECT *, max(temperature) OVER arrival AS highest, first_value(ts) OVER arrival AS first_ts
+    FROM (SELECT *, max(temperature) OVER arrival AS highest,
+                 first_value(ts) OVER arrival AS first_ts
           FROM {rows} {_ARRIVAL}))"""
 
 
@@ -70,7 +71,8 @@ def running_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling.running_count(readings(spark, data_dir).select("seq", "id"), BY_ARRIVAL)
 
 
-RUNNING_COUNT_SQL = f"SELECT seq, id, row_number() OVER arrival AS n FROM {readings_sql()} {_ARRIVAL}"
+RUNNING_COUNT_SQL = f"""
+SELECT seq, id, row_number() OVER arrival AS n FROM {readings_sql()} {_ARRIVAL}"""
 
 
 def shard_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,11 +150,14 @@ QUALIFY row_number() OVER (PARTITION BY id, entry ORDER BY seq DESC) = 1"""
 def keyed_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per sensor: its last arrived timestamp and its maximum temperature."""
     by_sensor = readings(spark, data_dir).groupBy("id")
-    return by_sensor.agg(F.max_by("ts", "seq").alias("ts"), F.max("temperature").alias("temperature"))
+    return by_sensor.agg(
+        F.max_by("ts", "seq").alias("ts"), F.max("temperature").alias("temperature")
+    )
 
 
 KEYED_FOLD_SQL = f"""
-SELECT id, arg_max(ts, seq) AS ts, max(temperature) AS temperature FROM {readings_sql()} GROUP BY id"""
+SELECT id, arg_max(ts, seq) AS ts, max(temperature) AS temperature
+FROM {readings_sql()} GROUP BY id"""
 
 
 def upsert_change_log(spark: SparkSession, data_dir: str) -> DataFrame:

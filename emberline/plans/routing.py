@@ -83,7 +83,8 @@ def low_temperature_side_output(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 LOW_TEMPERATURE_SIDE_OUTPUT_SQL = f"""
-SELECT seq, id, ts, temperature, if({IS_HIGH_SQL}, 'main', 'lowTemp') AS route FROM {parsed_sql()}"""
+SELECT seq, id, ts, temperature, if({IS_HIGH_SQL}, 'main', 'lowTemp') AS route
+FROM {parsed_sql()}"""
 
 
 def union_streams(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +104,8 @@ def connect_co_map(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = distinct_messages(captured.select(*MESSAGE, "msg_time", "payload"))
 
     def delivery(feed: str, time: str) -> dict:
-        return {"feed": F.lit(feed), "id": "id", "band": sensors.band(), "at_us": F.unix_micros(time)}
+        at_us = F.unix_micros(time)
+        return {"feed": F.lit(feed), "id": "id", "band": sensors.band(), "at_us": at_us}
 
     return co_map(
         (readings(spark, data_dir), delivery("typed", "ingest_time")),

@@ -47,13 +47,15 @@ SELECT seq, pos, word, row_number() OVER (PARTITION BY word ORDER BY seq, pos) A
 def top_words_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most frequent words in each minute of arriving text."""
     words = split_words(load_table(spark, data_dir, "text_lines"), keep_empty=False)
-    counts = tumbling(words, ["word"], F.unix_seconds("ingest_time"), 60).agg(F.count("*").alias("n"))
+    minutes = tumbling(words, ["word"], F.unix_seconds("ingest_time"), 60)
+    counts = minutes.agg(F.count("*").alias("n"))
     return top_per_window(counts, 5, F.desc("n"), "word").select(WINDOW_END, "place", "word", "n")
 
 
 TOP_WORDS_PER_WINDOW_SQL = f"""
 SELECT window_end,
-       CAST(row_number() OVER (PARTITION BY window_end ORDER BY n DESC, word) AS INT) AS place, word, n
+       CAST(row_number() OVER (PARTITION BY window_end ORDER BY n DESC, word) AS INT) AS place,
+       word, n
 FROM (SELECT epoch_us(ingest_time) // 60000000 * 60 + 60 AS window_end, word, count(*) AS n
       FROM {_WORDS} WHERE word <> '' GROUP BY ALL)
 QUALIFY place <= 5"""

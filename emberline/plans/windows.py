@@ -31,7 +31,8 @@ def _sessions_sql(rows: str, time: str, gap: int, start: str, end: str) -> str:
     return f"""
     SELECT id, min(t) AS {start}, max(t) + {gap} AS {end}, count(*) AS n
     FROM (SELECT *, count_if(opens) OVER (PARTITION BY id ORDER BY t) AS number
-          FROM (SELECT *, coalesce(t - lag(t) OVER (PARTITION BY id ORDER BY t) > {gap}, true) AS opens
+          FROM (SELECT *, coalesce(t - lag(t) OVER (PARTITION BY id ORDER BY t) > {gap}, true)
+                          AS opens
                 FROM (SELECT id, {time} AS t FROM {rows})))
     GROUP BY id, number"""
 
@@ -57,7 +58,8 @@ def second_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SECOND_WINDOW_COUNTS_SQL = f"""
-SELECT id, (ts + 1) * 1000 AS window_end_ms, count(*) AS n FROM {parsed_sql(timed=True)} GROUP BY ALL"""
+SELECT id, (ts + 1) * 1000 AS window_end_ms, count(*) AS n
+FROM {parsed_sql(timed=True)} GROUP BY ALL"""
 
 
 def window_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +70,8 @@ def window_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WINDOW_TUMBLING_SQL = f"""
-SELECT id, ts // 15 * 15 AS window_start, {_EVENT_WINDOW}, count(*) AS n FROM {_TIMED} GROUP BY ALL"""
+SELECT id, ts // 15 * 15 AS window_start, {_EVENT_WINDOW}, count(*) AS n
+FROM {_TIMED} GROUP BY ALL"""
 
 
 def window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +180,8 @@ def window_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WINDOW_APPLY_SQL = f"""
-SELECT id, {_EVENT_WINDOW}, count(*) AS n, median(temperature) AS median FROM {_CLEAN} GROUP BY ALL"""
+SELECT id, {_EVENT_WINDOW}, count(*) AS n, median(temperature) AS median
+FROM {_CLEAN} GROUP BY ALL"""
 
 
 def window_rollup_levels(spark: SparkSession, data_dir: str) -> DataFrame:

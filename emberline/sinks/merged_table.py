@@ -84,9 +84,9 @@ def upsert(keys: Sequence[str], version: Sequence[str]) -> Merge:
         )
         is_newer = F.col("_version") > F.struct(*version)
         row = F.when(is_newer, F.col("_row")).otherwise(F.struct(*stored.columns))
-        updated = stored.join(offered, list(keys), "left").select(row.alias("_row")).select("_row.*")
+        updated = stored.join(offered, list(keys), "left").select(row.alias("_row"))
         inserted = newest.join(stored.select(*keys).distinct(), list(keys), "left_anti")
-        return updated.unionByName(inserted)
+        return updated.select("_row.*").unionByName(inserted)
 
     return merge
 

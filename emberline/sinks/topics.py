@@ -9,7 +9,9 @@ from emberline.sources.topics import broker_servers
 PUBLISHED = "topic string, msg_key string, payload string"
 
 
-def as_messages(rows: DataFrame, topic: str, payload: Column, key: Column | None = None) -> DataFrame:
+def as_messages(
+    rows: DataFrame, topic: str, payload: Column, key: Column | None = None
+) -> DataFrame:
     """One message per row. Messages without a key spread over all partitions."""
     key = F.lit(None) if key is None else key
     return rows.select(

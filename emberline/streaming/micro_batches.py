@@ -103,10 +103,15 @@ def run_stream(
         query.stop()
 
 
-def append_to_table(stream: DataFrame, folder: str, every: str | None = None, **ending) -> DataFrame:
+def append_to_table(
+    stream: DataFrame,
+    folder: str,
+    every: str | None = None,
+    is_finished: Callable[[StreamingQuery], bool] | None = None,
+) -> DataFrame:
     """`run_stream` into Spark's own exactly-once file sink, at `table`. Returns all its rows."""
     writer = stream.writeStream.format("parquet").option("path", f"{folder}/table")
-    run_stream(writer, folder, every, **ending)
+    run_stream(writer, folder, every, is_finished)
     return read_output(stream.sparkSession, folder, "table", stream.schema)
 
 

@@ -39,7 +39,7 @@ def run(spark, tmp_path):
 
 
 def printed(readings):
-    return sorted(f"SensorReading{{id='{i}', timestamp={t}, temperature={v}}}" for i, t, v in readings)
+    return sorted("SensorReading{id='%s', timestamp=%d, temperature=%s}" % row for row in readings)
 
 
 def test_word_count_from_the_command_line(spark, tmp_path, capsys, monkeypatch):
@@ -47,14 +47,16 @@ def test_word_count_from_the_command_line(spark, tmp_path, capsys, monkeypatch):
     (tmp_path / "in.txt").write_text("hello world\nhello spark\nhello scala\n")
     paths = [str(tmp_path / name) for name in ("in.txt", "out")]
     cli.main(["word-count", *paths, "--input-format", "text", "--show", "9"])
-    assert text_lines(tmp_path / "out/lines") == ["(hello,3)", "(scala,1)", "(spark,1)", "(world,1)"]
+    expected = ["(hello,3)", "(scala,1)", "(spark,1)", "(world,1)"]
+    assert text_lines(tmp_path / "out/lines") == expected
     assert "hello" in capsys.readouterr().out
 
 
 def test_flags_take_the_types_of_their_parameters():
     command = ["follow-rises", "in", "out", "--interval", "5", "--end-of-input"]
     parsed = cli.build_parser().parse_args(command)
-    assert (parsed.source, parsed.interval, parsed.every, parsed.end_of_input) == ("in", 5, None, True)
+    assert (parsed.source, parsed.interval, parsed.every) == ("in", 5, None)
+    assert parsed.end_of_input
 
 
 def test_a_job_never_overwrites_an_earlier_result(run, tmp_path):
@@ -82,10 +84,11 @@ def test_printed_readings_name_their_label_and_task(run):
 
 def test_fan_out_writes_each_label_apart(run, tmp_path):
     run(batch.fan_out)
-    lines = {label: text_lines(tmp_path / f"out/lines/label={label}") for label in ("map", "filter")}
+    labels = ("map", "filter", "flatMap")
+    lines = {label: text_lines(tmp_path / f"out/lines/label={label}") for label in labels}
     assert lines["map"] == [f"map> {length}" for length in (22, 22, 24, 24, 24, 26)]
     assert lines["filter"] == ["filter> sensor_1,12345678,11.1", "filter> sensor_1,1234567801,11.2"]
-    assert len(text_lines(tmp_path / "out/lines/label=flatMap")) == 18
+    assert len(lines["flatMap"]) == 18
 
 
 def test_status_feed_warns_of_high_readings(run, tmp_path):

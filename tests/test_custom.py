@@ -1,6 +1,6 @@
 import random
-import statistics
 from functools import reduce
+from statistics import mean, pvariance
 
 import pytest
 from pyspark.errors import PythonException
@@ -35,19 +35,17 @@ def test_aggregate_does_not_depend_on_how_rows_are_divided(spark, small_arrow_ba
     rows = from_records(spark, events(), EVENTS).repartition(5)
     found = custom.aggregate_with(rows, ["key"], mean_and_variance("value"))
     values = {key: [row[2] for row in group] for key, group in by_key(events()).items()}
-    assert_rows(
-        found, [(key, len(v), statistics.mean(v), statistics.pvariance(v)) for key, v in values.items()]
-    )
+    assert_rows(found, [(key, len(v), mean(v), pvariance(v)) for key, v in values.items()])
     assert tuple(found.where("key = 'stuck'").first()) == ("stuck", 37, 0.1, 0.0)
 
 
 def test_smoothing_in_segments_equals_a_left_fold(spark, either_plan, small_arrow_batches):
     rows = from_records(spark, events(), EVENTS).repartition(5)
     found = custom.fold_in_order(rows, BY_KEY, exponential_smoothing("value", "time", 0.1))
-    expected = [
-        (key, len(group), group[-1][1], reduce(lambda a, b: 0.9 * a + 0.1 * b, [r[2] for r in group]))
-        for key, group in by_key(events()).items()
-    ]
+    expected = []
+    for key, group in by_key(events()).items():
+        _, times, values = zip(*group)
+        expected.append((key, len(group), times[-1], reduce(lambda a, b: 0.9 * a + b / 10, values)))
     assert_rows(found, expected)
 
 
@@ -61,7 +59,8 @@ def test_a_fold_without_a_merge_sees_each_key_whole_and_in_order(spark, tiny_seg
         finish=tuple,
     )
     rows = from_records(spark, events(), EVENTS).repartition(5)
-    expected = [(key, "".join(f"{r[1]}," for r in group)) for key, group in by_key(events()).items()]
+    groups = by_key(events())
+    expected = [(key, "".join(f"{time}," for _, time, _ in groups[key])) for key in groups]
     assert_rows(custom.fold_in_order(rows, BY_KEY, spelled), expected)
     with pytest.raises(ValueError, match="merge"):
         custom.aggregate_with(rows, ["key"], spelled)

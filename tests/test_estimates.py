@@ -18,6 +18,8 @@ from emberline.sensors import BY_ARRIVAL
 from emberline.sources.literals import from_records, from_values
 from tests.helpers import assert_rows, assert_same_rows, assert_same_table, duck
 
+TEMPERATURES_SQL = f"SELECT id, list(temperature) FROM {readings_sql(finite=True)} GROUP BY id"
+
 
 def test_active_sensors_are_within_five_percent(spark, data_dir):
     exact = duck(data_dir).sql(f"""
@@ -50,7 +52,7 @@ def assert_quantiles(found, groups):
 
 
 def test_temperature_quantiles_have_the_right_rank(spark, data_dir):
-    groups = duck(data_dir).sql(f"SELECT id, list(temperature) FROM {readings_sql(True)} GROUP BY 1")
+    groups = duck(data_dir).sql(TEMPERATURES_SQL)
     found = estimates.approx_temperature_quantiles(spark, data_dir).collect()
     assert_quantiles(found, dict(groups.fetchall()))
 
@@ -59,7 +61,8 @@ def test_delay_quantiles_have_the_right_rank(spark, data_dir):
     groups = duck(data_dir).sql(f"""
         SELECT epoch_us(ingest_time) // 60000000 * 60 + 60, list(epoch_ms(ingest_time) - 1000 * ts)
         FROM {readings_sql(timed=True)} GROUP BY 1""")
-    assert_quantiles(estimates.approx_arrival_delay(spark, data_dir).collect(), dict(groups.fetchall()))
+    found = estimates.approx_arrival_delay(spark, data_dir).collect()
+    assert_quantiles(found, dict(groups.fetchall()))
 
 
 def test_quantiles_hold_when_many_sketches_are_merged(spark):
@@ -102,7 +105,7 @@ def assert_stable(found, groups):
 
 
 def test_thresholds_are_stable(spark, data_dir):
-    groups = duck(data_dir).sql(f"SELECT id, list(temperature) FROM {readings_sql(True)} GROUP BY 1")
+    groups = duck(data_dir).sql(TEMPERATURES_SQL)
     found = estimates.iterative_high_low_threshold(spark, data_dir).collect()
     assert_stable(found, dict(groups.fetchall()))
 
@@ -118,7 +121,8 @@ def test_thresholds_of_extreme_and_nearly_equal_values(spark):
         "near": [0.1] * 7 + [float(np.nextafter(0.1, 1))] * 3,
         "zeros": [0.0, -0.0],
     }
-    assert_stable(stable_thresholds(grouped_values(spark, groups), ["key"], "value", "seq").collect(), groups)
+    found = stable_thresholds(grouped_values(spark, groups), ["key"], "value", "seq")
+    assert_stable(found.collect(), groups)
 
 
 def test_exact_medians_and_percentiles(spark, either_plan):
@@ -126,7 +130,8 @@ def test_exact_medians_and_percentiles(spark, either_plan):
     groups = {f"n={n}": [float(rng.randrange(30)) for _ in range(n)] for n in (1, 2, 3, 100, 101)}
     rows = grouped_values(spark, groups)
     assert_rows(
-        medians(rows, ["key"], "value", "seq"), [(k, len(v), np.median(v)) for k, v in groups.items()]
+        medians(rows, ["key"], "value", "seq"),
+        [(key, len(v), np.median(v)) for key, v in groups.items()],
     )
     assert_rows(
         percentiles(rows, ["key"], "value", "seq", 99),

@@ -31,7 +31,9 @@ def test_utf16_length_counts_astral_characters_twice(spark):
 def test_text_forms(spark):
     reading = from_records(spark, [("o'k", 1, 1.0)], "id string, ts bigint, temperature double")
     forms = reading.select(
-        text.reading_text(), text.tuple_text("id", F.lit(None), "ts"), text.labelled(F.lit("x"), "ts")
+        text.reading_text(),
+        text.tuple_text("id", F.lit(None), "ts"),
+        text.labelled(F.lit("x"), "ts"),
     )
     assert tuple(forms.first()) == (
         "SensorReading{id='o'k', timestamp=1, temperature=1.0}",

@@ -96,7 +96,8 @@ def test_without_hot_keys_a_scan_is_one_plain_window(spark):
 
 
 def test_scan_of_nothing_is_nothing(spark):
-    assert BY_KEY.scan(no_rows(spark, "seq bigint, key string"), n=ordering.so_far(count())).isEmpty()
+    nothing = no_rows(spark, "seq bigint, key string")
+    assert BY_KEY.scan(nothing, n=ordering.so_far(count())).isEmpty()
 
 
 def test_a_field_may_not_replace_a_column(spark):

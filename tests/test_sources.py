@@ -84,7 +84,9 @@ def test_broker_locations_and_starting_points():
 
 def test_kafka_records_take_the_shape_of_captured_messages(spark):
     sent = datetime(2025, 3, 14, tzinfo=UTC)
-    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    schema = (
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    )
     records = spark.createDataFrame([(None, "é,1,2".encode(), "sensor", 3, 9, sent)], schema)
     messages = topics.from_kafka_records(records)
     assert messages.schema == StructType.fromDDL(schemas.MESSAGES)
@@ -94,6 +96,7 @@ def test_kafka_records_take_the_shape_of_captured_messages(spark):
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(3, True), (2, False)])
 def test_a_lookup_table_is_broadcast_only_if_small(spark, limit, is_broadcast):
     rows = from_values(spark, [7, 7, 9], "int")
-    joined = join_lookup(rows, from_values(spark, [6, 7, 8], "int").drop("seq"), ["value"], "inner", limit)
+    table = from_values(spark, [6, 7, 8], "int").drop("seq")
+    joined = join_lookup(rows, table, ["value"], "inner", limit)
     assert ("Broadcast" in plan_text(joined)) == is_broadcast
     assert_rows(joined, [(7, 0), (7, 1)])

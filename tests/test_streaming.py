@@ -18,6 +18,8 @@ from emberline.sources.tables import table_path
 from emberline.streaming.ordering import OUT_OF_ORDER
 from tests.helpers import assert_rows, assert_same_table, by_key, deliver, duck, text_lines
 
+COUNTS_SQL = f"SELECT id, count(*) FROM {readings_sql()} GROUP BY id"
+
 
 class Rig:
     """An inbox and an output folder, on which a job is run after each delivery."""
@@ -123,7 +125,8 @@ def test_word_counts_survive_crashes(rig, crash_after_each_write):
 
 def test_each_line_is_ingested_or_quarantined_once_despite_crashes(rig, crash_after_each_write):
     lines = [(1, "a,1,2"), (2, None), (3, "a,1,x")]
-    assert_rows(crash_after_each_write(connectors.ingest_lines, lines, schemas.LINES), [(1, "a", 1, 2.0)])
+    typed = crash_after_each_write(connectors.ingest_lines, lines, schemas.LINES)
+    assert_rows(typed, [(1, "a", 1, 2.0)])
     assert_rows(rig.read("quarantine"), [(2, None, "null_line"), (3, "a,1,x", "bad_temperature")])
 
 
@@ -188,7 +191,7 @@ def test_a_consumer_records_its_progress(rig, tmp_path):
     sent, offsets = datetime(2025, 3, 14, tzinfo=UTC), tmp_path / "offsets"
     deliver(offsets, [("g", "t", 0, 5), ("g", "t", 1, 3)], schemas.GROUP_OFFSETS)
     for batch in ([4, 5, 7], [7, 9]):
-        messages = [(offset, "t", partition, sent, None, None) for offset in batch for partition in (0, 2)]
+        messages = [(offset, "t", part, sent, None, None) for offset in batch for part in (0, 2)]
         options = {"offsets": str(offsets), "topic": "t", "group": "g"}
         consumed = rig.run(connectors.consume_topic, messages, schemas.MESSAGES, **options)
     assert_rows(consumed, [(0, offset, None) for offset in (5, 7, 9)])
@@ -224,19 +227,21 @@ def test_wall_clock_windows_hold_every_reading_and_lie_in_the_present(spark, awk
     began = time.time() * 1000
     rows = plans.stream_wall_clock_windows(spark, awkward_dir).collect()
     ended = time.time() * 1000
-    counts = duck(awkward_dir).sql(f"SELECT id, count(*) FROM {readings_sql()} GROUP BY id").fetchall()
+    counts = duck(awkward_dir).sql(COUNTS_SQL).fetchall()
     for kind, spans in by_key(rows).items():
-        assert {key: sum(row.n for row in own) for key, own in by_key(spans, 1).items()} == dict(counts)
+        counted = {key: sum(row.n for row in own) for key, own in by_key(spans, 1).items()}
+        assert counted == dict(counts)
         for row in spans:
             assert began < row.end_ms and row.start_ms <= ended
-            assert kind == "session" or (row.start_ms % 15_000, row.end_ms - row.start_ms) == (0, 15_000)
+            if kind == "window":
+                assert (row.start_ms % 15_000, row.end_ms - row.start_ms) == (0, 15_000)
     assert by_key(rows).keys() == {"window", "session"}
 
 
 def test_wall_clock_timers_fire_without_any_further_input(spark, awkward_dir):
     alerts = plans.stream_offline_sensors(spark, awkward_dir)
     assert alerts.where("alert_ms < last_seen_ms + 1000 OR first_seen_ms > last_seen_ms").isEmpty()
-    counts = duck(awkward_dir).sql(f"SELECT id, count(*) FROM {readings_sql()} GROUP BY id")
+    counts = duck(awkward_dir).sql(COUNTS_SQL)
     assert_rows(alerts.groupBy("id").sum("n"), counts.fetchall())
 
 
@@ -254,7 +259,7 @@ def test_text_files_are_numbered_as_they_arrive_and_feed_the_next_job(spark, rig
 
 def test_a_running_job_takes_new_files_and_trims_its_state(spark, rig):
     rig.inbox.mkdir()
-    job = threading.Thread(target=rig.run, args=[streams.follow_maxima], kwargs={"every": "0 seconds"})
+    job = threading.Thread(target=lambda: rig.run(streams.follow_maxima, every="0 seconds"))
     job.start()
     try:
         for number, temperature in enumerate([2.0, 1.0, 3.0, 3.0]):

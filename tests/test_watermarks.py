@@ -41,7 +41,8 @@ def test_too_many_times_to_broadcast_give_the_same_progress(spark, tiny_segments
 
 
 def test_an_empty_feed_makes_no_progress(spark):
-    progress = replay_progress(no_rows(spark, "seq bigint, time bigint"), "time", "seq", 1, latest=5)
+    nothing = no_rows(spark, "seq bigint, time bigint")
+    progress = replay_progress(nothing, "time", "seq", 1, latest=5)
     assert progress.rows.isEmpty() and progress.latest == 5
 
 

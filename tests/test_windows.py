@@ -21,10 +21,8 @@ def scattered_events(step: int, size: int = 120) -> list[tuple]:
     """Events that cluster at slab borders, on both sides of the epoch."""
     rng = random.Random(step)
     borders = [slab * step * SLAB_STEPS for slab in (-1, 0, 1, 50)]
-    return [
-        (rng.choice(["a", "a", None]), rng.choice(borders) + rng.randint(-9 * step, 9 * step), 1.0 * n)
-        for n in range(size)
-    ]
+    times = [rng.choice(borders) + rng.randint(-9 * step, 9 * step) for _ in range(size)]
+    return [(rng.choice(["a", "a", None]), time, float(n)) for n, time in enumerate(times)]
 
 
 @pytest.mark.parametrize(("size", "slide", "pane"), [(15, 1, 1), (10, 4, 2), (6, 6, 6), (3, 5, 1)])
@@ -87,7 +85,8 @@ def test_gap_fill_matches_brute_force(spark):
 
 
 def test_the_earliest_of_equally_cold_rows_wins(spark):
-    rows = from_records(spark, [("a", 3, NAN), ("a", 2, 5.0), ("a", 1, 5.0), ("a", 15, NAN)], EVENTS)
+    events = [("a", 3, NAN), ("a", 2, 5.0), ("a", 1, 5.0), ("a", 15, NAN)]
+    rows = from_records(spark, events, EVENTS)
     coldest = first_per_window(rows, ["key"], "time", 15, ["value", "seq"])
     assert_rows(coldest, [(1, "a", 2, 5.0, 15), (3, "a", 15, NAN, 30)])
 
