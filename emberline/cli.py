@@ -5,17 +5,14 @@ import inspect
 from collections.abc import Callable, Sequence
 
 from emberline.jobs import batch, connectors, maintenance, streams
+from emberline.plans.catalog import run_query, spark_functions
 from emberline.session import get_session
 
 
 def all_jobs() -> dict[str, Callable]:
-    """The public functions of the job modules, by their name on the command line."""
-    return {
-        name.replace("_", "-"): job
-        for module in (batch, maintenance, streams, connectors)
-        for name, job in vars(module).items()
-        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
-    }
+    """The jobs by their name on the command line."""
+    jobs = spark_functions(batch, maintenance, streams, connectors) | {"query": run_query}
+    return {name.replace("_", "-"): job for name, job in jobs.items()}
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -63,10 +63,11 @@ def watermark_delay_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WATERMARK_DELAY_TUNING_SQL = f"""
 SELECT delay_s,
-       count(*) FILTER (latest IS NULL OR latest - delay_s < window_end) AS on_time,
-       count(*) FILTER (latest - delay_s BETWEEN window_end AND window_end + 59) AS late,
-       count(*) FILTER (latest - delay_s >= window_end + 60) AS too_late
-FROM (SELECT *, unnest({CANDIDATE_DELAYS}) AS delay_s FROM {_STAMPED_READINGS}) GROUP BY delay_s"""
+       count(seq) FILTER (latest IS NULL OR latest - delay_s < window_end) AS on_time,
+       count(seq) FILTER (latest - delay_s BETWEEN window_end AND window_end + 59) AS late,
+       count(seq) FILTER (latest - delay_s >= window_end + 60) AS too_late
+FROM (SELECT unnest({CANDIDATE_DELAYS}) AS delay_s) LEFT JOIN {_STAMPED_READINGS} ON true
+GROUP BY delay_s"""
 
 
 def coldest_reading_per_window(spark: SparkSession, data_dir: str) -> DataFrame:

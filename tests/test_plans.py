@@ -1,21 +1,24 @@
 """Every named query that has SQL beside it must return what that SQL does."""
 
-import importlib
-import pkgutil
+import inspect
 
 import pytest
 
-from emberline import plans
+from emberline.plans.catalog import named_queries, run_query
 from tests.helpers import assert_same_table, duck
 
 
 def queries_with_sql():
-    for found in pkgutil.iter_modules(plans.__path__):
-        module = importlib.import_module(f"{plans.__name__}.{found.name}")
-        for name, query in vars(module).items():
-            sql = getattr(module, f"{name.upper()}_SQL", None)
-            if sql and getattr(query, "__module__", None) == module.__name__:
-                yield pytest.param(query, sql, id=name)
+    for name, query in named_queries().items():
+        if sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None):
+            yield pytest.param(query, sql, id=name)
+
+
+def test_a_query_can_be_run_by_name(spark, awkward_dir, tmp_path):
+    output = str(tmp_path / "out")
+    assert run_query(spark, "keyed_fold", awkward_dir, output).count() > 0
+    with pytest.raises(ValueError, match="keyed_fold"):
+        run_query(spark, "misspelt", awkward_dir, output)
 
 
 @pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
