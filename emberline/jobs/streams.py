@@ -38,6 +38,7 @@ from emberline.streaming.line_feed import run_on_lines
 from emberline.streaming.micro_batches import (
     MicroBatch,
     append_to_table,
+    check_ending,
     read_output,
     run_micro_batches,
 )
@@ -282,6 +283,7 @@ def follow_coldest(
     end_of_input: bool = False,
 ) -> DataFrame:
     """Emit each sensor's coldest reading per window once, `delay` seconds after the window ends."""
+    check_ending(every, end_of_input)
     signals = Folder(spark, f"{output}/signals")
     windows = closing_windows(
         _readings(spark, source, timed=True),

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.measures import count
+from emberline.functions.numbers import is_finite
 from emberline.operators.ordering import Ordering, overall, previous, so_far
 
 HISTORY = 10
@@ -80,9 +81,8 @@ def fit_blends(examples: DataFrame, value: str) -> DataFrame:
 
 def predict(examples: DataFrame, model: DataFrame) -> DataFrame:
     """Add `predicted` to the examples."""
-    predicted = _blend(
-        F.coalesce("last_weight", F.lit(0.0)), F.coalesce("median_weight", F.lit(1.0))
-    )
+    blend = _blend(F.coalesce("last_weight", F.lit(0.0)), F.coalesce("median_weight", F.lit(1.0)))
+    predicted = F.when(is_finite(blend), blend).otherwise(F.col("median"))
     # The model has at most two rows per level.
     return examples.join(F.broadcast(model), "regime", "left").select(
         *examples.columns, predicted.alias("predicted")

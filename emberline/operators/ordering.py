@@ -121,9 +121,9 @@ class Ordering:
             )
         running = {name: field for name, field in fields.items() if isinstance(field, Running)}
         nearby = [field for field in fields.values() if isinstance(field, Nearby)]
-        hot_rows = segments.assign(rows.where(segments.is_hot))
-
         placed = segments.assign(rows)
+        hot_rows = placed.where(segments.is_hot)
+
         is_original = F.lit(True)
         if nearby:
             placed = self._with_copies(placed, hot_rows, nearby)

@@ -34,7 +34,7 @@ _ROWS_BETWEEN_MERGES = 64
 def rising_alerts(rows: DataFrame, by: Ordering, value: str, interval: int) -> DataFrame:
     """The keys and `alert_ts` of every alert. Deadlines still pending at the end fire too.
 
-    The first order column of `by` is the time.
+    The first order column of `by` is the time, and must not be null.
     """
     traced = trace_rises(rows, by, value, interval)
     return traced.where(F.col(ALERT_TS).isNotNull()).select(*by.keys, ALERT_TS)

@@ -21,7 +21,7 @@ DEFAULT_MIN_ROWS = 20_000
 # Segments are much smaller than a task's share, so that hashing spreads them evenly.
 SEGMENTS_PER_TASK = 16
 # Bounds the sample, and with it the cuts and everything that is broadcast per segment.
-MAX_SEGMENTS = 32_768
+MAX_SEGMENTS = 131_072
 POINTS_PER_SEGMENT = 32
 # A key that would give fewer segments than this is cheaper to leave whole.
 MIN_SEGMENTS_OF_HOT_KEY = 4

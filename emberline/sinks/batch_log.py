@@ -1,6 +1,7 @@
 """A folder to which each micro-batch is added exactly once."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,6 +20,7 @@ class BatchLog:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
+        self._sizes: dict[int, int] = {}
 
     def numbers(self) -> list[int]:
         return sorted(int(name.removeprefix(_PREFIX)) for name in self._folder.names())
@@ -26,6 +28,10 @@ class BatchLog:
     def latest(self, before: int | None = None) -> int | None:
         return max((n for n in self.numbers() if before is None or n < before), default=None)
 
+    def back_from(self, number: int) -> Iterator[int]:
+        """The entries before `number`, newest first, up to a gap. Does not list the folder."""
+        return takewhile(lambda n: self._folder.has(f"{_PREFIX}{n}"), range(number - 1, -1, -1))
+
     def append(self, number: int, rows: DataFrame, file_format: str = "parquet") -> None:
         self._folder.publish(f"{_PREFIX}{number}", rows.write.format(file_format).save)
 
@@ -34,6 +40,12 @@ class BatchLog:
         reader = reader if schema is None else reader.schema(schema)
         return reader.parquet(*[self._folder.child(f"{_PREFIX}{n}") for n in numbers])
 
+    def size(self, number: int) -> int:
+        """The bytes in an entry."""
+        if number not in self._sizes:
+            self._sizes[number] = self._folder.size(f"{_PREFIX}{number}")
+        return self._sizes[number]
+
     def append_note(self, number: int, text: str) -> None:
         """Like `append`, for a single small value."""
         self._folder.write_note(f"{_PREFIX}{number}", text)

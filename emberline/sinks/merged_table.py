@@ -13,7 +13,8 @@ from emberline.sources.literals import no_rows
 # (stored rows, changes of one or more micro-batches) -> new stored rows
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
-MAX_PENDING_BATCHES = 32
+# Pending changes may grow to this share of the snapshot.
+MAX_PENDING_SHARE = 0.5
 _INITIAL = -1
 
 
@@ -21,8 +22,8 @@ class MergedTable:
     """Whole `snapshots` of a table, and the `changes` since the latest one.
 
     Rewriting the table for every micro-batch would cost more and more as it grows. Most batches
-    therefore only add their changes, which readers merge in. A new snapshot is written once the
-    pending batches are half as many as those in the last one, or MAX_PENDING_BATCHES.
+    therefore only add their changes, which readers merge in. A new snapshot is written when those
+    are large compared to the last one, so all writing stays in proportion to the changes.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, merge: Merge):
@@ -42,17 +43,21 @@ class MergedTable:
         base = self._snapshots.latest()
         if base is None:
             self._snapshots.append(number, changes)
-        elif number <= base:
             return
-        elif number - base < min((base + 1) / 2, MAX_PENDING_BATCHES):
+        pending = self._pending(base)
+        if number <= base or number in pending:
+            return
+        pending_share = sum(map(self._changes.size, pending)) / self._snapshots.size(base)
+        # This batch has not been computed yet, and is taken to be of average size.
+        if pending_share + 1 / max(number, 1) < MAX_PENDING_SHARE:
             self._changes.append(number, changes)
-        else:
-            if pending := self._pending(base):
-                changes = changes.unionByName(self._changes.read(pending, self._schema))
-            self._snapshots.append(number, self._merge(self._snapshot(base), changes))
-            # A reader may still be at work on the snapshot that was just replaced.
-            self._snapshots.forget_before(base)
-            self._changes.forget_before(base)
+            return
+        if pending:
+            changes = changes.unionByName(self._changes.read(pending, self._schema))
+        self._snapshots.append(number, self._merge(self._snapshot(base), changes))
+        # A reader may still be at work on the version that was just replaced.
+        self._snapshots.forget_before(base)
+        self._changes.forget_before(base)
 
     def read(self) -> DataFrame:
         base = self._snapshots.latest()

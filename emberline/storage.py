@@ -33,6 +33,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self, name: str) -> int:
+        """The bytes in an entry."""
+        return self._fs.getContentSummary(self._as_path(self.child(name))).getLength()
+
     def publish(self, name: str, write: Callable[[str], None]) -> None:
         """Make the entry `name` appear whole or not at all; do nothing if it is there already.
 

@@ -115,6 +115,11 @@ def append_to_table(
     return read_output(stream.sparkSession, folder, "table", stream.schema)
 
 
+def check_ending(every: str | None, end_of_input: bool) -> None:
+    if every and end_of_input:
+        raise ValueError("a job cannot both keep looking for input and take it as ended")
+
+
 def run_micro_batches(
     stream: DataFrame,
     folder: str,
@@ -128,6 +133,7 @@ def run_micro_batches(
     `end_of_input` declares that no more input will come. `step` is then called once more, with an
     empty closing batch, and the job refuses any later input.
     """
+    check_ending(every, end_of_input)
     spark = stream.sparkSession
     home = Folder(spark, folder)
     log = cache(lambda name: BatchLog(spark, home.child(name)))

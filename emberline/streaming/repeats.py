@@ -4,6 +4,8 @@ What was seen is logged per micro-batch. A batch reads back only the entries tha
 usually the last one or two, but as many as it takes if its rows reach far back.
 """
 
+from itertools import takewhile
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,24 +28,25 @@ def without_resends(batch: MicroBatch, within_seconds: int) -> DataFrame:
     sightings.append(batch.number, batch.rows)
     rows = sightings.read([batch.number], batch.rows.schema)
     arrived = F.unix_micros("ingest_time")
-    earliest, latest, first_seq = rows.agg(F.min(arrived), F.max(arrived), F.min("seq")).first()
-    if earliest is None:
-        return rows
+    earliest, latest = rows.agg(F.min(arrived), F.max(arrived)).first()
 
     # A batch's clock is the latest arrival time up to and including it, so it never falls.
-    recent, has_clock = {}, set(clocks.numbers())
-    for number in reversed([n for n in sightings.numbers() if n < batch.number and n in has_clock]):
-        clock = int(clocks.read_note(number))
-        if clock < earliest - within_seconds * MICROS:
-            break
-        recent[number] = clock
-    clocks.append_note(batch.number, str(max([latest, *recent.values()])))
+    def clock(number: int) -> int:
+        return int(clocks.read_note(number)) if number >= 0 else -(2**63)
 
-    context = sightings.read([*recent, batch.number], batch.rows.schema)
-    in_reach = context.where(arrived >= earliest - within_seconds * MICROS)
-    reach_seq = in_reach.agg(F.min("seq")).first()[0] if recent else first_seq
-    kept = drop_resends(context.where(F.col("seq") >= reach_seq), within_seconds)
-    return kept.where(F.col("seq") >= first_seq)
+    before = clock(batch.number - 1)
+    clocks.append_note(batch.number, str(before if latest is None else max(before, latest)))
+    if earliest is None:
+        return rows
+
+    horizon = earliest - within_seconds * MICROS
+    rows = rows.withColumn("_is_new", F.lit(True))
+    if recent := list(takewhile(lambda n: clock(n) >= horizon, sightings.back_from(batch.number))):
+        # Cut by arrival number, not by time, so that no reading's true predecessor is skipped.
+        seen = sightings.read(recent, batch.rows.schema)
+        first_needed = seen.where(arrived >= horizon).agg(F.min("seq")).first()[0]
+        rows = rows.unionByName(seen.where(F.col("seq") >= first_needed), allowMissingColumns=True)
+    return drop_resends(rows, within_seconds).where("_is_new").drop("_is_new")
 
 
 def consume_once(batch: MicroBatch, committed: DataFrame) -> None:
@@ -61,19 +64,16 @@ def consume_once(batch: MicroBatch, committed: DataFrame) -> None:
         )
     )
 
-    earlier = [number for number in progress.numbers() if number < batch.number]
-    overlapping = []
-    for number in reversed(earlier):
+    def had_passed_some(number: int) -> bool:
         reached = join_lookup(spans, progress.read([number], committed.schema), PARTITION)
-        if reached.where(F.col("msg_offset") < F.col("next_offset")).isEmpty():
-            break
-        overlapping.append(number)
-    if overlapping:
+        return not reached.where(F.col("msg_offset") < F.col("next_offset")).isEmpty()
+
+    if overlapping := list(takewhile(had_passed_some, progress.back_from(batch.number))):
         seen = consumed.read(overlapping, messages.schema)
         messages = messages.join(seen.select(*MESSAGE), list(MESSAGE), "left_anti")
     batch.emit(CONSUMED, messages)
 
-    before = progress.read(earlier[-1:], committed.schema) if earlier else committed
+    before = progress.read([batch.number - 1], committed.schema) if batch.number else committed
     after = before.join(spans, list(PARTITION), "left").withColumn(
         "next_offset", F.greatest("next_offset", "_end")
     )

@@ -46,17 +46,19 @@ def test_only_entries_of_the_same_run_are_removed(spark, tmp_path):
     assert log.numbers() == [0, 10] and log.read_note(10) == "é"
 
 
-def test_a_merged_table_counts_each_batch_once_between_snapshots(spark, tmp_path):
+def test_a_merged_table_counts_each_batch_once_and_is_rewritten_rarely(spark, tmp_path):
     def add(stored, changes):
-        return stored.unionByName(changes).agg(F.sum("id").alias("id"))
+        return stored.unionByName(changes).groupBy("id").agg(F.sum("n").alias("n"))
 
-    table = MergedTable(spark, str(tmp_path), "id bigint", add)
+    table = MergedTable(spark, str(tmp_path), "id bigint, n bigint", add)
     assert table.read().isEmpty()
-    for number in range(7):
+    sizes = [20_000, 1, 1, 1, 1, 1, 20_000, 1, 1]
+    for number, size in enumerate(sizes):
         for _ in range(2):
-            table.apply(number, spark.range(2**number, 2**number + 1))
-        assert_rows(table.read(), [(2 ** (number + 1) - 1,)])
-    assert BatchLog(spark, str(tmp_path / "snapshots")).numbers() == [2, 4]
+            table.apply(number, spark.range(size).withColumn("n", F.lit(1).cast("bigint")))
+        totals = table.read().agg(F.count("*"), F.sum("n"))
+        assert_rows(totals, [(20_000, sum(sizes[: number + 1]))])
+    assert BatchLog(spark, str(tmp_path / "snapshots")).numbers() == [2, 7]
 
 
 def test_upsert_updates_every_copy_and_ignores_older_changes(spark):
