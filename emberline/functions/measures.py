@@ -40,12 +40,12 @@ def count(condition: Column | None = None) -> Measure:
 
 
 def highest(value: ColumnOrName) -> Measure:
-    """The maximum. Over a struct it picks a whole row, judged by the leading fields."""
+    """The maximum. Over a struct it picks a whole row, going by the leading fields."""
     return Measure(as_column(value), F.max, F.greatest)
 
 
 def lowest(value: ColumnOrName) -> Measure:
-    """The minimum. Over a struct it picks a whole row, judged by the leading fields."""
+    """The minimum. Over a struct it picks a whole row, going by the leading fields."""
     return Measure(as_column(value), F.min, F.least)
 
 

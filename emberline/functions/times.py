@@ -21,7 +21,7 @@ def is_epoch_millis(ts: ColumnOrName) -> Column:
 
 
 def epoch_unit(ts: ColumnOrName) -> Column:
-    """`s`, `ms` or `invalid`, judged by the magnitude."""
+    """`s`, `ms` or `invalid`, going by the magnitude."""
     return F.when(is_epoch_seconds(ts), "s").when(is_epoch_millis(ts), "ms").otherwise("invalid")
 
 

@@ -21,7 +21,7 @@ from emberline.operators.custom import map_in_tasks
 from emberline.operators.parsing import OK, parse_lines, validate_lines
 from emberline.operators.rising import rising_alerts
 from emberline.operators.rolling import first_per_key, running_maxima
-from emberline.operators.routing import route
+from emberline.operators.routing import route, select_tagged
 from emberline.operators.time_windows import WINDOW_END, tumbling
 from emberline.operators.watermarks import with_watermark
 from emberline.operators.words import count_words, fan_out_lines
@@ -97,10 +97,12 @@ def status_feed(
     source: str,
     output: str,
     limit: float = sensors.HIGH_TEMPERATURE,
+    sides: str = "high,low",
     input_format: str = "parquet",
 ) -> DataFrame:
-    """Split readings into high and low, and merge both sides into one feed with a status."""
-    feed = sensors.status_feed(_readings(spark, source, input_format), limit)
+    """Split readings into high and low, and merge the wanted sides into one feed with a status."""
+    tagged = sensors.split_high_low(_readings(spark, source, input_format), limit)
+    feed = sensors.status_feed(select_tagged(tagged, *sides.split(",")))
     return store_with_lines(feed, output, tuple_text("id", shortest_text("temperature"), "status"))
 
 

@@ -22,6 +22,7 @@ from emberline.operators.time_windows import WINDOW_END, coarsen, tumbling
 from emberline.operators.watermarks import WATERMARK, with_watermark
 from emberline.sinks.batch_log import BatchLog
 from emberline.sources.tables import read_table
+from emberline.sources.text_files import read_lines
 from emberline.storage import materialize, store
 
 ROLLUP_SIZES = (15, 60, 3600)
@@ -106,7 +107,7 @@ def merge_file_and_topic(
     """Merge the file feed and a captured topic into a table with each distinct reading once."""
     captured = read_table(spark, messages, schemas.MESSAGES).where(F.col("topic") == topic)
     feeds = {
-        "file": parse_lines(read_table(spark, lines, schemas.LINES)),
+        "file": parse_lines(read_lines(spark, lines)),
         "topic": parse_lines(distinct_messages(captured.select(*MESSAGE, "payload")), "payload"),
     }
     finite = {name: feed.where(is_finite("temperature")) for name, feed in feeds.items()}

@@ -11,6 +11,15 @@ def key_by(rows: DataFrame, *keys: int | ColumnOrName) -> GroupedData:
     return rows.groupBy(*[rows.columns[key] if isinstance(key, int) else key for key in keys])
 
 
+def use_idle_cores(scan: DataFrame, by: str) -> DataFrame:
+    """Spread a scan that has so few splits that most cores would idle. Others are left as they are.
+
+    `by` should be nearly unique. Spreading by its hash is repeatable without a sort.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, by) if 4 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def with_shard(rows: DataFrame, shards: int, *by: ColumnOrName) -> DataFrame:
     """Add `shard`, from 0 to `shards` - 1, as a hash of the columns `by`.
 

@@ -11,7 +11,7 @@ once. Chaining their outcomes gives the state in which each one truly begins.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain
 
 from pyspark.sql import DataFrame
@@ -48,72 +48,65 @@ def trace_rises(
     Both come as the keys, `alert_ts` and `previous`. An alert has no `previous`; a state has one,
     with its pending deadline, if any, as `alert_ts`. Pass such `states` to go on from them.
     """
-    keys, group = list(by.keys), [*by.keys, SEGMENT]
+    group, (time, *tie_breaks) = [*by.keys, SEGMENT], by.order
     segments = by.segments(rows)
     readings = with_segment(rows, segments).select(
         *group,
-        F.struct(*by.order).alias("_order"),
-        F.col(by.order[0]).cast("bigint").alias("_time"),
+        F.lit(True).alias("_is_reading"),
+        F.col(time).cast("bigint").alias("_time"),
         F.col(value).cast("double").alias("_value"),
+        *tie_breaks,
     )
-    # An opening is a row without an order, which sorts first and holds a state to begin in.
-    openings = None
-    if states is not None:
-        deadline = F.coalesce(ALERT_TS, F.lit(_NEVER)).alias("_time")
-        openings = states.select(
-            *keys, F.lit(0).alias(SEGMENT), deadline, F.col("previous").alias("_value")
-        )
+    openings = readings.limit(0) if states is None else _as_openings(states, by.keys)
+    openings = openings.drop(*tie_breaks).withColumn("_has_next", F.lit(False))
     if segments:
-        hot_openings = _open_segments(
-            readings.where(segments.is_hot),
-            openings.where(segments.is_hot) if openings else None,
-            keys,
-            interval,
-        )
-        openings = _union(hot_openings, openings.where(~segments.is_hot) if openings else None)
-
-    steps = _union(readings, openings)
-    is_continued = F.coalesce("_continued", F.lit(False)) if segments else F.lit(False)
-    steps = _in_order(steps, group, "_order").select(
-        *group,
-        "_time",
-        "_value",
-        F.col("_order").isNull().alias("_opens"),
-        is_continued.alias("_continued"),
-    )
+        is_hot = segments.is_hot
+        chained = _open_segments(readings.where(is_hot), openings.where(is_hot), by, interval)
+        openings = openings.where(~is_hot).unionByName(chained)
+
+    steps = readings.withColumn("_has_next", F.lit(False))
+    steps = steps.unionByName(openings, allowMissingColumns=True)
     return map_sorted_groups(
-        steps,
+        _in_order(steps, group, "_is_reading", "_time", *tie_breaks).drop(*tie_breaks),
         group,
         lambda _, chunks: _trace_segment(chunks, interval),
         f"{ALERT_TS} bigint, previous double",
     ).drop(SEGMENT)
 
 
+def _as_openings(states: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An opening sorts before a segment's readings, and holds the state that it starts in."""
+    return states.select(
+        *keys,
+        F.lit(0).alias(SEGMENT),
+        F.lit(False).alias("_is_reading"),
+        F.coalesce(ALERT_TS, F.lit(_NEVER)).alias("_time"),
+        F.col("previous").alias("_value"),
+    )
+
+
 def _open_segments(
-    readings: DataFrame, openings: DataFrame | None, keys: list[str], interval: int
+    readings: DataFrame, openings: DataFrame, by: Ordering, interval: int
 ) -> DataFrame:
     """An opening for each segment of the hot keys, given the openings of those keys."""
-    group = [*keys, SEGMENT]
+    group, tie_breaks = [*by.keys, SEGMENT], by.order[1:]
     outcomes = map_sorted_groups(
-        _in_order(readings, group, "_order").drop("_order"),
+        _in_order(readings, group, "_time", *tie_breaks).select(*group, "_time", "_value"),
         group,
         lambda _, chunks: _try_all_states(chunks, interval),
         "_time bigint, _value double, _deadlines array<bigint>, _last_value double",
-    ).withColumn("_order", F.col(SEGMENT))
+    ).withColumn("_is_reading", F.lit(True))
+    steps = outcomes.unionByName(openings, allowMissingColumns=True)
     return map_sorted_groups(
-        _in_order(_union(outcomes, openings), keys, "_order").drop("_order"),
-        keys,
+        _in_order(steps, by.keys, "_is_reading", SEGMENT),
+        by.keys,
         lambda _, chunks: _chain_segments(chunks, interval),
-        f"{SEGMENT} int, _time bigint, _value double, _continued boolean",
-    )
-
-
-def _union(rows: DataFrame, more: DataFrame | None) -> DataFrame:
-    return rows if more is None else rows.unionByName(more, allowMissingColumns=True)
+        f"{SEGMENT} int, _time bigint, _value double, _has_next boolean",
+    ).withColumn("_is_reading", F.lit(False))
 
 
-def _in_order(rows: DataFrame, group: list[str], order: str) -> DataFrame:
-    return rows.repartition(*group).sortWithinPartitions(*group, order)
+def _in_order(rows: DataFrame, group: Sequence[str], *order: str) -> DataFrame:
+    return rows.repartition(*group).sortWithinPartitions(*group, *order)
 
 
 def _advance(
@@ -139,14 +132,15 @@ def _rows(chunk: Chunk, *names: str) -> Iterator[tuple]:
 
 
 def _trace_segment(chunks: Iterator[Chunk], interval: int) -> Iterator[tuple]:
-    state, is_continued = _FRESH, False
+    """A segment's alerts and, if it is the key's last, its final state."""
+    state, has_next = _FRESH, False
     for chunk in chunks:
         readings = _rows(chunk, "_time", "_value")
-        if chunk["_opens"][0]:
-            state, is_continued = next(readings), chunk["_continued"][0]
+        if not chunk["_is_reading"][0]:
+            state, has_next = next(readings), chunk["_has_next"][0]
         state, fired = _advance(state, readings, interval)
         yield from ((deadline, None) for deadline in fired)
-    if not is_continued:
+    if not has_next:
         deadline, previous = state
         yield None if deadline == _NEVER else deadline, previous
 

@@ -22,7 +22,7 @@ def approx_active_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's estimated median and upper percentiles, to judge alert thresholds."""
+    """Each sensor's estimated median and upper percentiles, to help set alert thresholds."""
     return quantiles(readings(spark, data_dir, finite=True), ["id"], "temperature", PERCENTILES)
 
 

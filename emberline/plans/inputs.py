@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emberline.operators.parsing import parse_lines, usable_readings
 from emberline.sources.replay import replay
 from emberline.sources.tables import load_table, table_path
-from emberline.storage import work_folder
+from emberline.storage import passing_folder, work_folder
 
 
 def readings(spark: SparkSession, data_dir: str, **checks: bool) -> DataFrame:
@@ -36,12 +36,12 @@ def replay_job(
     spark: SparkSession, job: Callable, table: DataFrame, order: str = "seq", **options
 ) -> DataFrame:
     """Replay a table through a streaming job, which is restarted for each delivery."""
-    folder = work_folder(spark, job.__name__)
-    inbox, output = f"{folder}/inbox", f"{folder}/output"
-    for is_last in replay(table, order, inbox):
-        if "end_of_input" in signature(job).parameters:
-            options["end_of_input"] = is_last
-        result = job(spark, source=inbox, output=output, **options)
+    output = work_folder(spark, job.__name__)
+    with passing_folder(spark, "inbox") as inbox:
+        for is_last in replay(table, order, inbox):
+            if "end_of_input" in signature(job).parameters:
+                options["end_of_input"] = is_last
+            result = job(spark, source=inbox, output=output, **options)
     return result
 
 

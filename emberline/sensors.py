@@ -47,9 +47,8 @@ def split_high_low(
     return tag(readings, {"high": is_high(limit), "low": ~is_high(limit), **more_tags})
 
 
-def status_feed(readings: DataFrame, limit: float = HIGH_TEMPERATURE) -> DataFrame:
-    """Warnings, which are high readings without their timestamp, merged with the low readings."""
-    sides = split_high_low(readings, limit)
+def status_feed(sides: DataFrame) -> DataFrame:
+    """Merge the sides again: high readings as warnings without a timestamp, low ones as normal."""
     warnings = select_tagged(sides, "high").select("seq", "id", "temperature")
     kept = {name: name for name in warnings.columns}
     return co_map(

@@ -7,6 +7,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberline.operators.partitioning import use_idle_cores
+
 # A delivery becomes one micro-batch, which the cluster should be able to cache.
 ROWS_PER_TASK = 5_000_000
 # Deliveries need only be of equal size to within one part in this many.
@@ -25,6 +27,7 @@ def replay(table: DataFrame, order: str, inbox: str, min_deliveries: int = 2) ->
     if deliveries > 1:
         shares = [number / deliveries for number in range(1, deliveries)]
         cuts = table.agg(F.percentile_approx(position, shares, _EVENNESS * deliveries)).first()[0]
+    table = use_idle_cores(table, order)
     for after, through in pairwise([None, *sorted(set(cuts or [])), None]):
         delivery = table if after is None else table.where(position > after)
         if through is not None:

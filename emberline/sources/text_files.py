@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from emberline.functions.measures import total
 from emberline.operators.lookup import join_lookup
 from emberline.operators.ordering import Ordering, so_far
+from emberline.operators.partitioning import use_idle_cores
 from emberline.schemas import LINES
 from emberline.sources.tables import read_table
 from emberline.storage import materialize
@@ -31,7 +32,7 @@ def read_lines(spark: SparkSession, path: str, input_format: str = "parquet") ->
     Text files count as having arrived in the order of their paths.
     """
     if not is_text(input_format):
-        return read_table(spark, path, LINES)
+        return use_idle_cores(read_table(spark, path, LINES), "seq")
     return number_across_files(*_stored_scan(spark, path))
 
 
@@ -39,7 +40,7 @@ def read_unordered_lines(spark: SparkSession, path: str, input_format: str) -> D
     """Only `line`, which spares text files the work of recovering an order."""
     if is_text(input_format):
         return spark.read.text(path).select(F.col("value").alias("line"))
-    return read_table(spark, path, LINES).select("line")
+    return read_lines(spark, path).select("line")
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:

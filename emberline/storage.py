@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,7 @@ class Folder:
         self.path = path.rstrip("/")
         self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._as_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._published: set[str] = set()
+        self._made: set[str] = set()
 
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -51,13 +52,13 @@ class Folder:
             self._as_path(draft), self._as_path(self.child(name))
         ):
             raise OSError(f"cannot publish {self.child(name)}; is another job writing there?")
-        self._published.add(name)
+        self._made.add(name)
 
     def withdraw(self, name: str) -> None:
-        """Remove an entry that this very object published. Any other entry is left alone."""
-        if name in self._published:
+        """Remove an entry that this very object made. Any other entry is left alone."""
+        if name in self._made:
             self._fs.delete(self._as_path(self.child(name)), True)
-            self._published.remove(name)
+            self._made.remove(name)
 
     def write_note(self, name: str, text: str) -> None:
         """Publish a small text file."""
@@ -79,11 +80,12 @@ class Folder:
             stream.close()
 
     def new_scratch(self, label: str) -> str:
-        """Make a uniquely named subfolder that is removed when the application ends."""
-        scratch = self.child(f"{label}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(self._as_path(scratch))
-        self._fs.deleteOnExit(self._as_path(scratch))
-        return scratch
+        """Make a subfolder that lasts until it is withdrawn or the application ends; its name."""
+        name = f"{label}-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._as_path(self.child(name)))
+        self._fs.deleteOnExit(self._as_path(self.child(name)))
+        self._made.add(name)
+        return name
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -100,7 +102,19 @@ def shared_root(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder on shared storage that lasts as long as the application."""
-    return Folder(spark, shared_root(spark)).new_scratch(label)
+    root = Folder(spark, shared_root(spark))
+    return root.child(root.new_scratch(label))
+
+
+@contextmanager
+def passing_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Like `work_folder`, but removed as soon as the block ends."""
+    root = Folder(spark, shared_root(spark))
+    name = root.new_scratch(label)
+    try:
+        yield root.child(name)
+    finally:
+        root.withdraw(name)
 
 
 def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Let an ordered scan go on from one micro-batch to the next."""
 
 from dataclasses import dataclass, field, replace
+from typing import NoReturn
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,9 @@ class _ContinuedOrdering(Ordering):
     batch: MicroBatch = field(kw_only=True)
     name: str = field(kw_only=True)
 
+    def segments(self, rows: DataFrame) -> NoReturn:
+        raise ValueError("this operator does more than scan, so it cannot be continued on a stream")
+
     def scan(self, rows: DataFrame, **fields: Field) -> DataFrame:
         running = {name: f for name, f in fields.items() if isinstance(f, Running)}
         nearby = [f for f in fields.values() if isinstance(f, Nearby)]
@@ -46,7 +50,7 @@ class _ContinuedOrdering(Ordering):
         fields = fields | {
             name: replace(f, measure=f.measure.of(f"_share_{name}")) for name, f in running.items()
         }
-        scanned = super().scan(
+        scanned = Ordering(self.keys, self.order, self.sample_by).scan(
             old_and_new,
             **fields,
             _new_so_far=so_far(count(is_new)),

@@ -99,6 +99,10 @@ def test_status_feed_warns_of_high_readings(run, tmp_path):
     )
 
 
+def test_status_feed_can_be_limited_to_one_side(run):
+    assert_rows(run(batch.status_feed, sides="high").select("seq"), [(3,), (6,)])
+
+
 def test_either_side_or_both_can_be_selected(spark):
     sides = split_high_low(from_records(spark, [(30.0,), (NAN,), (30.1,)], "temperature double"))
     for wanted, arrivals in [(["high"], [2]), (["low"], [0, 1]), (["low", "high"], [0, 1, 2])]:

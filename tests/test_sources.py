@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from emberline import schemas
 from emberline.jobs.connectors import copy_text_files
 from emberline.operators.lookup import join_lookup
+from emberline.operators.partitioning import use_idle_cores
 from emberline.sources import topics
 from emberline.sources.literals import from_sequence, from_values, no_rows
 from emberline.sources.replay import replay
@@ -69,6 +70,12 @@ def test_replay_of_an_empty_table_is_one_empty_delivery(spark, tmp_path):
     assert list(replay(no_rows(spark, schemas.LINES), "seq", str(tmp_path))) == [True]
 
 
+def test_only_a_scan_with_very_few_splits_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert "Exchange" not in plan_text(use_idle_cores(spark.range(0, 99, 1, cores), "id"))
+    assert ("Exchange" in plan_text(use_idle_cores(spark.range(0, 99, 1, 1), "id"))) == (cores >= 4)
+
+
 def test_broker_locations_and_starting_points():
     assert topics.broker_servers("/captures/sensor") is None
     servers = topics.broker_servers("kafka://a:9092,b:9092")

@@ -10,12 +10,16 @@ from pyspark.errors import StreamingQueryException
 
 from emberline import schemas
 from emberline.jobs import connectors, streams
+from emberline.operators.ordering import following
+from emberline.operators.sessions import episodes
 from emberline.plans import connectors as connector_plans
 from emberline.plans import streams as plans
 from emberline.plans.inputs import readings_sql, stamped_sql
+from emberline.sensors import BY_ARRIVAL, is_high
 from emberline.sinks.batch_log import BatchLog
+from emberline.sources.literals import no_rows
 from emberline.sources.tables import table_path
-from emberline.streaming.ordering import OUT_OF_ORDER
+from emberline.streaming.ordering import OUT_OF_ORDER, continuing
 from tests.helpers import assert_rows, assert_same_table, by_key, deliver, duck, text_lines
 
 COUNTS_SQL = f"SELECT id, count(*) FROM {readings_sql()} GROUP BY id"
@@ -172,6 +176,14 @@ def test_input_out_of_order_fails_rather_than_misleads(rig):
         rig.run(streams.follow_jumps, [(4, "a", 0, 50.0)])
 
 
+def test_a_stream_refuses_operators_that_need_later_rows(spark):
+    by, rows = continuing(batch=None, by=BY_ARRIVAL), no_rows(spark, schemas.READINGS)
+    with pytest.raises(ValueError, match="supports only"):
+        by.scan(rows, next=following("ts"))
+    with pytest.raises(ValueError, match="cannot be continued"):
+        episodes(rows, by, is_high(), 10)
+
+
 def test_resends_are_found_even_if_the_clock_is_set_back(rig):
     def arrival(seq, sensor, second):
         return seq, sensor, 0, 1.0, datetime.fromtimestamp(second, UTC)
