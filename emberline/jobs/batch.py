@@ -5,6 +5,9 @@ Sensor jobs skip malformed lines; `validate` reports them. The output folder mus
 earlier result. It receives the Parquet `table` and, where there is a text form, `lines`.
 """
 
+from collections.abc import Callable
+from typing import Any
+
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -125,8 +128,8 @@ def tag_with_task(
     output: str,
     input_format: str = "parquet",
     *,
-    set_up=lambda context: None,
-    tear_down=lambda resource: None,
+    set_up: Callable[[TaskContext], Any] = lambda context: None,
+    tear_down: Callable[[Any], None] = lambda resource: None,
 ) -> DataFrame:
     """Record which parallel task handles each reading.
 

@@ -130,7 +130,7 @@ def publish_readings(
 ) -> DataFrame:
     """Publish each well-formed line as a formatted message, to a `kafka://servers` broker."""
     messages = topics.as_messages(_readings(spark, source, input_format), topic, reading_text())
-    run_stream(topics.topic_writer(messages, broker or f"{output}/messages"), output, every)
+    run_stream(spark, topics.topic_writer(messages, broker or f"{output}/messages"), output, every)
     return read_output(spark, output, "messages", topics.PUBLISHED)
 
 
@@ -157,7 +157,7 @@ def index_readings(
     else:
         documents = search.as_documents(_readings(spark, source, input_format), index, doc_type)
         writer = documents.writeStream.format("json").partitionBy(*search.ADDRESS)
-        run_stream(writer.option("path", f"{output}/documents"), output, every)
+        run_stream(spark, writer.option("path", f"{output}/documents"), output, every)
     return read_output(spark, output, "documents", search.DOCUMENTS, "json")
 
 

@@ -4,6 +4,7 @@ A row's watermark is the greatest time among all earlier arrivals, of any key, m
 moves row by row, so results do not depend on how a feed was cut into files or micro-batches.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,10 +26,10 @@ _LATEST = "_latest"
 
 @dataclass(frozen=True, eq=False)
 class Progress:
-    """`rows` with their `watermark`, and the greatest time seen once they have all arrived."""
+    """`rows` with their `watermark`; `latest()` finds the greatest time once all have arrived."""
 
     rows: DataFrame
-    latest: int | None
+    latest: Callable[[], int | None]
 
 
 def with_watermark(rows: DataFrame, time: str, order: str, delay: int) -> DataFrame:
@@ -54,17 +55,18 @@ def replay_progress(
     firsts = firsts.limit(max_distinct_times + 1).toArrow()
     stairs = _Staircase.of(firsts, time, order) if len(firsts) <= max_distinct_times else None
     if len(firsts) == 0:
-        marked, top = rows.withColumn(_LATEST, F.lit(None).cast("bigint")), None
-    elif stairs is not None and stairs.bucket_load() <= MAX_BUCKET_LOAD:
-        marked, top = stairs.look_up(rows, order), int(stairs.times[-1])
+        marked = rows.withColumn(_LATEST, F.lit(None).cast("bigint"))
+    elif stairs and stairs.bucket_load() <= MAX_BUCKET_LOAD:
+        marked = stairs.look_up(rows, order)
     else:
         marked = Ordering([], [order]).scan(rows, **{_LATEST: earlier(highest(time))})
-        top = rows.agg(F.max(time)).first()[0]
+
+    def find_latest() -> int | None:
+        own = stairs.times[-1:].tolist() if stairs else rows.agg(F.max(time)).first()
+        return max((seen for seen in (latest, *own) if seen is not None), default=None)
+
     watermark = F.greatest(_LATEST, F.lit(latest).cast("bigint")) - delay
-    return Progress(
-        marked.select(*rows.columns, watermark.alias(WATERMARK)),
-        max((seen for seen in (latest, top) if seen is not None), default=None),
-    )
+    return Progress(marked.select(*rows.columns, watermark.alias(WATERMARK)), find_latest)
 
 
 @dataclass(frozen=True, eq=False)

@@ -1,14 +1,16 @@
-"""A Spark session with the settings that suit these jobs."""
+"""Spark settings that suit these jobs. No result depends on them."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# No result depends on these. They apply only where the deployment has made no choice of its own.
-PREFERRED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+STREAM_SETTINGS = {
+    # Otherwise a small cached micro-batch is written as one tiny file per shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The default store keeps all state on the heap.
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
@@ -18,8 +20,24 @@ def get_session(name: str = "emberline", settings: dict[str, str] | None = None)
     """Start or join a session. Master and resources come from `spark-submit` or `settings`."""
     # Recording the call site of every column operation makes each micro-batch slower to plan.
     settings = {"spark.python.sql.dataFrameDebugging.enabled": "false", **(settings or {})}
-    spark = SparkSession.builder.appName(name).config(map=settings).getOrCreate()
-    for key, value in PREFERRED_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+    return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+
+
+@contextmanager
+def stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply those of STREAM_SETTINGS that the session leaves unset, until the block ends.
+
+    A stream keeps the settings that it was started with.
+    """
+    settings, context = dict(STREAM_SETTINGS), spark.sparkContext
+    if context.master.startswith("local"):
+        # Each partition is a state store of its own, and a single machine gains nothing from more.
+        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

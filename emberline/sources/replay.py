@@ -2,35 +2,47 @@
 
 import math
 from collections.abc import Iterator
-from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.operators.partitioning import use_idle_cores
+from emberline.storage import Folder
 
 # A delivery becomes one micro-batch, which the cluster should be able to cache.
 ROWS_PER_TASK = 5_000_000
 # Deliveries need only be of equal size to within one part in this many.
 _EVENNESS = 20
+_DELIVERY = "delivery"
 
 
 def replay(table: DataFrame, order: str, inbox: str, min_deliveries: int = 2) -> Iterator[bool]:
-    """Copy `table` to the folder `inbox` in consecutive stretches of `order`.
+    """Copy `table` to the new folder `inbox` in consecutive stretches of `order`.
 
     Pauses after each delivery, telling whether it was the last, so that the caller can run a job
-    on the folder. Every row is delivered once, unchanged. A larger table gives more deliveries.
+    on the folder. Every row is delivered once, unchanged. A larger table gives more deliveries,
+    but all are written in one pass, out of sight, and each then appears at once.
     """
+    folder = Folder(table.sparkSession, inbox)
+    waiting = Folder(table.sparkSession, folder.child("_waiting"))
+    numbered = use_idle_cores(table, order).withColumn(
+        _DELIVERY, _delivery_number(table, order, min_deliveries)
+    )
+    numbered.write.parquet(waiting.path, partitionBy=_DELIVERY)
+    names = sorted(waiting.names(), key=lambda name: int(name.removeprefix(f"{_DELIVERY}=")))
+    for name in names:
+        folder.move_in(waiting.child(name), name)
+        yield name == names[-1]
+    if not names:
+        yield True
+
+
+def _delivery_number(table: DataFrame, order: str, min_deliveries: int) -> Column:
     tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     deliveries = max(min_deliveries, math.ceil(table.count() / (tasks * ROWS_PER_TASK)))
-    position, cuts = F.col(order), None
-    if deliveries > 1:
-        shares = [number / deliveries for number in range(1, deliveries)]
-        cuts = table.agg(F.percentile_approx(position, shares, _EVENNESS * deliveries)).first()[0]
-    table = use_idle_cores(table, order)
-    for after, through in pairwise([None, *sorted(set(cuts or [])), None]):
-        delivery = table if after is None else table.where(position > after)
-        if through is not None:
-            delivery = delivery.where((position <= through) | position.isNull())
-        delivery.write.mode("append").parquet(inbox)
-        yield through is None
+    shares = [number / deliveries for number in range(1, deliveries + 1)]
+    ends = table.agg(F.percentile_approx(order, shares, _EVENNESS * deliveries)).first()[0] or []
+    number = F.when(F.col(order).isNull(), 0)
+    for place, end in enumerate(ends[:-1]):
+        number = number.when(F.col(order) <= end, place)
+    return number.otherwise(deliveries - 1)

@@ -48,12 +48,15 @@ class Folder:
             return
         draft = self.child(f"_draft-{uuid.uuid4().hex}")
         write(draft)
-        if self.has(name) or not self._fs.rename(
-            self._as_path(draft), self._as_path(self.child(name))
-        ):
-            raise OSError(f"cannot publish {self.child(name)}; is another job writing there?")
+        self.move_in(draft, name)
         self._made.add(name)
 
+    def move_in(self, draft: str, name: str) -> None:
+        """Rename a finished draft to the new entry `name`."""
+        target = self.child(name)
+        if self.has(name) or not self._fs.rename(self._as_path(draft), self._as_path(target)):
+            raise OSError(f"cannot publish {target}; is another job writing there?")
+
     def withdraw(self, name: str) -> None:
         """Remove an entry that this very object made. Any other entry is left alone."""
         if name in self._made:

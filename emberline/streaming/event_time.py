@@ -48,9 +48,9 @@ def advance_watermark(batch: MicroBatch, time: str, order: str, delay: int) -> T
     watermark = _BEFORE_ALL_TIME
     if batch.is_closing:
         watermark = _AFTER_ALL_TIME
-    elif progress.latest is not None:
-        watermark = progress.latest - delay
-        batch.remember("latest_time", progress.latest)
+    elif (latest := progress.latest()) is not None:
+        watermark = latest - delay
+        batch.remember("latest_time", latest)
     return TimedBatch(batch, progress.rows, time, order, watermark)
 
 

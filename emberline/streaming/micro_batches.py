@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from emberline.session import stream_settings
 from emberline.sinks.batch_log import BatchLog
 from emberline.sources.literals import no_rows
 from emberline.storage import Folder
@@ -83,6 +84,7 @@ class MicroBatch:
 
 
 def run_stream(
+    spark: SparkSession,
     writer: DataStreamWriter,
     folder: str,
     every: str | None = None,
@@ -94,7 +96,8 @@ def run_stream(
     With `every`, such as `"10 seconds"`, it looks for input at that interval until it is stopped.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+    with stream_settings(spark):
+        query = writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
     try:
         while not query.awaitTermination(_POLL_SECONDS):
             if is_finished and not every and is_finished(query):
@@ -111,7 +114,7 @@ def append_to_table(
 ) -> DataFrame:
     """`run_stream` into Spark's own exactly-once file sink, at `table`. Returns all its rows."""
     writer = stream.writeStream.format("parquet").option("path", f"{folder}/table")
-    run_stream(writer, folder, every, is_finished)
+    run_stream(stream.sparkSession, writer, folder, every, is_finished)
     return read_output(stream.sparkSession, folder, "table", stream.schema)
 
 
@@ -148,10 +151,12 @@ def run_micro_batches(
                 batch.keep(rows).count()
             step(batch)
 
-    run_stream(stream.writeStream.outputMode(output_mode).foreachBatch(process), folder, every)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(process)
+    run_stream(spark, writer, folder, every)
     if end_of_input:
         home.write_note(_CLOSED, "")
-        process(no_rows(spark, stream.schema), CLOSING_BATCH)
+        with stream_settings(spark):
+            process(no_rows(spark, stream.schema), CLOSING_BATCH)
 
 
 def read_output(

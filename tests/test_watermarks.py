@@ -36,14 +36,14 @@ def test_too_many_times_to_broadcast_give_the_same_progress(spark, tiny_segments
     times, rows = feed(spark, ARRIVALS["dense"])
     progress = replay_progress(rows, "time", "seq", 0, latest=100, max_distinct_times=limit)
     assert_rows(progress.rows, list(zip(range(600), times, accumulate([100, *times], max))))
-    assert progress.latest == max(times)
+    assert progress.latest() == max(times)
     assert ("Window" in plan_text(progress.rows)) == (limit == 10)
 
 
 def test_an_empty_feed_makes_no_progress(spark):
     nothing = no_rows(spark, "seq bigint, time bigint")
     progress = replay_progress(nothing, "time", "seq", 1, latest=5)
-    assert progress.rows.isEmpty() and progress.latest == 5
+    assert progress.rows.isEmpty() and progress.latest() == 5
 
 
 def classified(spark):
