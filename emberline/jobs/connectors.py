@@ -21,7 +21,7 @@ from emberline.sinks.key_value import HashClient, redis_connector, set_hash_fiel
 from emberline.sinks.merged_table import MergedTable, keep_newest, upsert
 from emberline.sources.tables import read_table, stream_table
 from emberline.sources.text_files import is_text, stream_text
-from emberline.sources.topics import broker_servers, stream_topic
+from emberline.sources.topics import broker_servers, starting_offsets, stream_topic
 from emberline.streaming.line_feed import run_on_lines
 from emberline.streaming.micro_batches import (
     MicroBatch,
@@ -69,19 +69,23 @@ def consume_topic(
     output: str,
     topic: str = "sensor",
     group: str = "consumer-group",
+    partitions: int = 0,
     every: str | None = None,
 ) -> DataFrame:
     """Append a topic's messages to `messages`, from a group's entries in the table `offsets` on.
 
-    `source` is a capture folder or `kafka://servers`. Partitions without an entry are not read.
+    `source` is a capture folder or `kafka://servers`. A partition without an entry starts at its
+    end, so in a capture it gives nothing. For a broker, give the topic's number of `partitions`
+    unless all have an entry.
     """
     committed = read_table(spark, offsets, schemas.GROUP_OFFSETS).where(
         (F.col("group_id") == group) & (F.col("topic") == topic)
     )
     start = "earliest"
     if broker_servers(source):
-        # One row per partition of the topic.
-        start = dict(committed.select("partition_no", "next_offset").collect())
+        start = starting_offsets(committed, partitions)
+        entries = [(group, topic, *entry) for entry in start.items()]
+        committed = spark.createDataFrame(entries, schemas.GROUP_OFFSETS)
     messages = stream_topic(spark, source, topic, start)
     run_micro_batches(messages, output, lambda batch: consume_once(batch, committed), every)
     schema = "partition_no bigint, msg_offset bigint, payload string"

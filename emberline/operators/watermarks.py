@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.measures import highest
@@ -94,22 +94,20 @@ class _Staircase:
 
     def look_up(self, rows: DataFrame, order: str) -> DataFrame:
         """Range-join rows to the step that they arrived on, as a hash join on the bucket."""
-        first_buckets = self.arrivals >> self.bucket_bits
-        widths = np.diff(first_buckets, append=first_buckets[-1]) + 1
-        step = np.repeat(np.arange(len(widths)), widths)
-        # Consecutive steps share one bucket, so the bucket number stalls once per step.
-        buckets = first_buckets[0] + (np.arange(len(step)) - step)
+        bits, last_advance = self.bucket_bits, F.lit(int(self.arrivals[-1])).cast("bigint")
+
+        def bucket(arrival: str) -> Column:
+            return F.shiftright(F.least(arrival, last_advance), bits)
+
         until = np.append(self.arrivals[1:], np.iinfo(np.int64).max)
-        steps = pa.table(
-            {
-                "_bucket": buckets,
-                "_after": self.arrivals[step],
-                "_until": until[step],
-                _LATEST: self.times[step],
-            }
+        steps = pa.record_batch({"_after": self.arrivals, "_until": until, _LATEST: self.times})
+        # As one row, since the optimizer walks through all rows of a local table many times.
+        packed = pa.ListArray.from_arrays([0, len(steps)], steps.to_struct_array())
+        bucketed = (
+            rows.sparkSession.createDataFrame(pa.table({"steps": packed}))
+            .select(F.inline("steps"))
+            .withColumn("_bucket", F.explode(F.sequence(bucket("_after"), bucket("_until"))))
         )
-        arrival = F.col(order).cast("bigint")
-        bucket = F.shiftright(F.least(arrival, F.lit(int(self.arrivals[-1]))), self.bucket_bits)
-        in_range = (arrival > F.col("_after")) & (arrival <= F.col("_until"))
-        on_step = (bucket == F.col("_bucket")) & in_range
-        return rows.join(F.broadcast(rows.sparkSession.createDataFrame(steps)), on_step, "left")
+        in_range = (F.col(order) > F.col("_after")) & (F.col(order) <= F.col("_until"))
+        on_step = (bucket(order) == F.col("_bucket")) & in_range
+        return rows.join(F.broadcast(bucketed), on_step, "left")

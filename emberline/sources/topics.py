@@ -10,6 +10,8 @@ from emberline.schemas import MESSAGES
 from emberline.sources.tables import stream_table
 
 KAFKA_SCHEME = "kafka://"
+# How the Kafka connector spells the latest offset.
+_AT_THE_END = -1
 
 
 def broker_servers(location: str) -> str | None:
@@ -32,6 +34,15 @@ def stream_topic(
     return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
 
+def starting_offsets(committed: DataFrame, partitions: int) -> dict[int, int]:
+    """One group's offsets in one topic, and the end for the others of its first `partitions`."""
+    start = dict.fromkeys(range(partitions), _AT_THE_END)
+    start.update(committed.select("partition_no", "next_offset").collect())
+    if not start:
+        raise ValueError("the group has no offsets, so the number of partitions must be given")
+    return start
+
+
 def kafka_options(servers: str, topic: str, start: str | Mapping[int, int]) -> dict[str, str]:
     options = {"kafka.bootstrap.servers": servers}
     if isinstance(start, str):

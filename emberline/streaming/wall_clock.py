@@ -62,6 +62,6 @@ def has_no_timers_left(query: StreamingQuery) -> bool:
     """Spark keeps a stream with such timers running for good, so its end must be told this way."""
     # The first batch of a run may be left over from the previous one, with new input waiting.
     return any(
-        batch.numInputRows == 0 and batch.stateOperators[0].numRowsTotal == 0
+        batch.numInputRows == 0 and all(state.numRowsTotal == 0 for state in batch.stateOperators)
         for batch in query.recentProgress[1:]
     )

@@ -89,6 +89,13 @@ def test_broker_locations_and_starting_points():
     assert json.loads(options["startingOffsets"]) == {"sensor": {"0": 5, "3": 70}}
 
 
+def test_partitions_without_an_offset_start_at_their_end(spark):
+    committed = spark.createDataFrame([("g", "t", 1, 70)], schemas.GROUP_OFFSETS)
+    assert topics.starting_offsets(committed, 3) == {0: -1, 1: 70, 2: -1}
+    with pytest.raises(ValueError, match="number of partitions"):
+        topics.starting_offsets(committed.limit(0), 0)
+
+
 def test_kafka_records_take_the_shape_of_captured_messages(spark):
     sent = datetime(2025, 3, 14, tzinfo=UTC)
     schema = (
