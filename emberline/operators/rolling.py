@@ -26,19 +26,19 @@ def running_maxima(rows: DataFrame, by: Ordering, value: str, time: str) -> Data
     `first_<time>` the time of the key's first row. NaN is above every number. The order columns
     must be whole numbers. Fields that the caller does not select are not computed.
     """
-    earliest_wins = [F.bitwise_not(name).alias(f"_before_{name}") for name in by.order]
-    when = F.col(time).alias("time")
+    earliest_wins = [F.bitwise_not(name) for name in by.order]
+    when = F.col(time).alias("_time")
     scanned = by.scan(
         rows,
         highest=so_far(highest(value)),
-        _peak=so_far(highest(F.struct(F.col(value).alias("_value"), *earliest_wins, when))),
-        _first=so_far(lowest(F.struct(F.struct(*by.order).alias("order"), when))),
+        _peak=so_far(highest(F.struct(value, *earliest_wins, when))),
+        _first=so_far(lowest(F.struct(*by.order, when))),
     )
     return scanned.select(
         *rows.columns,
         "highest",
-        F.col("_peak.time").alias(f"highest_{time}"),
-        F.col("_first.time").alias(f"first_{time}"),
+        F.col("_peak._time").alias(f"highest_{time}"),
+        F.col("_first._time").alias(f"first_{time}"),
     )
 
 
@@ -55,14 +55,14 @@ def with_key_state(
     `n` counts the key's rows, and `history` is as in `with_history`. Each of the `entries` becomes
     a column with the value of the latest row, this one included, that met its condition.
     """
-    write = F.struct(F.struct(*by.order).alias("order"), F.col(value).alias("value"))
+    write = F.struct(*by.order, F.col(value).alias("_value"))
     scanned = by.scan(
         rows,
         n=so_far(count()),
         history=trailing(F.collect_list(value), length, include_current=False),
         **{name: so_far(highest(F.when(met, write))) for name, met in entries.items()},
     )
-    return scanned.withColumns({name: F.col(name)["value"] for name in entries})
+    return scanned.withColumns({name: F.col(name)["_value"] for name in entries})
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:

@@ -68,9 +68,9 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
     assert_same_table(actual.toArrow(), expected.toArrow())
 
 
-def plan_text(rows: DataFrame) -> str:
+def plan_text(rows: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
+        rows.explain(mode)
     return printed.getvalue()
 
 

@@ -1,3 +1,6 @@
+import random
+from contextlib import suppress
+
 from pyspark.sql import functions as F
 
 from emberline.operators.parsing import parse_lines, validate_lines
@@ -49,6 +52,34 @@ def test_parsing_keeps_only_good_lines(spark):
     assert_rows(parse_lines(lines(spark)), [(seq, *row) for seq, row in enumerate(GOOD.values())])
 
 
+def model_verdict(line):
+    """The same rules, by way of Python's own conversions instead of a pattern."""
+    sensor, ts, number = [*line.split(","), None, None][:3]
+    if number is None:
+        return "short", None, None, None
+    digits = ts[1:] if ts[:1] in "+-" else ts
+    if not (digits.isascii() and digits.isdigit() and -(2**63) <= int(ts) < 2**63):
+        return "bad_ts", None, None, None
+    number = number.strip("".join(map(chr, range(0x21))))
+    with suppress(ValueError):
+        if number.lstrip("+-") in ("NaN", "Infinity") or set(number) <= set("0123456789+-.eE"):
+            return "ok", sensor, int(ts), float(number)
+    return "bad_temperature", None, None, None
+
+
+def test_random_lines_are_validated_as_a_model_would(spark):
+    rng = random.Random(8)
+    pieces = [*"0179" * 4, *"+-..eE ,\t\ndfx_٣", "NaN", "Infinity", "92233720368547758"]
+
+    def field():
+        return "".join(rng.choices(pieces, k=rng.randrange(1, 5)))
+
+    made_up = [f"{field()},{field()},{field()}" for _ in range(20_000)]
+    checked = validate_lines(from_records(spark, [(line,) for line in made_up], "line string"))
+    expected = [(seq, *model_verdict(line)) for seq, line in enumerate(made_up)]
+    assert_rows(checked.drop("line"), expected)
+
+
 def test_a_line_is_matched_once_however_many_filters_follow(spark):
     filtered = parse_lines(lines(spark)).where((F.col("ts") > 0) & (F.col("temperature") < 9))
     assert plan_text(filtered).count("Infinity") == 1

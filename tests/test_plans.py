@@ -1,11 +1,12 @@
 """Every named query that has SQL beside it must return what that SQL does."""
 
 import inspect
+import re
 
 import pytest
 
 from emberline.plans.catalog import named_queries, run_query
-from tests.helpers import assert_same_table, duck
+from tests.helpers import assert_same_table, duck, plan_text
 
 
 def queries_with_sql():
@@ -23,4 +24,12 @@ def test_a_query_can_be_run_by_name(spark, awkward_dir, tmp_path):
 
 @pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
 def test_query_matches_its_sql(spark, data_dir, query, sql):
-    assert_same_table(query(spark, data_dir).toArrow(), duck(data_dir).sql(sql).to_arrow_table())
+    result = query(spark, data_dir)
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython|RoundRobin", plan_text(result))
+    assert_same_table(result.toArrow(), duck(data_dir).sql(sql).to_arrow_table())
+
+
+def test_filters_and_column_choices_reach_the_scan(spark, sample_dir):
+    plan = plan_text(named_queries()["window_tumbling"](spark, sample_dir), "formatted")
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(ts,9999999999\)", plan)
+    assert "ReadSchema: struct<id:string,ts:bigint,temperature:double>" in plan

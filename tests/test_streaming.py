@@ -10,15 +10,20 @@ from pyspark.errors import StreamingQueryException
 
 from emberline import schemas
 from emberline.jobs import connectors, streams
+from emberline.operators.custom import WindowRule, process_windows
 from emberline.operators.ordering import following
+from emberline.operators.parsing import parse_lines
+from emberline.operators.routing import route
 from emberline.operators.sessions import episodes
 from emberline.plans import connectors as connector_plans
 from emberline.plans import streams as plans
 from emberline.plans.inputs import readings_sql, stamped_sql
-from emberline.sensors import BY_ARRIVAL, is_high
+from emberline.sensors import BY_ARRIVAL, is_high, split_high_low, status_feed
 from emberline.sinks.batch_log import BatchLog
 from emberline.sources.literals import no_rows
-from emberline.sources.tables import table_path
+from emberline.sources.tables import stream_table, table_path
+from emberline.streaming.event_time import advance_watermark, due_windows
+from emberline.streaming.micro_batches import append_to_table, run_micro_batches
 from emberline.streaming.ordering import OUT_OF_ORDER, continuing
 from tests.helpers import assert_rows, assert_same_table, by_key, deliver, duck, text_lines
 
@@ -269,6 +274,36 @@ def test_text_files_are_numbered_as_they_arrive_and_feed_the_next_job(spark, rig
     assert_rows(alerts, [(3, "a", 30.0, 10.0), (5, "a", 5.0, 31.0)])
 
 
+def test_stateless_operators_run_on_a_stream_unchanged(spark, rig):
+    deliver(rig.inbox, [(1, "a,1,30.5"), (2, "a,2,30"), (3, "bad")], schemas.LINES)
+    readings = parse_lines(stream_table(spark, str(rig.inbox), schemas.LINES))
+    routed = route(status_feed(split_high_low(readings)), {"cool": ~is_high()})
+    expected = [(1, "a", 30.5, "warning message!", "main"), (2, "a", 30.0, "normal", "cool")]
+    assert_rows(append_to_table(routed, str(rig.output)), expected)
+
+
+def test_a_window_rule_gets_rows_from_several_batches_at_once(spark, rig):
+    def list_arrivals(window, chunks):
+        yield ([seq for chunk in chunks for seq in chunk["seq"]],)
+
+    def step(batch):
+        closed = due_windows(advance_watermark(batch, "ts", "seq", delay=1), 15)
+        rule = WindowRule(["seq"], "arrivals array<bigint>", list_arrivals)
+        batch.emit("table", process_windows(closed, BY_ARRIVAL, "ts", 15, rule))
+
+    for rows in ([(1, "a", 5, 0.0)], [(2, "a", 3, 0.0), (3, "a", 16, 0.0), (4, "a", 9, 0.0)]):
+        deliver(rig.inbox, rows, schemas.READINGS)
+        stream = stream_table(spark, str(rig.inbox), schemas.READINGS)
+        run_micro_batches(stream, str(rig.output), step)
+    assert_rows(rig.read("table"), [("a", 15, [1, 2])])
+
+
+def test_a_job_leaves_the_settings_of_its_session_alone(spark, rig):
+    before = spark.conf.getAll
+    rig.run(streams.follow_silences, [(1, "a", 0, 1.0)], end_of_input=True)
+    assert spark.conf.getAll == before
+
+
 def test_a_running_job_takes_new_files_and_trims_its_state(spark, rig):
     rig.inbox.mkdir()
     job = threading.Thread(target=lambda: rig.run(streams.follow_maxima, every="0 seconds"))
