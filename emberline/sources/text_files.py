@@ -18,6 +18,8 @@ from emberline.storage import materialize
 _BLOCK = ["_path", "_block"]
 # `monotonically_increasing_id` counts a task's rows in this many low bits; the rest name the task.
 _ROW_BITS = 33
+# A few numbers per block: some 100 MB for the blocks of 128 TB of text.
+_BROADCAST_BLOCKS = 1_000_000
 
 
 def is_text(input_format: str) -> bool:
@@ -96,6 +98,7 @@ def _number(scanned: DataFrame, blocks: DataFrame, name: str) -> DataFrame:
         scanned.select("_row", "line", F.shiftright("_row", _ROW_BITS).alias("_task")),
         blocks.withColumn("_task", F.shiftright("_last", _ROW_BITS)),
         ["_task"],
+        broadcast_rows=_BROADCAST_BLOCKS,
     )
     in_block = with_blocks.where((to_last >= 0) & (to_last < F.col("lines")))
     return in_block.withColumn(name, F.col("_through") - to_last)
