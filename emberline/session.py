@@ -10,6 +10,8 @@ ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBSta
 STREAM_SETTINGS = {
     # Otherwise a small cached micro-batch is written as one tiny file per shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A micro-batch is cached too briefly for compression to pay.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # The default store keeps all state on the heap.
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
