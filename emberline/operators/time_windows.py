@@ -90,7 +90,7 @@ def sliding(
 def _pane_changes(
     panes: DataFrame, keys: Sequence[str], size: int, slab: int, values: list[str]
 ) -> DataFrame:
-    """The window ends `_at` which a slab of window ends must compute a new result.
+    """Two rows per pane: the window end `_at` which it enters, and that at which it leaves.
 
     A pane whose windows straddle two slabs appears in both. Only the rows where it `_enters`
     carry its values.

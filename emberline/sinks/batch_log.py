@@ -22,11 +22,12 @@ class BatchLog:
         self._folder = Folder(spark, path)
         self._sizes: dict[int, int] = {}
 
-    def numbers(self) -> list[int]:
-        return sorted(int(name.removeprefix(_PREFIX)) for name in self._folder.names())
+    def numbers(self, before: int | None = None) -> list[int]:
+        found = (int(name.removeprefix(_PREFIX)) for name in self._folder.names())
+        return sorted(number for number in found if before is None or number < before)
 
     def latest(self, before: int | None = None) -> int | None:
-        return max((n for n in self.numbers() if before is None or n < before), default=None)
+        return max(self.numbers(before), default=None)
 
     def back_from(self, number: int) -> Iterator[int]:
         """The entries before `number`, newest first, up to a gap. Does not list the folder."""
@@ -55,6 +56,5 @@ class BatchLog:
 
     def forget_before(self, number: int) -> None:
         """Remove older entries, as far as this object wrote them. Those of earlier runs stay."""
-        for old in self.numbers():
-            if old < number:
-                self._folder.withdraw(f"{_PREFIX}{old}")
+        for old in self.numbers(before=number):
+            self._folder.withdraw(f"{_PREFIX}{old}")

@@ -40,38 +40,46 @@ class MergedTable:
 
     def apply(self, number: int, changes: DataFrame) -> None:
         """Take in a micro-batch, once. `changes` is the table that this batch alone would give."""
-        base = self._snapshots.latest()
+        if not self.is_due(number):
+            self._changes.append(number, changes)
+        elif (base := self._snapshots.latest(before=number)) is None:
+            self.replace(number, changes)
+        else:
+            if pending := self._pending(base, number):
+                changes = changes.unionByName(self._changes.read(pending, self._schema))
+            self.replace(number, self._merge(self._snapshot(base), changes))
+
+    def is_due(self, number: int) -> bool:
+        """Whether this micro-batch should write a new snapshot."""
+        base = self._snapshots.latest(before=number)
         if base is None:
-            self._snapshots.append(number, changes)
-            return
-        pending = self._pending(base)
-        if number <= base or number in pending:
-            return
-        pending_share = sum(map(self._changes.size, pending)) / self._snapshots.size(base)
+            return True
+        pending = sum(map(self._changes.size, self._pending(base, number)))
         # This batch has not been computed yet, and is taken to be of average size.
-        if pending_share + 1 / max(number, 1) < MAX_PENDING_SHARE:
-            self._changes.append(number, changes)
-            return
-        if pending:
-            changes = changes.unionByName(self._changes.read(pending, self._schema))
-        self._snapshots.append(number, self._merge(self._snapshot(base), changes))
-        # A reader may still be at work on the version that was just replaced.
-        self._snapshots.forget_before(base)
-        self._changes.forget_before(base)
-
-    def read(self) -> DataFrame:
-        base = self._snapshots.latest()
+        return pending / self._snapshots.size(base) + 1 / max(number, 1) >= MAX_PENDING_SHARE
+
+    def replace(self, number: int, rows: DataFrame) -> None:
+        """Store the whole table as it stands after a micro-batch."""
+        self._snapshots.append(number, rows)
+        # A reader, or this batch if it is run again, still needs the version before.
+        if (base := self._snapshots.latest(before=number)) is not None:
+            self._snapshots.forget_before(base)
+            self._changes.forget_before(base)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it stands, or as it stood `before` the current micro-batch."""
+        base = self._snapshots.latest(before)
         if base is None:
             return no_rows(self._spark, self._schema)
-        if pending := self._pending(base):
+        if pending := self._pending(base, before):
             return self._merge(self._snapshot(base), self._changes.read(pending, self._schema))
         return self._snapshot(base)
 
     def _snapshot(self, number: int) -> DataFrame:
         return self._snapshots.read([number], self._schema)
 
-    def _pending(self, base: int) -> list[int]:
-        return [number for number in self._changes.numbers() if number > base]
+    def _pending(self, base: int, before: int | None) -> list[int]:
+        return [number for number in self._changes.numbers(before) if number > base]
 
 
 def upsert(keys: Sequence[str], version: Sequence[str]) -> Merge:

@@ -13,7 +13,6 @@ A job owns one folder:
 
 from collections.abc import Callable
 from contextlib import ExitStack
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -21,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from emberline.session import stream_settings
 from emberline.sinks.batch_log import BatchLog
+from emberline.sinks.merged_table import Merge, MergedTable
 from emberline.sources.literals import no_rows
 from emberline.storage import Folder
 
@@ -30,13 +30,31 @@ _CLOSED = "_closed"
 _POLL_SECONDS = 0.2
 
 
+class JobFolder(Folder):
+    """A job's logs and tables. Each is opened once per run, and so knows what that run wrote."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._logs: dict[str, BatchLog] = {}
+        self._tables: dict[str, MergedTable] = {}
+
+    def log(self, name: str) -> BatchLog:
+        if name not in self._logs:
+            self._logs[name] = BatchLog(self.spark, self.child(name))
+        return self._logs[name]
+
+    def table(self, name: str, schema: StructType, merge: Merge) -> MergedTable:
+        if name not in self._tables:
+            self._tables[name] = MergedTable(self.spark, self.child(name), schema, merge)
+        return self._tables[name]
+
+
 class MicroBatch:
     """The `rows` of one micro-batch, and its access to the job's outputs and state."""
 
-    def __init__(
-        self, rows: DataFrame, number: int, log: Callable[[str], BatchLog], cleanup: ExitStack
-    ):
-        self.rows, self.number, self.log = rows, number, log
+    def __init__(self, rows: DataFrame, number: int, home: JobFolder, cleanup: ExitStack):
+        self.rows, self.number = rows, number
+        self.log, self.table = home.log, home.table
         self._cleanup = cleanup
 
     @property
@@ -138,14 +156,13 @@ def run_micro_batches(
     """
     check_ending(every, end_of_input)
     spark = stream.sparkSession
-    home = Folder(spark, folder)
-    log = cache(lambda name: BatchLog(spark, home.child(name)))
+    home = JobFolder(spark, folder)
 
     def process(rows: DataFrame, number: int) -> None:
         if number != CLOSING_BATCH and home.has(_CLOSED):
             raise RuntimeError(f"input arrived after the job in {folder} was closed")
         with ExitStack() as cleanup:
-            batch = MicroBatch(rows, number, log, cleanup)
+            batch = MicroBatch(rows, number, home, cleanup)
             if output_mode != "append":
                 # Spark's own state must be updated exactly once, even if `step` has nothing to do.
                 batch.keep(rows).count()

@@ -132,6 +132,20 @@ def test_word_counts_survive_crashes(rig, crash_after_each_write):
     assert text_lines(rig.output / "lines") == expected
 
 
+def test_small_batches_write_the_state_of_their_own_keys_only(rig, crash_after_each_write):
+    lines = [" ".join(f"w{n}" for n in range(20_000)), "w1", "w2", "w1 new", "w3 w1", "new w2 w1"]
+    for seq, line in enumerate(lines):
+        run = crash_after_each_write if seq == 4 else rig.run
+        counts = run(streams.follow_word_counts, [(seq, line)], schemas.LINES)
+    assert_rows(rig.read("state/keys/changes/batch=4").select("word"), [("w1",), ("w3",)])
+    assert_rows(counts.where("seq = 5").select("word", "n"), [("new", 2), ("w2", 3), ("w1", 5)])
+
+    for seq, line in [(6, lines[0]), (7, "w1"), (8, "w9 new")]:
+        counts = rig.run(streams.follow_word_counts, [(seq, line)], schemas.LINES)
+    assert rig.read("state/keys/snapshots/batch=7").count() == 20_001
+    assert_rows(counts.where("seq > 6").select("word", "n"), [("w1", 7), ("w9", 3), ("new", 3)])
+
+
 def test_each_line_is_ingested_or_quarantined_once_despite_crashes(rig, crash_after_each_write):
     lines = [(1, "a,1,2"), (2, None), (3, "a,1,x")]
     typed = crash_after_each_write(connectors.ingest_lines, lines, schemas.LINES)
@@ -321,4 +335,4 @@ def test_a_running_job_takes_new_files_and_trims_its_state(spark, rig):
         job.join()
     maxima = rig.read("table").select("seq", "highest", "highest_ts", "first_ts")
     assert_rows(maxima, [(0, 2.0, 10, 10), (1, 2.0, 10, 10), (2, 3.0, 12, 10), (3, 3.0, 12, 10)])
-    assert BatchLog(spark, str(rig.output / "state/keys")).numbers() == [2, 3]
+    assert BatchLog(spark, str(rig.output / "state/keys/snapshots")).numbers() == [1, 2]
