@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline import schemas
-from emberline.functions.numbers import shortest_text
+from emberline.functions.numbers import is_finite, shortest_text
 from emberline.functions.text import reading_text
 from emberline.operators.offsets import MESSAGE, distinct_messages
 from emberline.operators.parsing import OK, parse_lines, validate_lines
@@ -214,7 +214,8 @@ def keep_latest_in_table(
     """Update or insert each sensor's last arrived temperature in a table that starts as `initial`.
 
     The table is stored under `output`. With `jdbc_url`, changed rows are also applied to the
-    database table of that name, which has the columns `id` and `temp`.
+    database table of that name, which has the columns `id` and `temp`. Many databases refuse NaN
+    and infinities, which would stall the job, so those are sent as null.
     """
     schema = f"{schemas.LATEST_TEMPERATURES}, seq bigint"
     table = MergedTable(spark, f"{output}/{name}", schema, upsert(["id"], ["seq"]))
@@ -226,7 +227,8 @@ def keep_latest_in_table(
         table.apply(batch.number, latest)
         if jdbc_url:
             changed = table.read().join(latest, "id", "left_semi")
-            rows = changed.select("id", F.col("temperature").alias("temp"))
+            temp = F.when(is_finite("temperature"), F.col("temperature")).alias("temp")
+            rows = changed.select("id", temp).distinct()
             upsert_rows(rows, jdbc_url, name, ["id"], jdbc_properties)
 
     run_on_lines(spark, source, input_format, output, step, every)

@@ -22,7 +22,8 @@ def upsert_rows(
 
     `rows` must have one row per key, and the table's column names. The executors load them into a
     new staging table over at most `connections` connections. The database then applies them in one
-    transaction, so doing it twice does no harm. The table needs no unique constraint.
+    transaction, so doing it twice does no harm. The table needs no unique constraint, but its keys
+    need a binary collation if they may differ only in case or trailing spaces.
     """
     staging = f"stage_{uuid.uuid4().hex[:20]}"
     preparation, changes = upsert_statements(table, staging, rows.columns, keys)

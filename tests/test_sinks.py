@@ -2,7 +2,9 @@
 
 import json
 import uuid
+from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PythonException
@@ -23,6 +25,12 @@ def test_work_folders_lie_in_the_shared_folder(spark):
     assert first != second and first.startswith(shared_root(spark))
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_a_failed_write_is_invisible_and_a_repeated_one_is_ignored(spark, tmp_path):
     def write_half(path):
         spark.range(5).write.parquet(path)
@@ -82,9 +90,17 @@ def test_the_database_ends_with_the_last_arrivals(spark, tmp_path):
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
     before = spark.createDataFrame([("a", 0.0), ("a", 0.5), ("old", 9.0)], "ID string, TEMP double")
     before.write.option("createTableColumnTypes", "ID VARCHAR(40)").jdbc(url, "sensor_temp")
-    run_on_deliveries(spark, tmp_path, connectors.keep_latest_in_table, jdbc_url=url)
+    initial = str(tmp_path / "initial")
+    before.toDF("id", "temperature").write.parquet(initial)
+    job = partial(connectors.keep_latest_in_table, initial=initial, jdbc_url=url)
+    run_on_deliveries(spark, tmp_path, job)
     expected = [("a", 2.0), ("a", 2.0), ("old", 9.0), ('q"\\é', 1e7), ("b", 3.0)]
     assert_rows(spark.read.jdbc(url, "sensor_temp"), expected)
+
+    deliver(tmp_path / "in", [(6, "b,2,NaN")], schemas.LINES)
+    stored = job(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert_rows(stored, [*expected[:-1], ("b", NAN)])
+    assert_rows(spark.read.jdbc(url, "sensor_temp"), [*expected[:-1], ("b", None)])
     tables = spark.read.jdbc(url, "SYS.SYSTABLES").where("TABLETYPE = 'T'").select("TABLENAME")
     assert_rows(tables, [("SENSOR_TEMP",)])
 
