@@ -288,6 +288,27 @@ def test_text_files_are_numbered_as_they_arrive_and_feed_the_next_job(spark, rig
     assert_rows(alerts, [(3, "a", 30.0, 10.0), (5, "a", 5.0, 31.0)])
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        streams.follow_word_counts,
+        connectors.publish_readings,
+        connectors.index_readings,
+        connectors.keep_latest_in_table,
+    ],
+)
+def test_text_files_give_the_same_result_as_a_numbered_feed(spark, tmp_path, job):
+    plain, numbered = Rig(spark, tmp_path / "plain"), Rig(spark, tmp_path)
+    lines = ["a,9,1", "b b,1,2", "", "a,3,3", "b b,0,4", "a,9,1"]
+    plain.inbox.mkdir(parents=True)
+    for starts in ([0], [2, 4]):
+        for start in starts:
+            (plain.inbox / f"{start}.txt").write_text("\n".join(lines[start : start + 2]))
+        from_text = plain.run(job, input_format="text")
+    expected = numbered.run(job, list(enumerate(lines, 1)), schemas.LINES)
+    assert_same_table(from_text.toArrow(), expected.toArrow())
+
+
 def test_stateless_operators_run_on_a_stream_unchanged(spark, rig):
     deliver(rig.inbox, [(1, "a,1,30.5"), (2, "a,2,30"), (3, "bad")], schemas.LINES)
     readings = parse_lines(stream_table(spark, str(rig.inbox), schemas.LINES))
