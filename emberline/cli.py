@@ -8,6 +8,28 @@ from emberline.jobs import batch, connectors, maintenance, streams
 from emberline.plans.catalog import run_query, spark_functions
 from emberline.session import get_session
 
+# What each parameter means, in whichever job it occurs.
+HELP = {
+    "source": "where the input is",
+    "output": "the folder to write to",
+    "input_format": "parquet, with the columns seq and line, or text",
+    "every": "keep running, and look for input at this interval, such as '10 seconds'",
+    "end_of_input": "the feed is over: close all open windows and deadlines",
+    "size": "the length of a window, in seconds or, for a moving average, in readings",
+    "slide": "the distance between windows, in the unit of their size",
+    "gap": "the longest pause within a session, in seconds",
+    "delay": "seconds of disorder to allow before a reading is late",
+    "lateness": "seconds for which a closed window still takes late readings",
+    "interval": "seconds without a fall that raise an alert",
+    "timeout": "seconds of silence that raise an alert",
+    "within": "seconds of arrival time within which an equal reading is a resend",
+    "limit": "degrees above which a reading is high",
+    "threshold": "degrees between two readings that raise an alert",
+    "jump": "degrees between two readings that raise an alert",
+    "initial": "a Parquet table with the first contents of the store",
+    "offsets": "a Parquet table of committed offsets",
+}
+
 
 def all_jobs() -> dict[str, Callable]:
     """The jobs by their name on the command line."""
@@ -32,14 +54,16 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
+    meaning = HELP.get(parameter.name, "")
     if default is parameter.empty:
-        command.add_argument(parameter.name)
+        command.add_argument(parameter.name, help=meaning)
     elif default is False:
-        command.add_argument(flag, action="store_true")
+        command.add_argument(flag, action="store_true", help=meaning)
     elif default is None:
-        command.add_argument(flag)
+        command.add_argument(flag, help=meaning)
     else:
-        command.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
+        meaning += " (default: %(default)s)"
+        command.add_argument(flag, type=type(default), default=default, help=meaning)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

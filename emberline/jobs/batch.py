@@ -29,7 +29,7 @@ from emberline.operators.time_windows import WINDOW_END, tumbling
 from emberline.operators.watermarks import with_watermark
 from emberline.operators.words import count_words, fan_out_lines
 from emberline.sinks.files import store_as_one_file, store_with_lines, write_lines
-from emberline.sources.text_files import read_lines, read_unordered_lines
+from emberline.sources.text_files import read_lines, read_numbered_lines, read_unordered_lines
 from emberline.storage import Folder, store
 
 READING = ("seq", "id", "ts", "temperature")
@@ -43,6 +43,11 @@ def word_count(
     return store_with_lines(counts, output, tuple_text("word", "n"))
 
 
+def number_lines(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Store each line of plain text files with its file and its place there, to trace it back."""
+    return store(read_numbered_lines(spark, source), f"{output}/table")
+
+
 def fan_out(
     spark: SparkSession,
     source: str,

@@ -82,6 +82,12 @@ def test_printed_readings_name_their_label_and_task(run):
     assert_rows(lines, [("input:1> SensorReading{id='a', timestamp=1, temperature=2.0}",)])
 
 
+def test_numbered_lines_can_be_traced_to_their_file(spark, tmp_path):
+    (tmp_path / "in.txt").write_text("b\n\na\n")
+    numbered = batch.number_lines(spark, str(tmp_path / "in.txt"), str(tmp_path / "out"))
+    assert_rows(numbered, [("in.txt", 1, "b"), ("in.txt", 2, ""), ("in.txt", 3, "a")])
+
+
 def test_fan_out_writes_each_label_apart(run, tmp_path):
     run(batch.fan_out)
     labels = ("map", "filter", "flatMap")
