@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from emberline.llm.workspace import Workspace
 from emberline.operators.lookup import BROADCAST_ROWS
 
+# A lookup costs much less than a round, so links climb several generations at once.
+GENERATIONS = 3
+
 
 def connected_components(links: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """`node` and `component`, the least node that it can reach by the links between `a` and `b`.
 
     The least nodes themselves get no row. Nodes may be of any ordered type. In each round a node
-    takes its least neighbour as parent, and all links move up to the parents (Liu and Tarjan,
-    2019). Links never grow in number, and a chain is halved in each round.
+    takes its least neighbour as parent, and all links move up to ancestors (Liu and Tarjan, 2019).
+    Links never grow in number, and trees flatten by a constant factor in each round.
     """
     space = Workspace(links.sparkSession)
     edges = space.store("edges", _downward(links.withColumn("moved", F.lit(True))))
@@ -34,13 +37,16 @@ def _downward(links: DataFrame) -> DataFrame:
 
 
 def _move_up(edges: DataFrame, parents: DataFrame) -> DataFrame:
-    """An edge to a parent goes on to the grandparent; any other joins the parents of its ends."""
-    joined = edges.join(parents.toDF("high", "above_high"), "high", "left").join(
-        parents.toDF("low", "above_low"), "low", "left"
-    )
-    is_to_parent = F.col("low") == F.col("above_high")
-    return joined.select(
-        F.when(is_to_parent, F.col("high")).otherwise(F.col("above_high")).alias("a"),
-        F.coalesce("above_low", "low").alias("b"),
-        (~is_to_parent | F.col("above_low").isNotNull()).alias("moved"),
+    """An edge to a parent goes on to an ancestor; any other joins ancestors of both its ends."""
+
+    def climb(rows: DataFrame, end: str) -> DataFrame:
+        joined = rows.join(parents.toDF(end, "parent"), end, "left")
+        return joined.withColumn(end, F.coalesce("parent", end)).drop("parent")
+
+    rows = climb(edges.selectExpr("high", "low", "high AS a", "low AS b"), "a")
+    rows = rows.withColumn("is_to_parent", F.col("a") == F.col("low"))
+    for end in ["a"] * (GENERATIONS - 1) + ["b"] * GENERATIONS:
+        rows = climb(rows, end)
+    return rows.selectExpr(
+        "if(is_to_parent, high, a) AS a", "b", "NOT is_to_parent OR b != low AS moved"
     )

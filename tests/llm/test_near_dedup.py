@@ -69,7 +69,16 @@ def test_sample_documents_are_grouped_as_by_brute_force(spark, sample_dir):
     least = least_reachable(prints, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 2)
     expected = [(doc_id, f"{bits:016x}", least[doc_id]) for doc_id, bits in sorted(prints.items())]
     assert sorted(simhash_groups(spark, sample_dir).collect()) == expected
-    assert len(set(least.values())) < len(set(prints.values()))
+
+
+def test_edited_copies_link_through_each_other(spark):
+    words = prose(0, 1_500)
+    texts = [" ".join(words[3 * n :]) for n in range(60)]
+    prints = [simhash(text.encode(), 3) % 2**64 for text in texts]
+    least = least_reachable(range(60), lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 2)
+    assert any((prints[n] ^ prints[least[n]]).bit_count() > 2 for n in least)
+    found = near_duplicate_groups(documents(spark, list(enumerate(texts))))
+    assert dict(found.drop("fingerprint").collect()) == least
 
 
 def test_odd_rows(spark):

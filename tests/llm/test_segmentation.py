@@ -61,7 +61,7 @@ def test_ties_do_not_depend_on_the_other_rows(spark):
     assert found[0] == found[1]
 
 
-def test_the_library_decodes_every_segmentation_of_the_samples(spark, small_dir):
+def test_the_library_decodes_every_segmentation_of_the_samples(spark, small_dir, vocabulary):
     library = sentencepiece.SentencePieceProcessor(model_file=tokenizer_path(PIECE_MODEL))
     docs = corpus_table(spark, small_dir, "documents")
     rows = explode_segmentations(piece_segmentations(spark, small_dir)).join(docs, "doc_id").collect()
