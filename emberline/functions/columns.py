@@ -8,3 +8,8 @@ ColumnOrName = Column | str
 
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
+
+
+def quoted(name: str) -> str:
+    """A column's name in a form that Spark reads literally, even with dots or backticks in it."""
+    return "`" + name.replace("`", "``") + "`"

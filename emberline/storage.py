@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from emberline.functions.columns import quoted
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -123,9 +125,10 @@ def passing_folder(spark: SparkSession, label: str) -> Iterator[str]:
 def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a new Parquet table and read it back. An existing path is an error."""
     rows.write.parquet(path, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*map(quoted, rows.columns))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once for several readers, as a table that outlives any executor."""
-    return store(rows, f"{work_folder(rows.sparkSession, 'interim')}/rows")
+    return store(rows, f"{work_folder(rows.sparkSession, 'interim')}/rows", partition_by)
