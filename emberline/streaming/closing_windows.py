@@ -1,0 +1,49 @@
+"""Tumbling windows in Spark's own state store, each emitted once and then forgotten.
+
+This is the cheapest streaming form. Its watermark moves between micro-batches, so a late row still
+counts if it comes in the batch that closes its window. For exact lateness see `event_time`.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from emberline.functions.times import MAX_EPOCH_SECONDS
+from emberline.operators.time_windows import WINDOW_END
+from emberline.storage import Folder
+
+_END_OF_TIME = 2 * MAX_EPOCH_SECONDS
+
+
+def closing_windows(
+    stream: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    size: int,
+    delay: int,
+    signals: Folder,
+    *aggregates: Column,
+) -> DataFrame:
+    """The keys, `window_end` and aggregates of each window, `delay` seconds after its end.
+
+    `time` is in epoch seconds. Spark never closes the last windows of a feed by itself, so the
+    stream also follows the folder `signals`; see `signal_end`.
+    """
+    signals.write_note("_readme", "A file in this folder tells the job that its input has ended.")
+    # The signal moves the watermark past every real window. Its own window never closes.
+    ends = stream.sparkSession.readStream.text(signals.path).select(F.lit(_END_OF_TIME).alias(time))
+    return (
+        stream.unionByName(ends, allowMissingColumns=True)
+        .withColumn("_time", F.timestamp_seconds(time))
+        .withWatermark("_time", f"{delay} seconds")
+        .groupBy(*keys, F.window("_time", f"{size} seconds"))
+        .agg(*aggregates)
+        .withColumn(WINDOW_END, F.unix_seconds("window.end"))
+        .drop("window")
+    )
+
+
+def signal_end(signals: Folder) -> None:
+    """Close all windows after the next micro-batch, which must take the rest of the input."""
+    signals.write_note("end-of-input", "end\n")
