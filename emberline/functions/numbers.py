@@ -4,12 +4,17 @@ Spark orders NaN above every number, which suits maxima but not thresholds: a br
 a hot one. The predicates here are false for NaN.
 """
 
+import math
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from emberline.functions.columns import ColumnOrName, as_column
 
 INFINITY = float("inf")
+# For these few doubles Java prints two digits where one would do, such as 4.9E-324 for 5.0E-324.
+_TINIEST = [steps * math.ulp(0.0) for steps in range(-20, 21)]
 
 
 def is_finite(value: ColumnOrName) -> Column:
@@ -39,4 +44,7 @@ def shortest_text(value: ColumnOrName) -> Column:
     text = value.cast("string")
     formatter = F.lit("com.fasterxml.jackson.core.io.NumberOutput")
     exact = F.reflect(formatter, F.lit("toString"), value, F.lit(True))
-    return F.when(F.octet_length(text) > 16, exact).otherwise(text)
+    tiny_texts = F.split(F.lit(" ".join(f"{Decimal(repr(tiny)):.1E}" for tiny in _TINIEST)), " ")
+    tiny = F.get(tiny_texts, ((value - _TINIEST[0]) / math.ulp(0.0)).try_cast("int"))
+    is_tiny = (value != 0) & (F.abs(value) <= _TINIEST[-1])
+    return F.when(F.octet_length(text) > 16, exact).when(is_tiny, tiny).otherwise(text)

@@ -51,6 +51,8 @@ def test_shortest_text_switches_to_exponents(spark):
         (9999999.0, "9999999.0"),
         (1e7, "1.0E7"),
         (2e23, "2.0E23"),
+        (5e-324, "5.0E-324"),
+        (-1e-322, "-1.0E-322"),
         (NAN, "NaN"),
         (-INF, "-Infinity"),
         (None, None),
