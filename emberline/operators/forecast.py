@@ -3,15 +3,15 @@
 The last value follows a drift best, the median of the last three ignores a spike, and the moving
 mean averages out noise. Which blend is best depends on the regime: how restless the recent values
 are, and whether the last one looks like a spike. Training scores a grid of blends per regime by
-absolute error, in one aggregation. The moving mean is on that grid, so on the training rows no
-regime does worse than it.
+absolute error, in one aggregation. Each regime's scores are then drawn toward those of all regimes,
+the more so the less evidence it has.
 """
 
 from functools import reduce
 from itertools import pairwise
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.measures import count
@@ -29,8 +29,8 @@ BLENDS = [
 # Restlessness is the mean recent step, in powers of four from 4^-LEVELS to 4^LEVELS.
 LEVELS = 4
 SPIKE_STEPS = 3
-# A regime with less evidence than this is forecast by the median alone.
-MIN_TRAINING_ROWS = 30
+# The scores of all regimes together weigh as much as this many rows of a regime's own.
+PRIOR_ROWS = 30
 
 
 def forecast_examples(
@@ -61,27 +61,36 @@ def forecast_examples(
 
 
 def fit_blends(examples: DataFrame, value: str) -> DataFrame:
-    """The model: per `regime`, the weights with the least mean absolute `error` in training."""
-    scores = [
-        F.struct(
-            F.avg(F.abs(_blend(F.lit(last), F.lit(median)) - F.col(value))).alias("error"),
-            F.lit(last).alias("last_weight"),
-            F.lit(median).alias("median_weight"),
-        )
-        for last, median in BLENDS
-    ]
-    return (
-        examples.where("is_training")
-        .groupBy("regime")
-        .agg(F.count("*").alias("n"), F.array_min(F.array(*scores)).alias("best"))
-        .where(F.col("n") >= MIN_TRAINING_ROWS)
-        .select("regime", "n", "best.*")
+    """The model: for every possible `regime`, its `n` training rows and the weights that do best.
+
+    `error` is relative to the regime's worst blend, so that calm and restless regimes compare.
+    """
+    errors = [F.avg(F.abs(_blend(*map(F.lit, weights)) - F.col(value))) for weights in BLENDS]
+    trained = examples.where("is_training").groupBy("regime")
+    measured = trained.agg(F.count("*").alias("n"), F.array(*errors).alias("errors"))
+    regimes = examples.sparkSession.range(-2 * LEVELS, 2 * LEVELS + 2, 1, 1)
+    scored = (
+        regimes.select(F.col("id").cast("int").alias("regime"))
+        .join(measured, "regime", "left")
+        .fillna({"n": 0})
     )
+    n, all_regimes = F.col("n"), Window.partitionBy()
+
+    def score(place: int, last: float, median: float) -> Column:
+        share = F.try_divide(F.col("errors")[place], F.array_max("errors"))
+        own = F.when(is_finite(share), share).otherwise(1.0)
+        shared = F.sum(n * own).over(all_regimes) / F.greatest(F.sum(n).over(all_regimes), F.lit(1))
+        error = (n * own + PRIOR_ROWS * shared) / (n + PRIOR_ROWS)
+        weights = F.lit(last).alias("last_weight"), F.lit(median).alias("median_weight")
+        return F.struct(error.alias("error"), *weights)
+
+    best = F.least(*[score(place, *weights) for place, weights in enumerate(BLENDS)])
+    return scored.select("regime", "n", best.alias("best")).select("regime", "n", "best.*")
 
 
 def predict(examples: DataFrame, model: DataFrame) -> DataFrame:
     """Add `predicted` to the examples."""
-    blend = _blend(F.coalesce("last_weight", F.lit(0.0)), F.coalesce("median_weight", F.lit(1.0)))
+    blend = _blend(F.col("last_weight"), F.col("median_weight"))
     predicted = F.when(is_finite(blend), blend).otherwise(F.col("median"))
     # The model has at most two rows per level.
     return examples.join(F.broadcast(model), "regime", "left").select(
