@@ -10,6 +10,8 @@ MAX_EPOCH_SECONDS = 9_999_999_999
 MAX_EPOCH_MILLIS = 9_999_999_999_999
 MILLIS = 1_000
 MICROS = 1_000_000
+# Beyond any real time, but with room for sums.
+BEFORE_ALL_TIME, AFTER_ALL_TIME = -(2**62), 2**62
 
 
 def is_epoch_seconds(ts: ColumnOrName) -> Column:

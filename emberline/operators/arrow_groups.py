@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Consecutive rows of one group, as an array per column. Nulls among numbers become NaN.
+# Consecutive rows of one group, as an array per column. Nulls among floats become NaN, and integers
+# with a null among them come as a masked array.
 Chunk = dict[str, np.ndarray]
 GroupFunction = Callable[[tuple, Iterator[Chunk]], Iterable[tuple]]
 
@@ -34,7 +35,7 @@ def map_sorted_groups(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = (
             (*key, *result)
-            for key, chunks in groupby(_chunks(batches, keys), itemgetter(0))
+            for key, chunks in groupby(group_chunks(batches, keys), itemgetter(0))
             for result in function(key, map(itemgetter(1), chunks))
         )
         while block := list(islice(results, _OUTPUT_BATCH_ROWS)):
@@ -43,20 +44,35 @@ def map_sorted_groups(
     return rows.mapInArrow(run, result_type)
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple]:
+def group_openers(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    """Whether each row begins a run of equal keys."""
+    opens = np.zeros(len(batch), dtype=bool)
+    opens[:1] = True
+    for name in keys:
+        codes = batch[name].dictionary_encode(null_encoding="encode").indices.to_numpy()
+        opens[1:] |= codes[1:] != codes[:-1]
+    return opens
+
+
+def group_chunks(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple]:
+    """The key and the other columns of each run of equal keys within a batch."""
     for batch in batches:
-        opens = np.zeros(len(batch), dtype=bool)
-        opens[:1] = True
-        for name in keys:
-            codes = batch[name].dictionary_encode(null_encoding="encode").indices.to_numpy()
-            opens[1:] |= codes[1:] != codes[:-1]
-        starts = np.flatnonzero(opens)
+        starts = np.flatnonzero(group_openers(batch, keys))
         bounds = [*starts.tolist(), len(batch)]
         key_values = [batch[name].take(starts).to_pylist() for name in keys]
-        columns = {
-            name: batch[name].to_numpy(zero_copy_only=False)
-            for name in batch.column_names
-            if name not in keys
-        }
+        cutters = {name: _cutter(batch[name]) for name in batch.column_names if name not in keys}
         for start, end, *key in zip(bounds, bounds[1:], *key_values):
-            yield tuple(key), {name: values[start:end] for name, values in columns.items()}
+            yield tuple(key), {name: cut(slice(start, end)) for name, cut in cutters.items()}
+
+
+def chunk_rows(chunk: Chunk, *names: str) -> Iterator[tuple]:
+    """The named columns row by row, as plain Python values."""
+    return zip(*(chunk[name].tolist() for name in names))
+
+
+def _cutter(column: pa.Array) -> Callable[[slice], np.ndarray]:
+    """Arrow would turn all the integers of a batch into floats for the sake of one null."""
+    if not (column.null_count and pa.types.is_integer(column.type)):
+        return column.to_numpy(zero_copy_only=False).__getitem__
+    values, nulls = column.fill_null(0).to_numpy(), column.is_null().to_numpy(zero_copy_only=False)
+    return lambda at: np.ma.array(values[at], mask=nulls[at]) if nulls[at].any() else values[at]

@@ -4,22 +4,26 @@ Rules receive many rows per call, as pandas or numpy columns moved through Arrow
 ever handed an unbounded group at once.
 """
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Any, NamedTuple
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from emberline.functions.measures import Measure
-from emberline.operators.arrow_groups import Chunk, map_sorted_groups
+from emberline.operators.arrow_groups import Chunk, chunk_rows, group_chunks, map_sorted_groups
+from emberline.operators.count_windows import moving_aggregates
 from emberline.operators.ordering import Ordering, overall
-from emberline.operators.segments import SEGMENT, with_segment
+from emberline.operators.segments import SEGMENT, Segments, with_segment
 from emberline.operators.time_windows import WINDOW_END, with_window
 
 SeriesRule = Callable[..., pd.Series]
@@ -80,7 +84,8 @@ class Fold:
 
     A state is a tuple that matches the schema `state`. `start` makes an empty one, `add` takes in
     a chunk of rows, and `finish` gives a tuple that matches the schema `result`. `merge` joins the
-    states of two parts, the earlier one first.
+    states of two parts, the earlier one first. `step` may offer a quicker way to add a single row,
+    given as one plain value per input.
     """
 
     inputs: Sequence[str]
@@ -90,6 +95,10 @@ class Fold:
     add: Callable[[tuple, Chunk], tuple]
     finish: Callable[[tuple], tuple]
     merge: Callable[[tuple, tuple], tuple] | None = None
+    step: Callable[..., tuple] | None = None
+
+    def add_row(self, state: tuple, *values: Any) -> tuple:
+        return self.add(state, {name: np.array([v]) for name, v in zip(self.inputs, values)})
 
 
 def aggregate_with(rows: DataFrame, keys: Sequence[str], fold: Fold) -> DataFrame:
@@ -109,6 +118,69 @@ def fold_in_order(rows: DataFrame, by: Ordering, fold: Fold) -> DataFrame:
     return finish_states(ordered_states(rows, by, fold), by.keys, fold)
 
 
+def rolling_fold(rows: DataFrame, by: Ordering, fold: Fold, name: str) -> DataFrame:
+    """Add the struct `name`: the fold's result over each row and its key's earlier ones.
+
+    With a `merge`, a hot key's segments are first folded by themselves. Each then starts from the
+    merged states of those before it.
+    """
+    segments, group = by.segments(rows) if fold.merge else None, [*by.keys, SEGMENT]
+    placed = with_segment(rows, segments).repartition(*group)
+    if segments:
+        # One row per hot segment, and the size of the sample caps the number of those.
+        openings = F.broadcast(_opening_states(rows.where(segments.is_hot), by, segments, fold))
+        placed = placed.join(openings, F.struct(*group) == F.col("_group"), "left").drop("_group")
+    else:
+        placed = placed.withColumn("_opening", F.lit(None).cast("binary"))
+    result_type = StructType.fromDDL(fold.result)
+    arrow_type, columns = pa.struct(to_arrow_schema(result_type)), rows.columns
+    step = fold.step or fold.add_row
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = state = None
+        for batch in batches:
+            results = []
+            for key, chunk in group_chunks(
+                [batch.select([*group, "_opening", *fold.inputs])], group
+            ):
+                if key != current:
+                    opening = chunk["_opening"][0]
+                    current, state = key, pickle.loads(opening) if opening else fold.start()
+                for values in chunk_rows(chunk, *fold.inputs):
+                    state = step(state, *values)
+                    results.append(fold.finish(state))
+            yield batch.select(columns).append_column(name, pa.array(results, arrow_type))
+
+    in_order = placed.sortWithinPartitions(*group, *by.order)
+    return in_order.mapInArrow(run, StructType([*rows.schema]).add(name, result_type))
+
+
+def fold_count_windows(
+    rows: DataFrame, by: Ordering, size: int, slide: int, fold: Fold
+) -> DataFrame:
+    """The keys and the fold over their last `size` rows, at every `slide`-th row, the `window_end`.
+
+    Early windows are short. Like `moving_aggregates`, this also runs on streams.
+    """
+    window = [*by.keys, WINDOW_END]
+    gathered = moving_aggregates(
+        rows, by, size, slide, _rows=F.collect_list(F.struct(*fold.inputs))
+    )
+    spread = gathered.select(*by.keys, F.col("nth").alias(WINDOW_END), F.inline("_rows"))
+
+    def fold_all(_: tuple, chunks: Iterator[Chunk]) -> Iterator[tuple]:
+        yield fold.finish(reduce(fold.add, chunks, fold.start()))
+
+    return map_sorted_groups(spread, window, fold_all, fold.result)
+
+
+def fold_time_windows(
+    rows: DataFrame, keys: Sequence[str], time: str, size: int, fold: Fold
+) -> DataFrame:
+    """The keys, `window_end` and the fold over each tumbling window, as in `aggregate_with`."""
+    return aggregate_with(with_window(rows, time, size), [*keys, WINDOW_END], fold)
+
+
 def partial_states(rows: DataFrame, keys: Sequence[str], fold: Fold) -> DataFrame:
     """The states of parts of each key, in no order."""
     if fold.merge is None:
@@ -119,7 +191,12 @@ def partial_states(rows: DataFrame, keys: Sequence[str], fold: Fold) -> DataFram
 
 def ordered_states(rows: DataFrame, by: Ordering, fold: Fold) -> DataFrame:
     """The states of consecutive parts of each key, numbered in their order."""
-    segments = by.segments(rows) if fold.merge else None
+    return _segment_states(rows, by, by.segments(rows) if fold.merge else None, fold)
+
+
+def _segment_states(
+    rows: DataFrame, by: Ordering, segments: Segments | None, fold: Fold
+) -> DataFrame:
     group = [*by.keys, SEGMENT]
     in_order = (
         with_segment(rows, segments)
@@ -130,6 +207,23 @@ def ordered_states(rows: DataFrame, by: Ordering, fold: Fold) -> DataFrame:
     return _add_up(in_order, group, fold)
 
 
+def _opening_states(rows: DataFrame, by: Ordering, segments: Segments, fold: Fold) -> DataFrame:
+    """For each `_group` of keys and segment, the pickled state that it starts in."""
+    names = StructType.fromDDL(fold.state).names
+
+    def accumulate(_: tuple, chunks: Iterator[Chunk]) -> Iterator[tuple]:
+        before = fold.start()
+        for chunk in chunks:
+            for segment, *part in chunk_rows(chunk, SEGMENT, *names):
+                yield segment, pickle.dumps(before)
+                before = fold.merge(before, tuple(part))
+
+    states = _segment_states(rows, by, segments, fold)
+    in_order = states.repartition(*by.keys).sortWithinPartitions(*by.keys, SEGMENT)
+    openings = map_sorted_groups(in_order, by.keys, accumulate, f"{SEGMENT} int, _opening binary")
+    return openings.select(F.struct(*by.keys, SEGMENT).alias("_group"), "_opening")
+
+
 def merge_states(states: DataFrame, keys: Sequence[str], fold: Fold) -> DataFrame:
     """One state per key, numbered so that it comes before any parts that are added later."""
     return _merge(states, keys, fold, tuple, fold.state).withColumn(SEGMENT, F.lit(-1))
@@ -153,7 +247,7 @@ def _merge(
     names = StructType.fromDDL(fold.state).names
 
     def merge_all(_: tuple, chunks: Iterator[Chunk]) -> Iterator[tuple]:
-        parts = (part for chunk in chunks for part in zip(*(chunk[n].tolist() for n in names)))
+        parts = (part for chunk in chunks for part in chunk_rows(chunk, *names))
         yield conclude(reduce(fold.merge, parts))
 
     in_order = states.repartition(*keys).sortWithinPartitions(*keys, SEGMENT)

@@ -61,6 +61,12 @@ def exponential_smoothing(value: str, time: str, weight: float) -> Fold:
         smoothed = float((weights * values).sum())
         return merge(state, (len(values), float(values[0]), int(chunk[time][-1]), smoothed))
 
+    def step(state: tuple, now: int, latest: float) -> tuple:
+        n, first, _, smoothed = state
+        return (
+            n + 1, first, now, kept * smoothed + weight * latest
+        ) if n else (1, latest, now, latest)
+
     return Fold(
         inputs=[time, value],
         state="n bigint, first double, last_time bigint, smoothed double",
@@ -69,4 +75,5 @@ def exponential_smoothing(value: str, time: str, weight: float) -> Fold:
         add=add,
         merge=merge,
         finish=lambda state: (state[0], state[2], state[3]),
+        step=step,
     )

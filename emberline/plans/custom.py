@@ -11,6 +11,7 @@ from emberline.jobs import batch
 from emberline.operators import custom
 from emberline.operators.arrow_groups import Chunk
 from emberline.operators.folds import exponential_smoothing, mean_and_variance
+from emberline.operators.routing import union_all
 from emberline.plans.inputs import raw_lines, readings, readings_sql, run_job, tokens_sql
 from emberline.plans.text import FILTER_PREFIX_SQL, utf16_length_sql
 from emberline.sensors import BY_ARRIVAL, JUMP, WATCHED_PREFIX, WINDOW
@@ -56,6 +57,27 @@ SELECT id, count(*) AS n, arg_max(ts, seq) AS ts,
 FROM {readings_sql(finite=True)} GROUP BY id"""
 
 
+def custom_rolling_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading with its sensor's exponentially smoothed temperature up to there."""
+    smoothing = exponential_smoothing("temperature", "ts", weight=0.1)
+    finite = readings(spark, data_dir, finite=True).drop("ingest_time")
+    folded = custom.rolling_fold(finite, BY_ARRIVAL, smoothing, "so_far")
+    return folded.select(*finite.columns, F.col("so_far.temperature").alias("smoothed"))
+
+
+CUSTOM_ROLLING_REDUCE_SQL = f"""
+WITH RECURSIVE numbered AS MATERIALIZED (
+    SELECT seq, id, ts, temperature, row_number() OVER (PARTITION BY id ORDER BY seq) AS nth
+    FROM {readings_sql(finite=True)}
+), series AS (
+    SELECT *, temperature AS smoothed FROM numbered WHERE nth = 1
+    UNION ALL
+    SELECT later.*, 0.9 * smoothed + 0.1 * later.temperature
+    FROM series JOIN numbered later ON later.id = series.id AND later.nth = series.nth + 1
+)
+SELECT * EXCLUDE (nth) FROM series"""
+
+
 def custom_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's count, mean and variance, from partial results that are merged."""
     finite = readings(spark, data_dir, finite=True)
@@ -67,6 +89,32 @@ SELECT id, count(*) AS n, avg(temperature) AS mean, var_pop(temperature) AS vari
 FROM {readings_sql(finite=True)} GROUP BY id"""
 
 
+def custom_window_aggregate(
+    spark: SparkSession, data_dir: str, rows: int = 10, slide: int = 2, seconds: int = WINDOW
+) -> DataFrame:
+    """Count, mean and variance from one fold, over count windows and windows of arrival time."""
+    moments = mean_and_variance("temperature")
+    finite = readings(spark, data_dir, finite=True).withColumn(
+        "arrived", F.unix_seconds("ingest_time")
+    )
+    kinds = {
+        "count": custom.fold_count_windows(finite, BY_ARRIVAL, rows, slide, moments),
+        "time": custom.fold_time_windows(finite, ["id"], "arrived", seconds, moments),
+    }
+    return union_all(*[own.select(F.lit(kind).alias("kind"), "*") for kind, own in kinds.items()])
+
+
+CUSTOM_WINDOW_AGGREGATE_SQL = f"""
+SELECT 'count' AS kind, id, row_number() OVER w AS window_end, count(*) OVER w AS n,
+       avg(temperature) OVER w AS mean, var_pop(temperature) OVER w AS variance
+FROM {readings_sql(finite=True)} WINDOW w AS (PARTITION BY id ORDER BY seq ROWS 9 PRECEDING)
+QUALIFY window_end % 2 = 0
+UNION ALL
+SELECT 'time', id, epoch_us(ingest_time) // 15000000 * 15 + 15, count(*),
+       avg(temperature), var_pop(temperature)
+FROM {readings_sql(finite=True)} GROUP BY ALL"""
+
+
 def window_process(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that lie ten degrees or more above the lowest of their 15-second window."""
 

@@ -1,15 +1,21 @@
 import random
+from dataclasses import replace
 from functools import reduce
+from itertools import accumulate
 from statistics import mean, pvariance
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from emberline.functions.measures import count
 from emberline.operators import custom
 from emberline.operators.folds import exponential_smoothing, mean_and_variance
+from emberline.operators.keyed_process import KeyedProcess, process_keys
 from emberline.operators.ordering import Ordering
+from emberline.operators.overheating import overheating_alarm
+from emberline.sensors import BY_EVENT_TIME
 from emberline.sources.literals import from_records, from_values
 from tests.helpers import assert_rows, by_key
 
@@ -120,3 +126,72 @@ def test_each_task_sets_up_and_tears_down_once(spark, tmp_path, small_arrow_batc
         assert len(rows.collect()) == 12
     expected = "up rows down" if fails else "up rows rows down"
     assert [log.read_text() for log in tmp_path.iterdir()] == [expected] * tasks
+
+
+def test_a_null_in_one_group_does_not_round_the_integers_of_another(spark):
+    large = 2**53 + 1
+    rows = from_records(spark, [("a", large), ("b", None), ("b", large)], "key string, n bigint")
+    add_up = custom.Fold(
+        inputs=["n"],
+        state="n bigint",
+        result="n bigint",
+        start=lambda: (0,),
+        add=lambda state, chunk: (state[0] + int(chunk["n"].sum()),),
+        merge=lambda left, right: (left[0] + right[0],),
+        finish=tuple,
+    )
+    found = custom.aggregate_with(rows.coalesce(1), ["key"], add_up)
+    assert_rows(found, [("a", large), ("b", large)])
+
+
+@pytest.mark.parametrize("has_step", [True, False])
+def test_a_rolling_fold_gives_every_step(spark, either_plan, small_arrow_batches, has_step):
+    fold = exponential_smoothing("value", "time", 0.1)
+    rows = from_records(spark, events(), EVENTS)
+    found = custom.rolling_fold(rows, BY_KEY, fold if has_step else replace(fold, step=None), "now")
+    expected = []
+    for group in by_key(
+        [(key, seq, value) for seq, (key, _, value) in enumerate(events())]
+    ).values():
+        _, numbers, values = zip(*group)
+        expected += zip(numbers, accumulate(values, lambda a, b: 0.9 * a + b / 10))
+    assert_rows(found.select("seq", "now.value"), expected)
+
+
+def test_one_fold_serves_count_and_time_windows(spark, small_arrow_batches):
+    values = [1.0, 3.0, 5.0, 7.0, 7.0, 7.0, 99.0]
+    rows = from_records(spark, [("a", 5 * n, value) for n, value in enumerate(values)], EVENTS)
+    fold = mean_and_variance("value")
+    by_count = [("a", 2, 2, 2.0, 1.0), ("a", 4, 3, 5.0, 8 / 3), ("a", 6, 3, 7.0, 0.0)]
+    assert_rows(custom.fold_count_windows(rows, BY_KEY, 3, 2, fold), by_count)
+    by_time = [("a", 15, 3, 3.0, 8 / 3), ("a", 30, 3, 7.0, 0.0), ("a", 45, 1, 99.0, 0.0)]
+    assert_rows(custom.fold_time_windows(rows, ["key"], "time", 15, fold), by_time)
+
+
+def test_an_alarm_needs_a_timer_strictly_before_the_cool_reading(spark):
+    series = [(0, 31.0), (10, 30.0), (20, 31.0), (25, 40.0), (31, 35.0), (50, 1.0), (60, 31.0)]
+    rows = from_records(
+        spark, [("a", *row) for row in series], "id string, ts long, temperature double"
+    )
+    found = process_keys(rows, BY_EVENT_TIME, overheating_alarm(30, 10))
+    assert_rows(found, [("a", "raised", 2, 30), ("a", "cleared", 5, 50), ("a", "raised", 6, 70)])
+
+
+def test_a_hot_key_is_shared_between_tasks_at_its_resets(spark, tiny_segments):
+    def count_until_reset(key, row):
+        key.state["n"] = key.state.get("n", 0) + 1
+        if row.seq % 10 == 9:
+            yield key.state.pop("n"), TaskContext.get().partitionId()
+
+    process = KeyedProcess(
+        ["seq"], "n int, task int", count_until_reset, None, F.expr("seq % 10 = 9")
+    )
+    rows = from_records(spark, [("hot", 0, 0.0)] * 300, EVENTS)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = process_keys(rows, BY_KEY, process).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert [row.n for row in found] == [10] * 30 and len({row.task for row in found}) > 3
+    with pytest.raises(PythonException, match="after a reset"):
+        process_keys(rows, BY_KEY, replace(process, resets=F.lit(True))).collect()
