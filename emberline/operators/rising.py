@@ -4,31 +4,34 @@ Per key, in time order: a rise sets a deadline if there is none, and a fall clea
 that passes raises an alert and makes the key forget its previous value, so that its next row counts
 as a rise. Equal values and NaN neither set nor clear a deadline.
 
-Each alert depends on the one before, which no window function can express. A hot key is still cut
-into segments, because a segment can begin in only a few states: with no deadline, or with one at
-most an interval after its first row. A first pass runs the hot segments from all those states at
-once. Chaining their outcomes gives the state in which each one truly begins.
+Each alert depends on the one before, which no window function can express. But what would follow if
+a row set a deadline can be found for all rows at once, by array search, and the true chain of such
+rows by pointer doubling. So there is no loop over readings, and the interval hardly affects the
+cost.
+
+A hot key is cut into segments, because a segment can begin in only a few states: with no deadline,
+or with one at most an interval after its first row. A first pass finds the outcome of each of
+those. Chaining the outcomes gives the state in which each segment truly begins.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain
+from collections.abc import Iterator, Sequence
+from itertools import chain, pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from emberline.operators.alerts import ALERT_TS
-from emberline.operators.arrow_groups import Chunk, map_sorted_groups
+from emberline.operators.arrow_groups import Chunk, chunk_rows, group_openers, map_sorted_groups
 from emberline.operators.ordering import Ordering
 from emberline.operators.segments import SEGMENT, with_segment
 
-# (deadline, previous value)
-State = tuple[int, float]
+RISE_STATE = f"{ALERT_TS} bigint, previous double"
 
 _NEVER = 2**63 - 1
-_FRESH: State = (_NEVER, -math.inf)
-# Starting states mostly agree after a few rows, and are then run as one.
-_ROWS_BETWEEN_MERGES = 64
 
 
 def rising_alerts(rows: DataFrame, by: Ordering, value: str, interval: int) -> DataFrame:
@@ -66,12 +69,12 @@ def trace_rises(
 
     steps = readings.withColumn("_has_next", F.lit(False))
     steps = steps.unionByName(openings, allowMissingColumns=True)
-    return map_sorted_groups(
-        _in_order(steps, group, "_is_reading", "_time", *tie_breaks).drop(*tie_breaks),
-        group,
-        lambda _, chunks: _trace_segment(chunks, interval),
-        f"{ALERT_TS} bigint, previous double",
-    ).drop(SEGMENT)
+    in_order = _in_order(steps, group, "_is_reading", "_time", *tie_breaks)
+    keys = list(by.keys)
+    return in_order.select(*group, "_has_next", "_is_reading", "_time", "_value").mapInArrow(
+        lambda batches: _trace_batches(batches, keys, interval),
+        StructType([*steps.select(*keys).schema, *StructType.fromDDL(RISE_STATE)]),
+    )
 
 
 def _as_openings(states: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -109,70 +112,128 @@ def _in_order(rows: DataFrame, group: Sequence[str], *order: str) -> DataFrame:
     return rows.repartition(*group).sortWithinPartitions(*group, *order)
 
 
-def _advance(
-    state: State, readings: Iterable[tuple[int, float]], interval: int
-) -> tuple[State, list[int]]:
-    """The state after `readings`, and the deadlines that fired on the way."""
-    deadline, previous = state
-    fired = []
-    for time, value in readings:
-        if deadline < time:
-            fired.append(deadline)
-            deadline, previous = _FRESH
-        if value < previous:
-            deadline = _NEVER
-        elif value > previous and deadline == _NEVER:
-            deadline = time + interval
-        previous = value
-    return (deadline, previous), fired
-
-
-def _rows(chunk: Chunk, *names: str) -> Iterator[tuple]:
-    return zip(*(chunk[name].tolist() for name in names))
-
-
-def _trace_segment(chunks: Iterator[Chunk], interval: int) -> Iterator[tuple]:
-    """A segment's alerts and, if it is the key's last, its final state."""
-    state, has_next = _FRESH, False
-    for chunk in chunks:
-        readings = _rows(chunk, "_time", "_value")
-        if not chunk["_is_reading"][0]:
-            state, has_next = next(readings), chunk["_has_next"][0]
-        state, fired = _advance(state, readings, interval)
-        yield from ((deadline, None) for deadline in fired)
-    if not has_next:
-        deadline, previous = state
-        yield None if deadline == _NEVER else deadline, previous
+class _Prospects:
+    """For each row of some sorted groups, what follows if it sets a deadline.
 
+    The deadline `fires`, is still `pending` when its group ends, or is cleared. `successor` is the
+    row that sets the next one, be it in a later group; the index after the last row means none.
+    """
 
-def _try_all_states(chunks: Iterator[Chunk], interval: int) -> Iterator[tuple]:
-    """A segment's first reading, and how it ends from each state that may follow that reading."""
-    blocks = (
-        readings[start : start + _ROWS_BETWEEN_MERGES]
-        for readings in (list(_rows(chunk, "_time", "_value")) for chunk in chunks)
-        for start in range(0, len(readings), _ROWS_BETWEEN_MERGES)
+    def __init__(
+        self,
+        opens: np.ndarray,
+        is_reading: np.ndarray,
+        times: np.ndarray,
+        values: np.ndarray,
+        interval: int,
+    ):
+        previous = np.where(opens, -math.inf, np.roll(values, 1))
+        self.next_rise = _next_true(np.where(is_reading, values > previous, times != _NEVER))
+        next_fall = _next_true(is_reading & (values < previous))[1:]
+        self.deadlines = times + interval * is_reading
+
+        # Ranks stand in for times, so that one search serves all the groups.
+        levels, self.groups = np.sort(times), np.cumsum(opens) - 1
+        base = self.groups * (len(times) + 1)
+        places = base + is_reading * np.searchsorted(levels, times, side="right")
+        wanted = base + np.searchsorted(levels, self.deadlines, side="right")
+        beyond = np.searchsorted(places, wanted, side="right")
+
+        stands, group_ends = next_fall >= beyond, np.append(opens, True)[beyond]
+        self.fires, self.pending = stands & ~group_ends, stands & group_ends
+        rearms = self.fires & (np.append(values, math.nan)[beyond] > -math.inf)
+        successor = np.where(rearms, beyond, self.next_rise[np.minimum(next_fall, beyond)])
+        self.successor = np.append(successor, len(times))
+
+    def setters(self) -> np.ndarray:
+        """Whether each row does set a deadline."""
+        reached, jump = np.zeros(len(self.successor), bool), self.successor
+        reached[self.next_rise[0]] = True
+        while not reached[-1]:
+            reached[jump[reached]] = True
+            jump = jump[jump]
+        return reached[:-1]
+
+
+def _next_true(flags: np.ndarray) -> np.ndarray:
+    """For each index, and the one after the last, the first true one from there on."""
+    places = np.append(np.where(flags, np.arange(len(flags)), len(flags)), len(flags))
+    return np.minimum.accumulate(places[::-1])[::-1]
+
+
+def _trace_batches(
+    batches: Iterator[pa.RecordBatch], keys: list[str], interval: int
+) -> Iterator[pa.RecordBatch]:
+    """The state of a batch's last group is put before the next batch, as an opening."""
+
+    def results(rows: pa.RecordBatch, deadlines: np.ndarray, previous: pa.Array) -> pa.RecordBatch:
+        columns = [
+            *rows.select(keys).columns, pa.array(deadlines, mask=deadlines == _NEVER), previous
+        ]
+        return pa.record_batch(columns, names=[*keys, ALERT_TS, "previous"])
+
+    def final(states: pa.RecordBatch) -> pa.RecordBatch:
+        last = states.filter(~np.asarray(states["_has_next"]))
+        return results(last, last["_time"].to_numpy(), last["_value"])
+
+    carried = []
+    for arrived in batches:
+        batch = pa.concat_batches([*carried, arrived])
+        opens = group_openers(batch, [*keys, SEGMENT])
+        is_reading, times, values = map(np.asarray, batch.columns[-3:])
+        prospects = _Prospects(opens, is_reading, times, values, interval)
+        setters = prospects.setters()
+        fired, pending = setters & prospects.fires, setters & prospects.pending
+        yield results(
+            batch.filter(fired), prospects.deadlines[fired], pa.nulls(fired.sum(), "double")
+        )
+
+        deadlines = np.full(opens.sum(), _NEVER)
+        deadlines[prospects.groups[pending]] = prospects.deadlines[pending]
+        left = [np.zeros(len(deadlines), bool), deadlines, values[np.roll(opens, -1)]]
+        states = pa.record_batch([*batch.filter(opens).columns[:-3], *left], schema=batch.schema)
+        yield final(states[:-1])
+        carried = [states[-1:]]
+    yield from map(final, carried)
+
+
+def _deadlines_after(
+    deadlines: np.ndarray, previous: float, times: np.ndarray, values: np.ndarray, interval: int
+) -> np.ndarray:
+    """The deadline that some readings of a key leave pending, from each of several before them."""
+    openings, rows = len(deadlines), np.arange(len(deadlines) + len(times))
+    values = np.append(np.full(openings, previous), values)
+    prospects = _Prospects(
+        rows == 0, rows >= openings, np.append(deadlines, times), values, interval
     )
-    (time, value), *rest = next(blocks)
-    states = [(deadline, value) for deadline in _possible_deadlines(time, interval)]
-    for block in chain([rest], blocks):
-        after = {state: _advance(state, block, interval)[0] for state in set(states)}
-        states = [after[state] for state in states]
-    yield time, value, [deadline for deadline, _ in states], states[0][1]
+    jump = prospects.successor
+    jump[rows[prospects.pending]] = rows[prospects.pending]
+    for _ in range(len(rows).bit_length()):
+        jump = jump[jump]
+    first = np.where(deadlines == _NEVER, prospects.next_rise[openings], rows[:openings])
+    return np.append(prospects.deadlines, _NEVER)[jump[first]]
 
 
-def _possible_deadlines(time: int, interval: int) -> list[int]:
-    return [*range(time, time + interval + 1), _NEVER]
+def _try_all_states(chunks: Iterator[Chunk], interval: int) -> Iterator[tuple]:
+    """A segment's first reading, and how it ends from each state that may follow that reading."""
+    first = next(chunks)
+    time, value = first["_time"][0], first["_value"][0]
+    deadlines, previous = np.append(np.arange(time, time + interval + 1), _NEVER), value
+    for chunk in chain([{name: column[1:] for name, column in first.items()}], chunks):
+        deadlines = _deadlines_after(deadlines, previous, chunk["_time"], chunk["_value"], interval)
+        previous = np.append(previous, chunk["_value"][-1:])[-1]
+    yield time, value, deadlines, previous
 
 
 def _chain_segments(chunks: Iterator[Chunk], interval: int) -> Iterator[tuple]:
     """Walk one key's outcomes, a row per segment, and give each segment its opening."""
     names = (SEGMENT, "_time", "_value", "_deadlines", "_last_value")
-    outcomes = [outcome for chunk in chunks for outcome in _rows(chunk, *names)]
-    state = _FRESH
-    for place, (segment, time, value, deadlines, last_value) in enumerate(outcomes, start=1):
-        if deadlines is None:
-            state = (time, value)
+    outcomes = (outcome for chunk in chunks for outcome in chunk_rows(chunk, *names))
+    deadline, previous = _NEVER, -math.inf
+    for (segment, time, value, endings, last_value), following in pairwise(chain(outcomes, [None])):
+        if endings is None:
+            deadline, previous = time, value
             continue
-        yield segment, *state, place < len(outcomes)
-        (deadline, _), _ = _advance(state, [(time, value)], interval)
-        state = (int(deadlines[_possible_deadlines(time, interval).index(deadline)]), last_value)
+        yield segment, deadline, previous, following is not None
+        (deadline,) = _deadlines_after(np.array([deadline]), previous, [time], [value], interval)
+        deadline, previous = int(endings[-1 if deadline == _NEVER else deadline - time]), last_value

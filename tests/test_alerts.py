@@ -63,10 +63,11 @@ def model_alerts(readings, interval):
                 at, before = at + len(ahead) + 1, -INF
 
 
-@pytest.mark.parametrize("interval", [1, 10])
+@pytest.mark.parametrize("interval", [1, 10, 3_600])
 def test_rising_alert_matches_a_model(spark, either_plan, small_arrow_batches, interval):
     rng = random.Random(interval)
     readings = [("stuck", 3 * n, 5.0) for n in range(80)]
+    readings += [("stuck for hours", 700 * n, 5.0) for n in range(40)]
     readings += [("climbing", n // 2, float(n)) for n in range(80)]
     readings += [("one second", 7, rng.random()) for _ in range(40)] + [("one second", 7, 2.0)]
     readings += [
