@@ -192,7 +192,7 @@ def sum_with_lateness(
 ) -> DataFrame:
     """Sum temperatures per window, with an update per late reading; later ones go to `late`."""
     stamped = with_watermark(_timed_readings(spark, source, input_format), "ts", "seq", delay)
-    classified = late.classify_arrivals(stamped, "ts", size, lateness)
+    classified = late.stored_by_class(late.classify_arrivals(stamped, "ts", size, lateness))
     store(late.diverted(classified).select(*READING), f"{output}/late")
     firings = late.window_firings(classified, ["id"], "seq", **sensors.temperature_sums())
     return store(sensors.with_first_ts(firings), f"{output}/table")

@@ -44,6 +44,8 @@ def divert_late_readings(
     readings = _readings(spark, source, timed=True)
     stamped = with_watermark(readings, "ts", "seq", delay)
     classified = late.classify_arrivals(stamped, "ts", size, lateness)
+    if with_sums:
+        classified = late.stored_by_class(classified)
     diverted = late.diverted(classified).select(*readings.columns, WINDOW_END, WATERMARK)
     stored = store(diverted, f"{output}/late")
     if with_sums:

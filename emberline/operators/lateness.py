@@ -30,6 +30,11 @@ def classify_arrivals(stamped: DataFrame, time: str, size: int, lateness: int =
     return with_window(stamped, time, size).withColumn(ARRIVAL, arrival)
 
 
+def stored_by_class(classified: DataFrame) -> DataFrame:
+    """Classify once for several outputs. Each then reads only the files of the classes it needs."""
+    return materialize(classified, partition_by=ARRIVAL)
+
+
 def accepted(classified: DataFrame) -> DataFrame:
     """The rows that count toward their window."""
     return classified.where(F.col(ARRIVAL) != TOO_LATE)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from emberline.functions.measures import Measure, count, lowest, total
 from emberline.functions.numbers import exceeds
 from emberline.operators.ordering import Ordering
-from emberline.operators.routing import co_map, select_tagged, tag
+from emberline.operators.routing import tag
 
 BY_ARRIVAL = Ordering(keys=["id"], order=["seq"])
 BY_EVENT_TIME = Ordering(keys=["id"], order=["ts", "seq"], sample_by=["seq"])
@@ -48,13 +48,9 @@ def split_high_low(
 
 
 def status_feed(sides: DataFrame) -> DataFrame:
-    """Merge the sides again: high readings as warnings without a timestamp, low ones as normal."""
-    warnings = select_tagged(sides, "high").select("seq", "id", "temperature")
-    kept = {name: name for name in warnings.columns}
-    return co_map(
-        (warnings, kept | {"status": F.lit(HIGH_STATUS)}),
-        (select_tagged(sides, "low"), kept | {"status": F.lit(LOW_STATUS)}),
-    )
+    """Merge the sides again, without timestamps: high readings as warnings, others as normal."""
+    status = F.when(F.array_contains("tags", "high"), HIGH_STATUS).otherwise(LOW_STATUS)
+    return sides.select("seq", "id", "temperature", status.alias("status"))
 
 
 def with_rising_message(alerts: DataFrame, interval: int) -> DataFrame:
