@@ -22,10 +22,25 @@ def test_a_query_can_be_run_by_name(spark, awkward_dir, tmp_path):
         run_query(spark, "misspelt", awkward_dir, output)
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The physical plans of all that is written during a test, in jobs and micro-batches too."""
+    frame, plans = type(spark.range(0)), []
+    writer_of = frame.write.fget
+
+    def record(rows):
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        return writer_of(rows)
+
+    monkeypatch.setattr(frame, "write", property(record))
+    return plans
+
+
 @pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-def test_query_matches_its_sql(spark, data_dir, query, sql):
+def test_query_matches_its_sql(spark, data_dir, written_plans, query, sql):
     result = query(spark, data_dir)
-    assert not re.search("Cartesian|NestedLoop|BatchEvalPython|RoundRobin", plan_text(result))
+    for plan in [*written_plans, plan_text(result)]:
+        assert not re.search("Cartesian|NestedLoop|BatchEvalPython|RoundRobin", plan)
     assert_same_table(result.toArrow(), duck(data_dir).sql(sql).to_arrow_table())
 
 
