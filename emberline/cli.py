@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from emberline.jobs import batch, connectors, maintenance, streams
 from emberline.plans.catalog import run_query, spark_functions
@@ -15,6 +16,7 @@ HELP = {
     "input_format": "parquet, with the columns seq and line, or text",
     "every": "keep running, and look for input at this interval, such as '10 seconds'",
     "end_of_input": "the feed is over: close all open windows and deadlines",
+    "per_trigger": "at most so many files, or broker messages, in a micro-batch; 0 takes all",
     "size": "the length of a window, in seconds or, for a moving average, in readings",
     "slide": "the distance between windows, in the unit of their size",
     "gap": "the longest pause within a session, in seconds",
@@ -27,6 +29,8 @@ HELP = {
     "threshold": "degrees between two readings that raise an alert",
     "jump": "degrees between two readings that raise an alert",
     "initial": "a Parquet table with the first contents of the store",
+    "search_url": "one or more search hosts, with commas between",
+    "non_finite_as_null": "send NaN and infinities as null, for databases that refuse them",
     "offsets": "a Parquet table of committed offsets",
 }
 
@@ -45,18 +49,32 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
-            # Keyword-only parameters take Python objects.
-            if parameter.kind is not parameter.KEYWORD_ONLY:
+            # The other keyword-only parameters take Python objects.
+            if parameter.kind is not parameter.KEYWORD_ONLY or _takes_properties(parameter):
                 _add_argument(command, parameter)
         command.add_argument("--show", type=int, metavar="N", help="print N rows of the result")
     return parser
 
 
+def read_properties(path: str) -> dict[str, str]:
+    """Settings come in a file, which keeps any password out of the process list."""
+    lines = map(str.strip, Path(path).read_text().splitlines())
+    entries = (line.split("=", 1) for line in lines if line and not line.startswith("#"))
+    return {name.strip(): value.strip() for name, value in entries}
+
+
+def _takes_properties(parameter: inspect.Parameter) -> bool:
+    return parameter.name.endswith("_properties")
+
+
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
     meaning = HELP.get(parameter.name, "")
     if default is parameter.empty:
         command.add_argument(parameter.name, help=meaning)
+    elif _takes_properties(parameter):
+        meaning = "a file of name=value lines for the client"
+        command.add_argument(flag, type=read_properties, metavar="FILE", help=meaning)
     elif default is False:
         command.add_argument(flag, action="store_true", help=meaning)
     elif default is None:

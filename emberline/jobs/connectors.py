@@ -1,18 +1,22 @@
 """Streaming jobs that move readings between files, topics and stores.
 
 The common parameters mean the same as in `jobs.streams`. Each job that can write to an external
-system keeps a stand-in under `output` when none is named.
+system keeps a stand-in under `output` when none is named. `broker_properties` go to the Kafka
+client as they are, and `search_url` may list several hosts, with commas between.
 """
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from emberline import schemas
+from emberline import schemas, sensors
 from emberline.functions.numbers import is_finite, shortest_text
 from emberline.functions.text import reading_text
-from emberline.operators.offsets import MESSAGE, distinct_messages
+from emberline.operators.alerts import jumps
+from emberline.operators.offsets import MESSAGE, unconsumed
+from emberline.operators.ordering import Ordering
 from emberline.operators.parsing import OK, parse_lines, validate_lines
 from emberline.operators.rolling import last_per_key
 from emberline.sinks import search, topics
@@ -30,14 +34,15 @@ from emberline.streaming.micro_batches import (
     run_micro_batches,
     run_stream,
 )
-from emberline.streaming.repeats import CONSUMED, consume_once
+from emberline.streaming.ordering import continuing
+from emberline.streaming.repeats import first_deliveries, offsets_reached
 
 
 def copy_text_files(
-    spark: SparkSession, source: str, output: str, every: str | None = None
+    spark: SparkSession, source: str, output: str, every: str | None = None, per_trigger: int = 0
 ) -> DataFrame:
     """Append every line of a folder of text files to `table`, reading each file once."""
-    return append_to_table(stream_text(spark, source), output, every)
+    return append_to_table(stream_text(spark, source, per_trigger), output, every)
 
 
 def ingest_lines(
@@ -46,6 +51,7 @@ def ingest_lines(
     output: str,
     input_format: str = "parquet",
     every: str | None = None,
+    per_trigger: int = 0,
 ) -> DataFrame:
     """Append each raw line exactly once: typed to `table`, or with its fault to `quarantine`.
 
@@ -58,7 +64,7 @@ def ingest_lines(
         batch.emit("table", checked.where(is_ok).drop("line", "status"))
         batch.emit("quarantine", checked.where(~is_ok).select("seq", "line", "status"))
 
-    run_on_lines(spark, source, input_format, output, step, every)
+    run_on_lines(spark, source, input_format, output, step, every, per_trigger)
     return read_output(spark, output, "table", schemas.READINGS)
 
 
@@ -71,25 +77,35 @@ def consume_topic(
     group: str = "consumer-group",
     partitions: int = 0,
     every: str | None = None,
+    per_trigger: int = 0,
+    *,
+    broker_properties: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Append a topic's messages to `messages`, from a group's entries in the table `offsets` on.
 
     `source` is a capture folder or `kafka://servers`. A partition without an entry starts at its
-    end, so in a capture it gives nothing. For a broker, give the topic's number of `partitions`
-    unless all have an entry.
+    end, so in a capture it gives nothing. A broker's partitions are all read; if the highest has no
+    entry, the job needs their number as `partitions` to start. The output `offsets` records the
+    group's progress after every micro-batch.
     """
     committed = read_table(spark, offsets, schemas.GROUP_OFFSETS).where(
         (F.col("group_id") == group) & (F.col("topic") == topic)
     )
-    start = "earliest"
-    if broker_servers(source):
-        start = starting_offsets(committed, partitions)
-        entries = [(group, topic, *entry) for entry in start.items()]
-        committed = spark.createDataFrame(entries, schemas.GROUP_OFFSETS)
-    messages = stream_topic(spark, source, topic, start)
-    run_micro_batches(messages, output, lambda batch: consume_once(batch, committed), every)
+    is_live = broker_servers(source) is not None
+
+    def step(batch: MicroBatch) -> None:
+        wanted = unconsumed(
+            batch.rows.select(*MESSAGE, "payload"), committed, keep_unlisted=is_live
+        )
+        batch.emit("messages", first_deliveries(batch, wanted))
+        reached = offsets_reached(batch, committed).withColumn("group_id", F.lit(group))
+        batch.emit("offsets", reached.select(committed.columns))
+
+    start = starting_offsets(committed, partitions) if is_live else "earliest"
+    messages = stream_topic(spark, source, topic, start, per_trigger, broker_properties)
+    run_micro_batches(messages, output, step, every)
     schema = "partition_no bigint, msg_offset bigint, payload string"
-    return read_output(spark, output, CONSUMED, schema)
+    return read_output(spark, output, "messages", schema)
 
 
 def topic_to_table(
@@ -99,6 +115,9 @@ def topic_to_table(
     topic: str = "sensor",
     start: str = "earliest",
     every: str | None = None,
+    per_trigger: int = 0,
+    *,
+    broker_properties: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Keep a `table` of each sensor's latest message, with bad payloads in `quarantine`.
 
@@ -115,14 +134,57 @@ def topic_to_table(
         checked = batch.keep(validate_lines(batch.rows.drop("msg_key"), "payload"))
         is_ok = F.col("status") == OK
         rejected = checked.where(~is_ok).select(*MESSAGE, "payload", "status")
-        batch.emit("quarantine", distinct_messages(rejected))
+        batch.emit("quarantine", first_deliveries(batch, rejected))
         readings = checked.where(is_ok).select("id", "ts", "temperature", *recency)
         table.apply(batch.number, last_per_key(readings, ["id"], recency))
 
-    run_micro_batches(stream_topic(spark, source, topic, start), output, step, every)
+    messages = stream_topic(spark, source, topic, start, per_trigger, broker_properties)
+    run_micro_batches(messages, output, step, every)
     return table.read().drop("msg_time")
 
 
+def alert_from_topic(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    topic: str = "sensor",
+    threshold: float = sensors.JUMP,
+    index: str = "sensor-alerts",
+    search_url: str | None = None,
+    every: str | None = None,
+    per_trigger: int = 0,
+    *,
+    broker_properties: Mapping[str, str] | None = None,
+    transport: search.Transport | None = None,
+) -> DataFrame:
+    """Turn a topic's jumps of `threshold` degrees or more into JSON documents under `alerts`.
+
+    `source` is a capture folder or `kafka://servers`. A topic has order only within a partition, so
+    each reading is compared with its sensor's previous one there. With `search_url`, the alerts are
+    also indexed, each under the offset of its message.
+    """
+    schema = StructType.fromDDL(
+        "partition_no bigint, msg_offset bigint, id string, ts bigint, "
+        "temperature double, previous double"
+    )
+    transport = transport or (search.http_transport(search_url) if search_url else None)
+    in_partition = Ordering(keys=["partition_no", "id"], order=["msg_offset"], sample_by=MESSAGE)
+
+    def step(batch: MicroBatch) -> None:
+        messages = first_deliveries(batch, batch.rows.select(*MESSAGE, "payload"))
+        readings, by = parse_lines(messages, "payload"), continuing(batch, in_partition)
+        alerts = jumps(readings, by, "temperature", threshold).select(schema.names)
+        batch.emit("alerts", alerts, "json")
+        if transport:
+            documents = alerts.withColumns({"index_name": F.lit(index), "doc_type": F.lit("")})
+            document_id = _document_id(batch, "partition_no", "msg_offset")
+            search.index_documents(documents, document_id, transport, schema.names)
+
+    stream = stream_topic(spark, source, topic, "earliest", per_trigger, broker_properties)
+    run_micro_batches(stream, output, step, every)
+    return read_output(spark, output, "alerts", schema, "json")
+
+
 def publish_readings(
     spark: SparkSession,
     source: str,
@@ -131,10 +193,15 @@ def publish_readings(
     broker: str | None = None,
     input_format: str = "parquet",
     every: str | None = None,
+    per_trigger: int = 0,
+    *,
+    broker_properties: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Publish each well-formed line as a formatted message, to a `kafka://servers` broker."""
-    messages = topics.as_messages(_readings(spark, source, input_format), topic, reading_text())
-    run_stream(spark, topics.topic_writer(messages, broker or f"{output}/messages"), output, every)
+    readings = _readings(spark, source, input_format, per_trigger)
+    messages = topics.as_messages(readings, topic, reading_text())
+    writer = topics.topic_writer(messages, broker or f"{output}/messages", broker_properties)
+    run_stream(spark, writer, output, every)
     return read_output(spark, output, "messages", topics.PUBLISHED)
 
 
@@ -147,19 +214,22 @@ def index_readings(
     search_url: str | None = None,
     input_format: str = "parquet",
     every: str | None = None,
+    per_trigger: int = 0,
     *,
     transport: search.Transport | None = None,
 ) -> DataFrame:
     """Add a JSON document per well-formed line to the search index at `search_url`."""
     transport = transport or (search.http_transport(search_url) if search_url else None)
 
-    def send(_: MicroBatch, lines: DataFrame) -> None:
-        search.index_documents(search.as_documents(parse_lines(lines), index, doc_type), transport)
+    def send(batch: MicroBatch, lines: DataFrame) -> None:
+        documents = search.as_documents(parse_lines(lines), index, doc_type)
+        search.index_documents(documents, _document_id(batch, "seq"), transport)
 
     if transport:
-        run_on_lines(spark, source, input_format, output, send, every)
+        run_on_lines(spark, source, input_format, output, send, every, per_trigger)
     else:
-        documents = search.as_documents(_readings(spark, source, input_format), index, doc_type)
+        readings = _readings(spark, source, input_format, per_trigger)
+        documents = search.as_documents(readings, index, doc_type)
         writer = documents.writeStream.format("json").partitionBy(*search.ADDRESS)
         run_stream(spark, writer.option("path", f"{output}/documents"), output, every)
     return read_output(spark, output, "documents", search.DOCUMENTS, "json")
@@ -174,6 +244,7 @@ def keep_latest_in_hash(
     redis_url: str | None = None,
     input_format: str = "parquet",
     every: str | None = None,
+    per_trigger: int = 0,
     *,
     connect: Callable[[], HashClient] | None = None,
 ) -> DataFrame:
@@ -195,7 +266,7 @@ def keep_latest_in_hash(
         if connect:
             set_hash_fields(table.read().join(latest, "hash_field", "left_semi"), name, connect)
 
-    run_on_lines(spark, source, input_format, output, step, every)
+    run_on_lines(spark, source, input_format, output, step, every, per_trigger)
     return table.read().drop("seq")
 
 
@@ -208,14 +279,16 @@ def keep_latest_in_table(
     jdbc_url: str | None = None,
     input_format: str = "parquet",
     every: str | None = None,
+    per_trigger: int = 0,
+    non_finite_as_null: bool = False,
     *,
     jdbc_properties: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Update or insert each sensor's last arrived temperature in a table that starts as `initial`.
 
     The table is stored under `output`. With `jdbc_url`, changed rows are also applied to the
-    database table of that name, which has the columns `id` and `temp`. Many databases refuse NaN
-    and infinities, which would stall the job, so those are sent as null.
+    database table of that name, which has the columns `id` and `temp`. Values are sent as they
+    are. For a database that refuses NaN and infinities, choose `non_finite_as_null`.
     """
     schema = f"{schemas.LATEST_TEMPERATURES}, seq bigint"
     table = MergedTable(spark, f"{output}/{name}", schema, upsert(["id"], ["seq"]))
@@ -227,19 +300,25 @@ def keep_latest_in_table(
         table.apply(batch.number, latest)
         if jdbc_url:
             changed = table.read().join(latest, "id", "left_semi")
-            temp = F.when(is_finite("temperature"), F.col("temperature")).alias("temp")
-            rows = changed.select("id", temp).distinct()
+            temp = F.col("temperature")
+            temp = F.when(is_finite(temp), temp) if non_finite_as_null else temp
+            rows = changed.select("id", temp.alias("temp")).distinct()
             upsert_rows(rows, jdbc_url, name, ["id"], jdbc_properties)
 
-    run_on_lines(spark, source, input_format, output, step, every)
+    run_on_lines(spark, source, input_format, output, step, every, per_trigger)
     return table.read().drop("seq")
 
 
-def _readings(spark: SparkSession, source: str, input_format: str) -> DataFrame:
+def _readings(spark: SparkSession, source: str, input_format: str, per_trigger: int) -> DataFrame:
     """The stream of well-formed lines, for jobs to which their order means nothing."""
     if is_text(input_format):
-        return parse_lines(stream_text(spark, source).select("line"))
-    return parse_lines(stream_table(spark, source, schemas.LINES).select("line"))
+        return parse_lines(stream_text(spark, source, per_trigger).select("line"))
+    return parse_lines(stream_table(spark, source, schemas.LINES, per_trigger).select("line"))
+
+
+def _document_id(batch: MicroBatch, *position: str) -> Column:
+    """Feeds number their rows alike, so the job's identity keeps them apart in a shared index."""
+    return F.concat_ws("-", F.lit(batch.job_identity()), *position)
 
 
 def _latest_temperatures(lines: DataFrame) -> DataFrame:

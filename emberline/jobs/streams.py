@@ -5,8 +5,13 @@ lines also take plain files if `input_format` is `text`. `output` holds the job'
 and results, and starting a job on the same folder resumes it. A job takes what input there is and
 ends, unless `every` gives an interval at which to keep looking. `end_of_input` tells a job with
 open windows or deadlines that the feed is over.
+
+`per_trigger` limits a micro-batch to so many files, oldest first, and leaves the rest of a backlog
+to the next ones. Each file must then hold a stretch of `seq` of its own; jobs that depend on order
+fail if a file reaches back.
 """
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from emberline import schemas, sensors
-from emberline.functions.measures import count, total
+from emberline.functions.measures import count, lowest, total
 from emberline.functions.text import tuple_text
 from emberline.functions.times import MILLIS
 from emberline.operators import lateness as late
@@ -22,29 +27,29 @@ from emberline.operators import rolling
 from emberline.operators.alerts import jumps
 from emberline.operators.count_windows import moving_aggregates
 from emberline.operators.folds import exponential_smoothing
+from emberline.operators.keyed_process import KeyedProcess
+from emberline.operators.overheating import overheating_alarm
 from emberline.operators.parsing import parse_lines, usable_readings
 from emberline.operators.partitioning import with_cyclic_shard
+from emberline.operators.routing import MAIN, select_tagged, union_all
 from emberline.operators.sessions import END, START, merge_sessions, sessions
 from emberline.operators.statistics import medians
 from emberline.operators.time_windows import WINDOW_END, sliding, tumbling, with_window
 from emberline.operators.words import BY_WORD, running_word_counts
 from emberline.sinks.merged_table import MergedTable, keep_newest
 from emberline.sources.tables import stream_table
-from emberline.storage import Folder
 from emberline.streaming import event_time
-from emberline.streaming.closing_windows import closing_windows, signal_end
 from emberline.streaming.folds import run_fold
 from emberline.streaming.line_feed import run_on_lines
 from emberline.streaming.micro_batches import (
     MicroBatch,
     append_to_table,
-    check_ending,
     read_output,
     run_micro_batches,
 )
 from emberline.streaming.ordering import continuing
 from emberline.streaming.repeats import without_resends
-from emberline.streaming.wall_clock import gone_quiet, has_no_timers_left
+from emberline.streaming.wall_clock import gone_quiet, stamp_arrivals
 
 _SESSIONS = f"id string, {START} bigint, {END} bigint, n bigint"
 
@@ -55,6 +60,7 @@ def follow_word_counts(
     output: str,
     input_format: str = "parquet",
     every: str | None = None,
+    per_trigger: int = 0,
 ) -> DataFrame:
     """Emit each word's new count at every occurrence, to `table` and as text to `lines`."""
     schema = "seq bigint, pos int, word string, n bigint"
@@ -64,7 +70,7 @@ def follow_word_counts(
         counts = batch.log("table").read([batch.number], schema)
         batch.emit("lines", counts.select(tuple_text("word", "n")), "text")
 
-    run_on_lines(spark, source, input_format, output, step, every)
+    run_on_lines(spark, source, input_format, output, step, every, per_trigger)
     return read_output(spark, output, "table", schema)
 
 
@@ -75,6 +81,7 @@ def follow_shard_counts(
     shards: int = 4,
     input_format: str = "parquet",
     every: str | None = None,
+    per_trigger: int = 0,
 ) -> DataFrame:
     """Keep a running count of well-formed sensor lines per shard of the feed."""
 
@@ -82,12 +89,41 @@ def follow_shard_counts(
         placed = with_cyclic_shard(parse_lines(lines).select("seq"), shards)
         batch.emit("table", rolling.running_count(placed, continuing(batch, sensors.BY_SHARD)))
 
-    run_on_lines(spark, source, input_format, output, step, every)
+    run_on_lines(spark, source, input_format, output, step, every, per_trigger)
     return read_output(spark, output, "table", "seq bigint, shard int, n bigint")
 
 
+def follow_side_outputs(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    limit: float = sensors.HIGH_TEMPERATURE,
+    input_format: str = "parquet",
+    every: str | None = None,
+    per_trigger: int = 0,
+) -> DataFrame:
+    """Append warm readings to `main`, the others to `lowTemp`, and all with a status to `merged`.
+
+    Returns the three outputs together, told apart by `route`.
+    """
+    sides, merged = {MAIN: "high", sensors.LOW_ROUTE: "low"}, "merged"
+
+    def step(batch: MicroBatch, lines: DataFrame) -> None:
+        tagged = sensors.split_high_low(batch.keep(parse_lines(lines)), limit)
+        for name, side in sides.items():
+            batch.emit(name, select_tagged(tagged, side).drop("tags"))
+        batch.emit(merged, sensors.status_feed(tagged))
+
+    def read_back(name: str) -> DataFrame:
+        rows = read_output(spark, output, name, f"{schemas.READINGS}, status string")
+        return rows.select(F.lit(name).alias("route"), "*")
+
+    run_on_lines(spark, source, input_format, output, step, every, per_trigger)
+    return union_all(*map(read_back, [*sides, merged]))
+
+
 def follow_maxima(
-    spark: SparkSession, source: str, output: str, every: str | None = None
+    spark: SparkSession, source: str, output: str, every: str | None = None, per_trigger: int = 0
 ) -> DataFrame:
     """After every reading, emit its sensor's maximum with the first, hottest and current times."""
 
@@ -96,11 +132,17 @@ def follow_maxima(
         return rolling.running_maxima(batch.rows, by, "temperature", "ts")
 
     schema = "seq bigint, id string, ts bigint, highest double, highest_ts bigint, first_ts bigint"
-    return _append(_readings(spark, source), output, maxima, schema, every)
+    readings = _readings(spark, source, per_trigger)
+    return _append(readings, output, maxima, schema, every)
 
 
 def follow_sensor_state(
-    spark: SparkSession, source: str, output: str, history: int = 10, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    history: int = 10,
+    every: str | None = None,
+    per_trigger: int = 0,
 ) -> DataFrame:
     """Enrich each reading with its sensor's count, recent values, and last high and low values."""
 
@@ -112,7 +154,7 @@ def follow_sensor_state(
     schema = (
         "seq bigint, id string, n bigint, history array<double>, last_high double, last_low double"
     )
-    readings = _readings(spark, source, finite=True).drop("ts")
+    readings = _readings(spark, source, per_trigger, finite=True).drop("ts")
     return _append(readings, output, enriched, schema, every)
 
 
@@ -122,6 +164,7 @@ def follow_jumps(
     output: str,
     threshold: float = sensors.JUMP,
     every: str | None = None,
+    per_trigger: int = 0,
 ) -> DataFrame:
     """Alert as soon as a sensor moves by `threshold` degrees or more between two readings."""
 
@@ -129,7 +172,8 @@ def follow_jumps(
         return jumps(batch.rows, continuing(batch, sensors.BY_ARRIVAL), "temperature", threshold)
 
     schema = "seq bigint, id string, temperature double, previous double"
-    return _append(_readings(spark, source).drop("ts"), output, alerts, schema, every)
+    readings = _readings(spark, source, per_trigger).drop("ts")
+    return _append(readings, output, alerts, schema, every)
 
 
 def follow_moving_average(
@@ -139,6 +183,7 @@ def follow_moving_average(
     size: int = 10,
     slide: int = 2,
     every: str | None = None,
+    per_trigger: int = 0,
 ) -> DataFrame:
     """At every `slide`-th reading of a sensor, emit the mean of its last `size`."""
 
@@ -147,23 +192,34 @@ def follow_moving_average(
         return moving_aggregates(batch.rows, by, size, slide, mean=F.avg("temperature"))
 
     schema = "seq bigint, id string, nth bigint, n bigint, mean double"
-    return _append(_readings(spark, source).drop("ts"), output, means, schema, every)
+    readings = _readings(spark, source, per_trigger).drop("ts")
+    return _append(readings, output, means, schema, every)
 
 
 def follow_smoothed(
-    spark: SparkSession, source: str, output: str, weight: float = 0.1, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    weight: float = 0.1,
+    every: str | None = None,
+    per_trigger: int = 0,
 ) -> DataFrame:
     """Keep each sensor's exponentially smoothed temperature up to date."""
     smoothing = exponential_smoothing("temperature", "ts", weight)
-    readings = _readings(spark, source, finite=True)
+    readings = _readings(spark, source, per_trigger, finite=True)
     return run_fold(readings, output, sensors.BY_ARRIVAL, smoothing, every)
 
 
 def follow_without_resends(
-    spark: SparkSession, source: str, output: str, within: int = 60, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    within: int = 60,
+    every: str | None = None,
+    per_trigger: int = 0,
 ) -> DataFrame:
     """Pass readings on, except those that repeat one from the last `within` seconds of arrivals."""
-    readings = usable_readings(stream_table(spark, source, schemas.TIMED_READINGS))
+    readings = usable_readings(stream_table(spark, source, schemas.TIMED_READINGS, per_trigger))
     return _append(
         readings, output, lambda batch: without_resends(batch, within), schemas.READINGS, every
     )
@@ -177,6 +233,7 @@ def follow_rises(
     delay: int = sensors.WATERMARK_DELAY,
     every: str | None = None,
     end_of_input: bool = False,
+    per_trigger: int = 0,
 ) -> DataFrame:
     """Alert when a sensor's temperature has not fallen for `interval` seconds after a rise."""
 
@@ -186,7 +243,7 @@ def follow_rises(
         return sensors.with_rising_message(due, interval)
 
     schema = "id string, alert_ts bigint, message string"
-    readings = _readings(spark, source, timed=True)
+    readings = _readings(spark, source, per_trigger, timed=True)
     return _append(readings, output, alerts, schema, every, end_of_input)
 
 
@@ -198,6 +255,7 @@ def follow_silences(
     delay: int = sensors.WATERMARK_DELAY,
     every: str | None = None,
     end_of_input: bool = False,
+    per_trigger: int = 0,
 ) -> DataFrame:
     """Alert when event time moves more than `timeout` seconds past a sensor's last reading."""
 
@@ -206,20 +264,54 @@ def follow_silences(
         return event_time.due_silences(timed, ["id"], timeout)
 
     schema = "id string, alert_ts bigint"
-    readings = _readings(spark, source, timed=True)
+    readings = _readings(spark, source, per_trigger, timed=True)
     return _append(readings, output, alerts, schema, every, end_of_input)
 
 
+def follow_keyed_process(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    delay: int = sensors.WATERMARK_DELAY,
+    every: str | None = None,
+    end_of_input: bool = False,
+    per_trigger: int = 0,
+    *,
+    process: KeyedProcess | None = None,
+) -> DataFrame:
+    """Run rules with state and timers per sensor; by default, raise and clear an overheating alarm.
+
+    The rules see the finite readings that were not behind the watermark when they arrived.
+    """
+    process = process or overheating_alarm(sensors.HIGH_TEMPERATURE, sensors.ALERT_INTERVAL)
+
+    def results(batch: MicroBatch) -> DataFrame:
+        timed = event_time.advance_watermark(batch, "ts", "seq", delay)
+        return event_time.due_process_results(timed, ["id"], process)
+
+    readings = _readings(spark, source, per_trigger, finite=True, timed=True)
+    return _append(readings, output, results, f"id string, {process.result}", every, end_of_input)
+
+
 def follow_offline_sensors(
     spark: SparkSession,
     source: str,
     output: str,
     timeout: int = sensors.ALERT_INTERVAL,
     every: str | None = None,
+    end_of_input: bool = False,
+    per_trigger: int = 0,
 ) -> DataFrame:
-    """Alert when nothing has arrived from a sensor for `timeout` seconds of the cluster's clock."""
-    alerts = gone_quiet(_readings(spark, source), "id", timeout)
-    return append_to_table(alerts, output, every, is_finished=has_no_timers_left)
+    """Alert when nothing has arrived from a sensor for `timeout` seconds of the cluster's clock.
+
+    Timers outlast a run, so a sensor that is there again in time for the next raises no alert. At
+    the end of input, the job waits for them to run out.
+    """
+    alerts = gone_quiet(_readings(spark, source, per_trigger), "id", timeout)
+    if end_of_input:
+        append_to_table(alerts, output)
+        time.sleep(timeout)
+    return append_to_table(alerts, output, every)
 
 
 def follow_window_medians(
@@ -230,8 +322,9 @@ def follow_window_medians(
     delay: int = sensors.WATERMARK_DELAY,
     every: str | None = None,
     end_of_input: bool = False,
+    per_trigger: int = 0,
 ) -> DataFrame:
-    """Emit the exact median of a sensor's on-time readings when their window closes."""
+    """Emit the exact median of a sensor's finite, on-time readings when their window closes."""
 
     def closed_medians(batch: MicroBatch) -> DataFrame:
         timed = event_time.advance_watermark(batch, "ts", "seq", delay)
@@ -239,7 +332,7 @@ def follow_window_medians(
         return medians(closed, ["id", WINDOW_END], "temperature", tie_break="seq")
 
     schema = f"id string, {WINDOW_END} bigint, n bigint, median double"
-    readings = _readings(spark, source, timed=True)
+    readings = _readings(spark, source, per_trigger, finite=True, timed=True)
     return _append(readings, output, closed_medians, schema, every, end_of_input)
 
 
@@ -252,6 +345,7 @@ def follow_window_sums(
     lateness: int = sensors.ALLOWED_LATENESS,
     every: str | None = None,
     end_of_input: bool = False,
+    per_trigger: int = 0,
 ) -> DataFrame:
     """Emit a window's sum to `firings` when it closes, and again for each late reading.
 
@@ -266,7 +360,8 @@ def follow_window_sums(
         sums = {"n": count(), "total": total("temperature")}
         batch.emit("firings", event_time.due_firings(timed, classified, ["id"], lateness, **sums))
 
-    run_micro_batches(_readings(spark, source, timed=True), output, step, every, end_of_input)
+    readings = _readings(spark, source, per_trigger, timed=True)
+    run_micro_batches(readings, output, step, every, end_of_input)
     schema = f"id string, {WINDOW_END} bigint, firing bigint, n bigint, total double"
     firings = read_output(spark, output, "firings", schema)
     diverted = with_window(read_output(spark, output, "late", schemas.READINGS), "ts", size)
@@ -281,31 +376,27 @@ def follow_coldest(
     delay: int = sensors.WATERMARK_DELAY,
     every: str | None = None,
     end_of_input: bool = False,
+    per_trigger: int = 0,
 ) -> DataFrame:
-    """Emit each sensor's coldest reading per window once, `delay` seconds after the window ends."""
-    check_ending(every, end_of_input)
-    signals = Folder(spark, f"{output}/signals")
-    windows = closing_windows(
-        _readings(spark, source, timed=True),
-        ["id"],
-        "ts",
-        size,
-        delay,
-        signals,
-        F.count("*").alias("n"),
-        F.min(F.struct("temperature", "seq", "ts")).alias("coldest"),
-    ).select("id", WINDOW_END, "n", "coldest.seq", "coldest.ts", "coldest.temperature")
-    if end_of_input:
-        signal_end(signals)
-    return append_to_table(windows, output, every)
+    """Emit each sensor's coldest on-time reading per window, once, when the window closes."""
+
+    def closed_windows(batch: MicroBatch) -> DataFrame:
+        timed = event_time.advance_watermark(batch, "ts", "seq", delay)
+        coldest = lowest(F.struct("temperature", "seq", "ts"))
+        closed = event_time.due_aggregates(timed, ["id"], size, n=count(), coldest=coldest)
+        return closed.select("*", "coldest.*")
+
+    schema = f"id string, {WINDOW_END} bigint, n bigint, seq bigint, ts bigint, temperature double"
+    readings = _readings(spark, source, per_trigger, timed=True)
+    return _append(readings, output, closed_windows, schema, every, end_of_input)
 
 
 def follow_totals(
-    spark: SparkSession, source: str, output: str, every: str | None = None
+    spark: SparkSession, source: str, output: str, every: str | None = None, per_trigger: int = 0
 ) -> DataFrame:
     """Keep a table of each sensor's count, sum and extremes, counting every reading once."""
     totals = (
-        _readings(spark, source, finite=True)
+        _readings(spark, source, per_trigger, finite=True)
         .groupBy("id")
         .agg(
             F.count("*").alias("n"),
@@ -325,6 +416,7 @@ def follow_sliding_means(
     size: int = sensors.WINDOW,
     slide: int = 1,
     every: str | None = None,
+    per_trigger: int = 0,
 ) -> DataFrame:
     """Keep a table of each sensor's mean per sliding window, revised however late readings are."""
 
@@ -339,7 +431,7 @@ def follow_sliding_means(
 
     schema = f"id string, {WINDOW_END} bigint, n bigint, mean double"
     table = MergedTable(spark, f"{output}/table", schema, merge)
-    readings = _readings(spark, source, finite=True, timed=True)
+    readings = _readings(spark, source, per_trigger, finite=True, timed=True)
     return _maintain(readings, output, table, changes, every)
 
 
@@ -349,6 +441,7 @@ def follow_sessions(
     output: str,
     gap: int = sensors.SESSION_GAP,
     every: str | None = None,
+    per_trigger: int = 0,
 ) -> DataFrame:
     """Keep a table of each sensor's sessions. A late reading may add, extend or join them."""
 
@@ -356,7 +449,8 @@ def follow_sessions(
         return batch.keep(sessions(batch.rows, ["id"], "ts", gap, n=count()))
 
     table = _session_table(spark, f"{output}/table", gap)
-    return _maintain(_readings(spark, source, timed=True), output, table, changes, every)
+    readings = _readings(spark, source, per_trigger, timed=True)
+    return _maintain(readings, output, table, changes, every)
 
 
 def follow_wall_clock(
@@ -366,11 +460,12 @@ def follow_wall_clock(
     size: int = sensors.WINDOW,
     gap: int = sensors.SESSION_GAP,
     every: str | None = None,
+    per_trigger: int = 0,
 ) -> DataFrame:
     """Count each sensor's readings in `windows` and `sessions` on the cluster's own clock.
 
-    A reading's time is that of the micro-batch that takes it. Spark logs this time, so a batch that
-    is run again lands in the same windows. Returns both tables, told apart by `kind`.
+    A reading's time is the moment at which an executor takes it up. Returns both tables, told apart
+    by `kind`.
     """
     size_ms, gap_ms = size * MILLIS, gap * MILLIS
 
@@ -382,13 +477,12 @@ def follow_wall_clock(
     bursts = _session_table(spark, f"{output}/sessions", gap_ms)
 
     def step(batch: MicroBatch) -> None:
-        seen = batch.keep(batch.rows.groupBy("id", "seen_ms").agg(F.count("*").alias("n")))
-        counts = tumbling(seen, ["id"], "seen_ms", size_ms).agg(F.sum("n").alias("n"))
+        seen = batch.keep(stamp_arrivals(batch).groupBy("id", "seen_ms").count())
+        counts = tumbling(seen, ["id"], "seen_ms", size_ms).agg(F.sum("count").alias("n"))
         windows.apply(batch.number, counts)
-        bursts.apply(batch.number, sessions(seen, ["id"], "seen_ms", gap_ms, n=total("n")))
+        bursts.apply(batch.number, sessions(seen, ["id"], "seen_ms", gap_ms, n=total("count")))
 
-    now = F.unix_millis(F.current_timestamp()).alias("seen_ms")
-    run_micro_batches(_readings(spark, source).select("id", now), output, step, every)
+    run_micro_batches(_readings(spark, source, per_trigger).select("id"), output, step, every)
     end = F.col(WINDOW_END)
     return (
         windows.read()
@@ -398,8 +492,8 @@ def follow_wall_clock(
     )
 
 
-def _readings(spark: SparkSession, source: str, **checks: bool) -> DataFrame:
-    return usable_readings(stream_table(spark, source, schemas.READINGS), **checks)
+def _readings(spark: SparkSession, source: str, per_trigger: int, **checks: bool) -> DataFrame:
+    return usable_readings(stream_table(spark, source, schemas.READINGS, per_trigger), **checks)
 
 
 def _append(

@@ -14,13 +14,15 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.distinct()
 
 
-def unconsumed(messages: DataFrame, offsets: DataFrame) -> DataFrame:
+def unconsumed(messages: DataFrame, offsets: DataFrame, keep_unlisted: bool = False) -> DataFrame:
     """The messages at or after their partition's `next_offset`, for the offsets of one group.
 
-    A partition that has no offset starts at its end, and so gives nothing.
+    A partition that has no offset starts at its end. In a capture it so gives nothing. A live
+    source delivers only what came after that end, and should `keep_unlisted`.
     """
-    placed = join_lookup(messages, offsets.select(*PARTITION, "next_offset"), PARTITION)
-    return placed.where(F.col("msg_offset") >= F.col("next_offset")).select(messages.columns)
+    placed = join_lookup(messages, offsets.select(*PARTITION, "next_offset"), PARTITION, "left")
+    is_wanted = F.coalesce(F.col("msg_offset") >= F.col("next_offset"), F.lit(keep_unlisted))
+    return placed.where(is_wanted).select(messages.columns)
 
 
 def consumer_lag(messages: DataFrame, offsets: DataFrame) -> DataFrame:

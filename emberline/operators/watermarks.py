@@ -4,32 +4,33 @@ A row's watermark is the greatest time among all earlier arrivals, of any key, m
 moves row by row, so results do not depend on how a feed was cut into files or micro-batches.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.measures import highest
-from emberline.operators.ordering import Ordering, earlier
+from emberline.operators.ordering import Ordering, earlier, following
+from emberline.storage import materialize
 
 WATERMARK = "watermark"
 
-# Limits of the broadcast form: distinct times in the input, and advances that share a bucket.
-MAX_DISTINCT_TIMES = 500_000
+# How many steps may be broadcast, and how many may share a bucket of the join.
+MAX_BROADCAST_STEPS = 500_000
 MAX_BUCKET_LOAD = 256
 
 _LATEST = "_latest"
+_LAST_ARRIVAL = 2**63 - 1
 
 
 @dataclass(frozen=True, eq=False)
 class Progress:
-    """`rows` with their `watermark`; `latest()` finds the greatest time once all have arrived."""
+    """`rows` with their `watermark`, and the `latest` time once all have arrived."""
 
     rows: DataFrame
-    latest: Callable[[], int | None]
+    latest: int | None
 
 
 def with_watermark(rows: DataFrame, time: str, order: str, delay: int) -> DataFrame:
@@ -43,71 +44,102 @@ def replay_progress(
     order: str,
     delay: int,
     latest: int | None = None,
-    max_distinct_times: int = MAX_DISTINCT_TIMES,
+    max_broadcast_steps: int = MAX_BROADCAST_STEPS,
 ) -> Progress:
     """Like `with_watermark`, going on from `latest`, the greatest time of earlier input.
 
     The greatest time only advances at the first arrival of some time, so it is a staircase with
-    at most one step per distinct time. When a check shows that the staircase is small, it is
-    broadcast and the rows are not shuffled at all. Otherwise they are scanned in order.
+    at most one step per distinct time. Rows are joined to their step, which takes no shuffle if a
+    check shows that the steps are few. Only if the steps crowd together are rows scanned in order.
     """
-    firsts = rows.where(F.col(time).isNotNull()).groupBy(time).agg(F.min(order).alias(order))
-    firsts = firsts.limit(max_distinct_times + 1).toArrow()
-    stairs = _Staircase.of(firsts, time, order) if len(firsts) <= max_distinct_times else None
-    if len(firsts) == 0:
+    firsts = rows.where(F.col(time).isNotNull()).groupBy(F.col(time).cast("bigint").alias(_LATEST))
+    firsts = firsts.agg(F.min(order).cast("bigint").alias("_after")).persist()
+    try:
+        listed = firsts.limit(max_broadcast_steps + 1).toArrow()
+        if len(listed) > max_broadcast_steps:
+            stairs = _Staircase.from_table(firsts, max_broadcast_steps)
+        else:
+            stairs = _Staircase.from_list(rows.sparkSession, listed) if len(listed) else None
+    finally:
+        firsts.unpersist()
+
+    if stairs is None:
         marked = rows.withColumn(_LATEST, F.lit(None).cast("bigint"))
-    elif stairs and stairs.bucket_load() <= MAX_BUCKET_LOAD:
+    elif stairs.bucket_load <= MAX_BUCKET_LOAD:
         marked = stairs.look_up(rows, order)
     else:
         marked = Ordering([], [order]).scan(rows, **{_LATEST: earlier(highest(time))})
-
-    def find_latest() -> int | None:
-        own = stairs.times[-1:].tolist() if stairs else rows.agg(F.max(time)).first()
-        return max((seen for seen in (latest, *own) if seen is not None), default=None)
-
     watermark = F.greatest(_LATEST, F.lit(latest).cast("bigint")) - delay
-    return Progress(marked.select(*rows.columns, watermark.alias(WATERMARK)), find_latest)
+    if stairs:
+        latest = stairs.top if latest is None else max(latest, stairs.top)
+    return Progress(marked.select(*rows.columns, watermark.alias(WATERMARK)), latest)
 
 
 @dataclass(frozen=True, eq=False)
 class _Staircase:
-    """The greatest time rises to `times[i]` once the row at `arrivals[i]` has arrived."""
+    """Each of the `steps` has the greatest time for the arrivals from `_after` to `_until`.
+
+    Arrivals are bucketed by dropping `bucket_bits`; at most `bucket_load` steps begin in a bucket.
+    The last step begins after `last_advance`, and has the time `top`.
+    """
 
-    arrivals: np.ndarray
-    times: np.ndarray
+    steps: DataFrame
+    is_small: bool
+    bucket_bits: int
+    bucket_load: int
+    last_advance: int
+    top: int
 
     @classmethod
-    def of(cls, firsts: pa.Table, time: str, order: str) -> "_Staircase":
-        firsts = firsts.sort_by(order)
-        arrivals, times = (firsts[name].to_numpy().astype(np.int64) for name in (order, time))
+    def from_list(cls, spark: SparkSession, firsts: pa.Table) -> "_Staircase":
+        """From the first arrival of each time, if those are few."""
+        times, arrivals = (column.to_numpy() for column in firsts.sort_by("_after").columns)
         advances = times == np.maximum.accumulate(times)
-        return cls(arrivals[advances], times[advances])
-
-    @property
-    def bucket_bits(self) -> int:
-        """Arrivals are bucketed by dropping this many bits: about one bucket per step."""
-        span = int(self.arrivals[-1]) - int(self.arrivals[0])
-        return min((span // (2 * len(self.arrivals))).bit_length(), 62)
+        times, arrivals = times[advances], arrivals[advances]
+        bits = _bucket_bits(int(arrivals[0]), int(arrivals[-1]), len(arrivals))
+        load = np.unique(arrivals >> bits, return_counts=True)[1].max()
+        until = np.append(arrivals[1:], _LAST_ARRIVAL)
+        steps = pa.record_batch({"_after": arrivals, "_until": until, _LATEST: times})
+        # As one row, since the optimizer walks through all rows of a local table many times.
+        packed = pa.ListArray.from_arrays([0, len(steps)], steps.to_struct_array())
+        table = spark.createDataFrame(pa.table({"steps": packed})).select(F.inline("steps"))
+        return cls(table, True, bits, load, int(arrivals[-1]), int(times[-1]))
 
-    def bucket_load(self) -> int:
-        return np.unique(self.arrivals >> self.bucket_bits, return_counts=True)[1].max()
+    @classmethod
+    def from_table(cls, firsts: DataFrame, max_broadcast_steps: int) -> "_Staircase":
+        """From any number of first arrivals. This works on those alone, not on the feed."""
+        in_order = Ordering([], ["_after"])
+        scanned = in_order.scan(firsts, _before=earlier(highest(_LATEST)))
+        advances = materialize(
+            scanned.where(f"_before IS NULL OR _before < {_LATEST}").drop("_before")
+        )
+        steps = in_order.scan(advances, _until=following("_after")).withColumn(
+            "_until", F.coalesce("_until", F.lit(_LAST_ARRIVAL))
+        )
+        first, last, count, top = advances.agg(
+            F.min("_after"), F.max("_after"), F.count("*"), F.max(_LATEST)
+        ).first()
+        bits = _bucket_bits(first, last, count)
+        (load,) = advances.groupBy(F.shiftright("_after", bits)).count().agg(F.max("count")).first()
+        return cls(steps, count <= max_broadcast_steps, bits, load, last, top)
 
     def look_up(self, rows: DataFrame, order: str) -> DataFrame:
         """Range-join rows to the step that they arrived on, as a hash join on the bucket."""
-        bits, last_advance = self.bucket_bits, F.lit(int(self.arrivals[-1])).cast("bigint")
+        last_advance = F.lit(self.last_advance).cast("bigint")
 
-        def bucket(arrival: str) -> Column:
-            return F.shiftright(F.least(arrival, last_advance), bits)
+        def bucket(arrival: Column) -> Column:
+            return F.shiftright(arrival, self.bucket_bits)
 
-        until = np.append(self.arrivals[1:], np.iinfo(np.int64).max)
-        steps = pa.record_batch({"_after": self.arrivals, "_until": until, _LATEST: self.times})
-        # As one row, since the optimizer walks through all rows of a local table many times.
-        packed = pa.ListArray.from_arrays([0, len(steps)], steps.to_struct_array())
-        bucketed = (
-            rows.sparkSession.createDataFrame(pa.table({"steps": packed}))
-            .select(F.inline("steps"))
-            .withColumn("_bucket", F.explode(F.sequence(bucket("_after"), bucket("_until"))))
-        )
+        spanned = F.sequence(bucket(F.col("_after")), bucket(F.least("_until", last_advance)))
+        bucketed = self.steps.withColumn("_bucket", F.explode(spanned))
         in_range = (F.col(order) > F.col("_after")) & (F.col(order) <= F.col("_until"))
-        on_step = (bucket(order) == F.col("_bucket")) & in_range
-        return rows.join(F.broadcast(bucketed), on_step, "left")
+        on_step = (bucket(F.col(order).cast("bigint")) == F.col("_bucket")) & in_range
+        joined = rows.join(F.broadcast(bucketed) if self.is_small else bucketed, on_step, "left")
+        # The last step may hold most of the feed, so its rows are not gathered in one bucket.
+        is_on_top = F.col(order) > last_advance
+        return joined.withColumn(_LATEST, F.when(is_on_top, self.top).otherwise(F.col(_LATEST)))
+
+
+def _bucket_bits(first: int, last: int, steps: int) -> int:
+    """So many that there is about one bucket per step."""
+    return min(((last - first) // (2 * steps)).bit_length(), 62)

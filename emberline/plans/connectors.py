@@ -54,6 +54,19 @@ QUALIFY row_number() OVER (
     PARTITION BY id ORDER BY msg_time DESC, partition_no DESC, msg_offset DESC) = 1"""
 
 
+def stream_topic_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store an alert for each ten-degree step of a sensor within a partition of its topic."""
+    messages = load_table(spark, data_dir, "sensor_messages")
+    return replay_job(spark, connectors.alert_from_topic, messages, "msg_offset")
+
+
+STREAM_TOPIC_ALERTS_SQL = f"""
+SELECT partition_no, msg_offset, id, ts, temperature,
+       lag(temperature) OVER (PARTITION BY partition_no, id ORDER BY msg_offset) AS previous
+FROM {parsed_sql("(SELECT DISTINCT * FROM sensor_messages WHERE topic = 'sensor')", "payload")}
+QUALIFY abs(temperature - previous) >= 10 AND NOT isnan(temperature - previous)"""
+
+
 def stream_topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each parsed line as a formatted message."""
     return replay_job(spark, connectors.publish_readings, _file_feed(spark, data_dir))

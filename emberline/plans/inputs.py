@@ -33,12 +33,17 @@ def run_job(spark: SparkSession, job: Callable, data_dir: str, *tables: str) ->
 
 
 def replay_job(
-    spark: SparkSession, job: Callable, table: DataFrame, order: str = "seq", **options
+    spark: SparkSession,
+    job: Callable,
+    table: DataFrame,
+    order: str = "seq",
+    deliveries: int = 2,
+    **options,
 ) -> DataFrame:
     """Replay a table through a streaming job, which is restarted for each delivery."""
     output = work_folder(spark, job.__name__)
     with passing_folder(spark, "inbox") as inbox:
-        for is_last in replay(table, order, inbox):
+        for is_last in replay(table, order, inbox, deliveries):
             if "end_of_input" in signature(job).parameters:
                 options["end_of_input"] = is_last
             result = job(spark, source=inbox, output=output, **options)

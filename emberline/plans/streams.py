@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emberline.jobs import streams
 from emberline.plans.alerts import jumps_sql, rises_sql, silences_sql
 from emberline.plans.custom import CUSTOM_REDUCE_SQL
-from emberline.plans.inputs import readings_sql, replay_job, stamped_sql
+from emberline.plans.inputs import IS_HIGH_SQL, parsed_sql, readings_sql, replay_job, stamped_sql
 from emberline.plans.rolling import (
     KEYED_HISTORY_SQL,
     SHARD_RUNNING_COUNT_SQL,
@@ -17,6 +17,7 @@ from emberline.plans.windows import WINDOW_SESSION_SQL, WINDOW_SLIDING_SQL
 from emberline.sources.tables import load_table
 
 _STAMPED = stamped_sql(readings_sql(timed=True))
+_STAMPED_FINITE = stamped_sql(readings_sql(finite=True, timed=True))
 _PUNCTUAL = f"(SELECT * FROM {_STAMPED} WHERE watermark IS NULL OR ts >= watermark)"
 
 
@@ -42,6 +43,19 @@ def stream_shard_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_SHARD_RUNNING_COUNT_SQL = SHARD_RUNNING_COUNT_SQL
 
 
+def stream_side_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reading in the main or the side output, and once more in the merged status feed."""
+    lines = load_table(spark, data_dir, "sensor_lines").select("seq", "line")
+    return replay_job(spark, streams.follow_side_outputs, lines)
+
+
+STREAM_SIDE_OUTPUTS_SQL = f"""
+WITH sides AS (SELECT *, {IS_HIGH_SQL} AS is_high FROM {parsed_sql()})
+SELECT if(is_high, 'main', 'lowTemp') AS route, seq, id, ts, temperature, NULL AS status FROM sides
+UNION ALL
+SELECT 'merged', seq, id, NULL, temperature, if(is_high, 'warning message!', 'normal') FROM sides"""
+
+
 def stream_rolling_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's maximum after every reading, with the first, hottest and current times."""
     return replay_job(spark, streams.follow_maxima, _typed_feed(spark, data_dir))
@@ -126,10 +140,31 @@ def stream_inactivity_alert(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_INACTIVITY_ALERT_SQL = f"SELECT id, alert_ts FROM ({silences_sql(_PUNCTUAL)})"
 
 
+def stream_keyed_process(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overheating alarms, raised and cleared by a caller's own rules with state and timers."""
+    return replay_job(spark, streams.follow_keyed_process, _typed_feed(spark, data_dir))
+
+
+STREAM_KEYED_PROCESS_SQL = f"""
+WITH numbered AS (
+    SELECT *, count(*) FILTER (temperature <= 30) OVER (
+        PARTITION BY id ORDER BY ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS spell
+    FROM {_STAMPED_FINITE} WHERE watermark IS NULL OR ts >= watermark
+), alarms AS (
+    SELECT id, min([ts, seq]) FILTER (temperature > 30) AS warm,
+           min([ts, seq]) FILTER (temperature <= 30) AS cool
+    FROM numbered GROUP BY id, spell
+    HAVING warm IS NOT NULL AND coalesce(warm[1] + 10 < cool[1], true)
+)
+SELECT id, 'raised' AS kind, warm[2] AS seq, warm[1] + 10 AS alert_ts FROM alarms
+UNION ALL
+SELECT id, 'cleared', cool[2], cool[1] FROM alarms WHERE cool IS NOT NULL"""
+
+
 def stream_offline_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An alert when nothing has arrived from a sensor for a second of the cluster's own clock."""
+    """An alert when nothing has arrived from a sensor for five seconds of the cluster's clock."""
     feed = _typed_feed(spark, data_dir)
-    return replay_job(spark, streams.follow_offline_sensors, feed, timeout=1)
+    return replay_job(spark, streams.follow_offline_sensors, feed, timeout=5)
 
 
 def stream_window_apply(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +173,7 @@ def stream_window_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_WINDOW_APPLY_SQL = f"""
-SELECT id, window_end, count(*) AS n, median(temperature) AS median FROM {_STAMPED}
+SELECT id, window_end, count(*) AS n, median(temperature) AS median FROM {_STAMPED_FINITE}
 WHERE watermark IS NULL OR watermark < window_end GROUP BY ALL"""
 
 
@@ -147,6 +182,12 @@ def stream_coldest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_job(spark, streams.follow_coldest, _typed_feed(spark, data_dir))
 
 
+STREAM_COLDEST_READING_SQL = f"""
+SELECT id, window_end, count(*) OVER w AS n, seq, ts, temperature FROM {_STAMPED}
+WHERE watermark IS NULL OR watermark < window_end WINDOW w AS (PARTITION BY id, window_end)
+QUALIFY row_number() OVER (w ORDER BY temperature, seq) = 1"""
+
+
 def stream_window_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's mean over 15 seconds, every second, revised for late readings."""
     return replay_job(spark, streams.follow_sliding_means, _typed_feed(spark, data_dir))

@@ -1,9 +1,10 @@
 """A folder to which each micro-batch is added exactly once."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from emberline.storage import Folder
@@ -29,18 +30,34 @@ class BatchLog:
     def latest(self, before: int | None = None) -> int | None:
         return max(self.numbers(before), default=None)
 
+    def has(self, number: int) -> bool:
+        return self._folder.has(f"{_PREFIX}{number}")
+
     def back_from(self, number: int) -> Iterator[int]:
         """The entries before `number`, newest first, up to a gap. Does not list the folder."""
-        return takewhile(lambda n: self._folder.has(f"{_PREFIX}{n}"), range(number - 1, -1, -1))
-
-    def append(self, number: int, rows: DataFrame, file_format: str = "parquet") -> None:
-        self._folder.publish(f"{_PREFIX}{number}", rows.write.format(file_format).save)
+        return takewhile(self.has, range(number - 1, -1, -1))
+
+    def append(
+        self,
+        number: int,
+        rows: DataFrame,
+        file_format: str = "parquet",
+        options: Mapping[str, str] | None = None,
+    ) -> None:
+        writer = rows.write.format(file_format).options(**options or {})
+        self._folder.publish(f"{_PREFIX}{number}", writer.save)
 
     def read(self, numbers: Iterable[int], schema: StructType | str | None = None) -> DataFrame:
         reader = self._folder.spark.read
         reader = reader if schema is None else reader.schema(schema)
         return reader.parquet(*[self._folder.child(f"{_PREFIX}{n}") for n in numbers])
 
+    @staticmethod
+    def with_numbers(entries: DataFrame) -> DataFrame:
+        """Add `batch` to rows that come straight from `read`."""
+        number = F.regexp_extract("_metadata.file_path", rf"/{_PREFIX}(\d+)/[^/]*$", 1)
+        return entries.withColumn("batch", number.cast("int"))
+
     def size(self, number: int) -> int:
         """The bytes in an entry."""
         if number not in self._sizes:

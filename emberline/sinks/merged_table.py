@@ -1,6 +1,6 @@
 """Keep a Parquet table up to date from a stream, where no table format with MERGE is installed."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,21 +13,31 @@ from emberline.sources.literals import no_rows
 # (stored rows, changes of one or more micro-batches) -> new stored rows
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
-# Pending changes may grow to this share of the snapshot.
+# Pending changes may grow to this share of the snapshot, and to this many micro-batches.
 MAX_PENDING_SHARE = 0.5
+MAX_PENDING_BATCHES = 64
 _INITIAL = -1
 
 
 class MergedTable:
     """Whole `snapshots` of a table, and the `changes` since the latest one.
 
-    Rewriting the table for every micro-batch would cost more and more as it grows. Most batches
-    therefore only add their changes, which readers merge in. A new snapshot is written when those
-    are large compared to the last one, so all writing stays in proportion to the changes.
+    Rewriting the table for every micro-batch would cost more and more as it grows. Batches
+    therefore only add their changes, which readers merge in. The batch that makes those large or
+    many also writes a new snapshot.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, merge: Merge):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        merge: Merge,
+        pending_share: float = MAX_PENDING_SHARE,
+        write_options: Mapping[str, str] | None = None,
+    ):
         self._spark, self._schema, self._merge = spark, schema, merge
+        self._pending_share, self._write_options = pending_share, write_options
         self._snapshots = BatchLog(spark, f"{path}/snapshots")
         self._changes = BatchLog(spark, f"{path}/changes")
 
@@ -40,29 +50,18 @@ class MergedTable:
 
     def apply(self, number: int, changes: DataFrame) -> None:
         """Take in a micro-batch, once. `changes` is the table that this batch alone would give."""
-        if not self.is_due(number):
-            self._changes.append(number, changes)
-        elif (base := self._snapshots.latest(before=number)) is None:
-            self.replace(number, changes)
-        else:
-            if pending := self._pending(base, number):
-                changes = changes.unionByName(self._changes.read(pending, self._schema))
-            self.replace(number, self._merge(self._snapshot(base), changes))
-
-    def is_due(self, number: int) -> bool:
-        """Whether this micro-batch should write a new snapshot."""
         base = self._snapshots.latest(before=number)
+        log = self._snapshots if base is None else self._changes
+        log.append(number, changes, "parquet", self._write_options)
         if base is None:
-            return True
-        pending = sum(map(self._changes.size, self._pending(base, number)))
-        # This batch has not been computed yet, and is taken to be of average size.
-        return pending / self._snapshots.size(base) + 1 / max(number, 1) >= MAX_PENDING_SHARE
-
-    def replace(self, number: int, rows: DataFrame) -> None:
-        """Store the whole table as it stands after a micro-batch."""
-        self._snapshots.append(number, rows)
-        # A reader, or this batch if it is run again, still needs the version before.
-        if (base := self._snapshots.latest(before=number)) is not None:
+            return
+        pending = self._pending(base, number + 1)
+        share = sum(map(self._changes.size, pending)) / self._snapshots.size(base)
+        if share >= self._pending_share or len(pending) >= MAX_PENDING_BATCHES:
+            self._snapshots.append(
+                number, self._merged(base, pending), "parquet", self._write_options
+            )
+            # A reader, or this batch if it is run again, still needs the version before.
             self._snapshots.forget_before(base)
             self._changes.forget_before(base)
 
@@ -71,12 +70,11 @@ class MergedTable:
         base = self._snapshots.latest(before)
         if base is None:
             return no_rows(self._spark, self._schema)
-        if pending := self._pending(base, before):
-            return self._merge(self._snapshot(base), self._changes.read(pending, self._schema))
-        return self._snapshot(base)
+        return self._merged(base, self._pending(base, before))
 
-    def _snapshot(self, number: int) -> DataFrame:
-        return self._snapshots.read([number], self._schema)
+    def _merged(self, base: int, pending: list[int]) -> DataFrame:
+        stored = self._snapshots.read([base], self._schema)
+        return self._merge(stored, self._changes.read(pending, self._schema)) if pending else stored
 
     def _pending(self, base: int, before: int | None) -> list[int]:
         return [number for number in self._changes.numbers(before) if number > base]

@@ -1,11 +1,12 @@
 """Index readings as search documents through an Elasticsearch-style bulk interface."""
 
 import json
+import random
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.numbers import shortest_text
@@ -29,32 +30,42 @@ def as_documents(readings: DataFrame, index: str, doc_type: str) -> DataFrame:
     return readings.withColumns(columns).drop("temperature")
 
 
-def bulk_actions(documents: DataFrame) -> DataFrame:
+def bulk_actions(documents: DataFrame, document_id: Column, fields: Sequence[str]) -> DataFrame:
     """The two request lines of each document, as `action`.
 
-    Its `seq` is the document's id, so a batch that is sent again adds nothing. An empty
+    With ids that are unique in the index, a batch that is sent again adds nothing. An empty
     document type is left out, for servers that no longer have types.
     """
     target = F.struct(
         F.col("index_name").alias("_index"),
         F.nullif("doc_type", F.lit("")).alias("_type"),
-        F.col("seq").cast("string").alias("_id"),
+        document_id.alias("_id"),
     )
-    lines = [F.to_json(F.struct(target.alias("index"))), F.to_json(F.struct(*FIELDS)), F.lit("")]
+    lines = [F.to_json(F.struct(target.alias("index"))), F.to_json(F.struct(*fields)), F.lit("")]
     return documents.select(F.concat_ws("\n", *lines).alias("action"))
 
 
-def http_transport(url: str, timeout_seconds: float = 60) -> Transport:
+def http_transport(urls: str, timeout_seconds: float = 60) -> Transport:
+    """Post to any one of the comma-separated hosts, and try the others if it fails."""
+    hosts = [url.strip().rstrip("/") for url in urls.split(",")]
+
     def post(body: bytes) -> dict:
-        headers = {"Content-Type": "application/x-ndjson"}
-        request = urllib.request.Request(f"{url.rstrip('/')}/_bulk", body, headers)
-        with urllib.request.urlopen(request, timeout=timeout_seconds) as reply:
-            return json.load(reply)
+        headers, failures = {"Content-Type": "application/x-ndjson"}, []
+        for host in random.sample(hosts, len(hosts)):
+            request = urllib.request.Request(f"{host}/_bulk", body, headers)
+            try:
+                with urllib.request.urlopen(request, timeout=timeout_seconds) as reply:
+                    return json.load(reply)
+            except OSError as failure:
+                failures.append(failure)
+        raise ExceptionGroup("no search host took the documents", failures)
 
     return post
 
 
-def index_documents(documents: DataFrame, transport: Transport) -> None:
+def index_documents(
+    documents: DataFrame, document_id: Column, transport: Transport, fields: Sequence[str] = FIELDS
+) -> None:
     """Send the documents from all tasks, a request per batch. A refused one fails its task."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,5 +76,5 @@ def index_documents(documents: DataFrame, transport: Transport) -> None:
                 raise RuntimeError(f"documents were refused: {next(filter(None, faults))}")
         return iter(())
 
-    actions = bulk_actions(documents)
+    actions = bulk_actions(documents, document_id, fields)
     actions.mapInArrow(send, actions.schema).write.format("noop").mode("append").save()

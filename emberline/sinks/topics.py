@@ -1,10 +1,12 @@
 """Publish messages to a Kafka broker, or to a folder that stands in for one."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from emberline.sources.topics import broker_servers
+from emberline.sources.topics import broker_servers, connection_options
 
 PUBLISHED = "topic string, msg_key string, payload string"
 
@@ -23,10 +25,12 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
     return messages.select("topic", F.col("msg_key").alias("key"), F.col("payload").alias("value"))
 
 
-def topic_writer(messages: DataFrame, location: str) -> DataStreamWriter:
+def topic_writer(
+    messages: DataFrame, location: str, properties: Mapping[str, str] | None = None
+) -> DataStreamWriter:
     """A writer for `kafka://servers` (at least once) or for a folder (exactly once)."""
     servers = broker_servers(location)
     if servers is None:
         return messages.writeStream.format("parquet").option("path", location)
     writer = to_kafka_records(messages).writeStream.format("kafka")
-    return writer.option("kafka.bootstrap.servers", servers)
+    return writer.options(**connection_options(servers, properties))

@@ -1,6 +1,5 @@
 """Send stored history through a streaming job, to backfill it or to rehearse a change."""
 
-import math
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
@@ -9,24 +8,24 @@ from pyspark.sql import functions as F
 from emberline.operators.partitioning import use_idle_cores
 from emberline.storage import Folder
 
-# A delivery becomes one micro-batch, which the cluster should be able to cache.
-ROWS_PER_TASK = 5_000_000
 # Deliveries need only be of equal size to within one part in this many.
 _EVENNESS = 20
 _DELIVERY = "delivery"
 
 
-def replay(table: DataFrame, order: str, inbox: str, min_deliveries: int = 2) -> Iterator[bool]:
-    """Copy `table` to the new folder `inbox` in consecutive stretches of `order`.
+def replay(table: DataFrame, order: str, inbox: str, deliveries: int) -> Iterator[bool]:
+    """Copy `table` to the new folder `inbox` in up to `deliveries` stretches of `order`.
 
     Pauses after each delivery, telling whether it was the last, so that the caller can run a job
-    on the folder. Every row is delivered once, unchanged. A larger table gives more deliveries,
-    but all are written in one pass, out of sight, and each then appears at once.
+    on the folder. Every row is delivered once, unchanged. All deliveries are written in one pass,
+    out of sight, and each then appears at once, to become one micro-batch.
     """
+    if deliveries < 1:
+        raise ValueError("there must be at least one delivery")
     folder = Folder(table.sparkSession, inbox)
     waiting = Folder(table.sparkSession, folder.child("_waiting"))
     numbered = use_idle_cores(table, order).withColumn(
-        _DELIVERY, _delivery_number(table, order, min_deliveries)
+        _DELIVERY, _delivery_number(table, order, deliveries)
     )
     numbered.write.parquet(waiting.path, partitionBy=_DELIVERY)
     names = sorted(waiting.names(), key=lambda name: int(name.removeprefix(f"{_DELIVERY}=")))
@@ -37,9 +36,7 @@ def replay(table: DataFrame, order: str, inbox: str, min_deliveries: int = 2) ->
         yield True
 
 
-def _delivery_number(table: DataFrame, order: str, min_deliveries: int) -> Column:
-    tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    deliveries = max(min_deliveries, math.ceil(table.count() / (tasks * ROWS_PER_TASK)))
+def _delivery_number(table: DataFrame, order: str, deliveries: int) -> Column:
     shares = [number / deliveries for number in range(1, deliveries + 1)]
     ends = table.agg(F.percentile_approx(order, shares, _EVENNESS * deliveries)).first()[0] or []
     number = F.when(F.col(order).isNull(), 0)

@@ -1,6 +1,7 @@
 """Parquet tables with declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from emberline.schemas import TABLES
 
@@ -19,6 +20,15 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def stream_table(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+def file_stream(spark: SparkSession, per_trigger: int = 0) -> DataStreamReader:
+    """A reader that takes at most `per_trigger` files in a micro-batch, oldest first; 0 takes all.
+
+    The other files wait for the next micro-batches.
+    """
+    return spark.readStream.options(**{"maxFilesPerTrigger": per_trigger} if per_trigger else {})
+
+
+def stream_table(spark: SparkSession, folder: str, schema: str, per_trigger: int = 0) -> DataFrame:
     """Follow a folder in which Parquet files keep arriving, such as another job's output."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+    reader = file_stream(spark, per_trigger).schema(schema)
+    return reader.option("recursiveFileLookup", True).parquet(folder)

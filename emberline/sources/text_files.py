@@ -12,13 +12,13 @@ from emberline.operators.lookup import join_lookup
 from emberline.operators.ordering import Ordering, so_far
 from emberline.operators.partitioning import use_idle_cores
 from emberline.schemas import LINES
-from emberline.sources.tables import read_table
+from emberline.sources.tables import file_stream, read_table
 from emberline.storage import materialize
 
 _BLOCK = ["_path", "_block"]
-# `monotonically_increasing_id` counts a task's rows in this many low bits; the rest name the task.
-_ROW_BITS = 33
-# A few numbers per block: some 100 MB for the blocks of 128 TB of text.
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
+BLOCKS_CHANGED = "the text files, or the way they are split, changed after their lines were counted"
+# A path and a few numbers per block: some 200 MB for the blocks of 128 TB of text.
 _BROADCAST_BLOCKS = 1_000_000
 
 
@@ -35,7 +35,7 @@ def read_lines(spark: SparkSession, path: str, input_format: str = "parquet") ->
     """
     if not is_text(input_format):
         return use_idle_cores(read_table(spark, path, LINES), "seq")
-    return number_across_files(*_stored_scan(spark, path))
+    return number_across_files(*_counted_scan(spark, path))
 
 
 def read_unordered_lines(spark: SparkSession, path: str, input_format: str) -> DataFrame:
@@ -47,15 +47,15 @@ def read_unordered_lines(spark: SparkSession, path: str, input_format: str) -> D
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every `line` of the text files, with its `file_name` and its `line_no` there, from 1."""
-    lines, blocks = _stored_scan(spark, path)
+    lines, blocks = _counted_scan(spark, path)
     through = F.sum("lines").over(Window.partitionBy("_path").orderBy("_block"))
     blocks = blocks.withColumns({"_through": through, "file_name": _file_name(F.col("_path"))})
     return _number(lines, blocks, "line_no").select("file_name", "line_no", "line")
 
 
-def stream_text(spark: SparkSession, folder: str) -> DataFrame:
+def stream_text(spark: SparkSession, folder: str, per_trigger: int = 0) -> DataFrame:
     """Follow a folder in which text files keep arriving: `file_name` and `line`."""
-    return spark.readStream.text(folder).select(
+    return file_stream(spark, per_trigger).text(folder).select(
         _file_name(F.col("_metadata.file_name")).alias("file_name"), F.col("value").alias("line")
     )
 
@@ -85,23 +85,25 @@ def number_across_files(scanned: DataFrame, blocks: DataFrame) -> DataFrame:
     return _number(scanned, counted, "seq").select("seq", "line")
 
 
-def _stored_scan(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """The scanned lines and their blocks. A second scan might cut the files differently."""
-    scanned = materialize(in_scan_order(locate_lines(spark.read.text(path))))
+def _counted_scan(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """A scan of the lines, and the stored counts of its blocks. The text itself is not copied.
+
+    Later passes must cut the files as this one did. Splits follow the number of cores, which on a
+    cluster may change, so that number is pinned in the session unless it already is.
+    """
+    context = spark.sparkContext
+    if not context.master.startswith("local[") and spark.conf.get(_MIN_SPLITS, None) is None:
+        spark.conf.set(_MIN_SPLITS, context.defaultParallelism)
+    scanned = in_scan_order(locate_lines(spark.read.text(path)))
     return scanned, materialize(count_blocks(scanned))
 
 
 def _number(scanned: DataFrame, blocks: DataFrame, name: str) -> DataFrame:
     """Count back from `_through`, the number of each block's last line."""
     to_last = F.col("_last") - F.col("_row")
-    with_blocks = join_lookup(
-        scanned.select("_row", "line", F.shiftright("_row", _ROW_BITS).alias("_task")),
-        blocks.withColumn("_task", F.shiftright("_last", _ROW_BITS)),
-        ["_task"],
-        broadcast_rows=_BROADCAST_BLOCKS,
-    )
-    in_block = with_blocks.where((to_last >= 0) & (to_last < F.col("lines")))
-    return in_block.withColumn(name, F.col("_through") - to_last)
+    with_blocks = join_lookup(scanned, blocks, _BLOCK, "left", _BROADCAST_BLOCKS)
+    number = F.when((to_last >= 0) & (to_last < F.col("lines")), F.col("_through") - to_last)
+    return with_blocks.withColumn(name, number.otherwise(F.raise_error(BLOCKS_CHANGED)))
 
 
 def _file_name(uri: Column) -> Column:

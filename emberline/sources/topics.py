@@ -20,37 +20,56 @@ def broker_servers(location: str) -> str | None:
 
 
 def stream_topic(
-    spark: SparkSession, location: str, topic: str, start: str | Mapping[int, int] = "earliest"
+    spark: SparkSession,
+    location: str,
+    topic: str,
+    start: str | Mapping[int, int] = "earliest",
+    per_trigger: int = 0,
+    properties: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """One topic's messages, with the schema `schemas.MESSAGES`.
+    """The messages in all partitions of one topic, with the schema `schemas.MESSAGES`.
 
     `start` tells a broker where a new stream begins: `earliest`, `latest`, or an offset for each
-    partition to read. A capture is always read whole. A broker needs Spark's Kafka connector.
+    partition; the stream refuses to start if one is missing. A capture is always read whole.
+    `per_trigger` limits a micro-batch to so many messages of a broker, or files of a capture.
+    A broker needs Spark's Kafka connector.
     """
     servers = broker_servers(location)
     if servers is None:
-        return stream_table(spark, location, MESSAGES).where(F.col("topic") == topic)
-    options = kafka_options(servers, topic, start)
-    return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
+        return stream_table(spark, location, MESSAGES, per_trigger).where(F.col("topic") == topic)
+    options = connection_options(servers, properties) | consumer_options(topic, start, per_trigger)
+    return from_kafka_records(kafka_records(spark, options))
+
+
+def kafka_records(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
+    return spark.readStream.format("kafka").options(**options).load()
 
 
 def starting_offsets(committed: DataFrame, partitions: int) -> dict[int, int]:
-    """One group's offsets in one topic, and the end for the others of its first `partitions`."""
-    start = dict.fromkeys(range(partitions), _AT_THE_END)
-    start.update(committed.select("partition_no", "next_offset").collect())
-    if not start:
+    """One group's offsets in one topic, and the end for the other partitions.
+
+    The topic has at least `partitions`, and at least those up to the highest with an offset.
+    """
+    known = dict(committed.select("partition_no", "next_offset").collect())
+    count = max([partitions, *(partition + 1 for partition in known)])
+    if not count:
         raise ValueError("the group has no offsets, so the number of partitions must be given")
-    return start
+    return dict.fromkeys(range(count), _AT_THE_END) | known
+
+
+def connection_options(servers: str, properties: Mapping[str, str] | None) -> dict[str, str]:
+    """The connector's options for Kafka client properties, such as `security.protocol`."""
+    properties = {**(properties or {}), "bootstrap.servers": servers}
+    return {f"kafka.{name}": value for name, value in properties.items()}
 
 
-def kafka_options(servers: str, topic: str, start: str | Mapping[int, int]) -> dict[str, str]:
-    options = {"kafka.bootstrap.servers": servers}
-    if isinstance(start, str):
-        return options | {"subscribe": topic, "startingOffsets": start}
-    return options | {
-        "assign": json.dumps({topic: sorted(start)}),
-        "startingOffsets": json.dumps({topic: dict(start)}),
-    }
+def consumer_options(
+    topic: str, start: str | Mapping[int, int], per_trigger: int
+) -> dict[str, str]:
+    """A subscription, unlike an assignment, also takes in the partitions that are added later."""
+    offsets = start if isinstance(start, str) else json.dumps({topic: dict(start)})
+    limit = {"maxOffsetsPerTrigger": str(per_trigger)} if per_trigger else {}
+    return {"subscribe": topic, "startingOffsets": offsets, **limit}
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

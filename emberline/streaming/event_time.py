@@ -1,17 +1,20 @@
 """Windows and deadlines on a stream, driven by a watermark that moves with every row.
 
-Micro-batches must follow the order of arrival. Each function here handles one of them, and returns
-what became certain in it.
+Micro-batches must follow the order of arrival, or the job fails. Each function here handles one of
+them, and returns what became certain in it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from emberline.functions.measures import Measure, from_parts
+from emberline.functions.measures import Measure, from_parts, from_rows
+from emberline.functions.times import AFTER_ALL_TIME, BEFORE_ALL_TIME
 from emberline.operators.alerts import ALERT_TS, silences
+from emberline.operators.keyed_process import KEY_STATE, KeyedProcess, emitted, trace_process
 from emberline.operators.lateness import (
     accepted,
     accumulate_firings,
@@ -19,14 +22,14 @@ from emberline.operators.lateness import (
     firing_parts,
 )
 from emberline.operators.ordering import Ordering
-from emberline.operators.rising import trace_rises
+from emberline.operators.rising import RISE_STATE, trace_rises
 from emberline.operators.rolling import last_per_key
 from emberline.operators.time_windows import WINDOW_END
 from emberline.operators.watermarks import WATERMARK, replay_progress
+from emberline.streaming.agenda import Agenda
+from emberline.streaming.keyed_state import KeyedState
 from emberline.streaming.micro_batches import MicroBatch
 
-_BEFORE_ALL_TIME, _AFTER_ALL_TIME = -(2**62), 2**62
-
 
 @dataclass(frozen=True, eq=False)
 class TimedBatch:
@@ -44,13 +47,14 @@ class TimedBatch:
 
 
 def advance_watermark(batch: MicroBatch, time: str, order: str, delay: int) -> TimedBatch:
+    batch.check_order(order)
     progress = replay_progress(batch.rows, time, order, delay, batch.recalled("latest_time"))
-    watermark = _BEFORE_ALL_TIME
+    watermark = BEFORE_ALL_TIME
     if batch.is_closing:
-        watermark = _AFTER_ALL_TIME
-    elif (latest := progress.latest()) is not None:
-        watermark = latest - delay
-        batch.remember("latest_time", latest)
+        watermark = AFTER_ALL_TIME
+    elif progress.latest is not None:
+        watermark = progress.latest - delay
+        batch.remember("latest_time", progress.latest)
     return TimedBatch(batch, progress.rows, time, order, watermark)
 
 
@@ -68,27 +72,78 @@ def due_silences(timed: TimedBatch, keys: Sequence[str], timeout: int) -> DataFr
 
 
 def due_rises(timed: TimedBatch, keys: Sequence[str], value: str, interval: int) -> DataFrame:
-    """The keys and `alert_ts` of the rising alerts whose deadline the watermark has now passed.
+    """The keys and `alert_ts` of the rising alerts whose deadline the watermark has now passed."""
+    is_due = F.coalesce(F.col(ALERT_TS) < timed.watermark, F.lit(False))
+
+    def advance(rows: DataFrame, by: Ordering, states: DataFrame) -> tuple[DataFrame, DataFrame]:
+        traced = timed.batch.keep(trace_rises(rows, by, value, interval, states))
+        return traced.where(is_due).select(*keys, ALERT_TS), traced.where(~is_due)
+
+    return _with_timers(timed, keys, RISE_STATE, ALERT_TS, advance)
+
+
+def due_process_results(timed: TimedBatch, keys: Sequence[str], process: KeyedProcess) -> DataFrame:
+    """The keys and what a caller's rules emit for the rows and timers that are now in the past."""
+
+    def advance(rows: DataFrame, by: Ordering, states: DataFrame) -> tuple[DataFrame, DataFrame]:
+        traced = timed.batch.keep(trace_process(rows, by, process, states, timed.watermark))
+        return emitted(traced, keys), traced.where("saved IS NOT NULL")
+
+    return _with_timers(timed, keys, KEY_STATE, "next_timer", advance)
+
+
+def _with_timers(
+    timed: TimedBatch,
+    keys: Sequence[str],
+    state_columns: str,
+    timer: str,
+    advance: Callable[[DataFrame, Ordering, DataFrame], tuple[DataFrame, DataFrame]],
+) -> DataFrame:
+    """Let `advance` turn the ready rows and their keys' states into results and new states.
 
-    Rows ahead of the watermark wait, since a row with an earlier time may yet arrive.
+    Rows ahead of the watermark wait, since a row with an earlier time may yet arrive. A key is
+    left alone unless it has a ready row, or the watermark has passed the `timer` of its state.
     """
-    batch, time = timed.batch, F.col(timed.time)
+    batch, arrived = timed.batch, timed.punctual_rows().drop(WATERMARK)
+    waiting = Agenda(batch, "waiting", arrived.schema, timed.time, timed.watermark)
+    ready = arrived.where(F.col(timed.time) <= timed.watermark).unionByName(waiting.due())
+    waiting.defer(arrived)
+
+    key_fields, state_fields = arrived.select(*keys).schema, StructType.fromDDL(state_columns)
+    timer_schema = StructType([*key_fields, state_fields[timer]])
+    timers = Agenda(batch, "timers", timer_schema, timer, timed.watermark - 1)
+    state = KeyedState(batch, "keys", keys, StructType([*key_fields, *state_fields]))
+    before = batch.keep(state.of(ready.select(*keys).unionByName(timers.due().drop(timer))))
+
     by = Ordering(keys, [timed.time, timed.order], sample_by=[timed.order])
-    rows = batch.with_carried("waiting", timed.punctual_rows().select(*keys, *by.order, value))
-    batch.carry("waiting", rows.where(time > timed.watermark))
+    results, after = advance(ready, by, before)
+    if not batch.is_closing:
+        state.update(after, replacing=before)
+        timers.defer(after.select(*keys, timer))
+    return results
 
-    ready = rows.where(time <= timed.watermark)
-    traced = batch.keep(trace_rises(ready, by, value, interval, batch.carried("deadlines")))
-    is_due = F.coalesce(F.col(ALERT_TS) < timed.watermark, F.lit(False))
-    batch.carry("deadlines", traced.where(~is_due))
-    return traced.where(is_due).select(*keys, ALERT_TS)
+
+def due_aggregates(
+    timed: TimedBatch, keys: Sequence[str], size: int, **measures: Measure
+) -> DataFrame:
+    """The keys, `window_end` and measures over the on-time rows of each window that now closes.
+
+    Only one row per open window is carried, and a closed window is forgotten.
+    """
+    batch, window = timed.batch, [*keys, WINDOW_END]
+    on_time = accepted(classify_arrivals(timed.rows, timed.time, size))
+    parts = batch.with_carried("open_windows", on_time.groupBy(*window).agg(*from_rows(measures)))
+    windows = batch.keep(parts.groupBy(*window).agg(*from_parts(measures)))
+    is_closed = F.col(WINDOW_END) <= timed.watermark
+    batch.carry("open_windows", windows.where(~is_closed))
+    return windows.where(is_closed)
 
 
 def due_windows(timed: TimedBatch, size: int) -> DataFrame:
     """All on-time rows of the windows that close in this micro-batch, with their `window_end`.
 
     Any batch operator can then be applied to whole windows. Rows wait until theirs closes, so
-    prefer `due_firings` for results that can be merged.
+    prefer `due_aggregates` for results that can be merged.
     """
     batch = timed.batch
     on_time = accepted(classify_arrivals(timed.rows, timed.time, size))

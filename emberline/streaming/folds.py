@@ -16,7 +16,8 @@ def run_fold(
 ) -> DataFrame:
     """Keep each key's state in the table `states`, and return the results as they then stand.
 
-    Each micro-batch is folded by itself, and merged onto what came before.
+    Each micro-batch is folded by itself, and merged onto what came before. Batches must therefore
+    follow the first order column, a whole number; the job fails if one reaches back.
     """
     if fold.merge is None:
         raise ValueError("a fold needs a merge rule to run on a stream")
@@ -29,6 +30,7 @@ def run_fold(
     table = MergedTable(stream.sparkSession, f"{folder}/states", schema, merge)
 
     def step(batch: MicroBatch) -> None:
+        batch.check_order(by.order[0])
         states = merge_states(ordered_states(batch.rows, by, fold), by.keys, fold)
         table.apply(batch.number, states.withColumn(SEGMENT, F.lit(batch.number)))
 

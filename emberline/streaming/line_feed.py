@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from emberline.schemas import LINES
 from emberline.sources import text_files
-from emberline.sources.tables import stream_table
+from emberline.sources.tables import file_stream, stream_table
 from emberline.streaming.micro_batches import MicroBatch, run_micro_batches
 
 
@@ -18,13 +18,14 @@ def run_on_lines(
     folder: str,
     step: Callable[[MicroBatch, DataFrame], None],
     every: str | None = None,
+    per_trigger: int = 0,
 ) -> None:
     """Call `step` with each micro-batch and its lines, as `seq` and `line`."""
     if text_files.is_text(input_format):
-        stream = text_files.locate_lines(spark.readStream.text(source))
+        stream = text_files.locate_lines(file_stream(spark, per_trigger).text(source))
         run_micro_batches(stream, folder, lambda batch: step(batch, _number_lines(batch)), every)
     else:
-        stream = stream_table(spark, source, LINES)
+        stream = stream_table(spark, source, LINES, per_trigger)
         run_micro_batches(stream, folder, lambda batch: step(batch, batch.rows), every)
 
 

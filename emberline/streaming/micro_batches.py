@@ -11,11 +11,13 @@ A job owns one folder:
     <output>/         one subfolder per micro-batch, each written exactly once
 """
 
+import uuid
 from collections.abc import Callable
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from emberline.session import stream_settings
@@ -26,6 +28,7 @@ from emberline.storage import Folder
 
 # The empty batch that ends a feed comes after all that Spark numbers.
 CLOSING_BATCH = 2**31 - 1
+OUT_OF_ORDER = "a micro-batch holds rows that come before those of an earlier one"
 _CLOSED = "_closed"
 _POLL_SECONDS = 0.2
 
@@ -38,14 +41,19 @@ class JobFolder(Folder):
         self._logs: dict[str, BatchLog] = {}
         self._tables: dict[str, MergedTable] = {}
 
+    def identity(self) -> str:
+        """A name that this job keeps across restarts, and that no other job has."""
+        self.write_note("_identity", uuid.uuid4().hex)
+        return self.read_note("_identity")
+
     def log(self, name: str) -> BatchLog:
         if name not in self._logs:
             self._logs[name] = BatchLog(self.spark, self.child(name))
         return self._logs[name]
 
-    def table(self, name: str, schema: StructType, merge: Merge) -> MergedTable:
+    def table(self, name: str, schema: StructType, merge: Merge, **options) -> MergedTable:
         if name not in self._tables:
-            self._tables[name] = MergedTable(self.spark, self.child(name), schema, merge)
+            self._tables[name] = MergedTable(self.spark, self.child(name), schema, merge, **options)
         return self._tables[name]
 
 
@@ -54,7 +62,7 @@ class MicroBatch:
 
     def __init__(self, rows: DataFrame, number: int, home: JobFolder, cleanup: ExitStack):
         self.rows, self.number = rows, number
-        self.log, self.table = home.log, home.table
+        self.log, self.table, self.job_identity = home.log, home.table, home.identity
         self._cleanup = cleanup
 
     @property
@@ -94,6 +102,15 @@ class MicroBatch:
     def remember(self, name: str, value: int) -> None:
         self._trimmed_state(name).append_note(self.number, str(value))
 
+    def check_order(self, order: str) -> None:
+        """Fail unless all rows come after those of earlier batches in a whole-number column."""
+        first, last = self.rows.agg(F.min(order), F.max(order)).first()
+        if first is None:
+            return
+        if (reached := self.recalled(f"last_{order}")) is not None and first <= reached:
+            raise ValueError(OUT_OF_ORDER)
+        self.remember(f"last_{order}", last)
+
     def _trimmed_state(self, name: str) -> BatchLog:
         """Only the previous version is still needed, should this micro-batch be run again."""
         state = self.log(f"state/{name}")
@@ -102,45 +119,31 @@ class MicroBatch:
 
 
 def run_stream(
-    spark: SparkSession,
-    writer: DataStreamWriter,
-    folder: str,
-    every: str | None = None,
-    is_finished: Callable[[StreamingQuery], bool] | None = None,
+    spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None = None
 ) -> None:
     """Run a stream from where it last stopped.
 
-    By default it takes all input that is there and then ends, or is ended once it `is_finished`.
-    With `every`, such as `"10 seconds"`, it looks for input at that interval until it is stopped.
+    By default it takes all input that is there and then ends. With `every`, such as
+    `"10 seconds"`, it looks for input at that interval until it is stopped.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with stream_settings(spark):
         query = writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
     try:
+        # Short waits leave room for an interrupt.
         while not query.awaitTermination(_POLL_SECONDS):
-            if is_finished and not every and is_finished(query):
-                break
+            pass
     finally:
         query.stop()
 
 
-def append_to_table(
-    stream: DataFrame,
-    folder: str,
-    every: str | None = None,
-    is_finished: Callable[[StreamingQuery], bool] | None = None,
-) -> DataFrame:
+def append_to_table(stream: DataFrame, folder: str, every: str | None = None) -> DataFrame:
     """`run_stream` into Spark's own exactly-once file sink, at `table`. Returns all its rows."""
     writer = stream.writeStream.format("parquet").option("path", f"{folder}/table")
-    run_stream(stream.sparkSession, writer, folder, every, is_finished)
+    run_stream(stream.sparkSession, writer, folder, every)
     return read_output(stream.sparkSession, folder, "table", stream.schema)
 
 
-def check_ending(every: str | None, end_of_input: bool) -> None:
-    if every and end_of_input:
-        raise ValueError("a job cannot both keep looking for input and take it as ended")
-
-
 def run_micro_batches(
     stream: DataFrame,
     folder: str,
@@ -154,7 +157,8 @@ def run_micro_batches(
     `end_of_input` declares that no more input will come. `step` is then called once more, with an
     empty closing batch, and the job refuses any later input.
     """
-    check_ending(every, end_of_input)
+    if every and end_of_input:
+        raise ValueError("a job cannot both keep looking for input and take it as ended")
     spark = stream.sparkSession
     home = JobFolder(spark, folder)
 

@@ -3,15 +3,15 @@
 from dataclasses import dataclass, field, replace
 from typing import NoReturn
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.measures import count
 from emberline.operators.ordering import Field, Nearby, Ordering, Running, overall, so_far
-from emberline.streaming.micro_batches import MicroBatch
+from emberline.streaming.keyed_state import KeyedState
+from emberline.streaming.micro_batches import OUT_OF_ORDER, MicroBatch
 
-OUT_OF_ORDER = "a micro-batch holds rows that come before those of an earlier one"
-_BATCH = "_batch"
+_IS_NEW = "_is_new"
 
 
 def continuing(batch: MicroBatch, by: Ordering, name: str = "keys") -> Ordering:
@@ -28,8 +28,7 @@ class _ContinuedOrdering(Ordering):
     """The state is each key's last few rows, which are scanned again along with the new ones.
 
     They give functions of nearby rows their context. For running fields, the very last of them
-    contributes the result so far, and the others nothing. Most micro-batches scan and write the
-    state of their own keys only; now and then one takes all keys along, to give a new snapshot.
+    contributes the result so far, and the others nothing.
     """
 
     batch: MicroBatch = field(kw_only=True)
@@ -44,48 +43,25 @@ class _ContinuedOrdering(Ordering):
         if any(f.ahead for f in nearby) or not all(f.is_cumulative for f in running.values()):
             raise ValueError("a stream supports only so_far, previous and trailing fields")
 
-        number = self.batch.number
         shares = {f"_share_{name}": f.measure.value for name, f in running.items()}
-        new = rows.withColumns({_BATCH: F.lit(number), **shares})
-        table = self.batch.table(f"state/{self.name}", new.schema, self._merge_states)
-        takes_all_keys = table.is_due(number)
-        old = table.read(before=number)
-        if not takes_all_keys:
-            old = self._with_keys_of(old, rows)
+        new = rows.withColumns(shares)
+        state = KeyedState(self.batch, self.name, self.keys, new.schema)
+        old = state.of(rows).withColumn(_IS_NEW, F.lit(False))
+        both = new.withColumn(_IS_NEW, F.lit(True)).unionByName(old)
 
         fields = fields | {
             name: replace(f, measure=f.measure.of(f"_share_{name}")) for name, f in running.items()
         }
-        scanned = self.batch.keep(self._scan_with_age(new.unionByName(old), fields).drop(*shares))
+        scanned = self.batch.keep(self._scan_with_age(both, fields).drop(*shares))
         age, reach = F.col("_age"), max([1, *(f.back for f in nearby)])
-        state = scanned.where(age < reach).select(
-            *rows.columns,
-            F.lit(number).alias(_BATCH),
-            *[F.when(age == 0, F.col(name)).alias(f"_share_{name}") for name in running],
-        )
-        if takes_all_keys:
-            table.replace(number, state)
-        else:
-            table.apply(number, state)
-        return scanned.where(F.col(_BATCH) == number).select(*rows.columns, *fields)
+        totals = {f"_share_{name}": F.when(age == 0, F.col(name)) for name in running}
+        state.update(scanned.where(age < reach).withColumns(totals))
+        return scanned.where(_IS_NEW).select(*rows.columns, *fields)
 
     def _scan_with_age(self, rows: DataFrame, fields: dict[str, Field]) -> DataFrame:
         """Also add `_age`, the number of the key's later rows. Old rows must precede new ones."""
-        is_new = F.col(_BATCH) == self.batch.number
+        is_new = F.col(_IS_NEW)
         counts = {"_new": so_far(count(is_new)), "_nth": so_far(count()), "_all": overall(count())}
         scanned = Ordering(self.keys, self.order, self.sample_by).scan(rows, **fields, **counts)
         age = F.when(is_new | (F.col("_new") == 0), F.col("_all") - F.col("_nth"))
         return scanned.withColumn("_age", age.otherwise(F.raise_error(OUT_OF_ORDER))).drop(*counts)
-
-    def _with_keys_of(self, state: DataFrame, rows: DataFrame) -> DataFrame:
-        if not self.keys:
-            return state
-        # Hashes also match null keys. A collision only takes one more key along.
-        present = rows.select(F.xxhash64(*self.keys).alias("_present")).distinct()
-        return state.join(present, F.xxhash64(*self.keys) == F.col("_present"), "left_semi")
-
-    def _merge_states(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        """Each key's rows from the latest batch that wrote it."""
-        latest = F.max(_BATCH).over(Window.partitionBy(*self.keys))
-        versions = stored.unionByName(changes).withColumn("_latest", latest)
-        return versions.where(F.col(_BATCH) == F.col("_latest")).drop("_latest")

@@ -4,18 +4,29 @@ What was seen is logged per micro-batch. A batch reads back only the entries tha
 usually the last one or two, but as many as it takes if its rows reach far back.
 """
 
+import json
+from collections.abc import Iterator
 from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.times import MICROS
-from emberline.operators.lookup import join_lookup
-from emberline.operators.offsets import MESSAGE, PARTITION, distinct_messages, unconsumed
-from emberline.operators.quality import drop_resends
+from emberline.functions.times import BEFORE_ALL_TIME, MICROS
+from emberline.operators.lookup import BROADCAST_ROWS, join_lookup
+from emberline.operators.offsets import MESSAGE, PARTITION, distinct_messages
+from emberline.operators.quality import READING, drop_resends
+from emberline.sinks.batch_log import BatchLog
 from emberline.streaming.micro_batches import MicroBatch
 
-CONSUMED, PROGRESS = "messages", "offsets"
+_OFFSETS = "topic string, partition_no bigint, next_offset bigint"
+
+
+class _Clock(NamedTuple):
+    """A batch's `latest` arrival time, and the last batch before it with a later one, or -1."""
+
+    latest: int
+    outdone_by: int
 
 
 def without_resends(batch: MicroBatch, within_seconds: int) -> DataFrame:
@@ -24,57 +35,78 @@ def without_resends(batch: MicroBatch, within_seconds: int) -> DataFrame:
     The result is exact even if the collector's clock is set back, as far as the log of sightings
     reaches. Its older entries may be expired at any time.
     """
+    batch.check_order("seq")
     sightings, clocks = batch.log("state/sightings"), batch.log("state/clocks")
     sightings.append(batch.number, batch.rows)
     rows = sightings.read([batch.number], batch.rows.schema)
     arrived = F.unix_micros("ingest_time")
-    earliest, latest = rows.agg(F.min(arrived), F.max(arrived)).first()
-
-    # A batch's clock is the latest arrival time up to and including it, so it never falls.
-    def clock(number: int) -> int:
-        return int(clocks.read_note(number)) if number >= 0 else -(2**63)
-
-    before = clock(batch.number - 1)
-    clocks.append_note(batch.number, str(before if latest is None else max(before, latest)))
-    if earliest is None:
+    count, earliest, latest, *ts_range = rows.agg(
+        F.count("*"), F.min(arrived), F.max(arrived), F.min("ts"), F.max("ts")
+    ).first()
+    latest = latest if count else BEFORE_ALL_TIME
+    outdone_by = next(_reaching(clocks, batch.number, latest + 1), -1)
+    clocks.append_note(batch.number, json.dumps(_Clock(latest, outdone_by)))
+    if not count:
         return rows
 
-    horizon = earliest - within_seconds * MICROS
-    rows = rows.withColumn("_is_new", F.lit(True))
-    if recent := list(takewhile(lambda n: clock(n) >= horizon, sightings.back_from(batch.number))):
-        # Cut by arrival number, not by time, so that no reading's true predecessor is skipped.
-        seen = sightings.read(recent, batch.rows.schema)
-        first_needed = seen.where(arrived >= horizon).agg(F.min("seq")).first()[0]
-        rows = rows.unionByName(seen.where(F.col("seq") >= first_needed), allowMissingColumns=True)
-    return drop_resends(rows, within_seconds).where("_is_new").drop("_is_new")
-
-
-def consume_once(batch: MicroBatch, committed: DataFrame) -> None:
-    """Append the messages from the `committed` offsets on to the output `messages`, once each.
-
-    The output `offsets` records after every micro-batch how far each partition has been read, in
-    the same form as the committed offsets.
-    """
-    progress, consumed = batch.log(PROGRESS), batch.log(CONSUMED)
-    wanted = unconsumed(batch.rows.select(*MESSAGE, "payload"), committed)
-    messages = batch.keep(distinct_messages(wanted))
+    def equal_readings(numbers: list[int]) -> DataFrame:
+        own = rows.select(*READING)
+        own = F.broadcast(own) if count <= BROADCAST_ROWS else own.distinct()
+        seen = sightings.read(numbers, rows.schema).where(F.col("ts").between(*ts_range))
+        return sightings.with_numbers(seen).join(own, list(READING), "left_semi")
+
+    horizon, history = earliest - within_seconds * MICROS, rows.withColumn("_is_new", F.lit(True))
+    if recent := list(takewhile(sightings.has, _reaching(clocks, batch.number, horizon))):
+        (first,) = equal_readings(recent).where(arrived >= horizon).agg(F.min("batch")).first()
+        if first is not None:
+            # From there on, take old arrival times too, so that no true predecessor is skipped.
+            since = equal_readings(list(range(first, batch.number))).drop("batch")
+            history = history.unionByName(since, allowMissingColumns=True)
+    return drop_resends(history, within_seconds).where("_is_new").drop("_is_new")
+
+
+def _reaching(clocks: BatchLog, before: int, time: int) -> Iterator[int]:
+    """The earlier batches with an arrival at or after `time`, newest first."""
+    number = before - 1
+    while number >= 0:
+        clock = _Clock(*json.loads(clocks.read_note(number)))
+        if clock.latest >= time:
+            yield number
+        number = number - 1 if clock.latest >= time else clock.outdone_by
+
+
+def first_deliveries(batch: MicroBatch, messages: DataFrame) -> DataFrame:
+    """The messages that no earlier micro-batch passed here, once each. Only offsets are logged."""
+    delivered, progress = batch.log("state/delivered"), batch.log("state/progress")
+    messages = batch.keep(distinct_messages(messages))
+    offsets = messages.select(*MESSAGE)
     spans = batch.keep(
-        messages.groupBy(*PARTITION).agg(
-            F.min("msg_offset").alias("msg_offset"), (F.max("msg_offset") + 1).alias("_end")
+        offsets.groupBy(*PARTITION).agg(
+            F.min("msg_offset").alias("first"), (F.max("msg_offset") + 1).alias("next_offset")
         )
     )
 
     def had_passed_some(number: int) -> bool:
-        reached = join_lookup(spans, progress.read([number], committed.schema), PARTITION)
-        return not reached.where(F.col("msg_offset") < F.col("next_offset")).isEmpty()
+        reached = join_lookup(
+            spans.drop("next_offset"), progress.read([number], _OFFSETS), PARTITION
+        )
+        return not reached.where("first < next_offset").isEmpty()
 
     if overlapping := list(takewhile(had_passed_some, progress.back_from(batch.number))):
-        seen = consumed.read(overlapping, messages.schema)
-        messages = messages.join(seen.select(*MESSAGE), list(MESSAGE), "left_anti")
-    batch.emit(CONSUMED, messages)
-
-    before = progress.read([batch.number - 1], committed.schema) if batch.number else committed
-    after = before.join(spans, list(PARTITION), "left").withColumn(
-        "next_offset", F.greatest("next_offset", "_end")
-    )
-    batch.emit(PROGRESS, after.select(committed.columns))
+        seen = delivered.read(overlapping, offsets.schema)
+        messages = batch.keep(messages.join(seen, list(MESSAGE), "left_anti"))
+    delivered.append(batch.number, messages.select(*MESSAGE))
+
+    ends = spans.drop("first")
+    if batch.number:
+        ends = ends.unionByName(progress.read([batch.number - 1], _OFFSETS))
+    furthest = F.max("next_offset").alias("next_offset")
+    progress.append(batch.number, ends.groupBy(*PARTITION).agg(furthest))
+    return messages
+
+
+def offsets_reached(batch: MicroBatch, committed: DataFrame) -> DataFrame:
+    """Each partition's `next_offset` after this batch's `first_deliveries`, or as committed."""
+    reached = batch.log("state/progress").read([batch.number], _OFFSETS)
+    both = reached.unionByName(committed.select(reached.columns))
+    return both.groupBy(*PARTITION).agg(F.max("next_offset").alias("next_offset"))

@@ -1,67 +1,48 @@
-"""Timers on the cluster's own clock, kept in Spark's keyed state.
+"""Time on the cluster's own clock.
 
-Deadlines in event time pass only while some sensor keeps sending. These also fire when the whole
-feed has gone quiet.
+Deadlines in event time pass only while some sensor keeps sending. Those on this clock also pass
+when the whole feed has gone quiet.
 """
 
-from collections.abc import Iterator
-
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+
+from emberline.streaming.micro_batches import MicroBatch
 
-from emberline.functions.times import MILLIS
 
-_PRESENCE = "first_seen_ms bigint, last_seen_ms bigint, n bigint"
+def stamp_arrivals(batch: MicroBatch) -> DataFrame:
+    """The batch's rows with `seen_ms`, the moment at which an executor took up each of them.
+
+    The stamps are stored before any use, so work that is run again sees the same ones.
+    """
+    now = F.reflect(F.lit("java.lang.System"), F.lit("currentTimeMillis")).cast("bigint")
+    stamped = batch.rows.withColumn("seen_ms", now)
+    batch.carry("arrivals", stamped)
+    return batch.log("state/arrivals").read([batch.number], stamped.schema)
 
 
 def gone_quiet(stream: DataFrame, key: str, timeout_seconds: int) -> DataFrame:
     """A row whenever nothing has arrived for a key in `timeout_seconds`; it is then forgotten.
 
     The row tells when the key was first and last seen, its rows `n` in between, and `alert_ms`.
-    Each task counts its rows per key first, so a hot key reaches its state as a few counts.
+    These are Spark's own session windows over the times of micro-batches, so a hot key is reduced
+    before the shuffle. A heartbeat in every trigger closes them even if no input comes.
     """
-    key_field = f"{key} {stream.schema[key].dataType.simpleString()}"
-    alert_type = StructType.fromDDL(f"{key_field}, {_PRESENCE}, alert_ms bigint")
-
-    def count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch(batch[key].value_counts().flatten(), names=[key, "n"])
-
-    def watch(
-        group: tuple, counts: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        now = state.getCurrentProcessingTimeMs()
-        if state.hasTimedOut:
-            alert = (*group, *state.get, now)
-            state.remove()
-            yield pd.DataFrame([alert], columns=alert_type.names)
-        else:
-            first_seen, _, n = state.get if state.exists else (now, now, 0)
-            state.update((first_seen, now, n + sum(int(part["n"].sum()) for part in counts)))
-            state.setTimeoutDuration(timeout_seconds * MILLIS)
-
+    heartbeat = stream.sparkSession.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
+    beats = heartbeat.option("numPartitions", 1).load().select(F.lit(False).alias("_is_input"))
+    arrivals = stream.select(key, F.lit(True).alias("_is_input"))
     return (
-        stream.select(key)
-        .mapInArrow(count_keys, f"{key_field}, n bigint")
-        .groupBy(key)
-        .applyInPandasWithState(
-            watch,
-            outputStructType=alert_type,
-            stateStructType=_PRESENCE,
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.ProcessingTimeTimeout,
+        arrivals.unionByName(beats, allowMissingColumns=True)
+        .withColumn("_seen", F.current_timestamp())
+        .withWatermark("_seen", "0 seconds")
+        .groupBy(key, "_is_input", F.session_window("_seen", f"{timeout_seconds} seconds"))
+        .agg(
+            F.unix_millis(F.min("_seen")).alias("first_seen_ms"),
+            F.unix_millis(F.max("_seen")).alias("last_seen_ms"),
+            F.count_if("_is_input").alias("n"),
         )
-    )
-
-
-def has_no_timers_left(query: StreamingQuery) -> bool:
-    """Spark keeps a stream with such timers running for good, so its end must be told this way."""
-    # The first batch of a run may be left over from the previous one, with new input waiting.
-    return any(
-        batch.numInputRows == 0 and all(state.numRowsTotal == 0 for state in batch.stateOperators)
-        for batch in query.recentProgress[1:]
+        # A filter on the flag itself would be pushed down, and stop the heartbeat.
+        .where("n > 0")
+        .drop("_is_input", "session_window")
+        .withColumn("alert_ms", F.unix_millis(F.current_timestamp()))
     )

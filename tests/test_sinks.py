@@ -1,6 +1,8 @@
 """The stores. External ones are stood in for by files, or by a database inside this process."""
 
+import io
 import json
+import urllib.request
 import uuid
 from functools import partial
 from pathlib import Path
@@ -17,7 +19,7 @@ from emberline.sinks.batch_log import BatchLog
 from emberline.sinks.jdbc import upsert_statements
 from emberline.sinks.merged_table import MergedTable, upsert
 from emberline.storage import Folder, shared_root, work_folder
-from tests.helpers import NAN, assert_rows, deliver
+from tests.helpers import INF, NAN, assert_rows, deliver
 
 
 def test_work_folders_lie_in_the_shared_folder(spark):
@@ -66,7 +68,7 @@ def test_a_merged_table_counts_each_batch_once_and_is_rewritten_rarely(spark, tm
             table.apply(number, spark.range(size).withColumn("n", F.lit(1).cast("bigint")))
         totals = table.read().agg(F.count("*"), F.sum("n"))
         assert_rows(totals, [(20_000, sum(sizes[: number + 1]))])
-    assert BatchLog(spark, str(tmp_path / "snapshots")).numbers() == [2, 7]
+    assert BatchLog(spark, str(tmp_path / "snapshots")).numbers() == [0, 6]
 
 
 def test_upsert_updates_every_copy_and_ignores_older_changes(spark):
@@ -98,13 +100,23 @@ def test_the_database_ends_with_the_last_arrivals(spark, tmp_path):
     assert_rows(spark.read.jdbc(url, "sensor_temp"), expected)
 
     deliver(tmp_path / "in", [(6, "b,2,NaN")], schemas.LINES)
-    stored = job(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    stored = job(spark, str(tmp_path / "in"), str(tmp_path / "out"), non_finite_as_null=True)
     assert_rows(stored, [*expected[:-1], ("b", NAN)])
     assert_rows(spark.read.jdbc(url, "sensor_temp"), [*expected[:-1], ("b", None)])
     tables = spark.read.jdbc(url, "SYS.SYSTABLES").where("TABLETYPE = 'T'").select("TABLENAME")
     assert_rows(tables, [("SENSOR_TEMP",)])
 
 
+def test_the_database_is_sent_nan_and_infinity_unless_told_otherwise(spark, tmp_path, monkeypatch):
+    sent = []
+    monkeypatch.setattr(connectors, "upsert_rows", lambda rows, *_: sent.extend(rows.collect()))
+    deliver(tmp_path / "in", [(1, "a,1,NaN"), (2, "b,1,-Infinity")], schemas.LINES)
+    connectors.keep_latest_in_table(
+        spark, str(tmp_path / "in"), str(tmp_path / "out"), jdbc_url="-"
+    )
+    assert_rows(spark.createDataFrame(sent), [("a", NAN), ("b", -INF)])
+
+
 def test_sql_names_are_checked():
     with pytest.raises(ValueError, match="plain SQL name"):
         upsert_statements("two words", "stage", ["id", "temp"], ["id"])
@@ -125,12 +137,16 @@ def test_the_hash_ends_with_the_last_arrivals(spark, tmp_path):
     assert fields == {"a": "2.0", 'q"\\é': "1.0E7", "b": "3.0"}
 
 
-def test_documents_sent_again_replace_themselves(spark, tmp_path):
+def test_documents_replace_their_own_copies_but_not_those_of_another_feed(spark, tmp_path):
     def transport(body):
         (tmp_path / f"{uuid.uuid4().hex}.request").write_bytes(body)
         return {"errors": False}
 
     run_on_deliveries(spark, tmp_path, connectors.index_readings, transport=transport)
+    deliver(tmp_path / "other", [(1, "c,5,4")], schemas.LINES)
+    folders = str(tmp_path / "other"), str(tmp_path / "other-out")
+    connectors.index_readings(spark, *folders, transport=transport)
+    own, other = ((tmp_path / job / "_identity").read_text() for job in ("out", "other-out"))
     index = {}
     for request in tmp_path.glob("*.request"):
         *lines, end = request.read_text().split("\n")
@@ -138,18 +154,33 @@ def test_documents_sent_again_replace_themselves(spark, tmp_path):
         for action, document in zip(lines[::2], lines[1::2], strict=True):
             index[tuple(json.loads(action)["index"].values())] = json.loads(document)
     assert index == {
-        ("sensor", "readingdata", "1"): {"id": "a", "temp": "1.0", "ts": "9"},
-        ("sensor", "readingdata", "2"): {"id": 'q"\\é', "temp": "1.0E7", "ts": "1"},
-        ("sensor", "readingdata", "4"): {"id": "a", "temp": "2.0", "ts": "3"},
-        ("sensor", "readingdata", "5"): {"id": "b", "temp": "3.0", "ts": "1"},
+        ("sensor", "readingdata", f"{other}-1"): {"id": "c", "temp": "4.0", "ts": "5"},
+        ("sensor", "readingdata", f"{own}-1"): {"id": "a", "temp": "1.0", "ts": "9"},
+        ("sensor", "readingdata", f"{own}-2"): {"id": 'q"\\é', "temp": "1.0E7", "ts": "1"},
+        ("sensor", "readingdata", f"{own}-4"): {"id": "a", "temp": "2.0", "ts": "3"},
+        ("sensor", "readingdata", f"{own}-5"): {"id": "b", "temp": "3.0", "ts": "1"},
     }
 
 
 def test_a_refused_document_fails_the_write(spark):
     readings = spark.createDataFrame([(1, "a", 1, 1.0)], schemas.READINGS)
     reply = {"errors": True, "items": [{"index": {}}, {"index": {"error": "index is read-only"}}]}
+    documents = search.as_documents(readings, "sensor", "")
     with pytest.raises(PythonException, match="index is read-only"):
-        search.index_documents(search.as_documents(readings, "sensor", ""), lambda body: reply)
+        search.index_documents(documents, F.col("seq"), lambda body: reply)
+
+
+def test_a_request_goes_on_to_the_next_search_host(monkeypatch):
+    def answer(request, timeout):
+        if request.full_url != "http://up.invalid/_bulk":
+            raise ConnectionRefusedError
+        return io.BytesIO(b'{"errors": false}')
+
+    monkeypatch.setattr(urllib.request, "urlopen", answer)
+    post = search.http_transport("http://down.invalid, http://up.invalid/")
+    assert all(post(b"") == {"errors": False} for _ in range(20))
+    with pytest.raises(ExceptionGroup, match="no search host"):
+        search.http_transport("http://down.invalid")(b"")
 
 
 def test_messages_take_the_shape_of_kafka_records(spark):

@@ -12,7 +12,7 @@ from emberline.operators.partitioning import use_idle_cores
 from emberline.sources import topics
 from emberline.sources.literals import from_sequence, from_values, no_rows
 from emberline.sources.replay import replay
-from emberline.sources.text_files import read_lines, read_numbered_lines
+from emberline.sources.text_files import BLOCKS_CHANGED, read_lines, read_numbered_lines
 from tests.helpers import assert_rows, plan_text
 
 
@@ -46,6 +46,15 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, small_b
     assert_rows(read_lines(spark, str(tmp_path), "text"), in_order)
 
 
+def test_numbering_fails_if_the_files_are_cut_anew(spark, tmp_path, request):
+    (tmp_path / "big.txt").write_text("line\n" * 500)
+    numbered = read_numbered_lines(spark, str(tmp_path))
+    assert "FileScan text" in plan_text(numbered)
+    request.getfixturevalue("small_blocks")
+    with pytest.raises(Exception, match=BLOCKS_CHANGED):
+        numbered.select("line_no").collect()
+
+
 def test_a_restarted_text_stream_reads_only_new_files(spark, tmp_path):
     inbox, output = tmp_path / "in", str(tmp_path / "out")
     inbox.mkdir()
@@ -58,7 +67,7 @@ def test_a_restarted_text_stream_reads_only_new_files(spark, tmp_path):
 
 def test_replay_delivers_every_row_once_and_in_order(spark, tmp_path):
     table, inbox, sizes = from_values(spark, range(90), "int"), str(tmp_path), []
-    for is_last in replay(table, "seq", inbox, min_deliveries=3):
+    for is_last in replay(table, "seq", inbox, deliveries=3):
         arrived = sorted(row.seq for row in spark.read.parquet(inbox).collect())
         assert arrived == list(range(len(arrived)))
         assert is_last == (len(arrived) == 90)
@@ -67,7 +76,7 @@ def test_replay_delivers_every_row_once_and_in_order(spark, tmp_path):
 
 
 def test_replay_of_an_empty_table_is_one_empty_delivery(spark, tmp_path):
-    assert list(replay(no_rows(spark, schemas.LINES), "seq", str(tmp_path))) == [True]
+    assert list(replay(no_rows(spark, schemas.LINES), "seq", str(tmp_path), 2)) == [True]
 
 
 def test_only_a_scan_with_very_few_splits_is_spread(spark):
@@ -79,19 +88,24 @@ def test_only_a_scan_with_very_few_splits_is_spread(spark):
 def test_broker_locations_and_starting_points():
     assert topics.broker_servers("/captures/sensor") is None
     servers = topics.broker_servers("kafka://a:9092,b:9092")
-    assert topics.kafka_options(servers, "sensor", "latest") == {
+    assert topics.connection_options(servers, {"security.protocol": "SSL"}) == {
         "kafka.bootstrap.servers": "a:9092,b:9092",
+        "kafka.security.protocol": "SSL",
+    }
+    assert topics.consumer_options("sensor", "latest", per_trigger=500) == {
         "subscribe": "sensor",
         "startingOffsets": "latest",
+        "maxOffsetsPerTrigger": "500",
     }
-    options = topics.kafka_options(servers, "sensor", {3: 70, 0: 5})
-    assert json.loads(options["assign"]) == {"sensor": [0, 3]}
+    options = topics.consumer_options("sensor", {3: 70, 0: 5}, per_trigger=0)
+    assert options.keys() == {"subscribe", "startingOffsets"}
     assert json.loads(options["startingOffsets"]) == {"sensor": {"0": 5, "3": 70}}
 
 
 def test_partitions_without_an_offset_start_at_their_end(spark):
     committed = spark.createDataFrame([("g", "t", 1, 70)], schemas.GROUP_OFFSETS)
     assert topics.starting_offsets(committed, 3) == {0: -1, 1: 70, 2: -1}
+    assert topics.starting_offsets(committed, 0) == {0: -1, 1: 70}
     with pytest.raises(ValueError, match="number of partitions"):
         topics.starting_offsets(committed.limit(0), 0)
 

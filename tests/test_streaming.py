@@ -1,9 +1,15 @@
 """Streams must not care how their input is cut up, nor where they are interrupted."""
 
+import json
+import os
 import threading
 import time
+import uuid
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,15 +23,16 @@ from emberline.operators.routing import route
 from emberline.operators.sessions import episodes
 from emberline.plans import connectors as connector_plans
 from emberline.plans import streams as plans
-from emberline.plans.inputs import readings_sql, stamped_sql
+from emberline.plans.inputs import readings_sql, replay_job
 from emberline.sensors import BY_ARRIVAL, is_high, split_high_low, status_feed
 from emberline.sinks.batch_log import BatchLog
+from emberline.sources import topics
 from emberline.sources.literals import no_rows
-from emberline.sources.tables import stream_table, table_path
+from emberline.sources.tables import load_table, stream_table, table_path
 from emberline.streaming.event_time import advance_watermark, due_windows
-from emberline.streaming.micro_batches import append_to_table, run_micro_batches
-from emberline.streaming.ordering import OUT_OF_ORDER, continuing
-from tests.helpers import assert_rows, assert_same_table, by_key, deliver, duck, text_lines
+from emberline.streaming.micro_batches import OUT_OF_ORDER, append_to_table, run_micro_batches
+from emberline.streaming.ordering import continuing
+from tests.helpers import NAN, assert_rows, assert_same_table, by_key, deliver, duck, text_lines
 
 COUNTS_SQL = f"SELECT id, count(*) FROM {readings_sql()} GROUP BY id"
 
@@ -64,6 +71,7 @@ def uneven_slices(table):
         (streams.follow_smoothed, plans.STREAM_CUSTOM_REDUCE_SQL, False),
         (streams.follow_window_medians, plans.STREAM_WINDOW_APPLY_SQL, True),
         (streams.follow_rises, plans.STREAM_RISING_ALERT_SQL, True),
+        (streams.follow_keyed_process, plans.STREAM_KEYED_PROCESS_SQL, True),
         (streams.follow_silences, plans.STREAM_INACTIVITY_ALERT_SQL, True),
         (streams.follow_window_sums, plans.STREAM_ALLOWED_LATENESS_SQL, True),
     ],
@@ -139,10 +147,12 @@ def test_small_batches_write_the_state_of_their_own_keys_only(rig, crash_after_e
         counts = run(streams.follow_word_counts, [(seq, line)], schemas.LINES)
     assert_rows(rig.read("state/keys/changes/batch=4").select("word"), [("w1",), ("w3",)])
     assert_rows(counts.where("seq = 5").select("word", "n"), [("new", 2), ("w2", 3), ("w1", 5)])
+    assert BatchLog(rig.spark, str(rig.output / "state/keys/snapshots")).numbers() == [0]
 
-    for seq, line in [(6, lines[0]), (7, "w1"), (8, "w9 new")]:
+    # The large batch writes the new snapshot itself, and leaves no such work to the next.
+    for seq, line in [(6, " ".join(f"w{n}" for n in range(90_000))), (7, "w1"), (8, "w9 new")]:
         counts = rig.run(streams.follow_word_counts, [(seq, line)], schemas.LINES)
-    assert rig.read("state/keys/snapshots/batch=7").count() == 20_001
+    assert rig.read("state/keys/snapshots/batch=6").count() == 90_001
     assert_rows(counts.where("seq > 6").select("word", "n"), [("w1", 7), ("w9", 3), ("new", 3)])
 
 
@@ -189,10 +199,73 @@ def test_a_closed_job_refuses_more_input(rig):
         rig.run(job, [(2, "a", 5, 1.0)])
 
 
-def test_input_out_of_order_fails_rather_than_misleads(rig):
-    rig.run(streams.follow_jumps, [(5, "a", 0, 1.0)])
+@pytest.mark.parametrize(
+    "job", [streams.follow_jumps, streams.follow_smoothed, streams.follow_coldest]
+)
+def test_input_out_of_order_fails_rather_than_misleads(rig, job):
+    rig.run(job, [(5, "a", 0, 1.0)])
     with pytest.raises(StreamingQueryException, match=OUT_OF_ORDER):
-        rig.run(streams.follow_jumps, [(4, "a", 0, 50.0)])
+        rig.run(job, [(4, "a", 0, 50.0)])
+
+
+def test_a_limit_defers_the_rest_of_a_backlog_in_order(rig):
+    for seq in range(3):
+        deliver(rig.inbox, [(seq, "a", 0, 20.0 * seq)], schemas.READINGS)
+        newest = max(rig.inbox.iterdir(), key=os.path.getmtime)
+        os.utime(newest, (time.time() - 100 + seq,) * 2)
+    alerts = rig.run(streams.follow_jumps, per_trigger=2)
+    assert_rows(alerts, [(1, "a", 20.0, 0.0), (2, "a", 40.0, 20.0)])
+    assert_rows(rig.read("table/batch=1").select("seq"), [(2,)])
+
+
+def rows_read_and_written(spark, run):
+    """What the stages that `run` starts read from files and write to them."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextJobId()
+    run()
+    context.listenerBus().waitUntilEmpty()
+    started = range(first, context.dagScheduler().nextJobId())
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, started)
+    stages = map(context.statusStore().lastStageAttempt, {n for job in jobs for n in job.stageIds})
+    return sum(stage.inputRecords() + stage.outputRecords() for stage in stages)
+
+
+@pytest.mark.parametrize("job", [streams.follow_jumps, streams.follow_rises])
+def test_a_small_batch_touches_little_of_a_large_state(spark, rig, job):
+    keys = 300_000
+    seq = np.arange(keys)
+    many = {
+        "seq": seq, "id": seq.astype(str), "ts": seq // (keys - 1) * 2, "temperature": np.ones(keys)
+    }
+    rig.run(job, pa.table(many), schema=None)
+    one_row = [(keys, "7", 3, 50.0)]
+    assert 0 < rows_read_and_written(spark, lambda: rig.run(job, one_row)) < 0.05 * keys
+
+
+def test_state_and_timers_survive_crashes(rig, crash_after_each_write):
+    job = streams.follow_keyed_process
+    assert rig.run(job, [(1, "a", 0, 31.0), (2, "b", 11, 1.0)]).isEmpty()
+    raised = ("a", "raised", 1, 10)
+    assert_rows(crash_after_each_write(job, [(3, "b", 12, 1.0)]), [raised])
+    rig.run(job, [(4, "a", 13, 1.0), (5, "a", 14, 31.0)])
+    expected = [raised, ("a", "cleared", 4, 13), ("a", "raised", 5, 24)]
+    assert_rows(rig.run(job, end_of_input=True), expected)
+
+
+def test_window_medians_leave_out_nan(rig):
+    rows = [
+        (1, "a", 0, 20.0), (2, "a", 0, NAN), (3, "b", 0, 1.0), (4, "b", 0, 2.0), (5, "b", 0, NAN)
+    ]
+    medians = rig.run(streams.follow_window_medians, rows, end_of_input=True)
+    assert_rows(medians, [("a", 15, 1, 20.0), ("b", 15, 2, 1.5)])
+
+
+def test_each_side_output_is_whole_despite_crashes(rig, crash_after_each_write):
+    lines = [(1, "a,1,30.5"), (2, "a,2,30"), (3, "bad")]
+    crash_after_each_write(streams.follow_side_outputs, lines, schemas.LINES)
+    assert_rows(rig.read("main"), [(1, "a", 1, 30.5)])
+    assert_rows(rig.read("lowTemp"), [(2, "a", 2, 30.0)])
+    assert_rows(rig.read("merged"), [(1, "a", 30.5, "warning message!"), (2, "a", 30.0, "normal")])
 
 
 def test_a_stream_refuses_operators_that_need_later_rows(spark):
@@ -229,6 +302,59 @@ def test_a_consumer_records_its_progress(rig, tmp_path):
     assert_rows(rig.read("offsets/batch=1"), [("g", "t", 0, 10), ("g", "t", 1, 3)])
 
 
+def sensor_messages(*messages):
+    sent = datetime(2025, 3, 14, tzinfo=UTC)
+    return [(offset, "sensor", part, sent, None, payload) for part, offset, payload in messages]
+
+
+@pytest.fixture
+def broker(spark, rig, monkeypatch):
+    """Let the inbox stand in for a broker. Gives the options that the connector was asked for."""
+    asked = {}
+
+    def records(_, options):
+        asked.update(options)
+        captured = stream_table(spark, str(rig.inbox), schemas.MESSAGES)
+        return captured.toDF("offset", "topic", "partition", "timestamp", "key", "value")
+
+    monkeypatch.setattr(topics, "kafka_records", records)
+    return asked
+
+
+def test_a_consumer_reads_a_broker_s_partitions_that_have_no_offset(spark, rig, broker, tmp_path):
+    offsets = [("consumer-group", "sensor", part, 5) for part in (0, 2)]
+    deliver(tmp_path / "offsets", offsets, schemas.GROUP_OFFSETS)
+    wanted = [(0, 5, "listed"), (1, 1, "between"), (3, 0, "added later")]
+    deliver(rig.inbox, sensor_messages((0, 4, "consumed"), *wanted), schemas.MESSAGES)
+    folders = str(tmp_path / "offsets"), str(rig.output)
+    assert_rows(connectors.consume_topic(spark, "kafka://a:9092", *folders), wanted)
+    assert broker["subscribe"] == "sensor"
+    assert json.loads(broker["startingOffsets"]) == {"sensor": {"0": 5, "1": -1, "2": 5}}
+
+
+def test_alerts_go_from_a_broker_to_an_index_once(spark, rig, broker, tmp_path):
+    def transport(body):
+        (tmp_path / f"{uuid.uuid4().hex}.request").write_bytes(body)
+        return {}
+
+    first = [(0, 1, "a,1,0"), (1, 1, "a,2,50"), (0, 2, "a,3,10")]
+    options = {"broker_properties": {"security.protocol": "SSL"}, "transport": transport}
+    for messages in (first, [*first, (0, 3, "bad"), (1, 7, "a,4,40")]):
+        deliver(rig.inbox, sensor_messages(*messages), schemas.MESSAGES)
+        alerts = connectors.alert_from_topic(spark, "kafka://a:9092", str(rig.output), **options)
+    expected = [(0, 2, "a", 3, 10.0, 0.0), (1, 7, "a", 4, 40.0, 50.0)]
+    assert_rows(alerts, expected)
+    bodies = [request.read_text().splitlines()[1] for request in tmp_path.glob("*.request")]
+    assert sorted(tuple(json.loads(body).values()) for body in bodies) == expected
+    assert broker["kafka.security.protocol"] == "SSL"
+
+
+def test_a_bad_message_that_comes_again_is_quarantined_once(rig):
+    for messages in ([(0, 2, "bad")], [(0, 2, "bad"), (0, 1, "bad")]):
+        rig.run(connectors.topic_to_table, sensor_messages(*messages), schemas.MESSAGES)
+    assert_rows(rig.read("quarantine").select("msg_offset"), [(1,), (2,)])
+
+
 def test_coldest_windows_are_emitted_once_and_then_forgotten(rig):
     job = streams.follow_coldest
     assert rig.run(job, [(1, "a", 5, 3.0), (2, "a", 15, 9.0)]).isEmpty()
@@ -236,22 +362,16 @@ def test_coldest_windows_are_emitted_once_and_then_forgotten(rig):
     assert_rows(rig.run(job, [(3, "a", 6, 2.0), (4, "a", 16, 9.0)]), [first])
     last = rig.run(job, [(5, "a", 7, 1.0)], end_of_input=True)
     assert_rows(last, [first, ("a", 30, 2, 2, 15, 9.0)])
+    with pytest.raises(StreamingQueryException, match="was closed"):
+        rig.run(job, [(6, "a", 99, 1.0)])
 
 
-def test_coldest_windows_count_all_readings_that_were_on_time(spark, data_dir):
-    readings = duck(data_dir).sql(f"""
-        SELECT (id, window_end), seq, coalesce(watermark < window_end, true)
-        FROM {stamped_sql(readings_sql(timed=True))} ORDER BY temperature, seq""")
-    rows = plans.stream_coldest_reading(spark, data_dir).collect()
-    found = {(row.id, row.window_end): row for row in rows}
-    windows = by_key(readings.fetchall())
-    assert len(found) == len(rows) and found.keys() <= windows.keys()
-    for window, coldest_first in windows.items():
-        on_time = [place for place, row in enumerate(coldest_first) if row[2]]
-        if on_time or window in found:
-            assert len(on_time) <= found[window].n <= len(coldest_first)
-            candidates = coldest_first[: on_time[0] + 1] if on_time else coldest_first
-            assert found[window].seq in [row[1] for row in candidates]
+@pytest.mark.parametrize("deliveries", [1, 5])
+def test_coldest_windows_do_not_depend_on_the_deliveries(spark, awkward_dir, deliveries):
+    feed = load_table(spark, awkward_dir, "sensor_readings")
+    found = replay_job(spark, streams.follow_coldest, feed, deliveries=deliveries)
+    expected = duck(awkward_dir).sql(plans.STREAM_COLDEST_READING_SQL)
+    assert_same_table(found.toArrow(), expected.to_arrow_table())
 
 
 def test_wall_clock_windows_hold_every_reading_and_lie_in_the_present(spark, awkward_dir):
@@ -339,21 +459,57 @@ def test_a_job_leaves_the_settings_of_its_session_alone(spark, rig):
     assert spark.conf.getAll == before
 
 
-def test_a_running_job_takes_new_files_and_trims_its_state(spark, rig):
+@contextmanager
+def running(rig, job, **options):
+    """Keep a job going in another thread. Gives a way to wait for a condition meanwhile."""
     rig.inbox.mkdir()
-    job = threading.Thread(target=lambda: rig.run(streams.follow_maxima, every="0 seconds"))
-    job.start()
+    thread = threading.Thread(target=lambda: rig.run(job, every="0 seconds", **options))
+
+    def wait_until(condition):
+        deadline = time.time() + 120
+        while not condition():
+            assert thread.is_alive() and time.time() < deadline
+            time.sleep(0.1)
+
+    thread.start()
     try:
-        for number, temperature in enumerate([2.0, 1.0, 3.0, 3.0]):
-            deliver(rig.inbox, [(number, "a", 10 + number, temperature)], schemas.READINGS)
-            deadline = time.time() + 60
-            while not (rig.output / f"checkpoint/commits/{number}").exists():
-                assert job.is_alive() and time.time() < deadline
-                time.sleep(0.05)
+        yield wait_until
     finally:
-        for query in spark.streams.active:
+        for query in rig.spark.streams.active:
             query.stop()
-        job.join()
+        thread.join()
+
+
+def test_a_running_job_takes_new_files_and_trims_its_state(spark, rig):
+    with running(rig, streams.follow_maxima) as wait_until:
+        for number, temperature in enumerate([2.0, 1.0, 3.0, 3.0, 0.0, 0.0, 0.0]):
+            deliver(rig.inbox, [(number, "a", 10 + number, temperature)], schemas.READINGS)
+            wait_until((rig.output / f"checkpoint/commits/{number}").exists)
     maxima = rig.read("table").select("seq", "highest", "highest_ts", "first_ts")
-    assert_rows(maxima, [(0, 2.0, 10, 10), (1, 2.0, 10, 10), (2, 3.0, 12, 10), (3, 3.0, 12, 10)])
-    assert BatchLog(spark, str(rig.output / "state/keys/snapshots")).numbers() == [1, 2]
+    assert_rows(
+        maxima, [(0, 2.0, 10, 10), (1, 2.0, 10, 10), *[(n, 3.0, 12, 10) for n in range(2, 7)]]
+    )
+    snapshots = BatchLog(spark, str(rig.output / "state/keys/snapshots")).numbers()
+    assert len(snapshots) == 2 and 0 not in snapshots
+
+
+def test_a_sensor_that_keeps_sending_has_one_growing_session(rig):
+    with running(rig, streams.follow_wall_clock, gap=60) as wait_until:
+        for number, sensors in enumerate([["steady", "brief"], ["steady"], ["steady"]]):
+            deliver(rig.inbox, [(number, sensor, 0, 1.0) for sensor in sensors], schemas.READINGS)
+            wait_until((rig.output / f"checkpoint/commits/{number}").exists)
+    sessions = rig.run(streams.follow_wall_clock, gap=60).where("kind = 'session'")
+    grown = sessions.selectExpr("id", "n", "end_ms - start_ms > 60000")
+    assert_rows(grown, [("steady", 3, True), ("brief", 1, False)])
+
+
+def test_only_the_sensor_that_stops_raises_an_alert(rig):
+    def send_and_look():
+        deliver(rig.inbox, [(0, "steady", 0, 1.0)], schemas.READINGS)
+        time.sleep(0.5)
+        return (rig.output / "checkpoint/commits/0").exists() and not rig.read("table").isEmpty()
+
+    with running(rig, streams.follow_offline_sensors, timeout=12) as wait_until:
+        deliver(rig.inbox, [(0, "steady", 0, 1.0), (0, "stops", 0, 1.0)], schemas.READINGS)
+        wait_until(send_and_look)
+    assert_rows(rig.read("table").select("id", "n"), [("stops", 1)])

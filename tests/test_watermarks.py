@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import accumulate
 
 import pytest
@@ -31,19 +32,24 @@ def test_watermark_is_the_greatest_earlier_time_less_the_delay(spark, name):
     assert ("Window" in plan_text(stamped)) == (name == "crowded")
 
 
-@pytest.mark.parametrize("limit", [10, 10_000])
+@pytest.mark.parametrize("limit", [10, 420, 10_000])
 def test_too_many_times_to_broadcast_give_the_same_progress(spark, tiny_segments, limit):
     times, rows = feed(spark, ARRIVALS["dense"])
-    progress = replay_progress(rows, "time", "seq", 0, latest=100, max_distinct_times=limit)
+    progress = replay_progress(rows, "time", "seq", 0, latest=100, max_broadcast_steps=limit)
     assert_rows(progress.rows, list(zip(range(600), times, accumulate([100, *times], max))))
-    assert progress.latest() == max(times)
-    assert ("Window" in plan_text(progress.rows)) == (limit == 10)
+    assert progress.latest == max(times)
+    # There are more than 420 distinct times, but fewer steps.
+    assert len(set(times)) > 420 >= len(set(accumulate(times, max)))
+    forces_broadcast = re.search(
+        "Join .*_bucket.*strategy=broadcast", plan_text(progress.rows, "cost")
+    )
+    assert bool(forces_broadcast) == (limit != 10)
 
 
 def test_an_empty_feed_makes_no_progress(spark):
     nothing = no_rows(spark, "seq bigint, time bigint")
     progress = replay_progress(nothing, "time", "seq", 1, latest=5)
-    assert progress.rows.isEmpty() and progress.latest() == 5
+    assert progress.rows.isEmpty() and progress.latest == 5
 
 
 def classified(spark):
