@@ -90,7 +90,8 @@ def _repeated_lines(docs: DataFrame, radius: int, similarity: float) -> DataFram
 
     masks = pigeonhole_masks(radius, blocks_for(lines.count(), radius))
     members = space.store("members", bucket_members(lines, masks, radius))
-    texts = space.store("texts", _normal_texts(docs, members.select("node.*")))
+    candidates = space.store("candidates", members.select("node.*").distinct())
+    texts = space.store("texts", _normal_texts(docs, candidates))
     near_copies = connect_members(members, radius, lambda pairs: _similar(pairs, texts, similarity))
 
     places = copies.select("place.*").unionByName(near_copies.select("node.*"))
