@@ -125,18 +125,24 @@ def _normal_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs within the edit distance. Cheaper tests that are enough to prove it come first."""
     longer = F.greatest(F.length("line_a"), F.length("line_b"))
     allowed = F.floor(longer * (1 - F.lit(similarity).cast("decimal(7,6)"))).cast("int")
-    # The cost grows with the bound on the distance, and most near copies pass a tight one.
-    tight = F.least(allowed, F.abs(F.length("line_a") - F.length("line_b")) + 24)
 
-    def within(edits: Column) -> Column:
-        return F.call_function("levenshtein", F.col("line_a"), F.col("line_b"), edits) >= 0
+    def replacing(a: Column, b: Column) -> Column:
+        return F.when(a == b, 0).otherwise(F.greatest(F.length(a), F.length(b)) + 1)
 
+    word_edits = F.zip_with(F.split("line_a", " "), F.split("line_b", " "), replacing)
+    is_similar = F.aggregate(word_edits, F.lit(0), lambda total, n: total + n) <= allowed
+    # The cost of the exact distance grows with its bound, so the bound is widened step by step.
+    gap = F.abs(F.length("line_a") - F.length("line_b"))
+    for bound in [gap + 16, gap + 128, gap + 1024, allowed]:
+        distance = F.call_function("levenshtein", F.col("line_a"), F.col("line_b"), bound)
+        is_similar |= (bound <= allowed) & (distance >= 0)
     return (
         pairs.distinct()
         .join(texts.toDF("a", "line_a"), "a")
         .join(texts.toDF("b", "line_b"), "b")
-        .where(within(tight) | within(allowed))
+        .where(is_similar)
         .select("a", "b")
     )
