@@ -10,6 +10,8 @@ from emberline.llm.text import computed_once, document_key, normal_words, with_f
 from emberline.llm.workspace import Workspace
 from emberline.operators.lookup import join_lookup
 
+_BYTE_ONES = 0x0101010101010101
+
 
 def dedup_lines(
     docs: DataFrame,
@@ -53,27 +55,27 @@ def blocks_for(lines: int, radius: int) -> int:
     return next((n for n in range(radius + 1, BITS) if BITS * (n - radius) / n >= needed), BITS)
 
 
-def majority_bits(hashes: str) -> Column:
-    """The bits that are set in over half of an array column of longs.
+def majority_bits(rows: DataFrame, hashes: str) -> DataFrame:
+    """Replace an array of longs by `fingerprint`, the bits that are set in over half of them.
 
-    One long holds several counters side by side, so a short array takes 8 passes rather than 64.
+    The other columns must be unique together. A long holds eight counters of a byte each, so up to
+    127 hashes take 8 sums rather than 64. Only longer arrays need their parts unpacked and added.
     """
-    narrow = [f"WHEN size({hashes}) < {1 << width} THEN {_votes(hashes, width)}" for width in (8, 16)]
-    return F.expr(f"CASE {' '.join(narrow)} ELSE {_votes(hashes, 32)} END")
-
-
-def _votes(hashes: str, width: int) -> str:
-    """Counters of `width` bits start so high that their top bit comes on with a majority."""
-    ones = f"{sum(1 << bit for bit in range(0, BITS, width))}L"
-    # With the sign bit flipped, the highest counter passes through zero instead of overflowing.
-    sign = f"shiftleft(1L, {BITS - 1})"
-    start = f"(({(1 << width - 1) - 1} - size({hashes}) div 2) * {ones}) ^ {sign}"
-
-    def one_pass(shift: int) -> str:
-        counters = f"aggregate({hashes}, {start}, (n, h) -> n + (shiftright(h, {shift}) & {ones}))"
-        return f"shiftleft(shiftright({counters} ^ {sign}, {width - 1}) & {ones}, {shift})"
+    keys = [name for name in rows.columns if name != hashes]
+    votes = rows.withColumn("size", F.size(hashes)).select(*keys, "size", F.posexplode_outer(hashes))
+    packed = [f"sum(shiftright(col, {n}) & {_BYTE_ONES}) AS packed{n}" for n in range(8)]
+    parts = votes.groupBy(*keys, F.expr("pos div 127")).agg(
+        F.max("size").alias("size"), F.count("*").alias("n"), *map(F.expr, packed)
+    )
 
-    return " | ".join(map(one_pass, range(width)))
+    # Raised by this much, a counter reaches 64 exactly if it holds a majority.
+    lift = f"(63 - n div 2) * {_BYTE_ONES}"
+    at_once = [f"shiftleft(shiftright(packed{n} + {lift}, 6) & {_BYTE_ONES}, {n})" for n in range(8)]
+    totals = [f"sum(shiftright(packed{bit % 8}, {bit - bit % 8}) & 255)" for bit in range(BITS)]
+    bit_by_bit = [f"shiftleft(bigint(2 * {n} > sum(n)), {bit})" for bit, n in enumerate(totals)]
+    short = parts.where("size <= 127").select(*keys, F.expr(" | ".join(at_once)))
+    long = parts.where("size > 127").groupBy(keys).agg(F.expr(" | ".join(bit_by_bit)))
+    return short.union(long).toDF(*keys, "fingerprint").fillna({"fingerprint": 0})
 
 
 def _repeated_lines(docs: DataFrame, radius: int, similarity: float) -> DataFrame:
@@ -100,19 +102,25 @@ def _repeated_lines(docs: DataFrame, radius: int, similarity: float) -> DataFram
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    return docs.select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    keyed = docs.withColumn("document", computed_once(F.col("document")))
+    return keyed.select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
     """The `place`, hash and fingerprint of every line that has a word."""
+    # Ids are usually unique, and checking that is much cheaper than shuffling the texts.
+    if docs.groupBy("document.id").count().where("count > 1").count():
+        docs = docs.distinct()
     hashes = F.transform(normal_words("line"), lambda word: F.xxhash64(word))
-    return (
-        _lines(docs)
-        .select(F.struct("document", "number").alias("place"), computed_once(hashes).alias("words"))
-        .where(F.size("words") > 0)
-        .select("place", F.xxhash64("words").alias("line_hash"), F.array_distinct("words").alias("bag"))
-        .select("place", "line_hash", majority_bits("bag").alias("fingerprint"))
-    )
+
+    def summary(bound: Column) -> Column:
+        return F.struct(F.xxhash64(bound).alias("line_hash"), F.array_distinct(bound).alias("words"))
+
+    # As a generator, so that neither the filter nor each exploded word computes it again.
+    summarized = F.inline(F.transform(F.array(hashes), summary))
+    bags = _lines(docs).select("document.*", "number", summarized).where(F.size("words") > 0)
+    place = F.struct(F.struct("id", "text_hash").alias("document"), "number").alias("place")
+    return majority_bits(bags, "words").select(place, "line_hash", "fingerprint")
 
 
 def _normal_texts(docs: DataFrame, places: DataFrame) -> DataFrame:

@@ -56,13 +56,14 @@ def brute_force(rows: list[tuple], radius: int = 3) -> list[tuple]:
     return result
 
 
-def test_packed_counters_give_the_majority_at_every_width(spark):
+def test_packed_counters_give_the_majority_at_every_length(spark):
     pick = random.Random(0)
-    lists = [[pick.getrandbits(64) for _ in range(n)] for n in (0, 1, 2, 7, 254, 255, 256, 1000)]
-    lists += [[2**64 - 1] * n for n in (255, 65_535, 65_536)] + [[2**64 - 1, 0] * 127]
-    rows = spark.createDataFrame([(list(map(signed, own)),) for own in lists], "hashes array<long>")
-    found = [bits for (bits,) in rows.select(majority_bits("hashes")).collect()]
-    assert found == [signed(majority(own)) for own in lists]
+    lengths = (0, 1, 2, 7, 126, 127, 128, 254, 255, 256, 1000)
+    lists = [[pick.getrandbits(64) for _ in range(n)] for n in lengths]
+    lists += [[2**64 - 1] * n for n in (127, 255, 65_535, 65_536)] + [[2**64 - 1, 0] * 127]
+    rows = [(n, list(map(signed, own))) for n, own in enumerate(lists)]
+    found = majority_bits(spark.createDataFrame(rows, "id int, hashes array<long>"), "hashes")
+    assert sorted(found.collect()) == [(n, signed(majority(own))) for n, own in enumerate(lists)]
 
 
 def test_more_lines_take_more_blocks():
