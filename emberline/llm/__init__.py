@@ -4,7 +4,7 @@ Operators take a DataFrame of documents and the names of its id and text columns
 otherwise, these rules hold for all of them:
 
 * A null text is an empty text, and every text is processed whole.
-* Each input row gives one output row. Rows equal in id and text are one document, and get the same
-  result.
+* Each input row gives one output row, so an empty table gives an empty one.
+* Rows equal in id and text are one document, and get the same result.
 * Other columns pass through, but a column that has the name of a result is replaced.
 """

@@ -55,8 +55,8 @@ def rotate_perspectives(
     the system and gets no perspective. Marks inside a turn's text are encoded as plain text.
 
     A dialogue of over `max_turns` turns goes on in further parts, numbered from 0, so no task holds
-    more. Turns go by number, nulls last, then by speaker and text hash. Repeated rows count once. A null
-    or blank speaker is `unknown`, a null text is empty, and null ids form one dialogue. Other
+    more. Turns go by number, nulls last, then by speaker and text hash. Repeated rows count once. A
+    null or blank speaker is `unknown`, a null text is empty, and null ids form one dialogue. Other
     columns are ignored.
     """
     if max_turns < 1:

@@ -53,7 +53,9 @@ class DecisionList:
         """The text of the rule that decides."""
         return self._case(features, str, "default")
 
-    def _case(self, features: Column, result: Callable[[Rule], object], otherwise: object) -> Column:
+    def _case(
+        self, features: Column, result: Callable[[Rule], object], otherwise: object
+    ) -> Column:
         if not self.rules:
             return F.lit(otherwise)
         first, *others = self.rules

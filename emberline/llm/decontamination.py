@@ -1,9 +1,9 @@
 """Find benchmark passages in training text, even with a few words changed, by spaced seeds.
 
-A seed is a mask such as `##-#` that hashes the words under `#` and ignores those under `-`. A family
-of masks is lossless if, wherever the substitutions fall in a window, some mask fits into the window
-without touching one. Every overlap then gives a seed hit, and the words around each hit are compared
-to confirm it. Executors run no Python for this.
+A seed is a mask such as `##-#` that hashes the words under `#` and ignores those under `-`. A
+family of masks is lossless if, wherever the substitutions fall in a window, some mask fits into the
+window without touching one. Every overlap then gives a seed hit, and the words around each hit are
+compared to confirm it. Executors run no Python for this.
 """
 
 from dataclasses import dataclass
@@ -70,7 +70,8 @@ def find_overlaps(
 
     There is one overlap per item and alignment, from its first such window to its last: `start`
     and `item_start` (words from 0), `length`, `substitutions` and `item_id`. Null and empty texts
-    overlap nothing. Null ids are ids like any other, and repeated items count once.
+    overlap nothing. Null ids are ids like any other, and repeated items count once. Every row is
+    returned, with its other columns, even if the benchmark is empty.
     """
     overlap = F.struct("start", "length", "item_id", "item_start", "substitutions")
     per_document = (
@@ -80,7 +81,9 @@ def find_overlaps(
     )
 
     def report(rows: DataFrame, found: Column) -> DataFrame:
-        return rows.withColumns({"contaminated": found.isNotNull(), "overlaps": F.coalesce(found, F.array())})
+        return rows.withColumns(
+            {"contaminated": found.isNotNull(), "overlaps": F.coalesce(found, F.array())}
+        )
 
     return with_findings(docs, document_key(id_col, text_col), per_document, report)
 
@@ -109,7 +112,9 @@ def _overlaps(
         _seed_hashes(items.withColumn("item_length", F.size("item_words")), "item_words", seeds)
         .withColumnRenamed("place", "item_place"),
     )
-    probes = _seed_hashes(docs.select("document", normal_words("text").alias("words")), "words", seeds)
+    probes = _seed_hashes(
+        docs.select("document", normal_words("text").alias("words")), "words", seeds
+    )
     hits = space.store(
         "seed-hits",
         _that_may_hit(probes, index)
@@ -147,7 +152,7 @@ def _seed_hashes(rows: DataFrame, words: str, seeds: SeedFamily) -> DataFrame:
 
 
 def _that_may_hit(probes: DataFrame, index: DataFrame) -> DataFrame:
-    """Discard nearly all of the corpus's seeds before any shuffle, but none that is in the index."""
+    """Discard nearly all the corpus's seeds before any shuffle, but none that the index has."""
     cell = F.shiftrightunsigned("seed", 64 - FILTER_BITS + 6).alias("cell")
     bit = F.expr(f"shiftleft(1L, int(shiftrightunsigned(seed, {64 - FILTER_BITS}) & 63))")
     cells = index.groupBy(cell).agg(F.bit_or(bit).alias("bits"))
@@ -167,7 +172,9 @@ def _verified(aligned: DataFrame, seeds: SeedFamily) -> DataFrame:
 
     good = F.filter(
         F.sequence(F.lit(0), F.size("differs")),
-        lambda first: (first + window <= F.size("differs")) & (substitutions(first, window) <= allowed),
+        lambda first: (first + window <= F.size("differs")) & (
+            substitutions(first, window) <= allowed
+        ),
     )
     first = F.array_min("good")
     length = F.array_max("good") + window - first

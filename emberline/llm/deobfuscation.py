@@ -56,7 +56,9 @@ def split_suspects(texts: list[bytes]) -> list[list[str]]:
     Suspect are Latin letters mixed with look-alikes, a letter three times in a row, and three or
     more single characters with separators between. All other text has only its literal reading.
     """
-    lowered = pa.array([t.decode(errors="replace").lower().replace("\0", " ") for t in texts], pa.string())
+    lowered = pa.array(
+        [t.decode(errors="replace").lower().replace("\0", " ") for t in texts], pa.string()
+    )
     marked = pc.replace_substring_regex(lowered, _SUSPECT, "\0\\0\0")
     return [text.split("\0") for text in marked.to_pylist()]
 
@@ -133,7 +135,7 @@ class Deobfuscator:
 def train_deobfuscator(
     docs: DataFrame, order: int = 3, max_grams: int = 2_000_000, text_col: str = "text"
 ) -> Deobfuscator:
-    """Learn the character model from all texts, less their suspect spans, so it learns no disguise."""
+    """Learn the character model from all texts, less the suspect spans that may be disguised."""
     if order < 1:
         raise ValueError("the character model needs at least one byte of context")
 

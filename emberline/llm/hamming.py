@@ -69,7 +69,9 @@ def bucket_members(nodes: DataFrame, masks: Sequence[int], radius: int) -> DataF
     def bucket(side: str) -> Column:
         return F.expr(f"xxhash64({side}.mask, {side}.fingerprint & {side}.mask)")
 
-    is_other_node = F.expr("own.fingerprint != other.fingerprint OR own.is_shared AND other.is_shared")
+    is_other_node = F.expr(
+        "own.fingerprint != other.fingerprint OR own.is_shared AND other.is_shared"
+    )
     is_neighbour = (bucket("own") == bucket("other")) & is_other_node & _is_near(radius)
     crowded = placed.alias("own").join(placed.alias("other"), is_neighbour, "left_semi")
     return nodes.select("node", "fingerprint").join(

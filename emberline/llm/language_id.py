@@ -62,7 +62,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
     """Add `lang_pred`, its posterior under equal priors as `score`, and `bits_per_byte`.
 
     A tie goes to the first language in the alphabet. A null text or one without a letter, and any
-    text if the model has learned nothing, gets `und`, the score 0 and null bits.
+    text if the model has learned nothing, gets `und`, the score 0 and null bits. Every row is
+    returned, repeated ones alike, with those of its columns that have other names.
     """
     with_letters = F.when(F.col(text_col).rlike(r"\p{L}"), F.col(text_col))
     return with_text_results(

@@ -28,7 +28,8 @@ def dedup_lines(
     group, the occurrence with the least id and line number stays.
 
     Lines without a letter or digit always stay. A null text stays null, and a text that loses
-    every line becomes empty. Rows with a null id take no part and are unchanged.
+    every line becomes empty. Rows with a null id take no part and are unchanged. Every row is
+    returned, repeated ones alike, with those of its columns that have other names.
     """
     if not 0 <= similarity <= 1:
         raise ValueError("the similarity must be from 0 to 1")
@@ -62,7 +63,9 @@ def majority_bits(rows: DataFrame, hashes: str) -> DataFrame:
     127 hashes take 8 sums rather than 64. Only longer arrays need their parts unpacked and added.
     """
     keys = [name for name in rows.columns if name != hashes]
-    votes = rows.withColumn("size", F.size(hashes)).select(*keys, "size", F.posexplode_outer(hashes))
+    votes = rows.withColumn("size", F.size(hashes)).select(
+        *keys, "size", F.posexplode_outer(hashes)
+    )
     packed = [f"sum(shiftright(col, {n}) & {_BYTE_ONES}) AS packed{n}" for n in range(8)]
     parts = votes.groupBy(*keys, F.expr("pos div 127")).agg(
         F.max("size").alias("size"), F.count("*").alias("n"), *map(F.expr, packed)
@@ -70,7 +73,9 @@ def majority_bits(rows: DataFrame, hashes: str) -> DataFrame:
 
     # Raised by this much, a counter reaches 64 exactly if it holds a majority.
     lift = f"(63 - n div 2) * {_BYTE_ONES}"
-    at_once = [f"shiftleft(shiftright(packed{n} + {lift}, 6) & {_BYTE_ONES}, {n})" for n in range(8)]
+    at_once = [
+        f"shiftleft(shiftright(packed{n} + {lift}, 6) & {_BYTE_ONES}, {n})" for n in range(8)
+    ]
     totals = [f"sum(shiftright(packed{bit % 8}, {bit - bit % 8}) & 255)" for bit in range(BITS)]
     bit_by_bit = [f"shiftleft(bigint(2 * {n} > sum(n)), {bit})" for bit, n in enumerate(totals)]
     short = parts.where("size <= 127").select(*keys, F.expr(" | ".join(at_once)))
@@ -102,6 +107,7 @@ def _repeated_lines(docs: DataFrame, radius: int, similarity: float) -> DataFram
 
 
 def _lines(docs: DataFrame) -> DataFrame:
+    # Generated code would otherwise hash the whole text again for each of its lines.
     keyed = docs.withColumn("document", computed_once(F.col("document")))
     return keyed.select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
 
@@ -114,7 +120,9 @@ def _occurrences(docs: DataFrame) -> DataFrame:
     hashes = F.transform(normal_words("line"), lambda word: F.xxhash64(word))
 
     def summary(bound: Column) -> Column:
-        return F.struct(F.xxhash64(bound).alias("line_hash"), F.array_distinct(bound).alias("words"))
+        return F.struct(
+            F.xxhash64(bound).alias("line_hash"), F.array_distinct(bound).alias("words")
+        )
 
     # As a generator, so that neither the filter nor each exploded word computes it again.
     summarized = F.inline(F.transform(F.array(hashes), summary))

@@ -44,7 +44,8 @@ def near_duplicate_groups(
     Documents link if their fingerprints differ in at most `radius` bits; no such link is missed.
     `component_id` is the least id that a document reaches, its own included. Null and wordless
     texts all have the fingerprint zero, and link like any other. A row with a null id links too,
-    but names no component: a group without any id has a null `component_id`.
+    but names no component: a group without any id has a null `component_id`. Repeated rows are
+    each returned, with the same result.
     """
     return _grouped(docs, shingle_words, radius, id_col, text_col).select(
         F.col("document.id").alias(id_col), "fingerprint", "component_id"
@@ -73,7 +74,9 @@ def _grouped(
     masks, space = covering_masks(radius), Workspace(docs.sparkSession)
     keyed = docs.select(document_key(id_col, text_col), text_col).toDF("document", "text")
     hashed = with_text_results(
-        keyed, "text", lambda texts: [[simhash(t, shingle_words) for t in texts]], "fingerprint long"
+        keyed, "text", lambda texts: [
+            [simhash(t, shingle_words) for t in texts]
+        ], "fingerprint long"
     )
     fingerprints = space.store("fingerprints", hashed.drop("text"))
 

@@ -12,8 +12,8 @@ from emberline.llm.pieces import Vocabulary
 class Lattice:
     """All the ways to cut each of some words into pieces.
 
-    The words are the runs of `data` with the given `lengths`. A word has a node before each byte and
-    one after the last, and an edge is a piece between two nodes. `best` holds the least cost of
+    The words are the runs of `data` with the given `lengths`. A word has a node before each byte
+    and one after the last, and an edge is a piece between two nodes. `best` holds the least cost of
     reaching each node from the start of its word.
     """
 
@@ -75,7 +75,9 @@ class BackwardSearch:
         sources = lattice.sources[edges]
         columns = sources, lattice.best[sources], lattice.costs[edges], lattice.pieces[edges]
         self._edges_into: dict[int, list[tuple]] = {}
-        for target, edge in zip(lattice.targets[edges].tolist(), zip(*(c.tolist() for c in columns))):
+        for target, edge in zip(
+            lattice.targets[edges].tolist(), zip(*(c.tolist() for c in columns))
+        ):
             self._edges_into.setdefault(target, []).append(edge)
 
     def paths(self, words: Sequence[int]) -> Iterator[tuple[int, list[list[int]]]]:
@@ -99,7 +101,9 @@ class BackwardSearch:
             for source, forward, piece_cost, piece in self._edges_into[node]:
                 behind = cost + piece_cost
                 estimate = before[word] + forward + behind
-                heapq.heappush(agenda, (estimate, next(newest), behind, word, source, (word, piece, trail)))
+                heapq.heappush(
+                    agenda, (estimate, next(newest), behind, word, source, (word, piece, trail))
+                )
 
 
 def _by_word(trail: tuple | None, words: int) -> list[list[int]]:

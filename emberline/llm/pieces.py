@@ -23,7 +23,9 @@ class Vocabulary:
     bytes, which spell any character that has no piece of its own.
     """
 
-    def __init__(self, surfaces: Sequence[bytes], scores: Mapping[int, float], byte_ids: Sequence[int]):
+    def __init__(
+        self, surfaces: Sequence[bytes], scores: Mapping[int, float], byte_ids: Sequence[int]
+    ):
         self.surfaces = pa.array(surfaces, pa.binary())
         self.byte_ids = np.array(byte_ids, np.int32)
         fallback = min(scores.values()) - FALLBACK_PENALTY
@@ -70,7 +72,9 @@ class Vocabulary:
         """Whether no piece reaches from one word over a space."""
         return not pc.any(pc.match_substring_regex(self.surfaces, "[^ ] ")).as_py()
 
-    def matches(self, data: np.ndarray, room: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def matches(
+        self, data: np.ndarray, room: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each length, the starts and ids of the pieces in `data` that fit the `room` there.
 
         All starts walk down the trie together, and drop out as they leave it.

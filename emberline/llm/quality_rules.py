@@ -70,7 +70,8 @@ def learn_quality_rules(
 def apply_quality_rules(docs: DataFrame, rules: DecisionList, text_col: str = "text") -> DataFrame:
     """Add the columns of `with_statistics`, the verdict `kept`, and the `rule` that decided it.
 
-    Documents that fail the base checks, as null and empty texts do, are never kept.
+    Documents that fail the base checks, as null and empty texts do, are never kept. Every row is
+    returned, repeated ones alike, with those of its columns that have other names.
     """
     failed, features = F.col("base_failed"), _features()
     return with_statistics(docs, text_col).withColumns(
@@ -93,7 +94,10 @@ def _features() -> Column:
         "words_per_line": ("n_words", "n_lines"),
     }
     return F.struct(
-        *[F.expr(f"{part} / greatest({whole}, 1) AS {name}") for name, (part, whole) in ratios.items()]
+        *[
+            F.expr(f"{part} / greatest({whole}, 1) AS {name}")
+            for name, (part, whole) in ratios.items()
+        ]
     )
 
 

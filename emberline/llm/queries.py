@@ -1,8 +1,8 @@
 """The corpus operators with their usual settings, over the tables of a data folder.
 
 The folder holds `documents` (doc_id, text, lang), `labels` (doc_id, quality, toxic), `benchmark`
-(item_id, text) and `conversations` (conv_id, turn, role, text). Models learn from four fifths of the
-ids, so that the rest can measure them.
+(item_id, text) and `conversations` (conv_id, turn, role, text). Models learn from four fifths of
+the ids, so that the rest can measure them.
 """
 
 import os
@@ -23,12 +23,14 @@ from emberline.llm.sharding import shard_manifest, shard_of
 from emberline.llm.substring_dedup import dedup_substrings
 from emberline.llm.text import words
 from emberline.llm.toxicity import score_toxicity, train_toxicity_model
-from emberline.operators.partitioning import use_idle_cores
 from emberline.sources.tables import table_path
+from emberline.storage import Folder
 
 SHARDS = 40
 PIECE_MODEL = "piece_bpe_32k.model"
 CHAT_RANKS = "byte_bpe_50k.tiktoken"
+# The usual size of a Parquet row group, which is the least that a task can read.
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,9 +49,17 @@ def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, spread over all cores if their files are too few and small for that."""
+    documents = corpus_table(spark, data_dir, "documents")
+    cores = spark.sparkContext.defaultParallelism
+    row_groups = Folder(spark, data_dir).size("documents.parquet") / _ROW_GROUP_BYTES
+    is_narrow = 2 * max(len(documents.inputFiles()), row_groups) <= cores
+    return documents.repartition(cores, "doc_id") if is_narrow else documents
+
+
 def _documents(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
-    documents = corpus_table(spark, data_dir, "documents").select("doc_id", "text", *more)
-    return use_idle_cores(documents, "doc_id")
+    return read_documents(spark, data_dir).select("doc_id", "text", *more)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +104,7 @@ def piece_segmentations(
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses to passages of 50 words seen before, and a digest of what is left."""
+    """What each document loses to passages of 50 words seen before, and a digest of the rest."""
     digest = F.sha2(F.array_join(words("kept_text"), " "), 256).alias("kept_sha256")
     deduplicated = dedup_substrings(_documents(spark, data_dir))
     return deduplicated.select("doc_id", "n_words", "n_removed", digest, "removed_spans")
@@ -102,7 +112,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REPEATED_PASSAGES_SQL = r"""
 WITH split AS (
-    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
 ), placed AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
 ), windows AS (
@@ -111,13 +122,15 @@ WITH split AS (
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
     QUALIFY count(*) OVER ahead = 50
 ), repeats AS (
-    SELECT doc_id, place, passage FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY passage)
+    SELECT doc_id, place, passage FROM windows
+    QUALIFY doc_id > min(doc_id) OVER (PARTITION BY passage)
 ), kept AS (
     SELECT doc_id, place, word
     FROM placed LEFT JOIN repeats USING (doc_id, place)
     QUALIFY count(passage) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) = 0
 ), remains AS (
-    SELECT doc_id, count(*) AS n, string_agg(word, ' ' ORDER BY place) AS text FROM kept GROUP BY doc_id
+    SELECT doc_id, count(*) AS n, string_agg(word, ' ' ORDER BY place) AS text
+    FROM kept GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n, 0) AS n_removed,
        sha256(coalesce(text, '')) AS kept_sha256
@@ -144,10 +157,26 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir)
     scored = score_toxicity(docs, train_toxicity_model(docs, training_labels(spark, data_dir)))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
-    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted, "toxic_words")
+    return scored.select(
+        "doc_id", is_held_out().alias("held_out"), "score", predicted, "toxic_words"
+    )
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, and the first document of its group of near copies."""
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     return near_duplicate_groups(_documents(spark, data_dir)).withColumn("fingerprint", digits)
+
+
+QUERIES = (
+    quality_verdicts,
+    deduplicated_lines,
+    shard_assignments,
+    predicted_languages,
+    piece_segmentations,
+    repeated_passages,
+    chat_perspectives,
+    benchmark_overlaps,
+    toxicity_scores,
+    simhash_groups,
+)

@@ -17,10 +17,10 @@ from emberline.llm.piece_lattice import BackwardSearch, Lattice
 from emberline.llm.pieces import COST_PER_NAT, Vocabulary
 from emberline.llm.text import with_fields
 
+_EDIT = "struct<start:int, end:int, ids:array<int>>"
 _ENCODING = (
     "ids array<int>, score double, "
-    "runners_up array<struct<score:double, edits:array<struct<start:int, end:int, ids:array<int>>>>>, "
-    "round_trip boolean"
+    f"runners_up array<struct<score:double, edits:array<{_EDIT}>>>, round_trip boolean"
 )
 
 
@@ -35,11 +35,14 @@ def encode_pieces(
     * `round_trip`: whether decoding `ids` gave back the text's very bytes.
 
     Ties come in a fixed order that depends on the text alone. A null or empty text has no ids, the
-    score 0 and no runner-up.
+    score 0 and no runner-up. Every row is returned, with those of its columns that have other
+    names.
     """
     if n_best < 1:
         raise ValueError("at least one segmentation must be asked for")
-    return with_text_results(docs, text_col, lambda texts: _encode(texts, vocabulary, n_best), _ENCODING)
+    return with_text_results(
+        docs, text_col, lambda texts: _encode(texts, vocabulary, n_best), _ENCODING
+    )
 
 
 def explode_segmentations(encoded: DataFrame) -> DataFrame:
@@ -67,7 +70,9 @@ def decode_pieces(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids")
     @F.arrow_udf("string")
     def decoded(ids: pa.Array) -> pa.Array:
         texts = vocabulary.decode(ids)
-        return pa.array([None if t is None else t.decode(errors="replace") for t in texts], pa.string())
+        return pa.array(
+            [None if t is None else t.decode(errors="replace") for t in texts], pa.string()
+        )
 
     return rows.withColumn("decoded", decoded(ids_col))
 
@@ -76,7 +81,9 @@ def _encode(texts: list[bytes], vocabulary: Vocabulary, n_best: int) -> list:
     """Build one lattice for the distinct words of all the texts, then search it for each text."""
     word_at, words, text_bounds = _split_words(texts, vocabulary.splits_at_words)
     lengths = pc.binary_length(words).to_numpy()
-    lattice = Lattice(vocabulary, np.frombuffer(words.buffers()[2], np.uint8, lengths.sum()), lengths)
+    lattice = Lattice(
+        vocabulary, np.frombuffer(words.buffers()[2], np.uint8, lengths.sum()), lengths
+    )
     pieces, counts, margins = lattice.best_paths()
     best = pa.ListArray.from_arrays(_running(counts), pieces).take(word_at).flatten().to_numpy()
     piece_bounds = _running(counts[word_at])
@@ -111,7 +118,7 @@ def _encode(texts: list[bytes], vocabulary: Vocabulary, n_best: int) -> list:
 
 
 def _split_words(texts: list[bytes], at_spaces: bool) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    """Number each word with the spaces before it; give the distinct words and each text's bounds."""
+    """Each word's number, the distinct words with their leading spaces, and each text's bounds."""
     spaced = [b" " + text if text else text for text in texts]
     data, text_starts = b"".join(spaced), _running([len(text) for text in spaced])
     is_space = np.frombuffer(data, np.uint8) == ord(" ")

@@ -51,7 +51,9 @@ def write_shards(docs: DataFrame, path: str, shards: int, id_col: str = "doc_id"
     return store(placed.hint("rebalance", "shard"), path, partition_by="shard")
 
 
-def rows_to_move(docs: DataFrame, shards: int, new_shards: int, id_col: str = "doc_id") -> DataFrame:
+def rows_to_move(
+    docs: DataFrame, shards: int, new_shards: int, id_col: str = "doc_id"
+) -> DataFrame:
     """The rows whose shard changes with the number of shards, with `shard` and `new_shard`."""
     both = {"shard": shard_of(id_col, shards), "new_shard": shard_of(id_col, new_shards)}
     return docs.withColumns(both).where("shard != new_shard")

@@ -26,7 +26,10 @@ from emberline.operators.ordering import Ordering, overall
 
 _DOCUMENT = ["id", "text_hash"]
 _WORD_AND_SPACE = re.compile(rb"\S+\s*")
-_RESULT = "kept_text string, n_words long, n_removed long, removed_spans array<struct<start:int, end:int>>"
+_RESULT = (
+    "kept_text string, n_words long, n_removed long, "
+    "removed_spans array<struct<start:int, end:int>>"
+)
 
 
 @dataclass(frozen=True)
@@ -64,7 +67,8 @@ def dedup_substrings(
     window of the input. A removed word takes the white space after it along.
 
     Repeats within one id stay. A null text has no words and an empty `kept_text`. Rows with a null
-    id take no part and lose nothing.
+    id take no part and lose nothing. Every row is returned, repeated ones alike, with those of its
+    columns that have other names.
     """
     if window < cover.period:
         raise ValueError("the window must be at least as long as the cover's period")
@@ -93,7 +97,9 @@ def _repeats(docs: DataFrame, window: int, cover: DifferenceCover) -> DataFrame:
         return np.flatnonzero(_covered(ends - cover.period, ends, count))
 
     extended = _hash_runs(
-        docs.join(anchored, _DOCUMENT), window, around_anchors, xxhash.xxh3_128_digest, ["high", "low"]
+        docs.join(
+            anchored, _DOCUMENT
+        ), window, around_anchors, xxhash.xxh3_128_digest, ["high", "low"]
     )
     same_words = Ordering(keys=["high", "low"], order=["id", "start"])
     repeated = (
@@ -140,7 +146,9 @@ def _hash_runs(
     `choose` gets the number of runs in a text, and the document's columns after the text.
     """
     hints = docs.columns[docs.columns.index("text") + 1 :]
-    schema = docs.select(*_DOCUMENT, F.lit(0).alias("start"), *[F.expr(f"0L {n}") for n in names]).schema
+    schema = docs.select(
+        *_DOCUMENT, F.lit(0).alias("start"), *[F.expr(f"0L {n}") for n in names]
+    ).schema
 
     def hash_text(text: bytes, *hint: pa.Scalar) -> tuple[np.ndarray, bytes]:
         words = text.split()
@@ -158,7 +166,9 @@ def _hash_runs(
                 owners = np.repeat(np.arange(len(part)), [len(own) for own in starts])
                 longs = np.frombuffer(b"".join(digests), np.int64).reshape(-1, len(names)).T
                 keys = part.select(_DOCUMENT).take(owners).columns
-                yield pa.record_batch([*keys, np.concatenate(starts, dtype=np.int32), *longs], schema.names)
+                yield pa.record_batch(
+                    [*keys, np.concatenate(starts, dtype=np.int32), *longs], schema.names
+                )
 
     return docs.mapInArrow(hash_batches, schema)
 

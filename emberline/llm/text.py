@@ -58,7 +58,7 @@ def with_findings(
     findings: DataFrame,
     apply: Callable[[DataFrame, Column], DataFrame],
 ) -> DataFrame:
-    """Look up each row in a table of keys and values, and `apply` the value, null if it has none."""
+    """Look up each row in a table of keys and values, and `apply` its value, or else null."""
     key_name, value_name = spare_name(), spare_name()
     joined = docs.withColumn(key_name, key).join(
         findings.toDF(key_name, value_name), key_name, "left"

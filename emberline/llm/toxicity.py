@@ -78,7 +78,8 @@ def train_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
     """Add `score`, the chance that the text is toxic, and the restored `toxic_words` behind it.
 
-    Null and empty texts get the model's background chance.
+    Null and empty texts get the model's background chance. Every row is returned, repeated ones
+    alike, with those of its columns that have other names.
     """
 
     def judge(texts: list[bytes]) -> list[list]:

@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 
 DOCUMENTS = "doc_id long, text string"
 # Names that the operators use for their results or along the way.
-CLASHING = ["id", "document", "node", "words", "line", "start", "score", "label", "key", "row", "n_words"]
+CLASHING = [
+    "id", "document", "node", "words", "line", "start", "score", "label", "key", "row", "n_words"
+]
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "a\0b   İß ǅ 😀 ▁x", "x" * 70_000, "la " * 30_000]
 
 
-def prose(seed: int, count: int, letters: str = "bcdfghklmnprst", vowels: str = "aeiou") -> list[str]:
+def prose(
+    seed: int, count: int, letters: str = "bcdfghklmnprst", vowels: str = "aeiou"
+) -> list[str]:
     """Words of two to four random syllables."""
     pick = random.Random(seed)
     return [

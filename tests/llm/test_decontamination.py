@@ -15,11 +15,19 @@ def brute_force(words: list[str], items: list[list[str]], window: int, allowed:
     found = []
     for item_id, item in enumerate(items):
         for shift in range(-len(item), len(words)):
-            differs = {i: words[i + shift] != w for i, w in enumerate(item) if 0 <= i + shift < len(words)}
-            good = [i for i in differs if sum(differs.get(i + j, window) for j in range(window)) <= allowed]
+            differs = {
+                i: words[i + shift] != w for i, w in enumerate(item) if 0 <= i + shift < len(words)
+            }
+            good = [
+                i
+                for i in differs
+                if sum(differs.get(i + j, window) for j in range(window)) <= allowed
+            ]
             if good:
                 span = range(good[0], good[-1] + window)
-                found.append((good[0] + shift, len(span), item_id, good[0], sum(map(differs.get, span))))
+                found.append(
+                    (good[0] + shift, len(span), item_id, good[0], sum(map(differs.get, span)))
+                )
     return sorted(found)
 
 
@@ -36,7 +44,9 @@ def test_any_two_substitutions_are_found_and_no_three(spark):
         for n, places in enumerate(changes)
     ]
     kept = drop_contaminated(documents(spark, rows), documents(spark, [(0, " ".join(item))], ITEMS))
-    assert {row.doc_id for row in kept.collect()} == {n for n, c in enumerate(changes) if len(c) == 3}
+    assert {row.doc_id for row in kept.collect()} == {
+        n for n, c in enumerate(changes) if len(c) == 3
+    }
 
 
 def test_overlaps_are_those_of_brute_force(spark):
@@ -62,7 +72,9 @@ def test_every_sample_document_that_quotes_an_item_is_flagged(spark, sample_dir)
         quoted = set().union(*(runs(item, length) for item in items))
         return {row.doc_id for row in docs if runs(row.text, length) & quoted}
 
-    flagged = {row.doc_id for row in benchmark_overlaps(spark, sample_dir).collect() if row.contaminated}
+    flagged = {
+        row.doc_id for row in benchmark_overlaps(spark, sample_dir).collect() if row.contaminated
+    }
     assert set() < quoting(13) <= flagged <= quoting(4)
 
 
@@ -81,7 +93,9 @@ def test_odd_rows(spark):
     ]
     docs = documents(spark, rows, "doc_id long, text string, expected array<long>")
     found = find_overlaps(docs, documents(spark, items, ITEMS)).collect()
-    assert [[o.item_id for o in row.overlaps] == row.expected for row in found] == [True] * len(rows)
+    assert [
+        [o.item_id for o in row.overlaps] == row.expected for row in found
+    ] == [True] * len(rows)
 
 
 @pytest.mark.parametrize(("rows", "items"), [([], [(0, "a " * 20)]), ([(0, "a " * 20)], [])])

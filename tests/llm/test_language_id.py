@@ -44,7 +44,9 @@ def training(spark):
 def test_code_lengths_are_exact(training, order):
     model = train_language_model(training, order)
     texts = [text.encode() for text in ("katä taka", "", "monu tamo?", "😀 unseen", "k")]
-    expected = [[textbook_bits(own.encode(), text, order) for own in TRAINING.values()] for text in texts]
+    expected = [
+        [textbook_bits(own.encode(), text, order) for own in TRAINING.values()] for text in texts
+    ]
     np.testing.assert_allclose(model.code_lengths(texts), expected)
 
 

@@ -46,7 +46,9 @@ def brute_force(rows: list[tuple], radius: int = 3) -> list[tuple]:
 
     def is_link(a: tuple, b: tuple) -> bool:
         is_near = (prints[a] ^ prints[b]).bit_count() <= radius
-        return is_near and 5 * edit_distance(lines[a], lines[b]) <= max(len(lines[a]), len(lines[b]))
+        return (
+            is_near and 5 * edit_distance(lines[a], lines[b]) <= max(len(lines[a]), len(lines[b]))
+        )
 
     keepers, result = set(least_reachable(lines, is_link).values()), []
     for doc_id, text in sorted(rows):

@@ -42,7 +42,9 @@ def test_fingerprints_follow_the_definition():
 @pytest.mark.parametrize("broadcast_rows", [0, 1000], ids=["shuffled", "broadcast"])
 def test_components_of_a_chain_a_hub_and_loops(spark, broadcast_rows):
     chain = random.Random(1).sample(range(12), 12)
-    links = [*zip(chain, chain[1:]), *[(99, n) for n in range(50, 70)], (80, 80), (81, 82), (82, 81)]
+    links = [
+        *zip(chain, chain[1:]), *[(99, n) for n in range(50, 70)], (80, 80), (81, 82), (82, 81)
+    ]
     found = connected_components(spark.createDataFrame(links, "a int, b int"), broadcast_rows)
     expected = dict.fromkeys(range(1, 12), 0) | dict.fromkeys([*range(51, 70), 99], 50) | {82: 81}
     assert sorted(found.collect()) == sorted(expected.items())
@@ -51,7 +53,9 @@ def test_components_of_a_chain_a_hub_and_loops(spark, broadcast_rows):
 def test_a_crowd_cut_into_slices_is_grouped_as_by_brute_force(spark):
     pick = random.Random(2)
     unstable = pick.sample(range(64), 22)
-    prints = [sum(1 << bit for bit in pick.sample(unstable, pick.randint(1, 5))) for _ in range(400)]
+    prints = [
+        sum(1 << bit for bit in pick.sample(unstable, pick.randint(1, 5))) for _ in range(400)
+    ]
     rows = [(node, hamming.signed(bits)) for node, bits in enumerate(prints)]
     nodes = spark.createDataFrame(rows, "node int, fingerprint long")
     members = materialize(hamming.bucket_members(nodes, hamming.covering_masks(2), 2))
@@ -60,7 +64,9 @@ def test_a_crowd_cut_into_slices_is_grouped_as_by_brute_force(spark):
     expected = least_reachable(
         range(400), lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 2 and (a + b) % 3 > 0
     )
-    assert dict(found.collect()) == {node: least for node, least in expected.items() if node != least}
+    assert dict(found.collect()) == {
+        node: least for node, least in expected.items() if node != least
+    }
 
 
 def test_sample_documents_are_grouped_as_by_brute_force(spark, sample_dir):

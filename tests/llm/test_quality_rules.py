@@ -20,7 +20,9 @@ def statistics(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     times = Counter(windows)
-    repeats = len({i + j for i, window in enumerate(windows) if times[window] > 1 for j in range(3)})
+    repeats = len(
+        {i + j for i, window in enumerate(windows) if times[window] > 1 for j in range(3)}
+    )
     symbols = sum(c in "#*$%&|<>" for c in text or "")
     failed = len(words) < 50 or 2 * repeats > len(words)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeats, failed
@@ -28,7 +30,9 @@ def statistics(text: str | None) -> tuple:
 
 def test_statistics_of_odd_texts(spark):
     half_repeats = " ".join([*prose(0, 15), *prose(1, 30), *prose(0, 15)])
-    texts = [*ODD_TEXTS, "a a a a", "a b c x a b c", "x\nx\n \n \nx\r\n<#> |", half_repeats, half_repeats]
+    texts = [
+        *ODD_TEXTS, "a a a a", "a b c x a b c", "x\nx\n \n \nx\r\n<#> |", half_repeats, half_repeats
+    ]
     docs = documents(spark, [(None, text) for text in texts])
     judged = apply_quality_rules(docs, DecisionList((), default=True))
     found = judged.select(*COUNTS, "kept").collect()
@@ -62,7 +66,9 @@ def test_covering_finds_planted_rules_despite_noise():
 def test_the_first_rule_that_holds_decides(spark):
     high, low = Threshold("x", True, 5.0), Threshold("y", False, 1.0)
     rules = DecisionList((Rule((high, low), True), Rule((high,), False)), default=True)
-    rows = spark.createDataFrame([(6.0, 1.0), (6.0, 2.0), (5.0, 0.0), (None, None)], "x double, y double")
+    rows = spark.createDataFrame(
+        [(6.0, 1.0), (6.0, 2.0), (5.0, 0.0), (None, None)], "x double, y double"
+    )
     features = F.struct("x", "y")
     assert rows.select(rules.verdict(features), rules.reason(features)).collect() == [
         (True, "x > 5 and y <= 1"),
@@ -74,7 +80,9 @@ def test_the_first_rule_that_holds_decides(spark):
 
 def test_examples_are_bounded_whatever_repeats(spark):
     docs = documents(spark, [(n % 10, f"text {n}") for n in range(50)] + [(None, "no id")])
-    labels = spark.createDataFrame([(n % 10, 1) for n in range(30)] + [(None, 0), (3, None)], LABELS)
+    labels = spark.createDataFrame(
+        [(n % 10, 1) for n in range(30)] + [(None, 0), (3, None)], LABELS
+    )
     examples = labelled_examples(docs, labels, "quality", 4, "doc_id", "text")
     assert [row.label for row in examples.collect()] == [True] * 4
 

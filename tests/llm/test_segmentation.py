@@ -11,7 +11,9 @@ from tests.helpers import by_key
 from tests.llm.corpus import ODD_TEXTS, documents
 
 # A made-up vocabulary with many ties. Ids 0 to 255 are the bytes.
-PIECES = {" ": -2, "a": -1, "b": -1.5, "ab": -2.5, " a": -2, "ba": -2, "aba": -3, "  ": -3, "éa": -4}
+PIECES = {
+    " ": -2, "a": -1, "b": -1.5, "ab": -2.5, " a": -2, "ba": -2, "aba": -3, "  ": -3, "éa": -4
+}
 
 
 def tiny_vocabulary(pieces: dict[str, float]) -> Vocabulary:
@@ -43,19 +45,27 @@ def all_segmentations(text: str, pieces: dict[str, float]) -> dict[tuple, float]
 def test_the_best_are_those_of_brute_force(spark, pieces, n_best):
     pick = random.Random(6)
     texts = ["".join(pick.choices("aaabb  é", k=pick.randint(0, 14))) for _ in range(150)]
-    encoded = encode_pieces(documents(spark, list(enumerate(texts))), tiny_vocabulary(pieces), n_best)
-    found = by_key(sorted(explode_segmentations(encoded).select("doc_id", "rank", "ids", "score").collect()))
+    encoded = encode_pieces(
+        documents(spark, list(enumerate(texts))), tiny_vocabulary(pieces), n_best
+    )
+    found = by_key(
+        sorted(explode_segmentations(encoded).select("doc_id", "rank", "ids", "score").collect())
+    )
     for doc_id, text in enumerate(texts):
         possible = all_segmentations(text, pieces)
         scores = [row.score for row in found[doc_id]]
         assert scores == sorted(possible.values(), reverse=True)[:n_best]
-        assert scores == [possible[ids] for ids in dict.fromkeys(tuple(r.ids) for r in found[doc_id])]
+        assert scores == [
+            possible[ids] for ids in dict.fromkeys(tuple(r.ids) for r in found[doc_id])
+        ]
 
 
 def test_ties_do_not_depend_on_the_other_rows(spark):
     rows = [(n, text) for n, text in enumerate(["ba abab", "ab ab aba abab ab", "b ab"])]
     found = [
-        encode_pieces(documents(spark, own).coalesce(1), tiny_vocabulary(PIECES), 6).where("doc_id = 1").collect()
+        encode_pieces(
+            documents(spark, own).coalesce(1), tiny_vocabulary(PIECES), 6
+        ).where("doc_id = 1").collect()
         for own in (rows, rows[1:2])
     ]
     assert found[0] == found[1]
@@ -64,7 +74,9 @@ def test_ties_do_not_depend_on_the_other_rows(spark):
 def test_the_library_decodes_every_segmentation_of_the_samples(spark, small_dir, vocabulary):
     library = sentencepiece.SentencePieceProcessor(model_file=tokenizer_path(PIECE_MODEL))
     docs = corpus_table(spark, small_dir, "documents")
-    rows = explode_segmentations(piece_segmentations(spark, small_dir)).join(docs, "doc_id").collect()
+    rows = (
+        explode_segmentations(piece_segmentations(spark, small_dir)).join(docs, "doc_id").collect()
+    )
     assert len(rows) > 3.9 * docs.count()
     assert all(row.round_trip and library.decode(row.ids) == row.text for row in rows)
     # The library's own merges give one path through the lattice, so they cannot score higher.
@@ -90,7 +102,9 @@ def test_decoding_odd_ids(spark, vocabulary):
     letter, stray = (int(vocabulary.byte_ids[byte]) for byte in b"A\xff")
     lists = [None, [], [1, letter, None, -5, 10**6, 2], [stray]]
     rows = spark.createDataFrame([(ids,) for ids in lists], "ids array<int>").coalesce(1)
-    assert [row.decoded for row in decode_pieces(rows, vocabulary).collect()] == [None, "", "A", "�"]
+    assert [
+        row.decoded for row in decode_pieces(rows, vocabulary).collect()
+    ] == [None, "", "A", "�"]
 
 
 def test_no_rows(spark, vocabulary):

@@ -26,7 +26,9 @@ def assert_gapless(rows: list) -> None:
 def test_all_keys_jump_as_one_would_alone():
     keys = [0, 1, 2**64 - 1, *(random.Random(n).getrandbits(64) for n in range(300))]
     for shards in (1, 2, 40, 2**31 - 1):
-        assert jump_hash(np.array(keys, np.uint64), shards).tolist() == [jump_one(k, shards) for k in keys]
+        assert jump_hash(
+            np.array(keys, np.uint64), shards
+        ).tolist() == [jump_one(k, shards) for k in keys]
 
 
 def test_new_shards_take_only_their_share(spark):
@@ -48,7 +50,9 @@ def test_sample_documents(spark, sample_dir):
 
 
 def test_odd_rows(spark, either_plan):
-    rows = [*enumerate(ODD_TEXTS), *[(None, "no id")] * 30, *[(n % 20, "again") for n in range(100)]]
+    rows = [
+        *enumerate(ODD_TEXTS), *[(None, "no id")] * 30, *[(n % 20, "again") for n in range(100)]
+    ]
     found = shard_manifest(documents(spark, rows), 3).collect()
     assert len(found) == len(rows) and len({(row.doc_id, row.shard) for row in found}) == 21
     assert (0, 16, 0) in {row[:3] for row in found}
@@ -59,7 +63,10 @@ def test_files_agree_with_the_manifest(spark, tmp_path):
     docs = documents(spark, [(n, "text") for n in range(50)])
     written = write_shards(docs, str(tmp_path / "shards"), 4)
     assert len(list((tmp_path / "shards").glob("shard=*"))) == 4
-    places = [sorted(rows.select("doc_id", "shard").collect()) for rows in (written, shard_manifest(docs, 4))]
+    places = [
+        sorted(rows.select("doc_id", "shard").collect())
+        for rows in (written, shard_manifest(docs, 4))
+    ]
     assert places[0] == places[1]
 
 

@@ -16,13 +16,19 @@ def brute_force(rows: list[tuple], window: int) -> list[tuple]:
         own = [tuple(words[i : i + window]) for i in range(len(words) - window + 1)]
         gone = {i + j for i, run in enumerate(own) if run in seen for j in range(window)}
         seen.update(own)
-        result.append((doc_id, [word for i, word in enumerate(words) if i not in gone], sorted(gone)))
+        result.append(
+            (doc_id, [word for i, word in enumerate(words) if i not in gone], sorted(gone))
+        )
     return result
 
 
 def outcome(result) -> list[tuple]:
     return sorted(
-        (row.doc_id, words_of(row.kept_text), [i for span in row.removed_spans for i in range(*span)])
+        (
+            row.doc_id,
+            words_of(row.kept_text),
+            [i for span in row.removed_spans for i in range(*span)],
+        )
         for row in result.collect()
     )
 
@@ -36,9 +42,13 @@ def test_a_window_is_found_at_every_alignment_and_a_shorter_run_at_none(spark):
     rows = []
     for shift in range(40):
         passage = prose(1000 + shift, 50)
-        for copy, (lead, run) in enumerate([(shift % 7, passage), (shift, passage), (3, passage[1:])]):
+        for copy, (lead, run) in enumerate(
+            [(shift % 7, passage), (shift, passage), (3, passage[1:])]
+        ):
             doc_id = 3 * shift + copy
-            rows.append((doc_id, " ".join([f"a{doc_id}"] * lead + run + [f"z{doc_id}"] * (shift % 3))))
+            rows.append(
+                (doc_id, " ".join([f"a{doc_id}"] * lead + run + [f"z{doc_id}"] * (shift % 3)))
+            )
     found = outcome(dedup_substrings(documents(spark, rows)))
     assert found == brute_force(rows, 50)
     assert [len(gone) for *_, gone in found] == [0, 50, 0] * 40

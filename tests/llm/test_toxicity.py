@@ -11,7 +11,9 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose
 LABELS = "doc_id long, toxic int"
 # These insults, and their disguises, are made up for the tests.
 DISGUISES = {
-    "idiot": ["1d10t", "!diot!!", "I.D.I.O.T", "idiooooot", "id*ot", "*idiot*", "іdіоt", "1 d 1 0 t"],
+    "idiot": [
+        "1d10t", "!diot!!", "I.D.I.O.T", "idiooooot", "id*ot", "*idiot*", "іdіоt", "1 d 1 0 t"
+    ],
     "stupid": ["$tup1d", "s t u p i d", "stuuuupiiid", "5-t-u-p-i-d!", "stupid$$$"],
     "worthless": ["w0r7hl3ss", "worthle$$", "w o r t h l e s s", "worthlessssss"],
 }
@@ -37,7 +39,9 @@ def test_disguised_insults_are_restored_and_scored(spark, model):
 
 
 def test_plain_text_is_left_alone(spark, model):
-    texts = ["hello there, 42 times!", "a cat... or two", "key 3e5cb3f9186ce4f749644b48", "hello$$$"]
+    texts = [
+        "hello there, 42 times!", "a cat... or two", "key 3e5cb3f9186ce4f749644b48", "hello$$$"
+    ]
     restored = restore_text(documents(spark, list(enumerate(texts))), model.deobfuscator)
     assert [row.restored_text for row in restored.collect()] == texts
 
@@ -48,7 +52,9 @@ def test_viterbi_finds_the_cheapest_reading(model):
         costs = {}
         for path in product(*lattice(span)):
             text = "".join(reading.text for reading in path)
-            bits = sum(reading.channel_bits for reading in path) + decoder.advance(b" ", f"{text} ")[1]
+            bits = (
+                sum(reading.channel_bits for reading in path) + decoder.advance(b" ", f"{text} ")[1]
+            )
             costs[text] = min(bits, costs.get(text, bits))
         assert costs[decoder.decode(span)] == pytest.approx(min(costs.values()))
 
@@ -67,7 +73,9 @@ def test_odd_rows(spark, model):
     docs = documents(spark, rows)
     kept = drop_toxic(docs, model)
     assert kept.columns == docs.columns
-    assert [(row.text, row.score) for row in kept.collect()] == [(text, "extra") for text in harmless]
+    assert [
+        (row.text, row.score) for row in kept.collect()
+    ] == [(text, "extra") for text in harmless]
 
 
 def test_no_rows(spark):
