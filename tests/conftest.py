@@ -6,6 +6,9 @@ from pyspark.sql import SparkSession
 from emberline.operators import segments
 from tests.awkward_data import write_awkward_tables
 
+# Thousands of tiny queries end before the optimizing compiler would pay off.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -18,6 +21,7 @@ def spark():
         # An odd offset shows up any result that depends on the time zone.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
