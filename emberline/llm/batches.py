@@ -31,9 +31,11 @@ def slices(batch: pa.RecordBatch, size: int = SLICE_BYTES) -> Iterator[pa.Record
 
 
 def with_text_results(
-    docs: DataFrame, text: ColumnOrName, compute: Callable[
-        ..., Sequence
-    ], schema: str, **more: Column
+    docs: DataFrame,
+    text: ColumnOrName,
+    compute: Callable[..., Sequence],
+    schema: str,
+    **more: Column,
 ) -> DataFrame:
     """Add the columns of `schema`, which `compute` returns for a list of UTF-8 texts.
 

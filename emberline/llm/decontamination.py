@@ -170,12 +170,10 @@ def _verified(aligned: DataFrame, seeds: SeedFamily) -> DataFrame:
     def substitutions(first: Column, length: Column) -> Column:
         return F.size(F.array_remove(F.slice("differs", first + 1, length), False))
 
-    good = F.filter(
-        F.sequence(F.lit(0), F.size("differs")),
-        lambda first: (first + window <= F.size("differs")) & (
-            substitutions(first, window) <= allowed
-        ),
-    )
+    def is_good(first: Column) -> Column:
+        return (first + window <= F.size("differs")) & (substitutions(first, window) <= allowed)
+
+    good = F.filter(F.sequence(F.lit(0), F.size("differs")), is_good)
     first = F.array_min("good")
     length = F.array_max("good") + window - first
     return (

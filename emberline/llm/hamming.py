@@ -85,7 +85,7 @@ def connect_members(
     verify: Callable[[DataFrame], DataFrame] = lambda pairs: pairs,
     slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
-    """`node` and `component`, its group's least node, for all stored `bucket_members` but those.
+    """Group stored `bucket_members`, in the form that `connected_components` gives.
 
     `verify` takes pairs of near nodes, `a` and `b`, and keeps the ones that are linked.
     """
@@ -112,7 +112,7 @@ def _is_near(radius: int) -> Column:
 
 
 def _sorted_neighbours(sliced: DataFrame, radius: int) -> DataFrame:
-    """Pair each node with the first of its fingerprint, and that with the previous one's first."""
+    """Pair each node with the first of its fingerprint, and each first with the one before it."""
     in_slice = Window.partitionBy("bucket", "slice")
     first = F.min("node").over(in_slice.orderBy("fingerprint").rangeBetween(0, 0))
     before = F.lag(F.struct("first", "fingerprint")).over(in_slice.orderBy("fingerprint", "node"))

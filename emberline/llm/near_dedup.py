@@ -73,11 +73,11 @@ def _grouped(
         raise ValueError("a shingle must hold at least one word")
     masks, space = covering_masks(radius), Workspace(docs.sparkSession)
     keyed = docs.select(document_key(id_col, text_col), text_col).toDF("document", "text")
-    hashed = with_text_results(
-        keyed, "text", lambda texts: [
-            [simhash(t, shingle_words) for t in texts]
-        ], "fingerprint long"
-    )
+
+    def hash_all(texts: list[bytes]) -> list[list[int]]:
+        return [[simhash(text, shingle_words) for text in texts]]
+
+    hashed = with_text_results(keyed, "text", hash_all, "fingerprint long")
     fingerprints = space.store("fingerprints", hashed.drop("text"))
 
     # Copies collapse into one node per fingerprint. Nodes sort by their least id, nulls last.

@@ -17,6 +17,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from emberline.functions.measures import highest, lowest
 from emberline.llm.batches import slices, utf8, with_text_results
@@ -96,11 +97,8 @@ def _repeats(docs: DataFrame, window: int, cover: DifferenceCover) -> DataFrame:
         ends = anchors.values.to_numpy() + 1
         return np.flatnonzero(_covered(ends - cover.period, ends, count))
 
-    extended = _hash_runs(
-        docs.join(
-            anchored, _DOCUMENT
-        ), window, around_anchors, xxhash.xxh3_128_digest, ["high", "low"]
-    )
+    sharing = docs.join(anchored, _DOCUMENT)
+    extended = _hash_runs(sharing, window, around_anchors, xxhash.xxh3_128_digest, ["high", "low"])
     same_words = Ordering(keys=["high", "low"], order=["id", "start"])
     repeated = (
         same_words.scan(space.store("windows", extended), first=overall(lowest("id")))
@@ -146,9 +144,8 @@ def _hash_runs(
     `choose` gets the number of runs in a text, and the document's columns after the text.
     """
     hints = docs.columns[docs.columns.index("text") + 1 :]
-    schema = docs.select(
-        *_DOCUMENT, F.lit(0).alias("start"), *[F.expr(f"0L {n}") for n in names]
-    ).schema
+    added = StructType.fromDDL(", ".join(["start int", *(f"{name} long" for name in names)]))
+    schema = StructType([*docs.select(_DOCUMENT).schema, *added])
 
     def hash_text(text: bytes, *hint: pa.Scalar) -> tuple[np.ndarray, bytes]:
         words = text.split()

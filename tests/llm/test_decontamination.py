@@ -93,9 +93,8 @@ def test_odd_rows(spark):
     ]
     docs = documents(spark, rows, "doc_id long, text string, expected array<long>")
     found = find_overlaps(docs, documents(spark, items, ITEMS)).collect()
-    assert [
-        [o.item_id for o in row.overlaps] == row.expected for row in found
-    ] == [True] * len(rows)
+    assert len(found) == len(rows)
+    assert all([overlap.item_id for overlap in row.overlaps] == row.expected for row in found)
 
 
 @pytest.mark.parametrize(("rows", "items"), [([], [(0, "a " * 20)]), ([(0, "a " * 20)], [])])

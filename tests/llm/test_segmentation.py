@@ -102,9 +102,8 @@ def test_decoding_odd_ids(spark, vocabulary):
     letter, stray = (int(vocabulary.byte_ids[byte]) for byte in b"A\xff")
     lists = [None, [], [1, letter, None, -5, 10**6, 2], [stray]]
     rows = spark.createDataFrame([(ids,) for ids in lists], "ids array<int>").coalesce(1)
-    assert [
-        row.decoded for row in decode_pieces(rows, vocabulary).collect()
-    ] == [None, "", "A", "�"]
+    decoded = [row.decoded for row in decode_pieces(rows, vocabulary).collect()]
+    assert decoded == [None, "", "A", "�"]
 
 
 def test_no_rows(spark, vocabulary):

@@ -73,9 +73,7 @@ def test_odd_rows(spark, model):
     docs = documents(spark, rows)
     kept = drop_toxic(docs, model)
     assert kept.columns == docs.columns
-    assert [
-        (row.text, row.score) for row in kept.collect()
-    ] == [(text, "extra") for text in harmless]
+    assert kept.select("text", "score").collect() == [(text, "extra") for text in harmless]
 
 
 def test_no_rows(spark):
