@@ -37,8 +37,7 @@ class KeyedState:
         state = self._table.read(before=self._number)
         if self._number == 0 or not self._keys:
             return state.select(self._columns)
-        touched = [bucket for (bucket,) in rows.select(self._bucket).distinct().collect()]
-        if len(touched) <= BUCKETS // 4:
+        if (touched := self._few_buckets(rows)) is not None:
             # Parquet skips pages by single values, but takes a long IN list for one range.
             state = state.where(" OR ".join(f"_bucket = {n}" for n in touched) or "false")
         present = rows.select(self._hash.alias("_present")).distinct()
@@ -54,6 +53,15 @@ class KeyedState:
         placed = changes.withColumns({"_bucket": self._bucket, "_batch": F.lit(self._number)})
         self._table.apply(self._number, placed.sortWithinPartitions("_bucket"))
 
+    def _few_buckets(self, rows: DataFrame) -> list[int] | None:
+        """The buckets of `rows`, or None if there are too many to be worth picking out."""
+        buckets, few = rows.select(self._bucket), BUCKETS // 4
+        # The first rows of a large batch usually settle that, and are all the rows of a small one.
+        found = buckets.take(BUCKETS)
+        if len(found) == BUCKETS and len(set(found)) <= few:
+            found = buckets.distinct().collect()
+        return sorted({bucket for (bucket,) in found}) if len(set(found)) <= few else None
+
     def _latest(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         """Each key's rows from the latest batch that wrote it, still in the order of buckets."""
         latest = F.max("_batch").over(Window.partitionBy("_bucket", *self._keys))
