@@ -1,12 +1,13 @@
 """Run one corpus query from the command line."""
 
 import argparse
+from collections.abc import Sequence
 
 from emberline.llm.queries import QUERIES
 from emberline.session import get_session
 
 
-def main() -> None:
+def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="emberline.llm", description="Run a corpus query.")
     commands = parser.add_subparsers(required=True, metavar="QUERY")
     for query in QUERIES:
@@ -14,7 +15,7 @@ def main() -> None:
         command.add_argument("data_dir", help="the folder that holds the tables")
         command.add_argument("output", help="a new folder for the result, as Parquet")
         command.set_defaults(query=query)
-    arguments = parser.parse_args()
+    arguments = parser.parse_args(argv)
     spark = get_session(f"emberline {arguments.query.__name__}")
     arguments.query(spark, arguments.data_dir).write.parquet(arguments.output)
 

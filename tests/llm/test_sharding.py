@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 
+from emberline.llm.__main__ import main
 from emberline.llm.queries import corpus_table, shard_assignments
 from emberline.llm.sharding import jump_hash, rows_to_move, shard_manifest, write_shards
 from tests.helpers import by_key
@@ -49,6 +50,12 @@ def test_sample_documents(spark, sample_dir):
         assert row.grown_shard in (row.shard, 40)
 
 
+def test_the_query_runs_from_the_command_line(spark, small_dir, tmp_path):
+    main(["shard_assignments", small_dir, str(tmp_path / "out")])
+    rows = spark.read.parquet(str(tmp_path / "out")).collect()
+    assert len(rows) == corpus_table(spark, small_dir, "documents").count()
+
+
 def test_odd_rows(spark, either_plan):
     rows = [
         *enumerate(ODD_TEXTS), *[(None, "no id")] * 30, *[(n % 20, "again") for n in range(100)]
