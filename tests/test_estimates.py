@@ -152,6 +152,16 @@ def test_forecast_beats_the_moving_mean_on_held_out_readings(spark, data_dir):
     assert np.abs(predicted - actual).mean() < np.abs(baseline - actual).mean()
 
 
+def test_a_regime_with_little_evidence_leans_on_the_others(spark):
+    # The last value is exact in regime 0, and the median in regimes 1 and 2.
+    rows = [(0, 1.0)] * 1000 + [(1, 0.0)] * 2 + [(2, 0.0)] * 29
+    examples = spark.createDataFrame(rows, "regime int, value double").selectExpr(
+        "*", "true AS is_training", "1.0D AS last", "0.0D AS median", "50.0D AS baseline"
+    )
+    weights = dict(forecast.fit_blends(examples, "value").select("regime", "last_weight").collect())
+    assert [weights[regime] for regime in range(4)] == [1.0, 1.0, 0.0, 1.0]
+
+
 def test_forecast_never_sees_the_value_that_it_predicts(spark, sample_dir):
     def forecasts(rows):
         examples = forecast.forecast_examples(rows, BY_ARRIVAL, "temperature")

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.sql.types import StructType
 
-from emberline import schemas
+from emberline import cli, schemas
 from emberline.jobs.connectors import copy_text_files
 from emberline.operators.lookup import join_lookup
 from emberline.operators.partitioning import use_idle_cores
@@ -102,6 +102,13 @@ def test_broker_locations_and_starting_points():
     assert json.loads(options["startingOffsets"]) == {"sensor": {"0": 5, "3": 70}}
 
 
+def test_client_settings_come_from_a_file(tmp_path):
+    (tmp_path / "client").write_text("# A comment\n\nsecurity.protocol = SSL\nclient.id=a=b\n")
+    words = ["alert-from-topic", "in", "out", "--broker-properties", str(tmp_path / "client")]
+    properties = cli.build_parser().parse_args(words).broker_properties
+    assert properties == {"security.protocol": "SSL", "client.id": "a=b"}
+
+
 def test_partitions_without_an_offset_start_at_their_end(spark):
     committed = spark.createDataFrame([("g", "t", 1, 70)], schemas.GROUP_OFFSETS)
     assert topics.starting_offsets(committed, 3) == {0: -1, 1: 70, 2: -1}

@@ -29,6 +29,7 @@ from emberline.sinks.batch_log import BatchLog
 from emberline.sources import topics
 from emberline.sources.literals import no_rows
 from emberline.sources.tables import load_table, stream_table, table_path
+from emberline.streaming import repeats
 from emberline.streaming.event_time import advance_watermark, due_windows
 from emberline.streaming.micro_batches import OUT_OF_ORDER, append_to_table, run_micro_batches
 from emberline.streaming.ordering import continuing
@@ -291,6 +292,20 @@ def test_resends_are_found_even_if_the_clock_is_set_back(rig):
     assert sorted(row.seq for row in kept.collect()) == [1, 2, 4, 6]
 
 
+def test_one_bad_clock_does_not_bring_back_the_whole_history(rig, monkeypatch):
+    def arrival(seq, sensor, second):
+        return seq, sensor, 0, 1.0, datetime.fromtimestamp(second, UTC)
+
+    job, scanned = streams.follow_without_resends, []
+    rig.run(job, [arrival(0, "bad clock", 4_000_000_000)], schemas.TIMED_READINGS)
+    rig.run(job, [arrival(n, str(n), n) for n in range(1, 500)], schemas.TIMED_READINGS)
+    monkeypatch.setattr(
+        repeats, "drop_resends", lambda rows, _: scanned.append(rows.count()) or rows
+    )
+    rig.run(job, [arrival(500, "new", 9_000)], schemas.TIMED_READINGS)
+    assert scanned == [1]
+
+
 def test_a_consumer_records_its_progress(rig, tmp_path):
     sent, offsets = datetime(2025, 3, 14, tzinfo=UTC), tmp_path / "offsets"
     deliver(offsets, [("g", "t", 0, 5), ("g", "t", 1, 3)], schemas.GROUP_OFFSETS)
