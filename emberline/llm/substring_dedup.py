@@ -99,12 +99,12 @@ def _repeats(docs: DataFrame, window: int, cover: DifferenceCover) -> DataFrame:
 
     sharing = docs.join(anchored, _DOCUMENT)
     extended = _hash_runs(sharing, window, around_anchors, xxhash.xxh3_128_digest, ["high", "low"])
-    same_words = Ordering(keys=["high", "low"], order=["id", "start"])
+    same_words = Ordering(keys=["high", "low"], order=["id"])
     repeated = (
         same_words.scan(space.store("windows", extended), first=overall(lowest("id")))
         .where("id > first")
         .groupBy(_DOCUMENT)
-        .agg(F.collect_set("start").alias("starts"))
+        .agg(F.flatten(F.collect_set("starts")).alias("starts"))
         .unionByName(copies, allowMissingColumns=True)
         .select(F.struct(*_DOCUMENT).alias("document"), F.struct("starts").alias("repeats"))
     )
@@ -123,13 +123,13 @@ def _shared_anchors(
 ) -> DataFrame:
     """For each document, the starts of its `anchors` that some other text has too."""
     anchors = _hash_runs(docs, length, cover.positions, xxhash.xxh3_64_digest, ["anchor"])
-    scanned = Ordering(keys=["anchor"], order=["id", "start"]).scan(
+    scanned = Ordering(keys=["anchor"], order=["id"]).scan(
         space.store("anchors", anchors),
         least=overall(lowest("text_hash")),
         greatest=overall(highest("text_hash")),
     )
     shared = scanned.where("least != greatest")
-    return shared.groupBy(_DOCUMENT).agg(F.collect_set("start").alias("anchors"))
+    return shared.groupBy(_DOCUMENT).agg(F.flatten(F.collect_set("starts")).alias("anchors"))
 
 
 def _hash_runs(
@@ -139,12 +139,15 @@ def _hash_runs(
     digest: Callable[[bytes], bytes],
     names: list[str],
 ) -> DataFrame:
-    """One row per chosen run of `length` words: its document, `start`, and digest as named longs.
+    """Each document's distinct runs of `length` words: their `starts`, and digest as named longs.
 
-    `choose` gets the number of runs in a text, and the document's columns after the text.
+    `choose` picks the starts. It gets the number of runs in a text, and the document's columns
+    after the text.
     """
     hints = docs.columns[docs.columns.index("text") + 1 :]
-    added = StructType.fromDDL(", ".join(["start int", *(f"{name} long" for name in names)]))
+    added = StructType.fromDDL(
+        ", ".join(["starts array<int>", *(f"{name} long" for name in names)])
+    )
     schema = StructType([*docs.select(_DOCUMENT).schema, *added])
 
     def hash_text(text: bytes, *hint: pa.Scalar) -> tuple[np.ndarray, bytes]:
@@ -162,14 +165,22 @@ def _hash_runs(
                 starts, digests = zip(*map(hash_text, texts, *part.select(hints).columns))
                 owners = np.repeat(np.arange(len(part)), [len(own) for own in starts])
                 longs = np.frombuffer(b"".join(digests), np.int64).reshape(-1, len(names)).T
-                keys = part.select(_DOCUMENT).take(owners).columns
-                yield pa.record_batch(
-                    [*keys, np.concatenate(starts, dtype=np.int32), *longs], schema.names
-                )
+                distinct, listed = _gather(np.vstack([longs, owners]), np.concatenate(starts))
+                keys = part.select(_DOCUMENT).take(distinct[-1]).columns
+                yield pa.record_batch([*keys, listed, *distinct[:-1]], schema.names)
 
     return docs.mapInArrow(hash_batches, schema)
 
 
+def _gather(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
+    """The distinct columns of `keys`, and the list of values that goes with each."""
+    order = np.lexsort(keys)
+    keys, opens = keys[:, order], np.ones(len(order), bool)
+    opens[1:] = (keys[:, 1:] != keys[:, :-1]).any(axis=0)
+    bounds = np.append(np.flatnonzero(opens), len(order))
+    return keys[:, opens], pa.ListArray.from_arrays(bounds, values[order].astype(np.int32))
+
+
 def _covered(starts: np.ndarray, ends: np.ndarray, count: int) -> np.ndarray:
     """Which of the positions below `count` lie in any of the half-open ranges."""
     opened, closed = (np.bincount(at.clip(0, count), minlength=count + 1) for at in (starts, ends))
