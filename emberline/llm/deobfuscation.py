@@ -2,12 +2,15 @@
 
 The writer is taken for a noisy channel. Each suspect span becomes a lattice of what its characters
 may have stood for, and Viterbi decoding picks the reading with the fewest bits in all: those of the
-disguise, and those of the text under a character language model.
+disguise, and those of the text under a character language model. People disguise the words that a
+filter looks for, so the model can be told to favour those.
 """
 
 import re
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache, cached_property
 from itertools import groupby
 from string import ascii_lowercase
 from typing import NamedTuple
@@ -26,19 +29,35 @@ LOOKALIKES = {
     **{"9": "g", "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "*": "aeiou", "€": "e"},
     **{"а": "a", "е": "e", "і": "i", "о": "o", "р": "p", "с": "c", "у": "y", "х": "x", "ѕ": "s"},
 }
-SEPARATORS = " .-_*"
+SEPARATORS = " .-_*/~"
 
 # What the channel charges, in bits.
 SUBSTITUTION, REPETITION, SPACING, STRAY_SYMBOL = 2.0, 2.0, 1.0, 4.0
+# Plain words have hyphens too, so a separator costs more to undo unless the span is spaced out.
+LONE_SEPARATOR = 10.0
+# What a reading saves for each watched word in it.
+WATCHED_WORD = 16.0
 
 _LETTERS = "a-zß-ɏ"
 _DISGUISES = "".join(LOOKALIKES)
 _INSIDE, _OUTSIDE = f"[{_LETTERS}{_DISGUISES}]", f"[^{_LETTERS}{_DISGUISES}]"
+_JOINER, _GAP = "[._-]", f"[{re.escape(SEPARATORS)}]{{1,3}}"
 _TELLTALES = "|".join(
-    [f"[{_DISGUISES}][{_LETTERS}]", f"[{_LETTERS}][0-9@$]", *(3 * c for c in ascii_lowercase)]
+    [
+        f"[{_DISGUISES}][{_LETTERS}]",
+        f"[{_LETTERS}][0-9@$]",
+        f"[{_LETTERS}]{_JOINER}[{_LETTERS}]",
+        *(3 * letter for letter in ascii_lowercase + "àáâäèéêëìíîïòóôöùúûü"),
+        f"(?:{'|'.join(2 * letter for letter in ascii_lowercase)}){{3}}",
+    ]
 )
-_SPACED_OUT = f"(?:^|{_OUTSIDE}){_INSIDE}(?:[ ._*-]{_INSIDE}){{2,}}(?:{_OUTSIDE}|[!*]|$)"
-_SUSPECT = f"{_INSIDE}*(?:{_TELLTALES}){_INSIDE}*|{_SPACED_OUT}"
+_WORD_IN_DISGUISE = f"(?:{_INSIDE}{_JOINER}?)*(?:{_TELLTALES})(?:{_JOINER}?{_INSIDE})*"
+_SINGLES = f"{_INSIDE}(?:{_GAP}{_INSIDE}){{2,}}(?:{_JOINER}{_INSIDE}+)*"
+_SPACED_OUT = f"(?:^|{_OUTSIDE}){_SINGLES}(?:{_OUTSIDE}|[!*]|$)"
+_SUSPECT = f"{_SPACED_OUT}|{_WORD_IN_DISGUISE}"
+# The soft hyphen and the characters of zero width.
+_INVISIBLE = "[\u00ad\u200b-\u200d\u2060\ufeff]"
+_STRETCHED = re.compile(r"(.)\1\1|(?:(.)\2){3}")
 _PUNCTUATION = re.compile(rf"(?:{_OUTSIDE}|[!|+*]|\${{3,}})*")
 _HEX_NUMBER = re.compile("(?=.*[0-9])[0-9a-f]{16,}")
 _ASCII_NON_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha())
@@ -53,43 +72,55 @@ class Reading(NamedTuple):
 def split_suspects(texts: list[bytes]) -> list[list[str]]:
     """Each text in lower case, cut into plain and suspect spans in turn, a plain one first.
 
-    Suspect are Latin letters mixed with look-alikes, a letter three times in a row, and three or
-    more single characters with separators between. All other text has only its literal reading.
+    Suspect are Latin letters mixed with look-alikes or broken by a separator, a letter three times
+    in a row, three double letters in a row, and three or more single characters with separators
+    between. All other text has only its literal reading. Before that, styled letters such as
+    full-width ones become plain (NFKC), and invisible characters go.
     """
-    lowered = pa.array(
-        [t.decode(errors="replace").lower().replace("\0", " ") for t in texts], pa.string()
-    )
-    marked = pc.replace_substring_regex(lowered, _SUSPECT, "\0\\0\0")
+    plain = (unicodedata.normalize("NFKC", text.decode(errors="replace")) for text in texts)
+    lowered = pa.array([text.lower().replace("\0", " ") for text in plain], pa.string())
+    visible = pc.replace_substring_regex(lowered, _INVISIBLE, "")
+    marked = pc.replace_substring_regex(visible, _SUSPECT, "\0\\0\0")
     return [text.split("\0") for text in marked.to_pylist()]
 
 
 def lattice(span: str) -> Iterator[list[Reading]]:
-    """The possible readings of each run of equal characters, the literal one first."""
+    """The possible readings of each run of equal characters, the literal one first.
+
+    A span that is suspect only for its separators keeps its double letters.
+    """
+    is_spaced_out = 3 * sum(map(span.count, SEPARATORS)) > len(span)
+    spacing = SPACING if is_spaced_out else LONE_SEPARATOR
+    may_shorten = _STRETCHED.search(span) or not LOOKALIKES.keys().isdisjoint(span)
     for character, run in groupby(span):
         count = len(list(run))
         readings = [Reading(character * count, STRAY_SYMBOL * (character in LOOKALIKES))]
         for kept in range(1, min(count, 2) + 1):
             stretched = REPETITION * (kept < count)
-            if stretched and character.isalpha():
+            if stretched and may_shorten and character.isalpha():
                 readings.append(Reading(character * kept, stretched))
             for letter in LOOKALIKES.get(character, ""):
                 readings.append(Reading(letter * kept, SUBSTITUTION + stretched))
         if character in SEPARATORS:
-            readings.append(Reading("", SPACING))
+            readings.append(Reading("", spacing))
         yield readings
 
 
 @dataclass(frozen=True)
 class Deobfuscator:
-    """A language model of lower-case letters and word boundaries; None restores nothing."""
+    """A language model of lower-case letters and word boundaries; None restores nothing.
+
+    The `watched` words are favoured, but only where a suspect span can be read as one.
+    """
 
     characters: ContextTree | None
+    watched: frozenset[str] = frozenset()
 
     def restore(self, texts: list[bytes]) -> list[str]:
         """The texts in lower case, with each suspect span replaced by its likeliest reading."""
-        restored = []
+        restored, restore_span = [], cache(self._restore_span)
         for spans in split_suspects(texts):
-            spans[1::2] = map(self._restore_span, spans[1::2])
+            spans[1::2] = map(restore_span, spans[1::2])
             restored.append("".join(spans))
         return restored
 
@@ -113,20 +144,31 @@ class Deobfuscator:
         return "".join(reversed(texts))
 
     def advance(self, context: bytes, text: str) -> tuple[bytes, float]:
-        """The context after `text`, and its bits. A run of non-letters is one word boundary."""
-        bits = 0.0
+        """The context after `text`, and its bits. A run of non-letters is one word boundary.
+
+        The context reaches back to the start of a word for as long as that may be a watched one.
+        """
+        bits, order = 0.0, self.characters.order
         for symbol in text.encode().translate(_TO_BOUNDARIES):
             gram = context + symbol.to_bytes()
             if not gram.endswith(b"  "):
-                bits += self.characters.code_length(gram)
-                context = gram[-self.characters.order :]
+                word = gram[gram.rfind(b" ", 0, -1) :]
+                bits += self.characters.code_length(gram) - self._savings.get(word, 0.0)
+                context = word if word in self._savings and len(word) > order else gram[-order:]
         return context, bits
 
+    @cached_property
+    def _savings(self) -> dict[bytes, float]:
+        """Every beginning of a watched word between its boundaries. Only the whole saves bits."""
+        words = [f" {word} ".encode() for word in self.watched]
+        beginnings = {word[:end]: 0.0 for word in words for end in range(2, len(word))}
+        return beginnings | dict.fromkeys(words, WATCHED_WORD)
+
     def _restore_span(self, span: str) -> str:
         # Closing punctuation and decoration, as in `word!!` and `word$$$`, hide no letter.
         end = len(span) - _PUNCTUATION.match(span[::-1]).end()
         word = span[:end]
-        is_plain = word.isascii() and word.isalpha() and not re.search(r"(.)\1\1", word)
+        is_plain = word.isascii() and word.isalpha() and not _STRETCHED.search(word)
         if self.characters is None or is_plain or _HEX_NUMBER.fullmatch(word):
             return span
         return self.decode(word) + span[end:]

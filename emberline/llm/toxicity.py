@@ -7,7 +7,7 @@ chance of making a text toxic. So an insult weighs as much in a long text as in
 import math
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow.compute as pc
@@ -50,17 +50,18 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn spelling from all texts, and a lexicon from at most `max_examples` labelled ones.
 
-    The lexicon has at most `max_words` words. Null labels are ignored. Without a toxic example,
-    the model scores every text 0.
+    The lexicon has at most `max_words` words, which the model's deobfuscator then watches for.
+    Null labels are ignored. Examples with the same label and words count once, so that copies of
+    one text cannot make its words suspect. Without a toxic example, the model scores every text 0.
     """
     deobfuscator, space = train_deobfuscator(docs, text_col=text_col), Workspace(docs.sparkSession)
     examples = with_text_results(
         labelled_examples(docs, labels, label_col, max_examples, id_col, text_col),
         "text",
-        lambda texts: [list(map(list, _word_sets(deobfuscator, texts)))],
+        lambda texts: [list(map(sorted, _word_sets(deobfuscator, texts)))],
         "words array<string>",
     )
-    examples = space.store("examples", examples.drop("text"))
+    examples = space.store("examples", examples.drop("text").distinct())
     suspects = _suspect_words(examples, max_words)
     hits = F.filter("words", lambda word: word.isin(suspects))
     table = examples.select("label", hits.alias("hits")).toArrow()
@@ -72,7 +73,7 @@ def train_toxicity_model(
         table["label"].to_numpy(),
     )
     lexicon = {word: chance for word, chance in zip(suspects, chances.tolist()) if chance > 0.01}
-    return ToxicityModel(deobfuscator, lexicon, background)
+    return ToxicityModel(replace(deobfuscator, watched=frozenset(lexicon)), lexicon, background)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:

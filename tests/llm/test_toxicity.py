@@ -1,10 +1,12 @@
+import re
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
 import pytest
 
 from emberline.llm.deobfuscation import lattice, restore_text
-from emberline.llm.queries import corpus_table, toxicity_scores
+from emberline.llm.queries import corpus_table, toxicity_scores, training_labels
 from emberline.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
@@ -17,6 +19,19 @@ DISGUISES = {
     "stupid": ["$tup1d", "s t u p i d", "stuuuupiiid", "5-t-u-p-i-d!", "stupid$$$"],
     "worthless": ["w0r7hl3ss", "worthle$$", "w o r t h l e s s", "worthlessssss"],
 }
+WAYS_TO_HIDE = {
+    "leetspeak": lambda word: word.translate(str.maketrans("aeiost", "431057")),
+    "spaces": " ".join,
+    "wide spaces": "  ".join,
+    "slashes": "/".join,
+    "initials": ". ".join,
+    "one hyphen": lambda word: f"{word[:2]}-{word[2:]}",
+    "some dots": lambda word: ".".join(word[:4]) + word[4:],
+    "stretched": lambda word: word[0] + word[1] * 4 + word[2:],
+    "doubled": lambda word: re.sub(".", r"\g<0>\g<0>", word),
+    "zero width": "\u200b".join,
+    "full width": lambda word: re.sub("[a-z]", lambda found: chr(ord(found[0]) + 0xFEE0), word),
+}
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +53,38 @@ def test_disguised_insults_are_restored_and_scored(spark, model):
         assert (row.toxic_words, row.score > 0.9) == ([row.word], True), row.text
 
 
+@pytest.mark.parametrize("way", WAYS_TO_HIDE)
+def test_each_way_to_hide_a_word_is_undone(model, way):
+    texts = [f"Hello {WAYS_TO_HIDE[way](word)} there".encode() for word in DISGUISES]
+    assert model.evidence(texts) == [[word] for word in DISGUISES]
+
+
+def test_neighbouring_insults_stay_apart(model):
+    texts = [b"you-stupid-idiot", b"s t u p i d i d i o t", b"$tup1d.1d10t"]
+    assert model.evidence(texts) == [["idiot", "stupid"]] * len(texts)
+
+
+def test_a_watched_word_is_not_read_into_plain_text(model):
+    decoder = replace(model.deobfuscator, watched=frozenset({"loser", "scum", "rat"}))
+    texts = ["a looser fit", "a looser-fit shirt", "his cum laude degree", "first-rate pirates"]
+    assert decoder.restore([text.encode() for text in texts]) == texts
+
+
+def test_the_sample_lexicon_is_found_in_disguise(spark, sample_dir):
+    docs = corpus_table(spark, sample_dir, "documents")
+    model = train_toxicity_model(docs, training_labels(spark, sample_dir))
+    assert len(model.lexicon) >= 10
+    for way, hide in WAYS_TO_HIDE.items():
+        found = model.evidence([f"the {hide(word)} and".encode() for word in model.lexicon])
+        assert np.mean([word in own for word, own in zip(model.lexicon, found)]) >= 0.85, way
+
+
+def test_copies_of_one_example_do_not_make_its_words_toxic(spark):
+    rows = [(n, " ".join(prose(min(n, 20), 5))) for n in range(40)]
+    labels = spark.createDataFrame([(n, int(n >= 20)) for n in range(40)], LABELS)
+    assert train_toxicity_model(documents(spark, rows), labels).lexicon == {}
+
+
 def test_plain_text_is_left_alone(spark, model):
     texts = [
         "hello there, 42 times!", "a cat... or two", "key 3e5cb3f9186ce4f749644b48", "hello$$$"
