@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 
 from emberline.functions.measures import count
 from emberline.llm.batches import utf8
-from emberline.operators.ordering import Ordering, so_far
+from emberline.operators.ordering import Ordering, previous, so_far
+from emberline.operators.segments import find_hot_keys
 
 SYSTEM, UNKNOWN = "system", "unknown"
 # The ChatML marks around a turn.
@@ -62,20 +63,15 @@ def rotate_perspectives(
     if max_turns < 1:
         raise ValueError("a part must hold at least one turn")
     speaker = F.col(speaker_col).cast("string")
-    distinct = turns.select(
+    cleaned = turns.select(
         F.col(id_col).alias("id"),
         F.col(turn_col).isNull().alias("is_unnumbered"),
         F.col(turn_col).alias("turn"),
         F.when(speaker.rlike(r"\S"), speaker).otherwise(UNKNOWN).alias("speaker"),
         F.xxhash64(utf8(text_col)).alias("text_hash"),
         utf8(text_col),
-    ).distinct()
-    in_dialogue = Ordering(keys=["id"], order=["is_unnumbered", "turn", "speaker", "text_hash"])
-    parts = (
-        in_dialogue.scan(distinct, place=so_far(count()))
-        .groupBy("id", F.expr(f"(place - 1) div {max_turns}").alias("part"))
-        .agg(F.sort_array(F.collect_list(F.struct("place", "speaker", "text"))).alias("turns"))
     )
+    parts = _dialogue_parts(cleaned, max_turns)
     schema = StructType([*parts.drop("turns").schema, *StructType.fromDDL(_EXAMPLE)])
     row_type = pa.struct(to_arrow_schema(schema))
 
@@ -94,6 +90,32 @@ def rotate_perspectives(
     return parts.mapInArrow(rotate, schema).withColumnRenamed("id", id_col)
 
 
+def _dialogue_parts(turns: DataFrame, max_turns: int) -> DataFrame:
+    """Each `id` and `part`, with its distinct `turns` in order.
+
+    An ordinary dialogue is shuffled once, and loses its repeated rows while it is sorted. One that
+    would overload a task loses them before the shuffle, and is then numbered in segments.
+    """
+    in_dialogue = Ordering(keys=["id"], order=["is_unnumbered", "turn", "speaker", "text_hash"])
+    place, said = so_far(count()), F.struct("turn", "speaker", "text")
+
+    def gathered(numbered: DataFrame) -> DataFrame:
+        return numbered.groupBy("id", F.expr(f"(place - 1) div {max_turns}").alias("part")).agg(
+            F.sort_array(F.collect_list(F.struct("place", "speaker", "text"))).alias("turns")
+        )
+
+    def in_one_shuffle(rows: DataFrame) -> DataFrame:
+        compared = in_dialogue.scan_segments(rows, segments=None, before=previous(said))
+        distinct = compared.where(~said.eqNullSafe(F.col("before")))
+        return gathered(in_dialogue.scan_segments(distinct, segments=None, place=place))
+
+    is_hot = find_hot_keys(turns, ["id"])
+    if is_hot is None:
+        return in_one_shuffle(turns)
+    hot_parts = gathered(in_dialogue.scan(turns.where(is_hot).distinct(), place=place))
+    return in_one_shuffle(turns.where(~is_hot)).unionByName(hot_parts)
+
+
 def _perspectives(turns: list[dict], tokenizer: tiktoken.Encoding) -> Iterator[tuple]:
     """Each turn is tokenized once, however many perspectives it appears in."""
     start, end = ([tokenizer.encode_single_token(mark)] for mark in (TURN_START, TURN_END))
