@@ -23,6 +23,7 @@ from emberline.operators.lookup import join_lookup
 
 BITS = 64
 SLICE_ROWS = 2_000
+_SAMPLED_PER_SLICE = 20
 
 
 def signed(bits: int) -> int:
@@ -54,29 +55,30 @@ def pigeonhole_masks(radius: int, blocks: int) -> list[int]:
     return [sum(chosen) for chosen in combinations(parts, blocks - radius)]
 
 
-def bucket_members(nodes: DataFrame, masks: Sequence[int], radius: int) -> DataFrame:
-    """`node` and `fingerprint`, once for each `bucket` in which another node is within the radius.
+def bucket_members(
+    nodes: DataFrame, masks: Sequence[int], radius: int, slice_rows: int = SLICE_ROWS
+) -> DataFrame:
+    """`node` and `fingerprint`, once for each `bucket` that may hold a node within the radius.
 
-    Only distinct fingerprints are compared, and each only until it has found one neighbour.
+    In a small bucket, each distinct fingerprint is compared until it has found one neighbour, and
+    is left out if it has none. A bucket with more than about `slice_rows` of them would hold up its
+    task, so all its members go on to `connect_members`, which compares them in slices. Pass stored
+    `nodes`, since they are read several times.
     """
-    family = F.array(*[F.lit(signed(mask)).cast("long") for mask in masks])
-    placed = (
-        nodes.groupBy("fingerprint")
-        .agg((F.count("*") > 1).alias("is_shared"))
-        .withColumn("mask", F.explode(family))
-    )
-
-    def bucket(side: str) -> Column:
-        return F.expr(f"xxhash64({side}.mask, {side}.fingerprint & {side}.mask)")
+    nodes = nodes.select("node", "fingerprint")
+    large = _large_buckets(nodes, masks, slice_rows)
+    distinct = nodes.groupBy("fingerprint").agg((F.count("*") > 1).alias("is_shared"))
+    # The bucket is computed again after the shuffle, as a mask compresses far better than a hash.
+    in_small = join_lookup(_placed(distinct, masks), large, ["bucket"], "left_anti").drop("bucket")
 
     is_other_node = F.expr(
         "own.fingerprint != other.fingerprint OR own.is_shared AND other.is_shared"
     )
-    is_neighbour = (bucket("own") == bucket("other")) & is_other_node & _is_near(radius)
-    crowded = placed.alias("own").join(placed.alias("other"), is_neighbour, "left_semi")
-    return nodes.select("node", "fingerprint").join(
-        crowded.select("fingerprint", bucket("own").alias("bucket")), "fingerprint"
-    )
+    is_neighbour = (_bucket("own.") == _bucket("other.")) & is_other_node & _is_near(radius)
+    crowded = in_small.alias("own").join(in_small.alias("other"), is_neighbour, "left_semi")
+    members = nodes.join(crowded.select("fingerprint", _bucket().alias("bucket")), "fingerprint")
+    in_large = join_lookup(_placed(nodes, masks), large, ["bucket"], "left_semi")
+    return members.unionByName(in_large.drop("mask"))
 
 
 def connect_members(
@@ -107,6 +109,25 @@ def connect_members(
     return connected_components(groups.toDF("a", "b").unionByName(bridges))
 
 
+def _bucket(prefix: str = "") -> Column:
+    return F.expr(f"xxhash64({prefix}mask, {prefix}fingerprint & {prefix}mask)")
+
+
+def _placed(rows: DataFrame, masks: Sequence[int]) -> DataFrame:
+    """Each row once per `mask`, with the `bucket` that this puts its fingerprint in."""
+    family = F.array(*[F.lit(signed(mask)).cast("long") for mask in masks])
+    return rows.withColumn("mask", F.explode(family)).withColumn("bucket", _bucket())
+
+
+def _large_buckets(nodes: DataFrame, masks: Sequence[int], slice_rows: int) -> DataFrame:
+    """Each `bucket` with over `slice_rows` fingerprints. A wrong estimate changes no group."""
+    one_in = max(1, slice_rows // _SAMPLED_PER_SLICE)
+    sample = nodes.select("fingerprint").where(F.xxhash64("fingerprint") % one_in == 0).distinct()
+    sizes = _placed(sample, masks).groupBy("bucket").count()
+    large = sizes.where(F.col("count") * one_in > slice_rows).select("bucket")
+    return Workspace(nodes.sparkSession).store("large-buckets", large)
+
+
 def _is_near(radius: int) -> Column:
     return F.bit_count(F.col("own.fingerprint").bitwiseXOR(F.col("other.fingerprint"))) <= radius
 

@@ -50,7 +50,21 @@ def test_components_of_a_chain_a_hub_and_loops(spark, broadcast_rows):
     assert sorted(found.collect()) == sorted(expected.items())
 
 
-def test_a_crowd_cut_into_slices_is_grouped_as_by_brute_force(spark):
+def test_only_small_buckets_are_searched_whole(spark):
+    # The high half is the bucket. Of the low halves, only the last two are within a bit.
+    large, small = [3 << 2 * n for n in range(10)], [(1 << 32) + low for low in (0xF0, 2, 3)]
+    nodes = spark.createDataFrame(enumerate(large + small), "node int, fingerprint long")
+
+    def members(slice_rows: int) -> list[int]:
+        found = hamming.bucket_members(nodes, [0xFFFFFFFF << 32], 1, slice_rows)
+        return sorted(row.node for row in found.collect())
+
+    assert members(slice_rows=10) == [11, 12]
+    assert members(slice_rows=5) == [*range(10), 11, 12]
+
+
+@pytest.mark.parametrize("searched_whole", [hamming.SLICE_ROWS, 5])
+def test_a_crowd_cut_into_slices_is_grouped_as_by_brute_force(spark, searched_whole):
     pick = random.Random(2)
     unstable = pick.sample(range(64), 22)
     prints = [
@@ -58,7 +72,8 @@ def test_a_crowd_cut_into_slices_is_grouped_as_by_brute_force(spark):
     ]
     rows = [(node, hamming.signed(bits)) for node, bits in enumerate(prints)]
     nodes = spark.createDataFrame(rows, "node int, fingerprint long")
-    members = materialize(hamming.bucket_members(nodes, hamming.covering_masks(2), 2))
+    masks = hamming.covering_masks(2)
+    members = materialize(hamming.bucket_members(nodes, masks, 2, searched_whole))
 
     found = hamming.connect_members(members, 2, lambda pairs: pairs.where("(a + b) % 3 > 0"), 5)
     expected = least_reachable(
