@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberline.llm.gram_buckets import allowed_edits, gram_bucket_members
 from emberline.llm.hamming import BITS, bucket_members, connect_members, pigeonhole_masks
 from emberline.llm.text import computed_once, document_key, normal_words, with_findings
 from emberline.llm.workspace import Workspace
@@ -23,9 +24,12 @@ def dedup_lines(
     """Keep one occurrence of each group of similar lines, and add `removed_lines` (from 0).
 
     Lines end at LF, and are compared as their lower-case words, without punctuation. Two are
-    linked if the SimHashes of their distinct words differ in at most `radius` bits, and if one
-    less their edit distance over the longer length is at least `similarity`. Of each connected
-    group, the occurrence with the least id and line number stays.
+    linked if one less their edit distance over the longer length is at least `similarity`. Of each
+    connected group, the occurrence with the least id and line number stays.
+
+    A pair is compared if the SimHashes of its distinct words differ in at most `radius` bits, or if
+    it shares a band of MinHashes of character grams. Every link is verified, but a pair whose edits
+    are many and spread all over the line can be missed.
 
     Lines without a letter or digit always stay. A null text stays null, and a text that loses
     every line becomes empty. Rows with a null id take no part and are unchanged. Every row is
@@ -85,6 +89,9 @@ def majority_bits(rows: DataFrame, hashes: str) -> DataFrame:
 
 def _repeated_lines(docs: DataFrame, radius: int, similarity: float) -> DataFrame:
     """Each `document` that loses lines, with their numbers."""
+    # Ids are usually unique, and checking that is much cheaper than shuffling the texts.
+    if docs.groupBy("document.id").count().where("count > 1").count():
+        docs = docs.distinct()
     space = Workspace(docs.sparkSession)
     occurrences = space.store("occurrences", _occurrences(docs))
     # Equal lines collapse into one node, which is named by the place of the first.
@@ -93,15 +100,18 @@ def _repeated_lines(docs: DataFrame, radius: int, similarity: float) -> DataFram
         "lines",
         occurrences.groupBy(same_line).agg(F.min("place").alias("node"), F.count("*").alias("n")),
     )
-    copies = join_lookup(occurrences, lines.where("n > 1"), same_line).where("place != node")
+    repeated = join_lookup(occurrences, lines.where("n > 1"), same_line)
+    copies = space.store("copies", repeated.where("place != node").select("place.*"))
 
     masks = pigeonhole_masks(radius, blocks_for(lines.count(), radius))
-    members = space.store("members", bucket_members(lines, masks, radius))
-    candidates = space.store("candidates", members.select("node.*").distinct())
-    texts = space.store("texts", _normal_texts(docs, candidates))
+    by_words = space.store("members", bucket_members(lines, masks, radius))
+    texts = space.store("texts", _normal_texts(docs, copies))
+    by_grams = gram_bucket_members(texts, similarity, space)
+    # With one fingerprint for all, the radius rules out no pair within a band's bucket.
+    members = by_words.unionByName(by_grams.withColumn("fingerprint", F.lit(0)))
     near_copies = connect_members(members, radius, lambda pairs: _similar(pairs, texts, similarity))
 
-    places = copies.select("place.*").unionByName(near_copies.select("node.*"))
+    places = copies.unionByName(near_copies.select("node.*"))
     numbers = F.sort_array(F.collect_set("number")).alias("numbers")
     return space.finish("repeated-lines", places.groupBy("document").agg(numbers))
 
@@ -114,9 +124,6 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _occurrences(docs: DataFrame) -> DataFrame:
     """The `place`, hash and fingerprint of every line that has a word."""
-    # Ids are usually unique, and checking that is much cheaper than shuffling the texts.
-    if docs.groupBy("document.id").count().where("count > 1").count():
-        docs = docs.distinct()
     hashes = F.transform(normal_words("line"), lambda word: F.xxhash64(word))
 
     def summary(bound: Column) -> Column:
@@ -131,19 +138,19 @@ def _occurrences(docs: DataFrame) -> DataFrame:
     return majority_bits(bags, "words").select(place, "line_hash", "fingerprint")
 
 
-def _normal_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """Fetch the few lines that need verifying, so that the search itself moves no text."""
-    holders = join_lookup(docs, places.select("document"), ["document"], "left_semi")
-    return join_lookup(_lines(holders), places, ["document", "number"], "left_semi").select(
+def _normal_texts(docs: DataFrame, copies: DataFrame) -> DataFrame:
+    """The `node` and normalized `line` of every line that has a word and is no exact copy."""
+    firsts = join_lookup(_lines(docs), copies, ["document", "number"], "left_anti")
+    return firsts.select(
         F.struct("document", "number").alias("node"),
-        F.array_join(normal_words("line"), " ").alias("line"),
-    )
+        computed_once(F.array_join(normal_words("line"), " ")).alias("line"),
+    ).where("line != ''")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs within the edit distance. Cheaper tests that are enough to prove it come first."""
     longer = F.greatest(F.length("line_a"), F.length("line_b"))
-    allowed = F.floor(longer * (1 - F.lit(similarity).cast("decimal(7,6)"))).cast("int")
+    allowed = allowed_edits(longer, similarity)
 
     def replacing(a: Column, b: Column) -> Column:
         return F.when(a == b, 0).otherwise(F.greatest(F.length(a), F.length(b)) + 1)

@@ -1,8 +1,8 @@
 import random
 import re
+from collections import Counter
 
 import pytest
-import xxhash
 
 from emberline.llm.hamming import signed
 from emberline.llm.line_dedup import blocks_for, dedup_lines, majority_bits
@@ -33,21 +33,29 @@ def normal(line: str) -> str:
     return " ".join(re.findall(r"[^\W_]+", line.lower()))
 
 
-def brute_force(rows: list[tuple], radius: int = 3) -> list[tuple]:
+def trigrams(line: str) -> set[str]:
+    """Repeats are numbered, so that they count."""
+    counts = Counter(line[i : i + 3] for i in range(len(line) - 2))
+    return {f"{gram}{n}" for gram, count in counts.items() for n in range(count)}
+
+
+def brute_force(rows: list[tuple]) -> list[tuple]:
+    """What edit similarity alone removes."""
     first = {}
     for doc_id, text in sorted(rows):
         for number, line in enumerate(text.split("\n")):
             first.setdefault(normal(line), (doc_id, number))
     lines = {place: line for line, place in first.items() if line}
-    prints = {
-        place: majority([xxhash.xxh64_intdigest(word.encode(), 42) for word in set(line.split())])
-        for place, line in lines.items()
-    }
+    grams = {place: trigrams(line) for place, line in lines.items()}
 
     def is_link(a: tuple, b: tuple) -> bool:
-        is_near = (prints[a] ^ prints[b]).bit_count() <= radius
+        shorter, longer = sorted((len(lines[a]), len(lines[b])))
+        allowed = longer // 5
+        # An edit changes the length by one at most, and spoils three trigrams at most.
         return (
-            is_near and 5 * edit_distance(lines[a], lines[b]) <= max(len(lines[a]), len(lines[b]))
+            longer - shorter <= allowed
+            and len(grams[a] & grams[b]) >= longer - 2 - 3 * allowed
+            and edit_distance(lines[a], lines[b]) <= allowed
         )
 
     keepers, result = set(least_reachable(lines, is_link).values()), []
@@ -86,7 +94,7 @@ def test_near_copies_go_as_by_brute_force(spark, radius):
     pick.shuffle(lines)
     rows = [(n, "\n".join(lines[n::20])) for n in range(20)]
     result = dedup_lines(documents(spark, rows), radius).select("doc_id", "text", "removed_lines")
-    expected = brute_force(rows, radius)
+    expected = brute_force(rows)
     assert sorted(result.collect()) == expected
     assert sum(len(removed) for *_, removed in expected) > 15
 
@@ -98,6 +106,19 @@ def test_sample_documents_lose_the_lines_that_brute_force_finds(spark, small_dir
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan_text(result))
 
 
+def test_near_copies_go_however_few_words_they_share(spark):
+    # Made-up lines, with typos put in on purpose.
+    unspaced = "".join(chr(0x4E00 + 7 * n) for n in range(60))
+    pairs = [("enble", "enle"), ("eauque par", "eauque au"), (unspaced, f"{unspaced[:50]}x")]
+    for seed in range(30):
+        line = " ".join(prose(seed, 3 + seed))
+        pairs.append((line, "".join("x" if i % 20 == 3 else c for i, c in enumerate(line))))
+    firsts, seconds = zip(*pairs, ("abcde", "abcxy"))
+    rows = [(0, "\n".join(firsts)), (1, "\n".join(seconds))]
+    result = dedup_lines(documents(spark, rows)).select("doc_id", "text")
+    assert sorted(result.collect()) == [rows[0], (1, "abcxy")]
+
+
 def test_odd_rows(spark):
     long = " ".join(prose(0, 20_000))
     rows = [
