@@ -175,7 +175,7 @@ class Deobfuscator:
 
 
 def train_deobfuscator(
-    docs: DataFrame, order: int = 3, max_grams: int = 2_000_000, text_col: str = "text"
+    docs: DataFrame, order: int = 3, max_grams: int | None = None, text_col: str = "text"
 ) -> Deobfuscator:
     """Learn the character model from all texts, less the suspect spans that may be disguised."""
     if order < 1:

@@ -46,13 +46,14 @@ class LanguageModel:
 def train_language_model(
     docs: DataFrame,
     order: int = 3,
-    max_grams: int = 500_000,
+    max_grams: int | None = None,
     lang_col: str = "lang",
     text_col: str = "text",
 ) -> LanguageModel:
     """Count byte contexts of up to `order` bytes in all texts whose language is not null.
 
-    Repeated rows count again. `max_grams` bounds each language's grams of each length.
+    Repeated rows count again. Every gram is kept, unless `max_grams` is given to bound each
+    language's grams of each length.
     """
     examples = docs.select(lang_col, text_col).toDF("label", "text")
     return LanguageModel(order, train_context_trees(examples, order, max_grams))
@@ -66,9 +67,11 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
     returned, repeated ones alike, with those of its columns that have other names.
     """
     with_letters = F.when(F.col(text_col).rlike(r"\p{L}"), F.col(text_col))
+    # A worker then loads the model once, rather than a new copy for each task.
+    shared = docs.sparkSession.sparkContext.broadcast(model)
     return with_text_results(
         docs,
         with_letters,
-        lambda texts: list(zip(*model.predict(texts))),
+        lambda texts: list(zip(*shared.value.predict(texts))),
         "lang_pred string, score double, bits_per_byte double",
     )

@@ -113,13 +113,14 @@ def _find(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def train_context_trees(
     examples: DataFrame,
     order: int,
-    max_grams: int,
+    max_grams: int | None = None,
     prepare: Callable[[list[bytes]], list[bytes]] = list,
 ) -> dict[str, ContextTree]:
     """One tree for each `label` that has any `text`, counted over all the rows, after `prepare`.
 
-    A tree keeps the grams that make up at least 1 / `max_grams` of its bytes, and codes the others
-    through escapes. So it holds at most `max_grams` of each length, however large the corpus.
+    A tree keeps every gram with its true count, and must fit in the memory of one process. Given
+    `max_grams`, it keeps only those that make up at least 1 / `max_grams` of its bytes, so at most
+    that many of each length, and its code lengths are then an approximation.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 0 to {MAX_ORDER}")
@@ -150,8 +151,9 @@ def train_context_trees(
     totals = single_bytes.groupBy("label").agg(F.sum("n").alias("total"))
     if totals.count() > MAX_LABELS:
         raise ValueError(f"cannot learn more than {MAX_LABELS} labels")
-    frequent = counts.join(F.broadcast(totals), "label").where(f"n >= total / {max_grams}")
-    table = frequent.select("label", "gram", "n").toArrow()
+    if max_grams is not None:
+        counts = counts.join(F.broadcast(totals), "label").where(f"n >= total / {max_grams}")
+    table = counts.select("label", "gram", "n").toArrow()
     space.drop("grams")
 
     def tree(label: str) -> ContextTree:

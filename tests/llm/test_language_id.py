@@ -50,6 +50,13 @@ def test_code_lengths_are_exact(training, order):
     np.testing.assert_allclose(model.code_lengths(texts), expected)
 
 
+def test_rare_grams_of_a_large_corpus_keep_their_counts(spark):
+    text = "ta " * 200_000 + "quiz"
+    model = train_language_model(documents(spark, [("ta", text)], LABELLED))
+    expected = textbook_bits(text.encode(), b"ta quiz", model.order)
+    np.testing.assert_allclose(model.code_lengths([b"ta quiz"]), [[expected]])
+
+
 def test_a_pruned_tree_is_bounded_and_still_sums_to_one(training):
     tree = train_language_model(training, max_grams=40).trees["mo"]
     assert 0 < len(tree.grams) <= 4 * 40

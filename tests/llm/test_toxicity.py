@@ -5,7 +5,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from emberline.llm.deobfuscation import lattice, restore_text
+from emberline.llm.deobfuscation import lattice, restore_text, train_deobfuscator
 from emberline.llm.queries import corpus_table, toxicity_scores, training_labels
 from emberline.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -128,3 +128,8 @@ def test_no_rows(spark):
     model = train_toxicity_model(nothing, spark.createDataFrame([], LABELS))
     assert score_toxicity(nothing, model).collect() == []
     assert score_toxicity(documents(spark, [(0, "1d10t")]), model).first().score == 0
+
+
+def test_the_character_model_keeps_a_word_seen_once_in_a_large_corpus(spark):
+    docs = documents(spark, [(n, "la " * 10_000) for n in range(70)] + [(70, "quiz")])
+    assert int.from_bytes(b"\x01quiz") in train_deobfuscator(docs).characters.grams
