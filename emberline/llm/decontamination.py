@@ -25,6 +25,11 @@ from emberline.operators.lookup import join_lookup
 
 # The benchmark's seeds are broadcast as a set of 2^28 bits: at most 2^22 longs, whatever its size.
 FILTER_BITS = 28
+# A character of a script without spaces, and its marks. The range spares most text the lookups.
+_UNSPACED = (
+    r"(?=[^\x00-෿])"
+    r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]\p{M}*"
+)
 
 
 @dataclass(frozen=True)
@@ -64,9 +69,10 @@ def find_overlaps(
 ) -> DataFrame:
     """Add `overlaps` with the items of a benchmark (`item_id`, `text`), and `contaminated` if any.
 
-    Texts are compared as lower-case words without punctuation. An overlap needs 13 aligned words
-    with at most two substitutions, unless `seeds` says otherwise. A shorter item must occur whole
-    and unchanged, and one that is shorter than every mask is no evidence.
+    Texts are compared as lower-case words without punctuation; in scripts without spaces, each
+    character is a word. An overlap needs 13 aligned words with at most two substitutions, unless
+    `seeds` says otherwise. A shorter item must occur whole and unchanged. That holds down to a
+    single word, so an item that is a common phrase flags every text that uses it.
 
     There is one overlap per item and alignment, from its first such window to its last: `start`
     and `item_start` (words from 0), `length`, `substitutions` and `item_id`. Null and empty texts
@@ -105,15 +111,20 @@ def _overlaps(
 ) -> DataFrame:
     space = Workspace(docs.sparkSession)
     docs = docs.select(document_key(id_col, text_col), text_col).toDF("document", "text")
-    items = benchmark.select(document_key("item_id", "text"), normal_words("text"))
+    items = benchmark.select(document_key("item_id", "text"), _words("text"))
     items = space.store("items", items.toDF("item", "item_words").distinct())
-    index = space.store(
-        "seed-index",
-        _seed_hashes(items.withColumn("item_length", F.size("item_words")), "item_words", seeds)
-        .withColumnRenamed("place", "item_place"),
-    )
+    sized = items.withColumn("item_length", F.size("item_words"))
+    # An item that is shorter than every mask has one seed, of all its words.
+    is_short = F.col("item_length").between(1, min(map(len, seeds.masks)) - 1)
+    lengths = sized.where(is_short).select("item_length").distinct().collect()
+    whole = [list(range(length)) for (length,) in sorted(lengths)]
+    index = _seed_hashes(sized, "item_words", seeds.offsets)
+    for offsets in whole:
+        fitting = sized.where(F.col("item_length") == len(offsets))
+        index = index.unionByName(_seed_hashes(fitting, "item_words", [offsets]))
+    index = space.store("seed-index", index.withColumnRenamed("place", "item_place"))
     probes = _seed_hashes(
-        docs.select("document", normal_words("text").alias("words")), "words", seeds
+        docs.select("document", _words("text").alias("words")), "words", seeds.offsets + whole
     )
     hits = space.store(
         "seed-hits",
@@ -123,7 +134,7 @@ def _overlaps(
         .distinct(),
     )
     suspects = join_lookup(docs, hits.select("document"), ["document"], "left_semi").select(
-        "document", computed_once(normal_words("text")).alias("words")
+        "document", computed_once(_words("text")).alias("words")
     )
     aligned = join_lookup(suspects, hits, ["document"]).selectExpr(
         "document",
@@ -135,7 +146,11 @@ def _overlaps(
     return space.finish("overlaps", _verified(aligned.join(items, "item"), seeds))
 
 
-def _seed_hashes(rows: DataFrame, words: str, seeds: SeedFamily) -> DataFrame:
+def _words(text: str) -> Column:
+    return normal_words(F.regexp_replace(text, _UNSPACED, " $0 "))
+
+
+def _seed_hashes(rows: DataFrame, words: str, masks: list[list[int]]) -> DataFrame:
     """Replace the array of `words` by one row per `place` and mask that fits, with its `seed`."""
     hashes = F.transform(words, lambda word: F.xxhash64(word))
     placed = rows.withColumn(words, computed_once(hashes)).select(
@@ -147,7 +162,7 @@ def _seed_hashes(rows: DataFrame, words: str, seeds: SeedFamily) -> DataFrame:
         shifted = (F.shiftleft(F.get(words, F.col("place") + offset), offset) for offset in offsets)
         return reduce(lambda left, right: left.bitwiseXOR(right), shifted)
 
-    seeded = placed.withColumn("seed", F.explode(F.array(*map(seed, seeds.offsets))))
+    seeded = placed.withColumn("seed", F.explode(F.array(*map(seed, masks))))
     return seeded.where("seed IS NOT NULL").drop(words, "word")
 
 

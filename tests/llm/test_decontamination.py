@@ -78,12 +78,32 @@ def test_every_sample_document_that_quotes_an_item_is_flagged(spark, sample_dir)
     assert set() < quoting(13) <= flagged <= quoting(4)
 
 
+def test_short_items_are_found_whole_and_only_whole(spark):
+    items = {n: prose(n, n) for n in range(1, 13)}
+    rows = [(n, " ".join(["before", *item])) for n, item in items.items()]
+    rows += [(-n, " ".join([*item[:-1], "changed"])) for n, item in items.items()]
+    benchmark = documents(spark, [(n, " ".join(item)) for n, item in items.items()], ITEMS)
+    found = find_overlaps(documents(spark, rows), benchmark).where("contaminated").collect()
+    assert {row.doc_id: row.overlaps for row in found} == {n: [(1, n, n, 0, 0)] for n in items}
+
+
+def test_scripts_without_spaces_are_compared_by_character(spark):
+    # Made-up runs of Han, Hiragana and Thai letters, quoted with one of them changed.
+    items = ["".join(chr(first + n) for n in range(20)) for first in (0x4E00, 0x3042, 0x0E01)]
+    rows = [(n, item[-3:] + item[:9] + item[0] + item[10:]) for n, item in enumerate(items)]
+    found = find_overlaps(documents(spark, rows), documents(spark, [*enumerate(items)], ITEMS))
+    assert {row.doc_id: row.overlaps for row in found.collect()} == {
+        n: [(3, 20, n, 0, 1)] for n in range(3)
+    }
+
+
 def test_odd_rows(spark):
     item, short = " ".join(prose(1, 20)), " ".join(prose(2, 9))
     items = [(1, item), (1, item), (None, short), (2, None), (3, ""), (4, "too short to tell")]
     rows = [
         (1, f"“{item.upper().replace(' ', ', ')}”", [1]),
-        (1, "the same id, but too short to tell", []),
+        (1, "the same id, but too short to tell", [4]),
+        (1, "the same id, but too short to say", []),
         (2, f"{' '.join(prose(3, 30_000))} {item}", [1]),
         (3, short, [None]),
         (3, short, [None]),
