@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -56,8 +56,11 @@ def rotate_perspectives(
     the system and gets no perspective. Marks inside a turn's text are encoded as plain text.
 
     A dialogue of over `max_turns` turns goes on in further parts, numbered from 0, so no task holds
-    more. Turns go by number, nulls last, then by speaker and text hash. Repeated rows count once. A
-    null or blank speaker is `unknown`, a null text is empty, and null ids form one dialogue. Other
+    more. Every part is rendered for every participant, even one who is silent in it, so that a
+    participant's parts, joined in order, are that view of the whole dialogue.
+
+    Turns go by number, nulls last, then by speaker and text hash. Repeated rows count once. A null
+    or blank speaker is `unknown`, a null text is empty, and null ids form one dialogue. Other
     columns are ignored.
     """
     if max_turns < 1:
@@ -72,14 +75,14 @@ def rotate_perspectives(
         utf8(text_col),
     )
     parts = _dialogue_parts(cleaned, max_turns)
-    schema = StructType([*parts.drop("turns").schema, *StructType.fromDDL(_EXAMPLE)])
+    schema = StructType([*parts.select("id", "part").schema, *StructType.fromDDL(_EXAMPLE)])
     row_type = pa.struct(to_arrow_schema(schema))
 
     def rotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, tokens = [], 0
         for batch in batches:
-            for dialogue, part, spoken in zip(*batch.columns):
-                for example in _perspectives(spoken.as_py(), tokenizer):
+            for dialogue, part, spoken, cast in zip(*batch.columns):
+                for example in _perspectives(spoken.as_py(), cast.as_py(), tokenizer):
                     rows.append((dialogue.as_py(), part.as_py(), *example))
                     tokens += len(example[-1])
                     if tokens >= _TOKENS_PER_BATCH:
@@ -91,7 +94,7 @@ def rotate_perspectives(
 
 
 def _dialogue_parts(turns: DataFrame, max_turns: int) -> DataFrame:
-    """Each `id` and `part`, with its distinct `turns` in order.
+    """Each `id` and `part`, with its distinct `turns` in order and the whole dialogue's `cast`.
 
     An ordinary dialogue is shuffled once, and loses its repeated rows while it is sorted. One that
     would overload a task loses them before the shuffle, and is then numbered in segments.
@@ -107,16 +110,26 @@ def _dialogue_parts(turns: DataFrame, max_turns: int) -> DataFrame:
     def in_one_shuffle(rows: DataFrame) -> DataFrame:
         compared = in_dialogue.scan_segments(rows, segments=None, before=previous(said))
         distinct = compared.where(~said.eqNullSafe(F.col("before")))
-        return gathered(in_dialogue.scan_segments(distinct, segments=None, place=place))
+        parts = gathered(in_dialogue.scan_segments(distinct, segments=None, place=place))
+        casts = F.collect_list(F.array_distinct("turns.speaker")).over(Window.partitionBy("id"))
+        return parts.withColumn("cast", F.array_distinct(F.flatten(casts)))
 
     is_hot = find_hot_keys(turns, ["id"])
     if is_hot is None:
         return in_one_shuffle(turns)
-    hot_parts = gathered(in_dialogue.scan(turns.where(is_hot).distinct(), place=place))
+    hot = turns.where(is_hot)
+    casts = hot.groupBy(F.col("id").alias("dialogue")).agg(F.collect_set("speaker").alias("cast"))
+    hot_parts = (
+        gathered(in_dialogue.scan(hot.distinct(), place=place))
+        .join(F.broadcast(casts), F.col("id").eqNullSafe(F.col("dialogue")))
+        .drop("dialogue")
+    )
     return in_one_shuffle(turns.where(~is_hot)).unionByName(hot_parts)
 
 
-def _perspectives(turns: list[dict], tokenizer: tiktoken.Encoding) -> Iterator[tuple]:
+def _perspectives(
+    turns: list[dict], cast: list[str], tokenizer: tiktoken.Encoding
+) -> Iterator[tuple]:
     """Each turn is tokenized once, however many perspectives it appears in."""
     start, end = ([tokenizer.encode_single_token(mark)] for mark in (TURN_START, TURN_END))
     line_break = "\n", tokenizer.encode_ordinary("\n")
@@ -130,7 +143,7 @@ def _perspectives(turns: list[dict], tokenizer: tiktoken.Encoding) -> Iterator[t
     headers = {speaker: header(_role_of_other(speaker)) for speaker in set(speakers)}
     own_header = header("assistant")
 
-    for participant in sorted(headers.keys() - {SYSTEM}):
+    for participant in sorted(set(cast) - {SYSTEM}):
         rendered, length, spans, ids, mask = [], 0, [], [], []
         for speaker, body in zip(speakers, bodies):
             is_own = speaker == participant

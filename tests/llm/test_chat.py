@@ -54,6 +54,19 @@ def test_a_long_dialogue_goes_on_in_parts_and_loses_nothing(spark, tokenizer, ei
     assert spoken == [*range(0, 95, 2), *range(1, 95, 2)]
 
 
+@pytest.mark.parametrize("conv_id", [1, None])
+def test_parts_join_into_each_whole_perspective(spark, tokenizer, either_plan, conv_id):
+    speakers = ["system", "early", *"ab" * 46, "late"]
+    turns = documents(spark, [(conv_id, n, who, str(n)) for n, who in enumerate(speakers)], TURNS)
+    parts = rotate_perspectives(turns, tokenizer, max_turns=10).collect()
+    wholes = rotate_perspectives(turns, tokenizer).collect()
+    assert (len(wholes), len(parts)) == (4, 40)
+    for whole in wholes:
+        own = {row.part: row for row in parts if row.perspective == whole.perspective}
+        for column in ("text", "input_ids", "loss_mask"):
+            assert [x for part in range(10) for x in own[part][column]] == list(whole[column])
+
+
 def test_ordinary_dialogues_are_shuffled_once(spark, sample_dir):
     assert plan_text(chat_perspectives(spark, sample_dir)).count("hashpartitioning(") == 1
 
