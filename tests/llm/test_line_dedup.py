@@ -3,7 +3,15 @@ import re
 from collections import Counter
 
 import pytest
-
+from pyspark.sql import functions as F
+
+from emberline.llm import gram_buckets, line_dedup
+from emberline.llm.edit_distance import (
+    are_counted_lines_similar,
+    is_within,
+    piece_by_piece,
+    with_character_counts,
+)
 from emberline.llm.hamming import signed
 from emberline.llm.line_dedup import blocks_for, dedup_lines, majority_bits
 from emberline.llm.queries import corpus_table, deduplicated_lines
@@ -141,3 +149,71 @@ def test_odd_rows(spark):
 
 def test_no_rows(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
+
+
+def numbered(spark, lines):
+    rows = [(n, line, len(line)) for n, line in enumerate(lines)]
+    return spark.createDataFrame(rows, "node long, line string, length int")
+
+
+def garbled(pick: random.Random, line: str, edits: int) -> str:
+    """A made-up copy, with characters dropped, replaced and put in on purpose."""
+    for _ in range(edits):
+        at = pick.randrange(len(line))
+        line = line[:at] + pick.choice(["", "é", "𝒳", f" {line[at]}"]) + line[at + 1 :]
+    return line
+
+
+def are_similar(a: str, b: str) -> bool:
+    return edit_distance(a, b) <= max(len(a), len(b)) // 5
+
+
+def test_bounds_never_change_the_verdict_of_the_distance(spark):
+    pick, rows = random.Random(1), []
+    for seed in range(60):
+        a = " ".join(prose(seed, 4 + 3 * seed))
+        b = garbled(pick, a[seed % 3 * len(a) // 9 :], pick.randrange(len(a) // 3))
+        distance = edit_distance(a, b)
+        rows += [(a, b, n, distance <= n) for n in (max(distance - 1, 0), distance, 2 * distance)]
+    pairs = spark.createDataFrame(rows, "a string, b string, edits int, expected boolean")
+    verdicts = pairs.select(is_within(pairs.a, pairs.b, pairs.edits) == pairs.expected)
+    assert verdicts.collect() == [(True,)] * len(rows)
+
+
+def test_long_lines_with_shifted_words_are_settled_piece_by_piece(spark):
+    words = prose(2, 5_000)
+    a, b = " ".join(words), " ".join(word for n, word in enumerate(words) if n % 20)
+    pair = spark.createDataFrame([(a, b)], "a string, b string")
+    (bound,) = pair.select(piece_by_piece(pair.a, pair.b, F.lit(len(a) // 5))).first()
+    assert len(a) - len(b) <= bound <= 1.2 * (len(a) - len(b))
+
+
+def test_counts_and_lengths_rule_out_no_similar_pair(spark):
+    pick, lines = random.Random(2), ["a" * 200, "a" * 160, "a" * 159, "b" * 40 + "a" * 160]
+    for seed in range(15):
+        line = " ".join(prose(seed, 2 + seed))[:160]
+        lines += [line, line[len(line) // 5 :]]
+        lines += [garbled(pick, line, len(line) // share) for share in (3, 4, 5, 6)]
+    counted = with_character_counts(numbered(spark, lines), 0.8)
+    coded = counted.withColumn("bits", gram_buckets.length_code(F.col("length"), 0.8, 3))
+    is_near = F.expr("bit_count(a.bits ^ b.bits) <= 3") & are_counted_lines_similar("a", "b")
+    found = coded.alias("a").join(coded.alias("b"), is_near).select("a.node", "b.node")
+    nodes = range(len(lines))
+    expected = [(a, b) for a in nodes for b in nodes if are_similar(lines[a], lines[b])]
+    assert sorted(found.collect()) == expected
+
+
+def test_lines_that_meet_by_chance_are_never_listed_as_pairs(spark, monkeypatch):
+    # Made-up lines that all begin alike, and of which only the first and last are similar.
+    pick, connect, listed = random.Random(4), line_dedup.connect_members, []
+    ends = ["".join(chr(0x4E00 + pick.randrange(9_000)) for _ in range(20)) for _ in range(200)]
+    lines = [f"everylinebeginswiththisphrase{end}" for end in ends]
+    lines.append(f"{lines[0]}x")
+
+    def counting(members, radius, verify):
+        return connect(members, radius, lambda pairs: listed.append(pairs.count()) or verify(pairs))
+
+    monkeypatch.setattr(line_dedup, "connect_members", counting)
+    result = dedup_lines(documents(spark, list(enumerate(lines))))
+    assert result.where("text = ''").select("doc_id").collect() == [(200,)]
+    assert sum(listed) < len(lines)
