@@ -34,7 +34,7 @@ class _ContinuedOrdering(Ordering):
     batch: MicroBatch = field(kw_only=True)
     name: str = field(kw_only=True)
 
-    def segments(self, rows: DataFrame) -> NoReturn:
+    def load(self, rows: DataFrame) -> NoReturn:
         raise ValueError("this operator does more than scan, so it cannot be continued on a stream")
 
     def scan(self, rows: DataFrame, **fields: Field) -> DataFrame:

@@ -52,6 +52,17 @@ def tiny_segments(spark, monkeypatch):
     spark.conf.unset(segments.MIN_ROWS_SETTING)
 
 
+@pytest.fixture
+def small_tasks(spark):
+    """Call for a task per thousand rows, and sample densely enough to tell."""
+    settings = {"spark.emberline.taskRows": "1000", segments.MIN_ROWS_SETTING: "200"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)
+
+
 @pytest.fixture(params=["whole keys", "cut keys"])
 def either_plan(request):
     """Run a test both with and without cutting keys into segments."""

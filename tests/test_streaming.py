@@ -243,6 +243,19 @@ def test_a_small_batch_touches_little_of_a_large_state(spark, rig, job):
     assert 0 < rows_read_and_written(spark, lambda: rig.run(job, one_row)) < 0.05 * keys
 
 
+@pytest.mark.parametrize("hot_rows", [0, 20_000])
+def test_a_large_batch_is_dealt_to_tasks_of_bounded_size(rig, small_tasks, hot_rows):
+    seq = np.arange(60_000)
+    ids = np.where(seq < hot_rows, -1, seq % 3_000)
+    many = {"seq": seq, "id": ids.astype(str), "ts": seq, "temperature": np.ones(len(seq))}
+    enriched = rig.run(streams.follow_sensor_state, pa.table(many), schema=None)
+    counts = [(str(key), int(n)) for key, n in zip(*np.unique(ids, return_counts=True))]
+    assert_rows(enriched.groupBy("id").max("n"), counts)
+    written = [pq.read_metadata(part).num_rows for part in (rig.output / "table").rglob("part-*")]
+    assert sum(written) == len(seq)
+    assert max(written) < 3_000
+
+
 def test_state_and_timers_survive_crashes(rig, crash_after_each_write):
     job = streams.follow_keyed_process
     assert rig.run(job, [(1, "a", 0, 31.0), (2, "b", 11, 1.0)]).isEmpty()
