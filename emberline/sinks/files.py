@@ -2,13 +2,15 @@
 
 from pyspark.sql import Column, DataFrame
 
+from emberline.session import unsorted_writes
 from emberline.storage import store
 
 
 def write_lines(rows: DataFrame, path: str, line: Column, partition_by: str | None = None) -> None:
     """Write one text line per row, in parallel; in a subfolder per `partition_by` if given."""
     partitions = [partition_by] if partition_by else []
-    rows.select(line.alias("value"), *partitions).write.partitionBy(*partitions).text(path)
+    with unsorted_writes(rows.sparkSession):
+        rows.select(line.alias("value"), *partitions).write.partitionBy(*partitions).text(path)
 
 
 def store_with_lines(

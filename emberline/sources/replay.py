@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.operators.partitioning import use_idle_cores
+from emberline.session import unsorted_writes
 from emberline.storage import Folder
 
 # Deliveries need only be of equal size to within one part in this many.
@@ -27,7 +28,8 @@ def replay(table: DataFrame, order: str, inbox: str, deliveries: int) -> Iterato
     numbered = use_idle_cores(table, order).withColumn(
         _DELIVERY, _delivery_number(table, order, deliveries)
     )
-    numbered.write.parquet(waiting.path, partitionBy=_DELIVERY)
+    with unsorted_writes(table.sparkSession):
+        numbered.write.parquet(waiting.path, partitionBy=_DELIVERY)
     names = sorted(waiting.names(), key=lambda name: int(name.removeprefix(f"{_DELIVERY}=")))
     for name in names:
         folder.move_in(waiting.child(name), name)

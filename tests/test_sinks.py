@@ -13,13 +13,14 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from emberline import schemas
-from emberline.jobs import connectors
+from emberline.jobs import batch, connectors
 from emberline.sinks import search, topics
 from emberline.sinks.batch_log import BatchLog
 from emberline.sinks.jdbc import upsert_statements
 from emberline.sinks.merged_table import MergedTable, upsert
-from emberline.storage import Folder, shared_root, work_folder
-from tests.helpers import INF, NAN, assert_rows, deliver
+from emberline.sources.replay import replay
+from emberline.storage import Folder, shared_root, store, work_folder
+from tests.helpers import INF, NAN, assert_rows, deliver, text_lines
 
 
 def test_work_folders_lie_in_the_shared_folder(spark):
@@ -186,3 +187,31 @@ def test_a_request_goes_on_to_the_next_search_host(monkeypatch):
 def test_messages_take_the_shape_of_kafka_records(spark):
     records = topics.to_kafka_records(topics.as_messages(spark.range(1), "out", F.lit("text")))
     assert records.first().asDict() == {"topic": "out", "key": None, "value": "text"}
+
+
+def working_memory(spark, run):
+    """The bytes that the last job which `run` starts takes for sorting and hashing."""
+    context = spark.sparkContext._jsc.sc()
+    run()
+    context.listenerBus().waitUntilEmpty()
+    job = spark.sparkContext.statusTracker().getJobInfo(context.dagScheduler().nextJobId() - 1)
+    return context.statusStore().lastStageAttempt(max(job.stageIds)).peakExecutionMemory()
+
+
+def test_labelled_lines_are_written_without_sorting(spark, tmp_path):
+    deliver(tmp_path / "in", [(1, "sensor_1,5"), (2, "x")], "seq bigint, line string")
+    run = partial(batch.fan_out, spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert working_memory(spark, run) == 0
+    written = {path.name: text_lines(path) for path in (tmp_path / "out/lines").glob("label=*")}
+    assert written == {
+        "label=map": ["map> 1", "map> 10"],
+        "label=flatMap": ["flatMap> 5", "flatMap> sensor_1", "flatMap> x"],
+        "label=filter": ["filter> sensor_1,5"],
+    }
+
+
+def test_only_tables_with_many_subfolders_are_sorted(spark, tmp_path):
+    rows = spark.range(2_000).selectExpr("id", "int(id % 3) AS few", "int(id % 20) AS many")
+    assert working_memory(spark, lambda: store(rows, str(tmp_path / "few"), "few")) == 0
+    assert working_memory(spark, lambda: list(replay(rows, "id", str(tmp_path / "in"), 2))) == 0
+    assert sorted(store(rows, str(tmp_path / "many"), "many").collect()) == rows.collect()
