@@ -14,7 +14,7 @@ from emberline.functions.columns import ColumnOrName, as_column
 from emberline.functions.measures import Measure, count, from_parts
 from emberline.functions.times import window_start
 from emberline.operators.ordering import Ordering, so_far
-from emberline.operators.segments import find_hot_keys
+from emberline.operators.segments import Load, find_load
 from emberline.operators.timeline import SLAB, SLAB_STEPS
 
 START, END = "session_start", "session_end"
@@ -33,7 +33,7 @@ def merge_sessions(
     parts: DataFrame, keys: Sequence[str], gap: int, **measures: Measure
 ) -> DataFrame:
     """Unite sessions that were found in different parts of the input, such as old and new rows."""
-    return _unite_per_key(parts, keys, gap, measures, find_hot_keys(parts, keys))
+    return _unite_per_key(parts, keys, gap, measures, find_load(parts, keys))
 
 
 def episodes(
@@ -43,13 +43,12 @@ def episodes(
 
     The first order column of `by` is the time.
     """
-    meets, segments = F.coalesce(condition, F.lit(False)), by.segments(rows)
+    meets, load = F.coalesce(condition, F.lit(False)), by.load(rows)
     # Rows that have seen equally many interruptions have none between them.
-    marked = by.scan_segments(rows, segments, _interruptions=so_far(count(~meets)))
+    marked = by.scan_load(rows, load, _interruptions=so_far(count(~meets)))
     run = [*by.keys, "_interruptions"]
     parts = _lone_sessions(marked.where(meets), run, by.order[0], gap, measures)
-    is_hot = segments.is_hot if segments else None
-    return _unite_per_key(parts, run, gap, measures, is_hot).drop("_interruptions")
+    return _unite_per_key(parts, run, gap, measures, load).drop("_interruptions")
 
 
 def _lone_sessions(
@@ -65,12 +64,13 @@ def _lone_sessions(
 
 
 def _unite_per_key(
-    parts: DataFrame, keys: Sequence[str], gap: int, measures: Measures, is_hot: Column | None
+    parts: DataFrame, keys: Sequence[str], gap: int, measures: Measures, load: Load
 ) -> DataFrame:
-    if is_hot is None:
-        return _unite(parts, keys, measures)
-    of_hot_keys = _unite_in_stages(parts.where(is_hot), keys, gap, measures)
-    return _unite(parts.where(~is_hot), keys, measures).unionByName(of_hot_keys)
+    if load.is_hot is None:
+        return _unite(load.spread(parts, keys), keys, measures)
+    of_hot_keys = _unite_in_stages(parts.where(load.is_hot), keys, gap, measures)
+    others = load.spread(parts.where(~load.is_hot), keys)
+    return _unite(others, keys, measures).unionByName(of_hot_keys)
 
 
 def _unite_in_stages(

@@ -109,3 +109,12 @@ def test_both_forms_of_count_window_match_brute_force(spark, tiny_segments, size
     for form in (count_windows, moving_aggregates):
         windows = form(rows, BY_KEY, size, slide, total=F.sum("value"))
         assert_rows(windows.select("key", "nth", "n", "total"), expected)
+
+
+@pytest.mark.parametrize("hot_rows", [0, 6_000])
+def test_sessions_are_found_in_tasks_of_bounded_size(spark, small_tasks, hot_rows):
+    rows = spark.range(60_000).selectExpr(f"if(id < {hot_rows}, -1, id % 3000) AS key", "id AS at")
+    found = sessions(rows, ["key"], "at", 10, n=count())
+    per_task = found.where("key >= 0").groupBy(F.spark_partition_id()).sum("n").collect()
+    assert sum(n for _, n in per_task) == 60_000 - hot_rows
+    assert max(n for _, n in per_task) < 3_000
