@@ -226,8 +226,12 @@ def rows_read_and_written(spark, run):
     run()
     context.listenerBus().waitUntilEmpty()
     started = range(first, context.dagScheduler().nextJobId())
-    jobs = map(spark.sparkContext.statusTracker().getJobInfo, started)
-    stages = map(context.statusStore().lastStageAttempt, {n for job in jobs for n in job.stageIds})
+    tracker, store = spark.sparkContext.statusTracker(), context.statusStore()
+    numbers = {n for job in map(tracker.getJobInfo, started) for n in job.stageIds}
+    # Late in a long session Spark forgets skipped stages at once. All that ran must still be known.
+    stages = [store.lastStageAttempt(n) for n in numbers if tracker.getStageInfo(n)]
+    completed = sum(stage.status().toString() == "COMPLETE" for stage in stages)
+    assert completed == sum(store.job(job).numCompletedStages() for job in started)
     return sum(stage.inputRecords() + stage.outputRecords() for stage in stages)
 
 
