@@ -15,6 +15,7 @@ from emberline.llm.edit_distance import (
 from emberline.llm.hamming import signed
 from emberline.llm.line_dedup import blocks_for, dedup_lines, majority_bits
 from emberline.llm.queries import corpus_table, deduplicated_lines
+from emberline.llm.workspace import Workspace
 from tests.helpers import plan_text
 from tests.llm.corpus import documents, least_reachable, prose
 
@@ -217,3 +218,21 @@ def test_lines_that_meet_by_chance_are_never_listed_as_pairs(spark, monkeypatch)
     result = dedup_lines(documents(spark, list(enumerate(lines))))
     assert result.where("text = ''").select("doc_id").collect() == [(200,)]
     assert sum(listed) < len(lines)
+
+
+def test_parts_and_crowded_buckets_change_no_result(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "LINES_PER_PART", 40)
+    monkeypatch.setattr(gram_buckets, "_ONE_IN", 1)
+    pick, stored, store = random.Random(5), [], Workspace.store
+
+    def recording(space, name, rows):
+        stored.append(name)
+        return store(space, name, rows)
+
+    monkeypatch.setattr(Workspace, "store", recording)
+    lines = [" ".join([*prose(n % 6, 8 + n % 6 * 9), str(n)]) for n in range(60)]
+    pick.shuffle(lines)
+    rows = [(n, "\n".join(lines[n::10])) for n in range(10)]
+    result = dedup_lines(documents(spark, rows)).select("doc_id", "text", "removed_lines")
+    assert sorted(result.collect()) == brute_force(rows)
+    assert {"signatures-1", "bands-3"} <= set(stored)
