@@ -5,15 +5,17 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from emberline.llm import gram_buckets, line_dedup
+from emberline.llm import comparison, gram_buckets, line_dedup
+from emberline.llm.comparison import Comparison
 from emberline.llm.edit_distance import (
     are_counted_lines_similar,
     is_within,
     piece_by_piece,
     with_character_counts,
 )
-from emberline.llm.hamming import signed
+from emberline.llm.hamming import connect_members, signed
 from emberline.llm.line_dedup import blocks_for, dedup_lines, majority_bits
+from emberline.llm.node_sets import NodeSet
 from emberline.llm.queries import corpus_table, deduplicated_lines
 from emberline.llm.workspace import Workspace
 from tests.helpers import plan_text
@@ -236,3 +238,62 @@ def test_parts_and_crowded_buckets_change_no_result(spark, monkeypatch):
     result = dedup_lines(documents(spark, rows)).select("doc_id", "text", "removed_lines")
     assert sorted(result.collect()) == brute_force(rows)
     assert {"signatures-1", "bands-3"} <= set(stored)
+
+
+def stored_while_deduplicating(spark, monkeypatch, lines, describe) -> list[tuple]:
+    """Hold the result to brute force, and `describe` each table before and after it is stored."""
+    notes, store = [], Workspace.store
+
+    def recording(space, name, rows):
+        stored = store(space, name, rows)
+        notes.append((name, describe(name, rows, stored)))
+        return stored
+
+    monkeypatch.setattr(Workspace, "store", recording)
+    rows = list(enumerate(lines))
+    result = dedup_lines(documents(spark, rows)).select("doc_id", "text", "removed_lines")
+    assert sorted(result.collect()) == brute_force(rows)
+    return notes
+
+
+def test_lines_that_share_a_passage_are_not_listed_in_all_their_pairs(spark, monkeypatch):
+    passage = prose(0, 22)
+    lines = [" ".join(passage + prose(seed, 12)) for seed in range(1, 151)]
+    lines += [f"{line} too" for line in lines[:5]]
+
+    def pairs(name, rows, stored):
+        return stored.count() if name.startswith(("pairs", "links")) else 0
+
+    notes = stored_while_deduplicating(spark, monkeypatch, lines, pairs)
+    assert sum(count for _, count in notes) < 20 * len(lines)
+
+
+@pytest.mark.parametrize("slice_rows", [1, 7])
+def test_comparing_within_buckets_misses_no_link(spark, monkeypatch, slice_rows):
+    monkeypatch.setattr(comparison, "MEMBERS_PER_PASS", 200)
+    pick, nodes = random.Random(6), range(120)
+    # A node's fingerprint varies, so a pair can be far apart in one bucket and near in a later one.
+    places = [{b: pick.choice([0, 1, 15]) for b in pick.sample(range(6), 2)} for _ in nodes]
+    places = [{**own, 100 + node % 60: node % 7} for node, own in enumerate(places)]
+    rows = [(node, bits, bucket) for node in nodes for bucket, bits in places[node].items()]
+    space = Workspace(spark)
+    members = spark.createDataFrame(rows, "node long, fingerprint long, bucket long")
+    texts = space.store("texts", numbered(spark, [str(node % 30) for node in nodes]).drop("length"))
+
+    def is_link(a: int, b: int) -> bool:
+        apart = [(places[a][n] ^ places[b][n]).bit_count() for n in places[a] if n in places[b]]
+        return a % 30 == b % 30 and any(bits <= 1 for bits in apart)
+
+    are_equal = Comparison(texts, lambda a, b: a == b, space)
+    found = connect_members(space.store("members", members), 1, are_equal, slice_rows)
+    expected = least_reachable(nodes, is_link)
+    assert dict(found.collect()) == {n: least for n, least in expected.items() if n != least}
+
+
+def test_a_large_set_of_nodes_picks_rows_without_shuffling_them(spark):
+    rows = spark.range(2**33 - 300_000, 2**33 + 300_000).toDF("node")
+    chosen = NodeSet(Workspace(spark), "chosen", rows.where("node % 3 > 0"))
+    inside, outside = chosen.inside(rows), chosen.outside(rows)
+    assert inside.groupBy(F.expr("node % 3 > 0")).count().collect() == [(True, 400_000)]
+    assert outside.groupBy(F.expr("node % 3 > 0")).count().collect() == [(False, 200_000)]
+    assert "hashpartitioning" not in plan_text(inside)
