@@ -297,3 +297,17 @@ def test_a_large_set_of_nodes_picks_rows_without_shuffling_them(spark):
     assert inside.groupBy(F.expr("node % 3 > 0")).count().collect() == [(True, 400_000)]
     assert outside.groupBy(F.expr("node % 3 > 0")).count().collect() == [(False, 200_000)]
     assert "hashpartitioning" not in plan_text(inside)
+
+
+def test_band_passes_join_no_counted_lines_and_text_is_stored_compactly(spark, monkeypatch):
+    lines = [" ".join([*prose(n % 4, 8 + n % 4 * 9), str(n)]) for n in range(12)]
+    codec = spark.conf.get("spark.sql.parquet.compression.codec")
+
+    def files(name, rows, stored):
+        return rows.inputFiles(), stored.inputFiles()
+
+    tables = dict(stored_while_deduplicating(spark, monkeypatch, lines, files))
+    (read, _), (_, written) = tables["bands-0"], tables["occurrences"]
+    assert read and not any("/counted-" in path for path in read)
+    assert written and all(path.endswith(".zstd.parquet") for path in written)
+    assert spark.conf.get("spark.sql.parquet.compression.codec") == codec
