@@ -311,3 +311,34 @@ def test_band_passes_join_no_counted_lines_and_text_is_stored_compactly(spark, m
     assert read and not any("/counted-" in path for path in read)
     assert written and all(path.endswith(".zstd.parquet") for path in written)
     assert spark.conf.get("spark.sql.parquet.compression.codec") == codec
+
+
+def unpacked_rows(rows) -> int:
+    """Run a query without shuffles, and count the rows that its generators made."""
+    rows.collect()
+    made, nodes = 0, [rows._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+        if node.nodeName() == "Generate":
+            made += node.longMetric("numOutputRows").value()
+    return made
+
+
+def test_each_member_is_unpacked_once_however_many_passes_there_are(spark, monkeypatch):
+    monkeypatch.setattr(comparison, "MEMBERS_PER_PASS", 40)
+    given, unpacked = [], []
+
+    def counting(placed, search, space, name):
+        def counted(share):
+            given.append(share.count())
+            unpacked.append(unpacked_rows(share))
+            return search(share)
+
+        return comparison.in_passes(placed, counted, space, name)
+
+    monkeypatch.setattr(gram_buckets, "in_passes", counting)
+    lines = [" ".join([*prose(n // 2, 10), str(n)]) for n in range(100)]
+    found = gram_buckets.gram_bucket_members(numbered(spark, lines), 1, 0.8, 3, Workspace(spark))
+    assert {row.node for row in found.collect()} == set(range(100))
+    assert len(given) >= 3
+    assert unpacked == given
