@@ -342,3 +342,42 @@ def test_each_member_is_unpacked_once_however_many_passes_there_are(spark, monke
     assert {row.node for row in found.collect()} == set(range(100))
     assert len(given) >= 3
     assert unpacked == given
+
+
+@pytest.mark.parametrize("before, shared, after", [(40, 0, 0), (40, 70, 0), (0, 70, 40)])
+def test_unlike_lines_are_ruled_out_without_their_whole_distance(
+    spark, monkeypatch, before, shared, after
+):
+    def on_parts_only(a, b, edits):
+        verdict = F.call_function("levenshtein", a, b, edits) >= 0
+        return F.when(F.length(a) <= 2 * edits, verdict).otherwise(F.raise_error("whole lines"))
+
+    def line(seed: int) -> str:
+        return " ".join(prose(seed, before) + prose(0, shared) + prose(seed, after))
+
+    monkeypatch.setattr("emberline.llm.edit_distance._is_exactly_within", on_parts_only)
+    lines = [(line(seed), line(seed + 20)) for seed in range(1, 21)]
+    assert not any(are_similar(a, b) for a, b in lines)
+    rows = [(a, b, max(len(a), len(b)) // 5) for a, b in lines]
+    pairs = spark.createDataFrame(rows, "a string, b string, edits int")
+    assert pairs.select(is_within(pairs.a, pairs.b, pairs.edits)).collect() == [(False,)] * 20
+
+
+def test_lower_bounds_keep_pairs_that_spend_every_edit(spark):
+    # Made-up lines, shifted as far as the edits allow or spoiled in every third character.
+    pick, lines = random.Random(7), []
+    for size in range(3, 60, 4):
+        a = "".join(chr(pick.choice([0x4E00, 0x20000]) + pick.randrange(999)) for _ in range(size))
+        spoiled = "".join("x" if i % 3 == 1 else c for i, c in enumerate(a))
+        lines += [(a, a), (a, spoiled), (a, f"x{spoiled}")]
+        for n in (1, 2, size // 3):
+            lines += [(a, a[n:]), (a, a[:-n]), (a, a[n:] + "x" * n), (a, a[n:] + "x")]
+    rows = [
+        (*pair, edits, edits >= edit_distance(a, b))
+        for a, b in lines
+        for pair in ((a, b), (b, a))
+        for edits in range(max(edit_distance(a, b) - 1, 0), edit_distance(a, b) + 2)
+    ]
+    pairs = spark.createDataFrame(rows, "a string, b string, edits int, expected boolean")
+    verdicts = pairs.select(is_within(pairs.a, pairs.b, pairs.edits) == pairs.expected)
+    assert verdicts.collect() == [(True,)] * len(rows)
