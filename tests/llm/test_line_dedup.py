@@ -17,9 +17,10 @@ from emberline.llm.hamming import connect_members, signed
 from emberline.llm.line_dedup import blocks_for, dedup_lines, majority_bits
 from emberline.llm.node_sets import NodeSet
 from emberline.llm.queries import corpus_table, deduplicated_lines
+from emberline.llm.text import normal_text, normal_words
 from emberline.llm.workspace import Workspace
 from tests.helpers import plan_text
-from tests.llm.corpus import documents, least_reachable, prose
+from tests.llm.corpus import ODD_TEXTS, documents, least_reachable, prose
 
 
 def majority(hashes: list[int]) -> int:
@@ -381,3 +382,63 @@ def test_lower_bounds_keep_pairs_that_spend_every_edit(spark):
     pairs = spark.createDataFrame(rows, "a string, b string, edits int, expected boolean")
     verdicts = pairs.select(is_within(pairs.a, pairs.b, pairs.edits) == pairs.expected)
     assert verdicts.collect() == [(True,)] * len(rows)
+
+
+def test_a_text_is_normalized_as_its_words_are(spark):
+    # Made-up texts of letters, marks, digits and separators in any order.
+    pick, characters = random.Random(8), "aZé𝒳Σİ字7½\u0301   ,_\t\r\u00a0😀"
+    texts = ["".join(pick.choices(characters, k=n % 12)) for n in range(2_000)]
+    rows = spark.createDataFrame([(text,) for text in [*texts, *ODD_TEXTS]], "text string")
+    is_same = normal_text("text").eqNullSafe(F.array_join(normal_words("text"), " "))
+    assert rows.where(~is_same).collect() == []
+
+
+def test_a_pass_over_the_bands_reads_only_its_own_minhashes(spark, monkeypatch):
+    read, store = [], Workspace.store
+
+    def recording(space, name, rows):
+        if name.startswith("bands"):
+            read.append(set(re.findall(r"least\d+", plan_text(rows))))
+        return store(space, name, rows)
+
+    monkeypatch.setattr(Workspace, "store", recording)
+    lines = [" ".join([*prose(n // 2, 40), str(n)]) for n in range(21)]
+    found = gram_buckets.gram_bucket_members(numbered(spark, lines), 2, 0.8, 3, Workspace(spark))
+    assert {row.node for row in found.collect()} == set(range(20))
+    assert len(set().union(*read)) == 16
+    assert [len(columns) for columns in read] == [12] * 4
+
+
+def test_long_repetitive_lines_are_linked_without_their_whole_distance(spark, monkeypatch):
+    def refuse(a, b, edits):
+        return F.raise_error("whole lines").cast("boolean")
+
+    monkeypatch.setattr("emberline.llm.edit_distance._is_exactly_within", refuse)
+    # Made-up lines that repeat one phrase, once with a typo in it.
+    a, b = "again and again we wonder " * 400, "again and again we wonderr " * 400
+    pair = spark.createDataFrame([(a, b)], "a string, b string")
+    assert pair.select(is_within(pair.a, pair.b, F.lit(400))).first() == (True,)
+
+
+def test_a_pair_compared_before_is_not_compared_again_in_its_bucket(spark):
+    space = Workspace(spark)
+    texts = space.store("texts", numbered(spark, ["a", "b", "c"]).drop("length"))
+    compared = Comparison(texts, lambda a, b: a != b, space)
+    assert compared(spark.createDataFrame([(2, 0)], "a long, b long")).collect() == [(0, 2)]
+    members = texts.selectExpr("node", "0L AS fingerprint", "7L AS bucket", "3L AS size")
+    rest = compared.within_buckets(members, F.lit(True), F.expr("own.node < other.node"))
+    assert sorted(rest.collect()) == [(0, 1), (1, 2)]
+
+
+def test_parts_stored_together_keep_the_job_group_and_restore_the_settings(spark):
+    context, space = spark.sparkContext, Workspace(spark)
+    parts = {f"part-{n}": spark.range(n, 50, 5) for n in range(5)}
+    settings = spark.conf.getAll
+    context.setLocalProperty("spark.jobGroup.id", "parts")
+    try:
+        stored = space.store_parts(parts)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(row.id for row in stored.collect()) == list(range(50))
+    assert len(context.statusTracker().getJobIdsForGroup("parts")) == len(parts)
+    assert spark.conf.getAll == settings
