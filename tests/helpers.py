@@ -2,6 +2,7 @@
 
 import io
 import math
+import threading
 import uuid
 from collections import defaultdict
 from contextlib import redirect_stdout
@@ -19,6 +20,9 @@ from emberline.schemas import TABLES
 
 NAN, INF = math.nan, math.inf
 
+# All threads share one standard output, so only one may redirect it at a time.
+_STDOUT = threading.Lock()
+
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for each table that the folder holds."""
@@ -69,7 +73,7 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
 
 
 def plan_text(rows: DataFrame, mode: str = "simple") -> str:
-    with redirect_stdout(io.StringIO()) as printed:
+    with _STDOUT, redirect_stdout(io.StringIO()) as printed:
         rows.explain(mode)
     return printed.getvalue()
 

@@ -420,6 +420,60 @@ def test_long_repetitive_lines_are_linked_without_their_whole_distance(spark, mo
     assert pair.select(is_within(pair.a, pair.b, F.lit(400))).first() == (True,)
 
 
+def refuse_distances_beyond(monkeypatch, length: int) -> None:
+    call = F.call_function
+
+    def guarded(name, *arguments):
+        if name != "levenshtein":
+            return call(name, *arguments)
+        is_short = F.greatest(*map(F.length, arguments[:2])) <= length
+        return F.when(is_short, call(name, *arguments)).otherwise(F.raise_error("too long"))
+
+    monkeypatch.setattr(F, "call_function", guarded)
+
+
+def verdicts_on(spark, rows: list[tuple]) -> list[bool]:
+    pairs = spark.createDataFrame(rows, "a string, b string, edits int")
+    return [row[0] for row in pairs.select(is_within(pairs.a, pairs.b, pairs.edits)).collect()]
+
+
+def test_a_shared_beginning_and_end_take_no_part_in_the_distance(spark, monkeypatch):
+    refuse_distances_beyond(monkeypatch, 180)
+    lines = [" ".join(prose(0, 25) + prose(seed, 20) + prose(1, 25)) for seed in range(2, 22)]
+    pairs = zip(lines[::2], lines[1::2])
+    rows = [(a, b, edit_distance(a, b) - less) for a, b in pairs for less in (0, 1)]
+    assert verdicts_on(spark, rows) == [True, False] * 10
+
+
+def test_long_repetitive_lines_are_ruled_out_by_their_character_counts(spark, monkeypatch):
+    refuse_distances_beyond(monkeypatch, 100)
+    # Made-up lines that repeat the same two words in other shares.
+    a, b = "sun sun sun fog " * 500, "fog fog fog sun " * 500
+    assert verdicts_on(spark, [(a, b, len(a) // 5)]) == [are_similar(a, b)] == [False]
+
+
+def test_shared_ends_and_character_counts_keep_pairs_that_spend_every_edit(spark):
+    # Made-up lines of few characters, so that the shared beginning and end often overlap.
+    pick = random.Random(9)
+
+    def some(most: int) -> str:
+        return "".join(pick.choices("aa𝒳é ", k=pick.randint(1, most)))
+
+    lines = [("a" * 40, "a" * n) for n in (15, 16, 17, 31, 32, 40)]
+    lines += [("ab𝒳 " * 600, "ab" * 600), ("sun " * 900, "su" * 900)]
+    for _ in range(80):
+        first, last = some(70), some(70)
+        lines += [(first + some(20) + last, first + middle + last) for middle in ("", some(20))]
+    rows = [
+        (*pair, edits, edits >= distance)
+        for a, b in lines
+        for distance in [edit_distance(a, b)]
+        for pair in ((a, b), (b, a))
+        for edits in range(max(distance - 1, 0), distance + 1)
+    ]
+    assert verdicts_on(spark, [row[:3] for row in rows]) == [row[3] for row in rows]
+
+
 def test_a_pair_compared_before_is_not_compared_again_in_its_bucket(spark):
     space = Workspace(spark)
     texts = space.store("texts", numbered(spark, ["a", "b", "c"]).drop("length"))
